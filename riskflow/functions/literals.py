@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from decimal import Decimal
 from typing import Any
 
@@ -26,6 +26,11 @@ def constant(value: Any, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with a costly value computed once however often it is mentioned."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def small_frame(
     spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: str
 ) -> DataFrame:

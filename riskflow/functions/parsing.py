@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskflow.functions.literals import quoted
+from riskflow.functions.literals import bound, quoted
 
 # One CSV field and its comma: in quotes with inner quotes doubled, or bare.
 _QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
@@ -42,8 +42,7 @@ def json_object(text: Column, data_type: str) -> Column:
     """
     wrapped = F.concat(F.lit("["), text, F.lit("]"))
     values = F.from_json(wrapped, f"array<{data_type}>", _STRICT_JSON)
-    only = F.transform(F.array(values), lambda found: F.when(F.size(found) == 1, F.get(found, 0)))
-    return F.get(only, 0)
+    return bound(values, lambda found: F.when(F.size(found) == 1, F.get(found, 0)))
 
 
 def whole_number(text: Column, max_digits: int | None = None) -> Column:

@@ -64,21 +64,26 @@ def _leaves(trees: Trees, matrix: np.ndarray) -> Iterator[np.ndarray]:
         chunk = matrix[start : start + _CHUNK_ROWS]
         cursors = len(chunk) * trees.tree_count
         nodes = _descend(trees, chunk.ravel(), roots[:cursors], row_starts[:cursors], trees.depth)
-        yield trees.leaf.take(nodes).reshape(len(chunk), trees.tree_count)
+        yield _pick(trees.leaf, nodes).reshape(len(chunk), trees.tree_count)
 
 
 def _descend(
     trees: Trees, values: np.ndarray, nodes: np.ndarray, row_starts: np.ndarray, levels: int
 ) -> np.ndarray:
     for _ in range(min(levels, _LEVELS_PER_SWEEP)):
-        tested = values.take(row_starts + trees.feature.take(nodes))
-        nodes = trees.low.take(nodes) + (tested > trees.threshold.take(nodes))
+        tested = _pick(values, row_starts + _pick(trees.feature, nodes))
+        nodes = _pick(trees.low, nodes) + (tested > _pick(trees.threshold, nodes))
     if levels > _LEVELS_PER_SWEEP:
-        inner = np.flatnonzero(trees.low.take(nodes) != nodes)
+        inner = np.flatnonzero(_pick(trees.low, nodes) != nodes)
         remaining = levels - _LEVELS_PER_SWEEP
         nodes[inner] = _descend(trees, values, nodes[inner], row_starts[inner], remaining)
     return nodes
 
 
+def _pick(values: np.ndarray, indexes: np.ndarray) -> np.ndarray:
+    """``values[indexes]``. No index is out of range, and wrapping is twice as fast as checking."""
+    return values.take(indexes, mode="wrap")
+
+
 # This module travels inside the scoring tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -6,6 +6,8 @@ parsed string per column is far cheaper to build than a chain of ``Column`` call
 
 from __future__ import annotations
 
+import sys
+
 from riskflow.functions.literals import quoted
 from riskflow.schema import RowSchema
 
@@ -35,6 +37,9 @@ BLANK_MARKS = (
 # A decimal literal with optional sign, fraction, exponent and outer spaces.
 _DECIMAL_LITERAL = r"^ *+[+-]?+(?:[0-9]++[.]?+[0-9]*+|[.][0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 
+# Texts of only these characters are never misread by a plain cast to the column type.
+_PLAIN = {"int": r"^[-0-9]*\z", "double": r"^[-.0-9]*\z"}
+
 _BLANK_LIST = ", ".join(f"'{mark}'" for mark in BLANK_MARKS)
 
 
@@ -57,7 +62,27 @@ def narrow(value: str, kind: str) -> str:
     """A text or double as a value of column type ``kind``, or null where it does not fit."""
     if kind == "int":
         return f"IF({value} = rint({value}), try_cast({value} AS int), NULL)"
-    return f"IF({is_void(value, kind)}, NULL, {value})"
+    if kind == "double":
+        return f"IF(abs({value}) < double('inf'), {value}, NULL)"
+    return f"IF({value} IN ({_BLANK_LIST}), NULL, {value})"
+
+
+def parse_numbers(texts: str, kind: str = "double") -> str:
+    """An array of texts as an array of column type ``kind``, with null for whatever does not fit.
+
+    One look at all texts together shows, for most rows, that a plain cast is exact. Only the other
+    rows are checked value by value. ``texts`` is repeated, so it should be a column or a variable.
+    """
+    joined = f"concat_ws('', {texts})"
+    plain = f"""octet_length({joined}) <= {sys.float_info.max_10_exp}
+        AND array_position({texts}, '') = 0 AND {joined} RLIKE r'{_PLAIN[kind]}'"""
+    checked = f"transform(transform({texts}, t -> {parse_decimal('t')}), x -> {narrow('x', kind)})"
+    return f"IF({plain}, try_cast({texts} AS array<{kind}>), {checked})"
+
+
+def has_null(numbers: str) -> str:
+    """Whether an array of finite doubles holds a null, which makes a vain search inconclusive."""
+    return f"(array_contains({numbers}, double('inf')) IS NULL)"
 
 
 def is_void(value: str, kind: str) -> str:

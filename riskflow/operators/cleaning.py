@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from riskflow.errors import MissingColumns
 from riskflow.functions import values
 from riskflow.functions.literals import constant, quoted
+from riskflow.operators.layout import fenced
 from riskflow.schema import APPLICATIONS, RowSchema
 
 
@@ -26,17 +27,25 @@ def typed(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
     Sentinels stay, as does text in every detail. Columns not in ``types`` are left alone.
     """
-    widened, narrowed = {}, {}
+    converted: dict[str, str] = {}
+    spelled: dict[str, list[str]] = {}
     for name, actual in rows.dtypes:
         kind, column = types.get(name), quoted(name)
         if kind is None or kind == actual == "int":
             continue
         if actual == "string" and kind != "string":
-            widened[name] = values.parse_decimal(column)
-        elif actual != kind:
-            widened[name] = f"try_cast({column} AS {'string' if kind == 'string' else 'double'})"
-        narrowed[name] = values.narrow(column, kind)
-    return rewritten(rewritten(rows, widened), narrowed)
+            texts = spelled.setdefault(kind, [])
+            converted[name] = f"get(_{kind}s, {len(texts)})"
+            texts.append(column)
+        else:
+            widened = f"try_cast({column} AS {'string' if kind == 'string' else 'double'})"
+            converted[name] = values.narrow(widened, kind)
+    if not spelled:
+        return rewritten(rows, converted)
+    arrays = (f"array({', '.join(texts)}) AS _{kind}s" for kind, texts in spelled.items())
+    parsed = {f"_{kind}s": values.parse_numbers(f"_{kind}s", kind) for kind in spelled}
+    numbers = rewritten(rows.selectExpr("*", *arrays), parsed)
+    return fenced(rewritten(numbers, converted).drop(*parsed))
 
 
 def conform(rows: DataFrame, schema: RowSchema = APPLICATIONS) -> tuple[DataFrame, list[str]]:

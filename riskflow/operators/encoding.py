@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from riskflow.functions.literals import constant, quoted, small_frame
 from riskflow.operators.cleaning import rewritten
 from riskflow.operators.joins import lookup_summary
+from riskflow.operators.layout import fenced
 from riskflow.operators.ranking import with_rank
 from riskflow.schema import APPLICATIONS, RowSchema
 from riskflow.sources.scratch import Stored, materialize, store
@@ -104,7 +105,7 @@ class Encoders:
         return f"({quoted(name)} - double('{mean!r}')) / double('{scale!r}')"
 
     def _with_codes(self, rows: DataFrame) -> DataFrame:
-        codes = {}
+        rows, codes = fenced(rows), {}
         for name, count in self.class_counts.items():
             value = F.col(quoted(name))
             if isinstance(self.classes, DataFrame):

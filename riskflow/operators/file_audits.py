@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskflow.functions.literals import constant
-from riskflow.functions.values import is_blank, is_finite, parse_decimal
+from riskflow.functions.values import has_null, is_blank, is_finite, parse_decimal, parse_numbers
 from riskflow.schema import APPLICATIONS, RowSchema
 from riskflow.sources import run_files
 from riskflow.sources.run_files import FILE, absent_from_header, positions
@@ -85,10 +85,11 @@ def run_inputs(lines: DataFrame) -> DataFrame:
 def training_fitness(lines: DataFrame, label: str = APPLICATIONS.label) -> DataFrame:
     """Whether each file of encoded rows holds only numbers, and enough of both classes."""
     features = F.array_except("header", F.array(F.lit(label)))
-    all_numbers = f"forall(places, p -> {is_finite(parse_decimal('get(fields, p)'))})"
+    has_junk = has_null(parse_numbers("texts"))
     classes = (
         run_files.records(lines, places=positions(features), label_at=positions([label])[0])
-        .selectExpr(*FILE, f"IF({all_numbers}, {parse_decimal('get(fields, label_at)')}, NULL) y")
+        .withColumn("texts", F.expr("transform(places, p -> get(fields, p))"))
+        .selectExpr(*FILE, f"IF({has_junk}, NULL, {parse_decimal('get(fields, label_at)')}) y")
         .groupBy(*FILE)
         .agg(F.expr("count_if(y = 1) AS fraud_count"), F.expr("count_if(y = 0) AS honest_count"))
     )

@@ -29,10 +29,11 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(tasks, *key)
 
 
-def computed_once(rows: DataFrame) -> DataFrame:
-    """Keep later filters from being pushed below the expressions that made these columns.
+def fenced(rows: DataFrame) -> DataFrame:
+    """Keep the steps before and after this point apart, by a generator that costs next to nothing.
 
-    The optimiser would copy a parsing expression into every predicate that mentions its result.
-    It does not push predicates through a generator, which costs next to nothing.
+    Otherwise the optimiser copies a parsing expression into every later predicate that mentions
+    its result, and code generation fuses several wide projections into one method. The JVM never
+    compiles a method of more than 8000 bytes, which makes such a stage several times slower.
     """
     return rows.selectExpr("inline(array(struct(*)))")

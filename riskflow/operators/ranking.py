@@ -9,7 +9,10 @@ where the work is cut, never the result.
 
 from __future__ import annotations
 
+import functools
 import itertools
+import math
+import operator
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
@@ -19,11 +22,12 @@ from pyspark.sql.types import ArrayType
 from riskflow.functions.literals import constant
 from riskflow.sources.scratch import Stored, store
 
-ROWS_PER_RANGE = 1_000_000
+MIN_ROWS_PER_RANGE = 25_000
+MAX_ROWS_PER_RANGE = 2_000_000
 MAX_RANGES = 2**16
+MAX_SAMPLE_ROWS = 1_000_000
 NEIGHBOUR_BLOCK_ROWS = 10_000
-_RANGES_PER_CORE = 4
-_SAMPLES_PER_RANGE = 16
+_SAMPLES_PER_RANGE = 500
 
 SortKeys = Sequence[Column | str]
 
@@ -34,9 +38,10 @@ def with_rank(
     by: Sequence[str] = (),
     rank: str = "rank",
     size: str | None = None,
+    population: Stored | None = None,
 ) -> DataFrame:
     """Number the rows of each group from 1, and put the group's row count into ``size``."""
-    return running_totals(rows, order, {rank: F.lit(1)}, by, {rank: size} if size else None)
+    return running_totals(rows, order, {rank: F.lit(1)}, by, size and {rank: size}, population)
 
 
 def running_totals(
@@ -45,6 +50,7 @@ def running_totals(
     amounts: Mapping[str, Column],
     by: Sequence[str] = (),
     totals: Mapping[str, str] | None = None,
+    population: Stored | None = None,
 ) -> DataFrame:
     """Add, for each entry of ``amounts``, its sum over the group's rows up to the current one.
 
@@ -54,17 +60,21 @@ def running_totals(
         amounts: whole-number expressions, by the name of their running total.
         by: the grouping columns; none makes all rows one group.
         totals: for some running totals, the name of a further column with the group's final value.
+        population: the same rows' groups, keys and amounts, if they are already stored elsewhere.
+            Then ``rows`` is read only once.
     """
-    rows, row_count = rows if isinstance(rows, Stored) else store(rows)
-    ranged = _with_ranges(rows, row_count, order, by)
+    if population is None:
+        population = rows if isinstance(rows, Stored) else store(rows)
+        rows = population.rows
     sums = {name: F.sum(amount.cast("bigint")) for name, amount in amounts.items()}
-    # At most two groups of a range reach beyond it, which bounds this result.
-    edges = (
-        ranged.where(F.col("_edge").isNotNull())
-        .groupBy("_edge", "_place.group")
-        .agg(*(F.zeroifnull(total).alias(name) for name, total in sums.items()))
-        .collect()
-    )
+    range_count = _range_count(population)
+    if by and range_count == 1:
+        ranged, edges = rows.selectExpr("*", "0 AS _range", "int(NULL) AS _edge"), []
+    else:
+        ranges = _Ranges(population, order, by, max(2, range_count))
+        ranged = ranges.assign(rows).repartitionById(ranges.count, "_range")
+        edges = ranges.edge_sums(population.rows, sums)
+
     in_range = Window.partitionBy(*by, "_range").orderBy(*order)
     so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = in_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -74,7 +84,24 @@ def running_totals(
         added[name] = F.zeroifnull(before) + F.zeroifnull(total.over(so_far))
         if totals and name in totals:
             added[totals[name]] = F.coalesce(overall, F.zeroifnull(total.over(whole)))
-    return ranged.drop("_place").withColumns(added).drop("_range", "_edge")
+    return ranged.withColumns(added).drop("_range", "_edge")
+
+
+def nth_key(population: Stored, order: SortKeys, place: int) -> Column:
+    """The ``sort_key`` of the row at ``place``, counted from 1, as a scalar; null for place 0.
+
+    The ranges are only counted, and just the one that holds this place is sorted.
+    """
+    rows, key = population.rows, sort_key(order)
+    if (range_count := _range_count(population)) > 1:
+        ranges = _Ranges(population, order, (), range_count)
+        sizes = sorted(ranges.assign(rows).groupBy("_range").count().collect())
+        for index, size in sizes:
+            if place <= size:
+                rows = rows.where(ranges.holds(index))
+                break
+            place -= size
+    return rows.select(key.alias("key")).orderBy("key").limit(place).agg(F.max("key")).scalar()
 
 
 def first_rows(
@@ -114,52 +141,83 @@ def with_following(
     )
 
 
-def _with_ranges(rows: DataFrame, row_count: int, order: SortKeys, by: Sequence[str]) -> DataFrame:
-    """Add each row's ``_range``, and an ``_edge`` number if its group may reach beyond that range.
-
-    The group at the lower end of range ``r`` has edge ``2r``, another at its upper end ``2r + 1``.
-    """
-    group = F.struct(*by) if by else F.lit(0)
-    keys = [F.col(key) if isinstance(key, str) else key for key in order]
-    place = F.struct(group.alias("group"), *(key.alias(f"key{i}") for i, key in enumerate(keys)))
-    ranged = rows.withColumns({"_place": place, "_range": F.lit(0)})
-    bounds, bound_count = _boundaries(ranged.select("_place"), row_count)
-
-    # A binary search for the number of boundaries at or below the row, one projection per bit.
-    current = F.col("_range")
-    for bit in reversed(range(bound_count.bit_length())):
-        passed = F.col("_place") >= F.get(bounds, current + (2**bit - 1))
-        ranged = ranged.withColumn("_range", F.when(passed, current + 2**bit).otherwise(current))
-
-    own_group = F.col("_place.group")
-    edge = F.when(own_group == F.get(bounds, current - 1)["group"], 2 * current).when(
-        own_group == F.get(bounds, current)["group"], 2 * current + 1
-    )
-    # The generator keeps a filter on the edge from being pushed down into every step of the search.
-    return ranged.select("*", F.explode(F.array(edge)).alias("_edge"))
-
-
-def _boundaries(places: DataFrame, row_count: int) -> tuple[Column, int]:
-    """Evenly spaced members of a bounded sample, as a sorted array literal, and their number."""
-    cores = places.sparkSession.sparkContext.defaultParallelism
-    ranges = min(MAX_RANGES, max(_RANGES_PER_CORE * cores, row_count // ROWS_PER_RANGE))
-    sample_size = min(ranges * _SAMPLES_PER_RANGE, row_count)
-    step = max(1, sample_size // ranges)
-    text, count = (
-        places.sample(sample_size / max(row_count, 1), seed=0)
-        .selectExpr(f"filter(sort_array(collect_list(_place)), (p, i) -> i % {step} = 0) AS bounds")
-        .selectExpr("to_json(bounds)", "size(bounds)")
-        .first()
-    )
-    return F.sort_array(F.from_json(F.lit(text), ArrayType(places.schema[0].dataType))), count
+def sort_key(order: SortKeys) -> Column:
+    """All sort keys as one value, which compares as rows do in that order."""
+    keys = (F.col(key) if isinstance(key, str) else key for key in order)
+    return F.struct(*(key.alias(f"key{i}") for i, key in enumerate(keys)))
+
+
+class _Ranges:
+    """An order cut at evenly spaced members of a sample of at most ``MAX_SAMPLE_ROWS`` rows."""
+
+    def __init__(self, population: Stored, order: SortKeys, by: Sequence[str], count: int) -> None:
+        self._by = by
+        self._key = sort_key([*by, *order])
+        keys = population.rows.select(self._key.alias("key"))
+        sample_size = min(count * _SAMPLES_PER_RANGE, MAX_SAMPLE_ROWS, population.row_count)
+        cuts = f"transform(sequence(1L, {count - 1}), i -> get(keys, int(i * size(keys) / {count})))"
+        text, bound_count = (
+            keys.sample(sample_size / max(population.row_count, 1), seed=0)
+            .selectExpr("sort_array(collect_list(key)) AS keys")
+            .selectExpr(f"array_compact({cuts}) AS bounds")
+            .selectExpr("to_json(bounds)", "size(bounds)")
+            .first()
+        )
+        self._bounds = F.sort_array(F.from_json(F.lit(text), ArrayType(keys.schema[0].dataType)))
+        self.count = bound_count + 1
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``_range``, and an ``_edge`` if its group may reach beyond that range.
+
+        The group at the lower end of range ``r`` has edge ``2r``, one at its upper end ``2r + 1``.
+        """
+        ranged, own = rows.withColumns({"_key": self._key, "_range": F.lit(0)}), F.col("_range")
+        # A binary search for the number of boundaries at or below the row, one projection per bit.
+        for bit in reversed(range((self.count - 1).bit_length())):
+            passed = F.col("_key") >= F.get(self._bounds, own + (2**bit - 1))
+            ranged = ranged.withColumn("_range", F.when(passed, own + 2**bit).otherwise(own))
+
+        def shares_group(index: Column) -> Column:
+            bound = F.get(self._bounds, index)
+            same = (bound[f"key{i}"].eqNullSafe(F.col(name)) for i, name in enumerate(self._by))
+            return functools.reduce(operator.and_, same, bound.isNotNull())
+
+        edge = F.when(shares_group(own - 1), 2 * own).when(shares_group(own), 2 * own + 1)
+        return ranged.drop("_key").withColumn("_edge", edge)
+
+    def holds(self, index: int) -> Column:
+        """Whether a row lies in the range with this index."""
+        outside = (self._key < F.get(self._bounds, index - 1)) | (
+            self._key >= F.get(self._bounds, index)
+        )
+        return ~F.coalesce(outside, F.lit(False))
+
+    def edge_sums(self, rows: DataFrame, sums: Mapping[str, Column]) -> list[Row]:
+        """The ``sums`` and the ``group`` of every edge, in order: at most two rows per range."""
+        bound = F.get(self._bounds, F.expr("shiftright(_edge - 1, 1)"))
+        group = F.struct(F.lit(0), *(bound[f"key{i}"] for i in range(len(self._by))))
+        summed = (
+            self.assign(rows)
+            .groupBy("_edge")
+            .agg(*(F.zeroifnull(total).alias(name) for name, total in sums.items()))
+            .withColumn("group", group)
+            .collect()
+        )
+        return sorted(edge for edge in summed if edge["_edge"] is not None)
+
+
+def _range_count(population: Stored) -> int:
+    """Enough ranges to keep each one short and, where that pays, every core busy."""
+    cores = population.rows.sparkSession.sparkContext.defaultParallelism
+    waves = math.ceil(population.row_count / (cores * MAX_ROWS_PER_RANGE))
+    return max(1, min(waves * cores, population.row_count // MIN_ROWS_PER_RANGE, MAX_RANGES))
 
 
 def _carried(edges: list[Row], name: str) -> tuple[Column, Column]:
     """For a row on an edge, its group's sum over the earlier ranges and over all ranges."""
-    length = max((edge["_edge"] for edge in edges), default=-1) + 1
+    length = edges[-1]["_edge"] + 1 if edges else 0
     before, overall = [0] * length, [0] * length
-    ordered = sorted(edges, key=lambda edge: edge["_edge"])
-    for _, members in itertools.groupby(ordered, key=lambda edge: edge["group"]):
+    for _, members in itertools.groupby(edges, key=lambda edge: edge["group"]):
         sums = {edge["_edge"]: edge[name] for edge in members}
         total = sum(sums.values())
         for index, carried in zip(sums, itertools.accumulate(sums.values(), initial=0)):

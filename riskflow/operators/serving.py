@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskflow.functions import scores
 from riskflow.functions.literals import constant, quoted, small_frame
 from riskflow.functions.parsing import json_object, text_struct
-from riskflow.functions.values import is_finite, narrow, parse_decimal
+from riskflow.functions.values import has_null, parse_numbers
 from riskflow.models.ensemble import probability_by_model
 from riskflow.models.stored import Model
 from riskflow.operators.layout import spread
@@ -32,13 +32,13 @@ def responses(
     Copies of a request get equal answers and are merged afterwards, so that only the narrow
     answers are shuffled and never the bodies.
     """
-    numbers = ", ".join(parse_decimal(f"r.{quoted(name)}") for name in signature)
-    all_finite = f"forall(vectors, v -> forall(v, x -> {is_finite('x')}))"
+    texts = ", ".join(f"r.{quoted(name)}" for name in signature)
+    vectors = f"transform(transform(records, r -> array({texts})), v -> {parse_numbers('v')})"
     outcome = (
         F.when(F.col("verdict") != "ready", F.col("verdict"))
         .when(~F.col("model_uri").isin(list(models)), "no_model")
         .when(F.col("vectors").isNull(), "bad_body")
-        .when(~F.expr(all_finite), "bad_record")
+        .when(F.expr(has_null("flatten(vectors)")), "bad_record")
         .otherwise("ok")
     )
     ensembles = {uri: model.ensemble for uri, model in models.items()}
@@ -47,7 +47,7 @@ def responses(
     )
     return (
         _with_records(with_gate(spread(requests, "request_id"), versions), signature)
-        .withColumn("vectors", F.expr(f"transform(records, r -> array({numbers}))"))
+        .withColumn("vectors", F.expr(vectors))
         .select("request_id", "received_at", "model_uri", "vectors", outcome.alias("outcome"))
         .selectExpr(
             "* EXCEPT (vectors)",
@@ -88,9 +88,10 @@ def signature_report(requests: DataFrame, signature: Sequence[str] = SIGNATURE)
     seen = (
         _with_records(bodies, signature)
         .selectExpr("explode(records) AS record")
-        .selectExpr(f"posexplode(array({texts})) AS (slot, text)")
-        .selectExpr("slot", "text", f"{parse_decimal('text')} AS number")
-        .withColumn("number", F.expr(narrow("number", "double")))
+        .selectExpr(f"array({texts}) AS texts")
+        .selectExpr("texts", f"{parse_numbers('texts')} AS numbers")
+        .selectExpr("texts", "posexplode(numbers) AS (slot, number)")
+        .withColumn("text", F.expr("texts[slot]"))
         .groupBy("slot")
         .agg(
             F.count("*").alias("record_count"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 from riskflow.functions import scores
 from riskflow.functions.literals import exact
 from riskflow.functions.values import is_label
-from riskflow.operators.joins import lookup, lookup_summary
-from riskflow.operators.ranking import running_totals, with_rank
+from riskflow.operators.joins import lookup
+from riskflow.operators.ranking import nth_key, running_totals, sort_key, with_rank
 from riskflow.schema import APPLICATIONS, RowSchema
 from riskflow.settings import ReviewPolicy, SuspicionWeights
 from riskflow.sources.scratch import Stored, materialize, store
@@ -69,16 +70,11 @@ def in_top_share(policy: ReviewPolicy = ReviewPolicy()) -> Column:
 def with_review_progress(
     rows: DataFrame | Stored, key: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Like ``with_review_rank``, plus the flips ``caught`` so far and the group's ``true_flips``.
-
-    Without a ``true_flip`` column no flips are known.
-    """
-    columns = (rows.rows if isinstance(rows, Stored) else rows).columns
-    flips = F.col("true_flip") if "true_flip" in columns else F.lit(0)
+    """Like ``with_review_rank``, plus the flips ``caught`` so far and the group's ``true_flips``."""
     return running_totals(
         rows,
         review_order(key),
-        {"review_rank": F.lit(1), "caught": flips},
+        {"review_rank": F.lit(1), "caught": F.col("true_flip")},
         by,
         totals={"review_rank": "row_count", "caught": "true_flips"},
     )
@@ -120,7 +116,7 @@ def review_sizes(
         (~F.col("tuned")).alias("fell_back"),
         F.when(reviewed, rank).otherwise(0).alias("k"),
         F.when(reviewed, F.col("caught")).otherwise(0).alias("caught"),
-        F.when(reviewed, _place(key)).alias("last_suspect"),
+        F.when(reviewed, sort_key(review_order(key))).alias("last_suspect"),
     )
     return (
         with_review_progress(rows, key, by)
@@ -141,22 +137,33 @@ def review_sizes(
 
 
 def with_flags(
-    rows: DataFrame,
-    key: Sequence[str],
-    by: Sequence[str] = (),
-    policy: ReviewPolicy = ReviewPolicy(),
+    rows: DataFrame, key: Sequence[str], policy: ReviewPolicy = ReviewPolicy()
 ) -> DataFrame:
-    """Add ``suspected_flip`` for each group's top ``k`` rows; a null suspicion is never flagged.
+    """Add ``suspected_flip`` for as many of the most suspect rows as the policy asks to review.
 
-    Only keys and scores are sorted. The full rows are compared with their group's last suspect.
+    The size is tuned against the column ``true_flip`` if there is one. No full sort is needed:
+    every row is compared with the last suspect.
     """
+    population, flips = _store_counting_flips(rows)
+    size = policy.fallback_size(population.row_count)
+    needed = math.floor(flips * exact(policy.target_recall)) + 1
+    if needed <= flips:
+        tuned = policy.size_covering(_rows_to_catch(needed, population, flips, key).first().k)
+        size = tuned if tuned < population.row_count else size
+    order = review_order(key)
+    flagged = F.coalesce(sort_key(order) <= nth_key(population, order, size), F.lit(False))
+    return population.rows.withColumn("suspected_flip", flagged)
+
+
+def with_flags_by_group(
+    rows: DataFrame, key: Sequence[str], by: Sequence[str], policy: ReviewPolicy = ReviewPolicy()
+) -> DataFrame:
+    """``with_flags`` for many groups at once; a null suspicion counts nowhere and is not flagged."""
     rows, row_count = store(rows)
     sizes = review_sizes(Stored(rows.where("suspicion IS NOT NULL"), row_count), key, by, policy)
-    cutoffs = materialize(sizes.select(*by, "last_suspect"))
-    judged, last = rows, cutoffs.scalar() if not by else F.col("last_suspect")
-    if by:
-        judged = lookup(rows, cutoffs, by)
-    flagged = F.col("suspicion").isNotNull() & F.coalesce(_place(key) <= last, F.lit(False))
+    within = F.coalesce(sort_key(review_order(key)) <= F.col("last_suspect"), F.lit(False))
+    flagged = F.col("suspicion").isNotNull() & within
+    judged = lookup(rows, materialize(sizes.select(*by, "last_suspect")), by)
     return judged.select(*rows.columns, flagged.alias("suspected_flip"))
 
 
@@ -222,31 +229,27 @@ def estimated_cutoffs(
 def pooled_review_size(
     rows: DataFrame, key: Sequence[str], policy: ReviewPolicy = ReviewPolicy()
 ) -> DataFrame:
-    """The fewest top rows that hold the target share of all true flips, on no grid.
-
-    Only the flips, which are rare, are ranked. The rows ahead of the deciding flip are counted.
-    """
-    rows = materialize(rows.select(*key, "suspicion", "true_flip"))
-    deciding_flip = (
-        with_review_rank(rows.where("true_flip"), key)
-        .where(F.col("review_rank") == F.ceil(F.col("row_count") * exact(policy.target_recall)))
-        .select(_place(key))
-        .scalar()
-    )
-    size = F.when(F.col("true_flips") > 0, F.col("ahead")).otherwise(_fallback_size(policy))
-    return (
-        rows.withColumn("ahead", _place(key) <= deciding_flip)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if("true_flip").alias("true_flips"),
-            F.count_if("ahead").alias("ahead"),
-        )
-        .select("row_count", "true_flips", size.alias("k"))
+    """The fewest top rows ``k`` that hold the target share of all true flips, on no grid."""
+    population, flips = _store_counting_flips(rows.select(*key, "suspicion", "true_flip"))
+    needed = math.ceil(flips * exact(policy.target_recall))
+    size = F.col("k") if flips else F.lit(policy.fallback_size(population.row_count))
+    figures = {"row_count": F.lit(population.row_count), "true_flips": F.lit(flips), "k": size}
+    return _rows_to_catch(needed, population, flips, key).select(
+        *(value.cast("bigint").alias(name) for name, value in figures.items())
     )
 
 
-def _place(key: Sequence[str]) -> Column:
-    return F.struct(*(value.alias(f"key{i}") for i, value in enumerate(review_order(key))))
+def _store_counting_flips(rows: DataFrame) -> tuple[Stored, int]:
+    population = store(rows)
+    audited = "true_flip" in rows.columns
+    return population, population.rows.where("true_flip").count() if audited else 0
+
+
+def _rows_to_catch(needed: int, population: Stored, flips: int, key: Sequence[str]) -> DataFrame:
+    """How many top rows ``k`` hold ``needed`` flips: those up to the last of these flips."""
+    order = review_order(key)
+    deciding_flip = nth_key(Stored(population.rows.where("true_flip"), flips), order, needed)
+    return population.rows.where(sort_key(order) <= deciding_flip).selectExpr("count(*) AS k")
 
 
 def _fallback_size(policy: ReviewPolicy) -> Column:

@@ -108,7 +108,8 @@ def flag_logged(
         "suspicion", F.expr(f"IF({score_log.IS_USABLE}, suspicion, NULL)")
     )
     distinct = score_log.records(suspects.with_trusted_label(scored, trusted), *shown, "true_flip")
-    flagged = suspects.with_flags(distinct, ["score_id"], [RUN], settings.review).drop("true_flip")
+    flagged = suspects.with_flags_by_group(distinct, ["score_id"], [RUN], settings.review)
+    flagged = flagged.drop("true_flip")
     totals = flagged.groupBy(RUN).agg(F.count_if("suspected_flip").alias("suspected_rows_total"))
     with VersionedFolder(records.sparkSession, output).draft() as published:
         _write_per_run(published, flagged.where("suspected_flip"), "validated")

@@ -109,4 +109,4 @@ def _judge(state: DataFrame, folds: int, settings: Settings, schema: RowSchema)
     }
     scored = state.withColumns(probabilities)
     scored = suspects.with_suspicion(scored, schema.label, settings.suspicion)
-    return suspects.with_flags(scored, schema.key, policy=settings.review)
+    return suspects.with_flags(scored, schema.key, settings.review)

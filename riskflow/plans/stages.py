@@ -67,13 +67,13 @@ def fetch(
         items = load_required(run.spark, source)
         if max_items is not None:
             items = production.scan(items, max_items, schema.key)
-        names, found = F.col(production.ATTRIBUTE_NAMES), Observation()
+        found = Observation()
         occurs = [
-            F.bool_or(F.isnotnull(quoted(name)) | F.array_contains(names, name)).alias(name)
-            for name in schema.columns
+            F.expr(f"bool_or({production.HAS_COLUMN}[{i}]) AS {quoted(name)}")
+            for i, name in enumerate(schema.columns)
         ]
-        rows = production.read_items(items, schema, [production.ATTRIBUTE_NAMES])
-        rows = rows.observe(found, *occurs).drop(names)
+        rows = production.read_items(items, schema, [production.HAS_COLUMN])
+        rows = rows.observe(found, *occurs).drop(production.HAS_COLUMN)
         written = output.write(rows, file_format=file_format, measure=_fraud_count(rows, schema))
         if not written["row_count"]:
             raise MissingInput(f"the production store at {source} is empty")
@@ -142,7 +142,7 @@ def check(
         if trusted is not None:
             audited = load_required(run.spark, trusted)
             scored = suspects.with_trusted_label(materialize(scored), audited, schema)
-        flagged = suspects.with_flags(scored, schema.key, policy=settings.review)
+        flagged = suspects.with_flags(scored, schema.key, settings.review)
         written = output.write(cleaning.typed(flagged.where("suspected_flip"), schema.types))
         output.write_document(VALIDATION_REPORT, {"suspected_rows_total": written["row_count"]})
 

@@ -75,7 +75,7 @@ def quarantine_effect(
     """Score production with boosted trees trained with (``all``) and without the suspects."""
     checked = scoring.with_detector_probabilities(cleaning.clean(base, schema), detectors, schema)
     checked = suspects.with_suspicion(checked, schema.label, settings.suspicion)
-    flagged = suspects.with_flags(checked, schema.key, policy=settings.review)
+    flagged = suspects.with_flags(checked, schema.key, settings.review)
     variants = {"all": flagged, "quarantined": flagged.where("NOT suspected_flip")}
     held_out = materialize(cleaning.clean(production, schema))
     return _compare("variant", variants, held_out, settings, schema, schema)

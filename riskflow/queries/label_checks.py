@@ -12,7 +12,7 @@ from riskflow.plans import all_runs, self_check, stages
 from riskflow.queries.inputs import Project
 from riskflow.schema import APPLICATIONS
 from riskflow.sources import score_log
-from riskflow.sources.scratch import materialize
+from riskflow.sources.scratch import materialize, store
 from riskflow.sources.versions import VersionedFolder
 
 _RECORD, _RUN = ["score_id"], ["workflow_name"]
@@ -107,8 +107,9 @@ def suspicion_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_by_suspicion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged record's place in the review order, overall and within its run."""
     order = suspects.review_order(_RECORD)
-    ranked = with_rank(Project(spark, data_dir).scored_records(*_RUN), order, rank="overall_rank")
-    return with_rank(ranked, ["overall_rank"], _RUN, rank="run_rank")
+    records = store(Project(spark, data_dir).scored_records(*_RUN))
+    ranked = with_rank(records, order, rank="overall_rank")
+    return with_rank(ranked, order, _RUN, rank="run_rank", population=records)
 
 
 def flip_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:

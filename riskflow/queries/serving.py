@@ -54,7 +54,7 @@ def version_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
         return project.no_rows(_DISAGREEMENT)
     challengers = versions.where(F.col("version") != SERVED_VERSION)
     items = project.production(APPLICATIONS.features)
-    return scoring.disagreement(items, challengers, models, champion.model_uri)
+    return scoring.disagreement(items, challengers, models, champion.model_uri).drop("model_name")
 
 
 def boosting_round_losses(spark: SparkSession, data_dir: str) -> DataFrame:

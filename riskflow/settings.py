@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from riskflow.functions.literals import exact
+
 SEED = 42
 EXPERIMENT = "fraud-detection"
 MODEL_SUFFIX = "-model"
@@ -53,6 +56,14 @@ class ReviewPolicy:
         if self.first_size < 1 or self.size_step < 1:
             raise ValueError("first_size and size_step must be positive")
 
+    def size_covering(self, rows: int) -> int:
+        """The first size to be tried that takes in this many rows."""
+        steps = max(0, math.ceil((rows - self.first_size) / self.size_step))
+        return self.first_size + steps * self.size_step
+
+    def fallback_size(self, row_count: int) -> int:
+        return math.floor(row_count * exact(self.fallback_share))
+
 
 @dataclass(frozen=True)
 class ForestSettings:

@@ -8,15 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskflow.errors import MissingInput
-from riskflow.functions.literals import constant, quoted, small_frame
+from riskflow.functions.literals import bound, constant, quoted, small_frame
 from riskflow.functions.parsing import json_object, text_struct
 from riskflow.operators.cleaning import typed
-from riskflow.operators.layout import computed_once, spread
+from riskflow.operators.layout import spread
 from riskflow.operators.ranking import with_rank
 from riskflow.schema import APPLICATIONS, RowSchema
 from riskflow.sources.scratch import Stored
 
+# Columns that ``read_items`` adds on request: the names of all of an item's attributes, and for each
+# declared column, in order, whether the item has it.
 ATTRIBUTE_NAMES = "attribute_names"
+HAS_COLUMN = "has_column"
 
 
 def read_items(
@@ -25,18 +28,23 @@ def read_items(
     """Conform items to the key, the columns in ``keep``, and the declared columns.
 
     A column takes the top-level attribute of exactly its name, or null if that is absent or does
-    not fit its type. ``keep`` may name columns of ``items``, and ``attribute_names`` for the list
-    of an item's own attributes. Pass a narrower schema to convert fewer values.
+    not fit its type. ``keep`` may name columns of ``items``, ``ATTRIBUTE_NAMES`` and
+    ``HAS_COLUMN``. Pass a narrower schema to convert fewer values.
     """
     parsed = json_object(F.col("attributes"), text_struct(schema.columns))
-    names = "IF(_item IS NULL, array(), array_distinct(json_object_keys(attributes)))"
+    names = F.expr("IF(_item IS NULL, array(), array_distinct(json_object_keys(attributes)))")
+    filled = F.expr(f"array({', '.join(f'isnotnull(_item.{quoted(c)})' for c in schema.columns)})")
+    declared = constant(schema.columns, "array<string>")
+    listed = bound(names, lambda own: F.transform(declared, lambda c: F.array_contains(own, c)))
+    # Only an attribute that is null looks like an absent one, so few items need a second parse.
+    has_column = F.when(F.col("attributes").contains("null"), listed).otherwise(filled)
     texts = (
         spread(items, *schema.key)
         .select("*", F.explode(F.array(parsed)).alias("_item"))
-        .withColumn(ATTRIBUTE_NAMES, F.expr(names))
+        .withColumns({ATTRIBUTE_NAMES: names, HAS_COLUMN: has_column})
         .select(*schema.key, *keep, "_item.*")
     )
-    return computed_once(typed(texts, schema.types))
+    return typed(texts, schema.types)
 
 
 def scan(items: DataFrame, max_items: int | None, key: Sequence[str] = APPLICATIONS.key) -> DataFrame:

@@ -15,7 +15,7 @@ from riskflow.functions.literals import constant, quoted
 from riskflow.functions.parsing import csv_fields
 from riskflow.operators.cleaning import typed
 from riskflow.operators.joins import lookup_summary
-from riskflow.operators.layout import computed_once, spread
+from riskflow.operators.layout import spread
 from riskflow.schema import APPLICATIONS, RowSchema
 
 FILE = ("workflow_name", "object_key")
@@ -89,4 +89,4 @@ def read_records(lines: DataFrame, schema: RowSchema = APPLICATIONS) -> DataFram
         *(f"get(fields, places[{i}]) AS {quoted(name)}" for i, name in enumerate(schema.columns)),
         "NOT size(fields) <=> width AS ragged",
     )
-    return computed_once(typed(texts, schema.types))
+    return typed(texts, schema.types)
