@@ -15,7 +15,7 @@ from riskflow.errors import MissingColumns
 from riskflow.functions.trees import Trees, as_matrix, probabilities, running_margins
 from riskflow.models.families import BOOSTED
 
-# The most nodes that are ever sent to the executors at once: about 130 MB of arrays.
+# The most nodes of one model that are ever sent to the executors: about 130 MB of arrays.
 MAX_NODES = 4_000_000
 
 

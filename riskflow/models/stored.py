@@ -21,6 +21,10 @@ from riskflow.sources.tables import SCHEMAS
 # A dictionary too large for the row stays a table, and ``dictionary_path`` points to it.
 MODEL_SCHEMA = SCHEMAS["stored_models"] + ", dictionary_path string"
 
+# Bounds on all the models that one job holds together.
+MAX_MODELS = 1000
+MAX_DEPLOYED_NODES = 5 * MAX_NODES
+
 
 @dataclass(frozen=True)
 class Model:
@@ -92,10 +96,15 @@ def load_ready(versions: DataFrame, stored_models: DataFrame, name: str, version
 
 
 def load_deployable(versions: DataFrame, stored_models: DataFrame) -> dict[str, Model]:
-    """Every stored model that some ready version points to, by URI."""
+    """Every stored model that some ready version points to, by URI, if they fit in memory."""
     ready = versions.where(F.col("status") == registry.READY).select("model_uri").distinct()
-    uris = lookup(ready, stored_models.select("model_uri"), ["model_uri"], "left_semi").collect()
-    return load(stored_models, (row.model_uri for row in uris))
+    sizes = stored_models.select("model_uri", F.size("nodes.node_no").alias("nodes"))
+    found = dict(lookup(ready, sizes, ["model_uri"], "inner").take(MAX_MODELS + 1))
+    if len(found) > MAX_MODELS or sum(found.values()) > MAX_DEPLOYED_NODES:
+        raise ModelTooLarge(
+            f"ready versions exceed {MAX_MODELS} models or {MAX_DEPLOYED_NODES} nodes in all"
+        )
+    return load(stored_models, found)
 
 
 def _encoders(spark: SparkSession, row: Mapping) -> Encoders:

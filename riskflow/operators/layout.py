@@ -14,17 +14,19 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Share a small input among the cores ahead of costly parsing or scoring.
+def spread(rows: DataFrame, *key: str, sized_like: DataFrame | None = None) -> DataFrame:
+    """Share a few small files among the cores ahead of costly parsing or scoring.
 
-    An input that is large enough to be split by itself is returned as it is, without a shuffle.
+    An input that has enough files or bytes to be split by itself is returned as it is, without a
+    shuffle. So is a stream, unless ``sized_like`` gives a batch view of its files.
     """
-    if rows.isStreaming:
+    files = rows if sized_like is None else sized_like
+    if files.isStreaming:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(rows)
+    size = estimated_bytes(files)
     tasks = min(cores, size // _BYTES_PER_BUSY_TASK)
-    if tasks < 2 or size >= cores * _MIN_SPLIT_BYTES:
+    if size >= cores * _MIN_SPLIT_BYTES or tasks < 2 * max(1, len(files.inputFiles())):
         return rows
     return rows.repartition(tasks, *key)
 

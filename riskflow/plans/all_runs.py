@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskflow.operators import cleaning, encoding, replay, suspects
@@ -81,9 +81,10 @@ def preprocess_folders(lines: DataFrame, output: str, schema: RowSchema = APPLIC
         records = run_files.read_records(accepted, schema.only([schema.label, *schema.features]))
         complete = materialize(cleaning.complete_rows(records, schema).drop("object_key", "ragged"))
         encoded, dictionary, scaler = encoding.encode_by_group(complete, [RUN], schema)
-        _write_per_run(published, encoded, "preprocessed")
-        _write_per_run(published, dictionary, "dictionary")
-        _write_per_run(published, scaler, "scaler")
+        block = F.expr(f"code DIV {LINES_PER_BLOCK}")
+        _write_per_run(published, _by_size(encoded), "preprocessed")
+        _write_per_run(published, _by_run(dictionary, block), "dictionary")
+        _write_per_run(published, _by_run(scaler), "scaler")
     return encoded
 
 
@@ -92,7 +93,7 @@ def report_merges(lines: DataFrame, output: str, ratio: float = REPLAY_RATIO) ->
     with VersionedFolder(lines.sparkSession, output).draft() as published:
         published.write(replay.reports_per_run(lines, ratio), "reports")
         reports = published.read("reports")
-        _write_per_run(published, reports, "merge_report", "json")
+        _write_per_run(published, _by_run(reports), "merge_report", "json")
         failed = lines.select(RUN).distinct().join(reports, RUN, "left_anti")
         if count := published.write(failed, "failed")["row_count"]:
             log.warning("%d run folders have no new data; see %s", count, published.path("failed"))
@@ -112,15 +113,23 @@ def flag_logged(
     flagged = flagged.drop("true_flip")
     totals = flagged.groupBy(RUN).agg(F.count_if("suspected_flip").alias("suspected_rows_total"))
     with VersionedFolder(records.sparkSession, output).draft() as published:
-        _write_per_run(published, flagged.where("suspected_flip"), "validated")
-        _write_per_run(published, totals, "validation_report", "json")
+        _write_per_run(published, _by_size(flagged.where("suspected_flip")), "validated")
+        _write_per_run(published, _by_run(totals), "validation_report", "json")
     return flagged
 
 
+def _by_size(rows: DataFrame) -> DataFrame:
+    """Give a small run one file, and split a large one over many tasks."""
+    return rows.hint("rebalance", RUN)
+
+
+def _by_run(rows: DataFrame, *parts: Column) -> DataFrame:
+    """Share small files among all cores, since their cost lies in their number and not their size."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, RUN, *parts)
+
+
 def _write_per_run(
     draft: Version, rows: DataFrame, artifact: str, file_format: str = "parquet"
 ) -> None:
-    """Rebalancing gives a small run one file and splits a large one over many tasks."""
-    placed = rows.hint("rebalance", RUN).withColumn("artifact", F.lit(artifact))
-    writer = placed.write.format(file_format).option("ignoreNullFields", "false")
-    writer.mode("append").partitionBy(RUN, "artifact").save(draft.path("runs"))
+    writer = rows.withColumn("artifact", F.lit(artifact)).write.partitionBy(RUN, "artifact")
+    writer.save(draft.path("runs"), file_format, "append", ignoreNullFields="false")

@@ -5,13 +5,15 @@ from __future__ import annotations
 from typing import Protocol
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskflow.models import stored
 from riskflow.operators import scoring, serving
+from riskflow.plans.tracking import TrackingStore
 from riskflow.schema import APPLICATIONS, RowSchema
 from riskflow.sources import production
+from riskflow.sources.tables import Tables
 from riskflow.sources.versions import Version, VersionedFolder
 
 SCORES_SCHEMA = """application_id bigint, submitted_at timestamp, outcome string,
@@ -24,6 +26,12 @@ class Registry(Protocol):
     def read(self, table: str) -> DataFrame: ...
 
 
+def open_registry(spark: SparkSession, path: str) -> Registry:
+    """The standard tables at ``path`` if they include a registry, else the tracking store there."""
+    tables = Tables(spark, path)
+    return tables if tables.has("model_versions") else TrackingStore(spark, path)
+
+
 def scored_items(
     items: DataFrame, registry: Registry, name: str, version: int, schema: RowSchema = APPLICATIONS
 ) -> DataFrame:

@@ -34,20 +34,10 @@ PREPROCESSING_REPORT = "preprocessing_report.json"
 def land(
     run: RunFolder, source: str, source_format: str = "parquet", file_format: str = "csv"
 ) -> Version:
-    """Copy the gold table into the run, so that the run is unaffected by later changes to it.
-
-    Values are brought to their declared types. Rows that come without a key are given one.
-    """
+    """Copy the gold table into the run, so that the run is unaffected by later changes to it."""
 
     def build(output: Version) -> None:
-        rows = load_required(run.spark, source, source_format)
-        schema = replay.layout_of(rows, run.schema)
-        keyless = [name for name in schema.key if name not in rows.columns]
-        rows = rows.withColumns(dict.fromkeys(keyless, F.monotonically_increasing_id()))
-        rows, absent = cleaning.conform(spread(rows, *schema.key), schema)
-        if absent:
-            log.warning("the base table lacks the columns %s", ", ".join(absent))
-        output.write(rows, file_format=file_format)
+        output.write(_conformed(run, source, source_format), file_format=file_format)
 
     return run.stage("land", run.base, build, {"source": source, "format": file_format})
 
@@ -74,24 +64,26 @@ def fetch(
         ]
         rows = production.read_items(items, schema, [production.HAS_COLUMN])
         rows = rows.observe(found, *occurs).drop(production.HAS_COLUMN)
-        written = output.write(rows, file_format=file_format, measure=_fraud_count(rows, schema))
-        if not written["row_count"]:
-            raise MissingInput(f"the production store at {source} is empty")
-        absent = [name for name, occurred in found.get.items() if not occurred]
-        if absent:
-            log.warning("no production item has the columns %s", ", ".join(absent))
-        report = {
-            "records": written["row_count"],
-            "features": len(schema.columns) - len(absent),
-            "missing_columns": absent,
-            "fraud_count": None if schema.label in absent else written["frauds"],
-        }
-        output.write_document(FETCH_REPORT, report)
+        frauds = _write_new(output, rows, schema, file_format)
+        _report_new(output, frauds, [name for name, seen in found.get.items() if seen], schema)
 
     inputs = {"source": source, "max_items": max_items, "format": file_format}
     return run.stage("fetch", run.new, build, inputs)
 
 
+def land_new(
+    run: RunFolder, source: str, source_format: str = "csv", file_format: str = "csv"
+) -> Version:
+    """Take a flat table, such as an export of the production store, as the run's new data."""
+
+    def build(output: Version) -> None:
+        rows = _conformed(run, source, source_format)
+        frauds = _write_new(output, rows, run.schema, file_format)
+        _report_new(output, frauds, rows.columns, run.schema)
+
+    return run.stage("fetch", run.new, build, {"source": source, "format": file_format})
+
+
 def merge(
     run: RunFolder, ratio: float = REPLAY_RATIO, seed: int = SEED, shuffle: bool = False
 ) -> Version:
@@ -222,6 +214,40 @@ def preprocessing_report(original: int, kept: int, frauds: int, schema: RowSchem
     }
 
 
+def _conformed(run: RunFolder, source: str, source_format: str) -> DataFrame:
+    """A flat table under the declared types. Rows that come without a key are given one."""
+    rows = load_required(run.spark, source, source_format)
+    schema = replay.layout_of(rows, run.schema)
+    keyless = [name for name in schema.key if name not in rows.columns]
+    rows = rows.withColumns(dict.fromkeys(keyless, F.monotonically_increasing_id()))
+    rows, absent = cleaning.conform(spread(rows, *schema.key), schema)
+    if absent:
+        log.warning("%s lacks the columns %s", source, ", ".join(absent))
+    return rows
+
+
+def _write_new(output: Version, rows: DataFrame, schema: RowSchema, file_format: str) -> int:
+    """Write new data, which may not be empty, and return how many of its rows are fraud."""
+    written = output.write(rows, file_format=file_format, measure=_fraud_count(rows, schema))
+    if not written["row_count"]:
+        raise MissingInput(f"there is no new data at {output.facts['inputs']['source']}")
+    return written["frauds"]
+
+
+def _report_new(output: Version, frauds: int, present: list[str], schema: RowSchema) -> None:
+    absent = [name for name in schema.columns if name not in present]
+    if absent:
+        log.warning("no new row has the columns %s", ", ".join(absent))
+    report = {
+        "records": output.row_count(),
+        "features": len(schema.columns) - len(absent),
+        "missing_columns": absent,
+        "fraud_count": None if schema.label in absent else frauds,
+    }
+    log.info("fetched %(records)d records with %(features)d columns", report)
+    output.write_document(FETCH_REPORT, report)
+
+
 def _merge_report(
     new: Version, old: Version | None, written: dict[str, Any], schema: RowSchema
 ) -> dict[str, Any]:
@@ -250,4 +276,5 @@ def _merge_report(
 
 
 def _fraud_count(rows: DataFrame, schema: RowSchema) -> dict[str, Column]:
-    return {"frauds": F.count_if(rows[schema.label] == 1)}
+    is_fraud = rows[schema.label] == 1 if schema.label in rows.columns else F.lit(False)
+    return {"frauds": F.count_if(is_fraud)}

@@ -57,7 +57,9 @@ def split(run: RunFolder, settings: Settings = Settings()) -> Version:
     return run.stage("split", run.split, build, inputs, run_once=True)
 
 
-def record_datasets(run: RunFolder, tracking: TrackingStore, settings: Settings = Settings()) -> None:
+def record_datasets(
+    run: RunFolder, tracking: TrackingStore, settings: Settings = Settings()
+) -> Version:
     """Store both sides of the split as named datasets, and add them to the dataset log."""
     source = split(run, settings)
     schema = _layout(run, source)
@@ -89,6 +91,7 @@ def record_datasets(run: RunFolder, tracking: TrackingStore, settings: Settings
     datasets = run.stage("datasets", run.datasets, build, {"split": source.name}, run_once=True)
     records = small_frame(run.spark, datasets.facts["records"], TABLES["datasets"])
     tracking.append(f"datasets {datasets.name}", datasets=records)
+    return datasets
 
 
 def train(
@@ -221,7 +224,7 @@ def _finished_record(family: Family, settings: Settings, trained: Version) -> Ru
         _record(family, settings, trained.facts["run_id"], "FINISHED", *times),
         params=metadata.pop("model_params") | metadata,
         metrics=report["evaluation"]["metrics"],
-        artifact_uri=trained.path(""),
+        artifact_uri=trained.path(),
     )
 
 

@@ -10,6 +10,7 @@ from riskflow.functions.literals import small_frame
 from riskflow.models import stored
 from riskflow.models.ensemble import Ensemble
 from riskflow.operators import cleaning, suspects
+from riskflow.operators.layout import spread
 from riskflow.plans import stages
 from riskflow.plans.run_folder import RunFolder
 from riskflow.plans.tracking import TrackingStore
@@ -37,6 +38,11 @@ class Project(Tables):
         """The production items, conformed to the given application columns."""
         return production.read_items(self.read("prod_items"), APPLICATIONS.only(columns), keep)
 
+    def arriving_items(self) -> DataFrame:
+        """The production store as a stream."""
+        items = self.read("prod_items")
+        return spread(self.stream("prod_items"), *APPLICATIONS.key, sized_like=items)
+
     def complete_production(self) -> DataFrame:
         return cleaning.complete_rows(self.production(MODEL_COLUMNS))
 

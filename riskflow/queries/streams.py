@@ -20,7 +20,7 @@ def stream_score_production(spark: SparkSession, data_dir: str) -> DataFrame:
     project = Project(spark, data_dir)
     job = production.Scorer(spark, project.output(), project, MODEL_NAME, SERVED_VERSION)
     try:
-        job.start(project.stream("prod_items")).awaitTermination()
+        job.start(project.arriving_items()).awaitTermination()
         scores = job.scores()
     except VersionRefused as refusal:
         log.warning("nothing is scored: %s", refusal)
@@ -48,7 +48,7 @@ def stream_scaler_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scaler after all complete production items have been folded into the base table's."""
     project = Project(spark, data_dir)
     job = production.RunningScaler(spark, project.output(), project.base())
-    job.start(project.stream("prod_items")).awaitTermination()
+    job.start(project.arriving_items()).awaitTermination()
     return job.scaler()
 
 

@@ -14,11 +14,17 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 8
 
+DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # The JVM never compiles a longer method, and fused stages over wide tables can exceed it.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 
 def build_session(app_name: str = "riskflow", **options: str) -> SparkSession:
     """A session with the library's defaults; master and sizing come from ``spark-submit``."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    return SparkSession.builder.appName(app_name).config(map=defaults | options).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map=DEFAULTS | options).getOrCreate()
 
 
 def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:

@@ -12,7 +12,7 @@ from riskflow.functions.literals import bound, constant, quoted, small_frame
 from riskflow.functions.parsing import json_object, text_struct
 from riskflow.operators.cleaning import typed
 from riskflow.operators.layout import spread
-from riskflow.operators.ranking import with_rank
+from riskflow.operators.ranking import MIN_ROWS_PER_RANGE, with_rank
 from riskflow.schema import APPLICATIONS, RowSchema
 from riskflow.sources.scratch import Stored
 
@@ -47,27 +47,24 @@ def read_items(
     return typed(texts, schema.types)
 
 
-def scan(items: DataFrame, max_items: int | None, key: Sequence[str] = APPLICATIONS.key) -> DataFrame:
-    """Up to ``max_items`` items of a Parquet table, numbered in ``item_no``; ``None`` takes all.
+def scan(
+    items: DataFrame, max_items: int | None, key: Sequence[str] = APPLICATIONS.key
+) -> DataFrame:
+    """Up to ``max_items`` items of a table, numbered in ``item_no``; ``None`` takes all.
 
-    Only as many files are read as the cap needs; their row counts come from the footers.
+    Only as many files are read as the cap needs. Of those the lowest keys are taken, so that a
+    retried task picks the same items.
     """
     if max_items is not None and max_items < 1:
         raise ValueError(f"max_items must be positive or None, not {max_items}")
-    files = sorted(items.inputFiles())
-    taken = 1 if max_items else len(files)
-    while True:
-        part = items
-        if taken < len(files):
-            part = items.where(F.col("_metadata.file_path").isin(_as_listed(files[:taken])))
-        count = part.count()
-        if taken >= len(files) or count >= max_items:
-            break
-        taken *= 4
-    if count == 0:
+    found = _first_files(items, max_items) if max_items else Stored(items, items.count())
+    if found.row_count == 0:
         raise MissingInput("the production store is empty")
-    numbered = with_rank(Stored(part, count), key, rank="item_no")
-    return numbered.where(F.col("item_no") <= (max_items or count))
+    if max_items and max_items <= MIN_ROWS_PER_RANGE:
+        lowest = found.rows.orderBy(*key).limit(max_items)
+        return lowest.withColumn("item_no", F.monotonically_increasing_id() + 1)
+    numbered = with_rank(found, key, rank="item_no")
+    return numbered.where(F.col("item_no") <= (max_items or found.row_count))
 
 
 def attribute_audit(items: DataFrame, schema: RowSchema = APPLICATIONS) -> DataFrame:
@@ -105,6 +102,14 @@ def attribute_audit(items: DataFrame, schema: RowSchema = APPLICATIONS) -> DataF
     )
 
 
-def _as_listed(uris: Sequence[str]) -> list[str]:
-    """File URIs as ``_metadata.file_path`` spells them, which omits an empty authority."""
-    return [uri.replace(":///", ":/", 1) for uri in uris]
+def _first_files(items: DataFrame, wanted: int) -> Stored:
+    """The rows of a few files that hold ``wanted`` rows, if the table does; Parquet footers tell."""
+    # ``_metadata.file_path`` spells a URI without its empty authority.
+    files = sorted(uri.replace(":///", ":/", 1) for uri in items.inputFiles())
+    taken = 1
+    while taken < len(files):
+        part = items.where(F.col("_metadata.file_path").isin(files[:taken]))
+        if (count := part.count()) >= wanted:
+            return Stored(part, count)
+        taken *= 4
+    return Stored(items, items.count())

@@ -57,6 +57,9 @@ class Tables:
     def path(self, table: str) -> str:
         return f"{self.folder.rstrip('/')}/{table}.parquet"
 
+    def has(self, table: str) -> bool:
+        return SharedPath(self.spark, self.path(table)).exists()
+
     def read(self, table: str) -> DataFrame:
         """A table under its declared schema.
 

@@ -43,8 +43,9 @@ class Version:
     facts: dict[str, Any]
     tables: dict[str, dict[str, Any]] = field(default_factory=dict)
 
-    def path(self, part: str) -> str:
-        return f"{self.folder}/{self.name}/{part}"
+    def path(self, part: str = "") -> str:
+        """Where a table or document of this version lies, or the version's own folder."""
+        return f"{self.folder}/{self.name}/{part}".rstrip("/")
 
     def write(
         self,
@@ -115,6 +116,7 @@ class VersionedFolder:
         self.spark = spark
         self.path = path.rstrip("/")
         self._loaded: dict[int, Version] = {}
+        self._known_count = 0
 
     def history(self) -> Iterator[Version]:
         """Published versions, newest first; each record is read at most once."""
@@ -159,7 +161,13 @@ class VersionedFolder:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _count(self) -> int:
-        return SharedPath(self.spark, f"{self.path}/_commits/*.json").match_count()
+        """The number of versions. They are listed once; after that, only newer ones are sought."""
+        count = self._known_count
+        count = count or SharedPath(self.spark, f"{self.path}/_commits/*.json").match_count()
+        while self._record(count + 1).exists():
+            count += 1
+        self._known_count = count
+        return count
 
     def _record(self, number: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.path}/_commits/{number:010d}.json")
