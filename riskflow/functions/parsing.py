@@ -37,12 +37,15 @@ def text_struct(names: Iterable[str]) -> str:
 def json_object(text: Column, data_type: str) -> Column:
     """A text parsed as exactly one JSON object of ``data_type``, or null.
 
-    ``from_json`` stops after the first value and ignores what follows. Parsing the text as the
-    only element of an array makes trailing junk an error.
+    ``from_json`` stops after the first value and ignores what follows. So the text is parsed as
+    the first element of an array, and a closing null must be found directly behind it.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit("]"))
-    values = F.from_json(wrapped, f"array<{data_type}>", _STRICT_JSON)
-    return bound(values, lambda found: F.when(F.size(found) == 1, F.get(found, 0)))
+
+    def only(found: Column) -> Column:
+        return F.when((F.size(found) == 2) & F.get(found, 1).isNull(), F.get(found, 0))
+
+    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
+    return bound(F.from_json(wrapped, f"array<{data_type}>", _STRICT_JSON), only)
 
 
 def whole_number(text: Column, max_digits: int | None = None) -> Column:

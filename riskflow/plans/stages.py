@@ -89,14 +89,12 @@ def merge(
 ) -> Version:
     """Replace the run's base data by its new rows plus a replayed share of the old ones.
 
-    The old rows stay readable as an earlier version, and new data that has been merged once is not
-    merged again. With ``shuffle`` the rows are written in a seeded random order, which costs a sort
-    and matters only to consumers that read files front to back.
+    The old rows are always the landed ones, which stay readable as an earlier version, so no
+    restart can merge twice. With ``shuffle`` the rows are written in a seeded random order, which
+    costs a sort and matters only to consumers that read files front to back.
     """
     require_share("replay ratio", ratio)
-    new = run.new.require()
-    unmerged = (v for v in run.base.history() if v.facts["inputs"].get("new") != new.name)
-    old = next(unmerged, None)
+    new, old = run.new.require(), run.base.latest(stage="land")
 
     def build(output: Version) -> None:
         rows = new.read()

@@ -1,4 +1,4 @@
-"""File formats, and CSV options under which every text survives a round trip."""
+"""File formats. CSV gives back every text unchanged, except that the empty text becomes null."""
 
 from __future__ import annotations
 

@@ -2,18 +2,30 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from riskflow.settings import BoostingSettings, ForestSettings, Settings
 from riskflow.sources.tables import SCHEMAS
 
 TABLES = ["base_applications", *SCHEMAS]
 
+# For tests of what happens around a model; those of how well it learns use the real sizes.
+SMALL_MODELS = Settings(
+    forest=ForestSettings(trees=10, samples=1, max_depth=4), boosting=BoostingSettings(rounds=6)
+)
+
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of every table in the folder."""
@@ -77,3 +89,34 @@ def configured(spark, options: Mapping[str, str]):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def frame(spark, rows: Iterable, schema: str) -> DataFrame:
+    """A few tuples or dicts as a DataFrame."""
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+    records = [row if isinstance(row, Mapping) else dict(zip(layout.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, layout))
+
+
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The rows of a frame, or some of their columns, in sorted order with nulls last."""
+    found = map(tuple, rows.select(*(columns or "*")).collect())
+    return sorted(found, key=lambda row: [(value is None, value) for value in row])
+
+
+def held_out_roc_auc(scored: DataFrame) -> float:
+    return pairwise_roc_auc(tuples(scored, "fraud_bool", "probability"))
+
+
+def plan_text(rows: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
+@contextmanager
+def interrupted(owner: object, function: str):
+    """The block must be cut short where it calls this function, as if its application had ended."""
+    with mock.patch.object(owner, function, side_effect=InterruptedError("stopped here")):
+        with pytest.raises(Exception, match="stopped here"):
+            yield
