@@ -27,6 +27,7 @@ from riskflow.plans.workflows import Sources, Workflow
 from riskflow.queries.catalog import catalog
 from riskflow.session import build_session
 from riskflow.settings import BoostingSettings, ForestSettings, Settings
+from riskflow.sources import run_files
 from riskflow.sources.formats import load_required
 from riskflow.sources.tables import Tables
 from riskflow.streaming import monitoring, production, retraining, serving
@@ -74,7 +75,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--tracking": {"required": True, "help": "the tracking store: run log, models and registry"},
     "--registry": {"required": True, "help": "a tracking store, or a folder of standard tables"},
     "--tables": {"required": True, "help": "a folder of the standard tables"},
-    "--output": {"required": True, "help": "the folder to publish to"},
+    "--output": {"required": True, "help": "the folder to write to"},
     "--save-to": {"help": "a new Parquet folder for the result; without it, a few rows are shown"},
     "--max-items": {"type": _cap, "help": "most items to fetch; empty or absent means all"},
     "--replay-ratio": {"type": float, "default": settings.REPLAY_RATIO},
@@ -92,7 +93,8 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--boosting-depth": {"type": int, "default": BoostingSettings.max_depth},
     "--model-name": {"default": settings.MODEL_NAME},
     "--version": {"type": int, "default": settings.SERVED_VERSION},
-    "--folder": {"default": "data/raw/", "help": "copy the files below this folder of each run"},
+    "--pattern": {"default": "*.csv", "help": "read the files whose names match this"},
+    "--folder": {"default": run_files.RAW_FOLDER, "help": "copy the files below this folder"},
     "--suffix": {"default": ".csv", "help": "copy the files whose names end in this"},
     "--interval": {"help": "poll this often, as in '1 minute'; else stop when all input is done"},
 }
@@ -227,6 +229,13 @@ def serve(spark: SparkSession, args: Options) -> str:
     return deployment.serve(load_required(spark, args.requests), models, args.output).path()
 
 
+@command("--root --pattern --output")
+def index_files(spark: SparkSession, args: Options) -> str:
+    """Read the text files of all run folders into a new table of lines, for the file audits."""
+    run_files.index_folders(spark, args.root, args.pattern).write.parquet(args.output)
+    return args.output
+
+
 @command("--source --output --folder --suffix")
 def copy_files(spark: SparkSession, args: Options) -> str:
     """Copy chosen text files of every run, given as a table of lines, to another store."""

@@ -65,6 +65,12 @@ def null_missing(rows: DataFrame, schema: RowSchema = APPLICATIONS) -> DataFrame
     return rewritten(rows, nulled)
 
 
+def without_nan(rows: DataFrame) -> DataFrame:
+    """Spell NaN as null, and change nothing else."""
+    doubles = (name for name, kind in rows.dtypes if kind == "double")
+    return rewritten(rows, {name: f"nanvl({quoted(name)}, NULL)" for name in doubles})
+
+
 def complete_rows(rows: DataFrame, schema: RowSchema = APPLICATIONS) -> DataFrame:
     """The rows with a 0/1 label and no gap in any feature that the table has, with all columns."""
     require_columns(rows, [schema.label])

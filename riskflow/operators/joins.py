@@ -13,7 +13,7 @@ from riskflow.sources.scratch import store
 MAX_BROADCAST_ROWS = 500_000
 MAX_HOT_KEYS = 1000
 MAX_SALTS = 4096
-ROWS_PER_SALT = 200_000
+ROWS_PER_SALT = 25_000
 _PROBE_FRACTION = 0.01
 
 
@@ -46,6 +46,16 @@ def lookup_summary(
     return facts.join(F.broadcast(summary), list(keys), how)
 
 
+def lookup_few(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left ``lookup`` for bulky facts that usually name only a few keys of a growing table.
+
+    A narrow pass finds those keys, so that just their part of the table need be broadcast.
+    """
+    if not _is_small(table):
+        table = table.join(facts.select(*keys).distinct(), list(keys), "left_semi")
+    return lookup_summary(facts, table, keys)
+
+
 def salted_join(
     facts: DataFrame,
     table: DataFrame,

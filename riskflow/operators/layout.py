@@ -18,7 +18,8 @@ def spread(rows: DataFrame, *key: str, sized_like: DataFrame | None = None) -> D
     """Share a few small files among the cores ahead of costly parsing or scoring.
 
     An input that has enough files or bytes to be split by itself is returned as it is, without a
-    shuffle. So is a stream, unless ``sized_like`` gives a batch view of its files.
+    shuffle. So is a stream, unless ``sized_like`` gives a batch view of its files. Rows are placed
+    by a unique ``key``, or dealt out in turn if they have none.
     """
     files = rows if sized_like is None else sized_like
     if files.isStreaming:

@@ -29,6 +29,12 @@ MAX_SAMPLE_ROWS = 1_000_000
 NEIGHBOUR_BLOCK_ROWS = 10_000
 _SAMPLES_PER_RANGE = 500
 
+# Sort keys get into later plans as JSON text, which by default would drop their microseconds.
+_EXACT_JSON = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 SortKeys = Sequence[Column | str]
 
 
@@ -88,7 +94,7 @@ def running_totals(
 
 
 def nth_key(population: Stored, order: SortKeys, place: int) -> Column:
-    """The ``sort_key`` of the row at ``place``, counted from 1, as a scalar; null for place 0.
+    """The ``sort_key`` of the row at ``place``, counted from 1, as a literal; null for place 0.
 
     The ranges are only counted, and just the one that holds this place is sorted.
     """
@@ -101,7 +107,9 @@ def nth_key(population: Stored, order: SortKeys, place: int) -> Column:
                 rows = rows.where(ranges.holds(index))
                 break
             place -= size
-    return rows.select(key.alias("key")).orderBy("key").limit(place).agg(F.max("key")).scalar()
+    nth = rows.orderBy(*order).limit(place).offset(max(place - 1, 0)).select(key.alias("key"))
+    found = nth.select(F.to_json("key", _EXACT_JSON)).collect()
+    return F.from_json(F.lit(found[0][0] if found else None).cast("string"), nth.schema[0].dataType)
 
 
 def first_rows(
@@ -155,12 +163,12 @@ class _Ranges:
         self._key = sort_key([*by, *order])
         keys = population.rows.select(self._key.alias("key"))
         sample_size = min(count * _SAMPLES_PER_RANGE, MAX_SAMPLE_ROWS, population.row_count)
-        cuts = f"transform(sequence(1L, {count - 1}), i -> get(keys, int(i * size(keys) / {count})))"
+        cut = f"i -> get(keys, int(i * size(keys) / {count}))"
         text, bound_count = (
             keys.sample(sample_size / max(population.row_count, 1), seed=0)
             .selectExpr("sort_array(collect_list(key)) AS keys")
-            .selectExpr(f"array_compact({cuts}) AS bounds")
-            .selectExpr("to_json(bounds)", "size(bounds)")
+            .selectExpr(f"array_compact(transform(sequence(1L, {count - 1}), {cut})) AS bounds")
+            .select(F.to_json("bounds", _EXACT_JSON), F.size("bounds"))
             .first()
         )
         self._bounds = F.sort_array(F.from_json(F.lit(text), ArrayType(keys.schema[0].dataType)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskflow.errors import VersionRefused
 from riskflow.functions.parsing import whole_number
 from riskflow.models.families import BOOSTED, FOREST
-from riskflow.operators.joins import lookup, lookup_summary
+from riskflow.operators.joins import lookup, lookup_few, lookup_summary
 from riskflow.operators.ranking import with_following
 from riskflow.operators.runs import current_metrics
 from riskflow.settings import METRIC_WEIGHTS, MODEL_SUFFIX
@@ -85,7 +85,7 @@ def with_gate(asked: DataFrame, versions: DataFrame) -> DataFrame:
     numbered = asked.withColumn("version", whole_number(F.col("model_version")))
     verdict = f"""CASE WHEN status IS NULL THEN 'not_found' WHEN status = '{READY}' THEN 'ready'
                        ELSE 'not_ready' END"""
-    return lookup(numbered, known, ["model_name", "version"]).withColumns(
+    return lookup_few(numbered, known, ["model_name", "version"]).withColumns(
         {"version": F.expr("IF(status IS NULL, NULL, version)"), "verdict": F.expr(verdict)}
     )
 

@@ -46,7 +46,7 @@ def responses(
         requests.sparkSession, ensembles, F.col("model_uri"), F.col("vector"), signature
     )
     return (
-        _with_records(with_gate(spread(requests, "request_id"), versions), signature)
+        _with_records(with_gate(spread(requests), versions), signature)
         .withColumn("vectors", F.expr(vectors))
         .select("request_id", "received_at", "model_uri", "vectors", outcome.alias("outcome"))
         .selectExpr(
@@ -84,7 +84,7 @@ def signature_report(requests: DataFrame, signature: Sequence[str] = SIGNATURE)
     """Per feature, over all records of well-formed requests: gaps, invalid values and range."""
     texts = ", ".join(f"record.{quoted(name)}" for name in signature)
     counts = ["record_count", "absent_count", "invalid_count"]
-    bodies = spread(requests.select("request_id", "body"), "request_id").distinct()
+    bodies = spread(requests.select("request_id", "body").distinct(), sized_like=requests)
     seen = (
         _with_records(bodies, signature)
         .selectExpr("explode(records) AS record")

@@ -158,13 +158,16 @@ def with_flags(
 def with_flags_by_group(
     rows: DataFrame, key: Sequence[str], by: Sequence[str], policy: ReviewPolicy = ReviewPolicy()
 ) -> DataFrame:
-    """``with_flags`` for many groups at once; a null suspicion counts nowhere and is not flagged."""
+    """``with_flags`` for many groups at once, also adding each group's review size ``k``.
+
+    A row with a null suspicion counts nowhere and is not flagged.
+    """
     rows, row_count = store(rows)
     sizes = review_sizes(Stored(rows.where("suspicion IS NOT NULL"), row_count), key, by, policy)
     within = F.coalesce(sort_key(review_order(key)) <= F.col("last_suspect"), F.lit(False))
     flagged = F.col("suspicion").isNotNull() & within
-    judged = lookup(rows, materialize(sizes.select(*by, "last_suspect")), by)
-    return judged.select(*rows.columns, flagged.alias("suspected_flip"))
+    judged = lookup(rows, materialize(sizes.select(*by, "k", "last_suspect")), by)
+    return judged.select(*rows.columns, "k", flagged.alias("suspected_flip"))
 
 
 def segment_report(flagged: DataFrame, schema: RowSchema = APPLICATIONS) -> DataFrame:

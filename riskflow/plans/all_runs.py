@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskflow.operators import cleaning, encoding, replay, suspects
@@ -50,7 +50,7 @@ def copy_files(
 
 def list_files(store: Version) -> DataFrame:
     """Size, first line and last line of each file that ``copy_files`` stored, from its bytes."""
-    layout = f"value string, {RUN} string, relative_path string, block bigint"
+    layout = f"value string, {RUN} string, relative_path string, block string"
     blocks = store.spark.read.schema(layout).text(store.path("runs"), wholetext=True)
     first_line = r"substring_index(value, '\n', 1)"
     last_line = r"substring_index(substring_index(value, '\n', -2), '\n', 1)"
@@ -60,8 +60,8 @@ def list_files(store: Version) -> DataFrame:
         .agg(
             F.expr(r"sum(octet_length(value) - octet_length(replace(value, '\n'))) AS line_count"),
             F.expr("sum(octet_length(value)) AS byte_count"),
-            F.expr(f"min_by({first_line}, block) AS first_line"),
-            F.expr(f"max_by({last_line}, block) AS last_line"),
+            F.expr(f"min_by({first_line}, bigint(block)) AS first_line"),
+            F.expr(f"max_by({last_line}, bigint(block)) AS last_line"),
         )
     )
 
@@ -81,9 +81,9 @@ def preprocess_folders(lines: DataFrame, output: str, schema: RowSchema = APPLIC
         records = run_files.read_records(accepted, schema.only([schema.label, *schema.features]))
         complete = materialize(cleaning.complete_rows(records, schema).drop("object_key", "ragged"))
         encoded, dictionary, scaler = encoding.encode_by_group(complete, [RUN], schema)
-        block = F.expr(f"code DIV {LINES_PER_BLOCK}")
-        _write_per_run(published, _by_size(encoded), "preprocessed")
-        _write_per_run(published, _by_run(dictionary, block), "dictionary")
+        blocks = _by_run(encoded, f"line_no DIV {LINES_PER_BLOCK}")
+        _write_per_run(published, blocks, "preprocessed")
+        _write_per_run(published, _by_run(dictionary, f"code DIV {LINES_PER_BLOCK}"), "dictionary")
         _write_per_run(published, _by_run(scaler), "scaler")
     return encoded
 
@@ -110,22 +110,24 @@ def flag_logged(
     )
     distinct = score_log.records(suspects.with_trusted_label(scored, trusted), *shown, "true_flip")
     flagged = suspects.with_flags_by_group(distinct, ["score_id"], [RUN], settings.review)
-    flagged = flagged.drop("true_flip")
+    block = f"pmod(xxhash64(score_id), k DIV {LINES_PER_BLOCK} + 1)"
+    chosen = _by_run(flagged.where("suspected_flip"), block).drop("true_flip", "k")
     totals = flagged.groupBy(RUN).agg(F.count_if("suspected_flip").alias("suspected_rows_total"))
     with VersionedFolder(records.sparkSession, output).draft() as published:
-        _write_per_run(published, _by_size(flagged.where("suspected_flip")), "validated")
+        _write_per_run(published, chosen, "validated")
         _write_per_run(published, _by_run(totals), "validation_report", "json")
-    return flagged
+    return flagged.drop("true_flip", "k")
 
 
-def _by_size(rows: DataFrame) -> DataFrame:
-    """Give a small run one file, and split a large one over many tasks."""
-    return rows.hint("rebalance", RUN)
+def _by_run(rows: DataFrame, block: str = "0") -> DataFrame:
+    """Bring each run's rows together, a large run being cut up by the SQL expression ``block``.
 
-
-def _by_run(rows: DataFrame, *parts: Column) -> DataFrame:
-    """Share small files among all cores, since their cost lies in their number and not their size."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, RUN, *parts)
+    The number of tasks is fixed, since adaptive execution would leave many small files to one task.
+    """
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(partitions, spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, F.expr(f"xxhash64({RUN}, {block})"))
 
 
 def _write_per_run(

@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import functools
 import itertools
+import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskflow.functions.draws import draw
 from riskflow.models import learners
-from riskflow.models.ensemble import probability_by_model
+from riskflow.models.ensemble import Ensemble, probability_by_model
 from riskflow.models.families import FAMILIES
 from riskflow.operators import cleaning, encoding, suspects
 from riskflow.operators.encoding import VECTOR
@@ -24,7 +25,10 @@ from riskflow.session import concurrently
 from riskflow.settings import BoostingSettings, ForestSettings, Settings
 from riskflow.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 FOLDS = 3
+_INTERNAL = (VECTOR, "fold", "set_aside")
 
 # Detectors should capture the broad pattern and not single labels, so they are kept small.
 DETECTOR_SETTINGS = Settings(
@@ -39,14 +43,14 @@ def cross_check(
     schema: RowSchema = APPLICATIONS,
 ) -> DataFrame:
     """For each complete row: both probabilities, its ``suspicion`` and ``suspected_flip``."""
-    return _judge(_prepared(rows, folds, settings, schema), folds, settings, schema).drop(
-        VECTOR, "fold", "set_aside"
+    return _next_pass(_prepared(rows, folds, settings, schema), 1, folds, settings, schema).drop(
+        *_INTERNAL, "times_flagged"
     )
 
 
 def clean_until_settled(
     rows: DataFrame,
-    max_passes: int = 5,
+    max_passes: int = 6,
     tolerance: float = 0.1,
     folds: int = 2,
     settings: Settings = DETECTOR_SETTINGS,
@@ -54,25 +58,23 @@ def clean_until_settled(
 ) -> DataFrame:
     """Repeat ``cross_check``, each time training without the suspects of the pass before.
 
-    Every pass judges all rows again, so a row can be cleared. The suspects have ``settled`` once at
-    most ``tolerance`` of them are new. Adds ``times_flagged`` and the number of ``passes``.
+    Every pass judges all rows again, so a row can be cleared. It is judged by its mean
+    probabilities over all passes so far; one pass alone would keep reshuffling the borderline rows.
+    The suspects have ``settled`` once at most ``tolerance`` of them are new. Adds
+    ``times_flagged`` and the number of ``passes``.
     """
     if max_passes < 1:
         raise ValueError("max_passes must be positive")
-    state = _prepared(rows, folds, settings, schema).withColumn("times_flagged", F.lit(0))
+    state = _prepared(rows, folds, settings, schema)
     for passes in range(1, max_passes + 1):
-        judged = _judge(state, folds, settings, schema).withColumn(
-            "times_flagged", F.expr("times_flagged + int(suspected_flip)")
-        )
-        flagged, newcomers = judged.selectExpr(
+        state = _next_pass(state, passes, folds, settings, schema)
+        flagged, newcomers = state.selectExpr(
             "count_if(suspected_flip)", "count_if(suspected_flip AND NOT set_aside)"
         ).first()
-        settled = newcomers <= tolerance * flagged
-        if settled:
+        log.info("pass %d: %d of %d suspects are new", passes, newcomers, flagged)
+        if settled := newcomers <= tolerance * flagged:
             break
-        state = judged.withColumn("set_aside", F.col("suspected_flip")).select(*state.columns)
-    outcome = {"passes": F.lit(passes), "settled": F.lit(settled)}
-    return judged.drop(VECTOR, "fold", "set_aside").withColumns(outcome)
+    return state.drop(*_INTERNAL).withColumns({"passes": F.lit(passes), "settled": F.lit(settled)})
 
 
 def _prepared(rows: DataFrame, folds: int, settings: Settings, schema: RowSchema) -> DataFrame:
@@ -82,31 +84,32 @@ def _prepared(rows: DataFrame, folds: int, settings: Settings, schema: RowSchema
     encoders = encoding.fit(complete, schema).encoders
     fold = F.pmod(draw(schema.key, settings.seed, "fold"), folds).cast("string").alias("fold")
     encoded = encoders.with_vector(spread(complete, *schema.key), schema.features)
-    return materialize(
-        encoded.select(*schema.key, schema.label, VECTOR, fold, F.lit(False).alias("set_aside"))
-    )
+    start = {"suspected_flip": F.lit(False), "times_flagged": F.lit(0)}
+    start |= {f"p_{family}": F.lit(0.0) for family in FAMILIES}
+    return materialize(encoded.select(*schema.key, schema.label, VECTOR, fold)).withColumns(start)
 
 
-def _judge(state: DataFrame, folds: int, settings: Settings, schema: RowSchema) -> DataFrame:
+def _next_pass(
+    state: DataFrame, number: int, folds: int, settings: Settings, schema: RowSchema
+) -> DataFrame:
+    """Train without the current suspects, update the mean probabilities, and flag anew."""
     spark = state.sparkSession
     names = [str(fold) for fold in range(folds)]
 
-    def learn(family: str, fold: str):
-        others = state.where((F.col("fold") != fold) & ~F.col("set_aside"))
+    def learn(family: str, fold: str) -> Ensemble:
+        others = state.where((F.col("fold") != fold) & ~F.col("suspected_flip"))
         return learners.learn(family, others, settings, schema)
 
     jobs = list(itertools.product(FAMILIES, names))
     learned = dict(zip(jobs, concurrently(spark, (functools.partial(learn, *job) for job in jobs))))
-    probabilities = {
-        f"p_{family}": probability_by_model(
-            spark,
-            {fold: learned[family, fold] for fold in names},
-            F.col("fold"),
-            F.col(VECTOR),
-            schema.features,
-        )
-        for family in FAMILIES
-    }
-    scored = state.withColumns(probabilities)
+
+    def mean_probability(family: str) -> Column:
+        ensembles = {fold: learned[family, fold] for fold in names}
+        new = probability_by_model(spark, ensembles, F.col("fold"), F.col(VECTOR), schema.features)
+        return (F.col(f"p_{family}") * (number - 1) + new) / number
+
+    means = {f"p_{family}": mean_probability(family) for family in FAMILIES}
+    scored = state.withColumns(means | {"set_aside": F.col("suspected_flip")})
     scored = suspects.with_suspicion(scored, schema.label, settings.suspicion)
-    return suspects.with_flags(scored, schema.key, settings.review)
+    flagged = suspects.with_flags(scored, schema.key, settings.review)
+    return flagged.withColumn("times_flagged", F.expr("times_flagged + int(suspected_flip)"))

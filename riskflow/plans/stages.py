@@ -133,7 +133,7 @@ def check(
             audited = load_required(run.spark, trusted)
             scored = suspects.with_trusted_label(materialize(scored), audited, schema)
         flagged = suspects.with_flags(scored, schema.key, settings.review)
-        written = output.write(cleaning.typed(flagged.where("suspected_flip"), schema.types))
+        written = output.write(cleaning.without_nan(flagged.where("suspected_flip")))
         output.write_document(VALIDATION_REPORT, {"suspected_rows_total": written["row_count"]})
 
     tuning = [settings.suspicion, settings.review]

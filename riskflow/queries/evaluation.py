@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskflow.functions.literals import small_frame
 from riskflow.functions.values import is_label
+from riskflow.models.families import FAMILIES
 from riskflow.operators import comparison, evaluation, suspects
 from riskflow.queries.inputs import Project
 from riskflow.sources import score_log
@@ -44,7 +46,9 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each family's ROC-AUC over the whole log, to within 0.002."""
-    return evaluation.estimated_roc_auc(_predictions(spark, data_dir), ["family"])
+    estimates = evaluation.estimated_roc_auc(_predictions(spark, data_dir), ["family"])
+    families = small_frame(spark, ({"family": name} for name in FAMILIES), "family string")
+    return families.join(estimates, "family", "left").fillna(0, ["fraud_count", "honest_count"])
 
 
 def evaluate_and_pick_winner(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,8 +60,9 @@ DETECTOR_PROBABILITIES = statement(
 
 LABEL_FLIP_CHECK = statement(
     _CHECKED_BASE,
-    f"""SELECT application_id, {", ".join(COLUMNS)}, suspicion, true AS suspected_flip
-    FROM checked WHERE review_rank <= n // 5""",
+    """SELECT b.* REPLACE (nullif(b.velocity_4w, 'nan') AS velocity_4w),
+           suspicion, true AS suspected_flip
+    FROM base_applications b JOIN checked USING (application_id) WHERE review_rank <= n // 5""",
 )
 
 LABEL_FLIP_CHECK_TUNED = statement(

@@ -14,6 +14,10 @@ class SharedPath:
         self._path: Any = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system: Any = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The path in full, spelled as in Spark's ``_metadata.file_path``."""
+        return self._system.makeQualified(self._path).toUri().toString().replace(":///", ":/", 1)
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 

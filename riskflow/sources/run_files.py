@@ -8,15 +8,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskflow.errors import MissingInput
 from riskflow.functions.literals import constant, quoted
 from riskflow.functions.parsing import csv_fields
 from riskflow.operators.cleaning import typed
 from riskflow.operators.joins import lookup_summary
 from riskflow.operators.layout import spread
+from riskflow.operators.ranking import with_rank
 from riskflow.schema import APPLICATIONS, RowSchema
+from riskflow.sources.files import SharedPath
 
 FILE = ("workflow_name", "object_key")
 
@@ -29,6 +32,27 @@ PREPROCESSED_DATA = "artifacts/preprocessed/data_preprocessed.csv"
 IS_RECORD = "line_no > 1 AND line_text <> ''"
 
 
+def index_folders(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
+    """The lines of the files below ``root`` whose names match ``pattern``; each folder is a run.
+
+    Large files are read in splits. Spark's file sources skip names that begin with '_' or '.'.
+    """
+    folder = SharedPath(spark, root)
+    if not folder.is_folder():
+        raise MissingInput(f"no run folders at {root}")
+    encoded = F.substr("_metadata.file_path", F.lit(len(folder.uri()) + 2))
+    # Unlike in a web form, a plus sign in a path stands for itself.
+    path = F.split(F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))), "/", 2)
+    lines = spark.read.text(root, pathGlobFilter=pattern, recursiveFileLookup=True).select(
+        *(F.get(path, place).alias(name) for place, name in enumerate(FILE)),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("row"),
+        F.col("value").alias("line_text"),
+    )
+    numbered = with_rank(lines.where("object_key IS NOT NULL"), ["split", "row"], FILE, "line_no")
+    return numbered.select(*FILE, "line_no", "line_text")
+
+
 def under(lines: DataFrame, folder: str = RAW_FOLDER, suffix: str = ".csv") -> DataFrame:
     """The lines of the files below ``folder``, at any depth, whose names end in ``suffix``."""
     key = F.col("object_key")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskflow.functions.parsing import utc_date
 from riskflow.functions.values import is_label
@@ -74,8 +73,9 @@ class FlipAlerts(LoggedJob):
     @staticmethod
     def interleave(records: DataFrame, audits: DataFrame) -> DataFrame:
         """Both streams as the one input of this job."""
-        logged = records.select("application_id", "score_id", "workflow_name", "fraud_bool", "scored_at")
-        return logged.unionByName(audits, allowMissingColumns=True).where(is_label("fraud_bool"))
+        logged = records.drop("p_forest", "p_boosted", "logged_at")
+        both = logged.unionByName(audits, allowMissingColumns=True)
+        return both.where(f"application_id IS NOT NULL AND {is_label('fraud_bool')}")
 
     def write_entry(self, batch: DataFrame, entry: Version) -> None:
         key = "application_id"

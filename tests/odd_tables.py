@@ -55,7 +55,8 @@ def applications() -> Iterator[dict]:
     changes += [{"fraud_bool": label} for label in (None, 2, -1, 1)]
     changes += [{"income": value} for value in (NAN, INF, -INF, None, -1.0, -0.0, 1e-300)]
     changes += [{name: -1} for name in APPLICATIONS.sentinels]
-    changes += [{"velocity_4w": NAN, "fraud_bool": 1}, dict.fromkeys(APPLICATIONS.columns)]
+    changes += [{"velocity_4w": value, "fraud_bool": 1} for value in (NAN, INF)]
+    changes += [dict.fromkeys(APPLICATIONS.columns)]
     changes += [{"fraud_bool": 1}] * 250
     for number, change in enumerate(changes):
         yield APPLICATION | change | {"application_id": FIRST_ID + number}

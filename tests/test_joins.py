@@ -35,7 +35,7 @@ def test_salting_shares_hot_keys_among_tasks(spark, facts, table):
         assert placed.groupBy(*placed.columns).count().agg(F.max("count")).first()[0] < 5000
 
 
-@pytest.mark.parametrize("join", [joins.lookup, joins.lookup_summary])
+@pytest.mark.parametrize("join", [joins.lookup, joins.lookup_summary, joins.lookup_few])
 def test_a_table_is_broadcast_only_within_the_size_limit(spark, facts, table, join):
     small = join(facts, table, ["key"])
     assert "BroadcastHashJoin" in plan_text(small)

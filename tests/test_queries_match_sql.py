@@ -8,7 +8,7 @@ from riskflow.queries.catalog import catalog
 from tests.support import assert_same_rows, connect
 
 
-def reference_sql(name: str) -> str | None:
+def sql_of(name: str) -> str | None:
     """The constant of the query's name in the SQL module beside it."""
     module = f"{catalog()[name].__module__}_sql"
     if importlib.util.find_spec(module) is None:
@@ -17,8 +17,8 @@ def reference_sql(name: str) -> str | None:
 
 
 @pytest.mark.usefixtures("short_ranges")
-@pytest.mark.parametrize("name", [name for name in catalog() if reference_sql(name)])
+@pytest.mark.parametrize("name", [name for name in catalog() if sql_of(name)])
 def test_query_matches_its_sql(spark, odd, name):
-    expected = connect(odd.folder).sql(reference_sql(name)).to_arrow_table()
+    expected = connect(odd.folder).sql(sql_of(name)).to_arrow_table()
     assert expected.num_rows > 0
     assert_same_rows(catalog()[name](spark, odd.folder).toArrow(), expected)

@@ -84,6 +84,13 @@ def test_nth_key_splits_off_exactly_that_many_rows(spark, place):
     assert tuples(ahead, "id") == sorted((row[0],) for row in in_order(cases())[:place])
 
 
+@pytest.mark.usefixtures("short_ranges")
+def test_nth_key_tells_microseconds_apart(spark):
+    population = store(spark.range(50).selectExpr("timestamp_micros(id) AS at"))
+    last = ranking.nth_key(population, ["at"], 7)
+    assert population.rows.where(ranking.sort_key(["at"]) <= last).count() == 7
+
+
 @pytest.mark.usefixtures("short_ranges")
 def test_followers_are_found_across_blocks(spark):
     rows, expected = cases(60), []

@@ -13,7 +13,7 @@ from riskflow.queries.sampling import register_split_datasets
 from riskflow.schema import APPLICATIONS
 from riskflow.sources import run_files
 from riskflow.sources.versions import Version, VersionedFolder
-from tests.support import interrupted, tuples
+from tests.support import configured, interrupted, tuples
 
 
 def saved(rows, path: Path) -> str:
@@ -160,6 +160,26 @@ def test_a_digest_ignores_row_order_but_no_value(spark, odd, tracking, tmp_path)
     assert tracking.read("datasets").count() == 6
 
 
+@pytest.mark.usefixtures("short_ranges")
+def test_run_folders_are_indexed_line_by_line_across_splits(spark, tmp_path):
+    root = tmp_path / "all runs"
+    files = {
+        ("one", "data/raw/a b+c%20ü.csv"): [f"line {n}" if n % 7 else "" for n in range(500)],
+        ("two", "Base.csv"): ["header"],
+    }
+    for path, texts in (files | {("two", "notes.txt"): ["x"], ("loose.csv",): ["x"]}).items():
+        root.joinpath(*path).parent.mkdir(parents=True, exist_ok=True)
+        root.joinpath(*path).write_text("".join(f"{text}\n" for text in texts))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        found = tuples(run_files.index_folders(spark, str(root), "*.csv"))
+    assert found == [(*path, n, t) for path, texts in files.items() for n, t in enumerate(texts, 1)]
+
+
+def test_copying_no_files_gives_an_empty_store(odd, tmp_path):
+    store = all_runs.copy_files(odd.read("artifact_lines"), str(tmp_path), suffix=".absent")
+    assert all_runs.list_files(store).count() == 0
+
+
 def test_copied_files_keep_their_bytes_when_cut_into_blocks(odd, tmp_path, monkeypatch):
     lines = odd.read("artifact_lines").where("workflow_name = 'dirty'")
     whole = tuples(all_runs.list_files(all_runs.copy_files(lines, str(tmp_path))))
