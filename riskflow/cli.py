@@ -184,7 +184,7 @@ def register(spark: SparkSession, args: Options) -> str:
 
 @command(_WORKFLOW, raw_format=Settings.raw_format)
 def training_workflow(spark: SparkSession, args: Options) -> DataFrame | str:
-    """Land, check, preprocess, train both families and register the winner; resumes after a stop."""
+    """Land, check, preprocess, train both families and register the winner, or resume doing so."""
     return _workflow(spark, args, items=None)
 
 
@@ -245,7 +245,7 @@ def copy_files(spark: SparkSession, args: Options) -> str:
 
 @command("job --tables --output [--tracking] --model-name --version --interval")
 def stream(spark: SparkSession, args: Options) -> str:
-    """Start or restart a streaming job. Models come from --tracking if given, else from --tables."""
+    """Start or restart a streaming job. Models come from --tracking, or else from --tables."""
     tables = Tables(spark, args.tables)
     job = _stream_job(spark, args, tables)
     arrivals = tables.stream(_STREAM_INPUTS[args.job])

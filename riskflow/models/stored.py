@@ -20,6 +20,8 @@ from riskflow.sources.tables import SCHEMAS
 
 # A dictionary too large for the row stays a table, and ``dictionary_path`` points to it.
 MODEL_SCHEMA = SCHEMAS["stored_models"] + ", dictionary_path string"
+_ENCODERS = "array<struct<feature string, classes array<string>>>"
+_SCALER = "array<struct<feature string, mean double, scale double>>"
 
 # Bounds on all the models that one job holds together.
 MAX_MODELS = 1000
@@ -48,8 +50,8 @@ def as_row(
         F.lit(uri).alias("model_uri"),
         F.lit(model.ensemble.family).alias("family"),
         "nodes",
-        constant(encoders, "array<struct<feature string, classes array<string>>>").alias("encoders"),
-        constant(scaler, "array<struct<feature string, mean double, scale double>>").alias("scaler"),
+        constant(encoders, _ENCODERS).alias("encoders"),
+        constant(scaler, _SCALER).alias("scaler"),
         F.lit(None if inline else dictionary_path).cast("string").alias("dictionary_path"),
     )
 
@@ -112,4 +114,5 @@ def _encoders(spark: SparkSession, row: Mapping) -> Encoders:
     if row.get("dictionary_path"):
         dictionary = spark.read.schema(DICTIONARY_SCHEMA).parquet(row["dictionary_path"])
         return Encoders.joined(scales, dictionary)
-    return Encoders.inline(scales, {entry["feature"]: entry["classes"] for entry in row["encoders"]})
+    classes = {entry["feature"]: entry["classes"] for entry in row["encoders"]}
+    return Encoders.inline(scales, classes)

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskflow.errors import MissingColumns
 from riskflow.functions import values
-from riskflow.functions.literals import constant, quoted
+from riskflow.functions.literals import constant, quoted, small_frame
 from riskflow.operators.layout import fenced
 from riskflow.schema import APPLICATIONS, RowSchema
 
@@ -49,7 +49,7 @@ def typed(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 
 def conform(rows: DataFrame, schema: RowSchema = APPLICATIONS) -> tuple[DataFrame, list[str]]:
-    """Keep the key and the declared columns, typed and in order; also list those that are absent."""
+    """Keep the key and the declared columns, typed and in order; also list the absent ones."""
     present = schema.only(rows.columns)
     absent = [name for name in schema.columns if name not in present.types]
     kept = rows.selectExpr(*map(quoted, [*schema.key, *present.columns]))
@@ -95,47 +95,28 @@ def yield_counts(rows: DataFrame, schema: RowSchema = APPLICATIONS) -> tuple[int
     return tuple(labels.selectExpr("count(*)", "count(label)", "count_if(label = 1)").first())
 
 
-def gap_profile(
-    rows: DataFrame, schema: RowSchema = APPLICATIONS, by: Sequence[str] = ()
-) -> DataFrame:
-    """For the label and each feature: its nulls, its sentinels, and the rows that it alone costs."""
+def gap_profile(rows: DataFrame, schema: RowSchema = APPLICATIONS) -> DataFrame:
+    """For the label and each feature: its nulls, its sentinels, and the rows it alone costs."""
     names = [schema.label, *schema.features]
     voids = [f"NOT {values.is_label(quoted(schema.label))}"]
     voids += [values.is_void(quoted(name), schema.types[name]) for name in schema.features]
     states = ", ".join(
-        f"CASE WHEN {void} THEN 'n' WHEN {values.is_sentinel(name, schema)} THEN 's' ELSE '-' END"
+        f"IF({void}, 'n', IF({values.is_sentinel(name, schema)}, 's', '-'))"
         for name, void in zip(names, voids)
     )
-    # Most rows share a handful of gap patterns, so the wide aggregation below sees few rows.
-    patterns = (
-        rows.groupBy(*by, F.expr(f"concat({states})").alias("pattern"))
-        .count()
-        .withColumn("gaps", F.expr("length(replace(pattern, '-'))"))
-    )
-
-    def counts(place: int) -> str:
-        state = f"substr(pattern, {place}, 1)"
-        conditions = {
-            "row_count": "true",
-            "null_count": f"{state} = 'n'",
-            "sentinel_count": f"{state} = 's'",
-            "sole_cause_count": f"{state} <> '-' AND gaps = 1",
-        }
-        sums = (f"zeroifnull(sum(IF({test}, count, 0))) AS {as_}" for as_, test in conditions.items())
-        return f"struct({place} AS place, {', '.join(sums)})"
-
-    per_column = ", ".join(counts(place) for place in range(1, len(names) + 1))
+    # Most rows share a handful of gap patterns, so they are counted before being taken apart.
+    patterns = rows.groupBy(F.expr(f"concat({states}) AS pattern")).count()
+    no_rows = [{"pattern": "-" * len(names), "count": 0}]
     return (
-        patterns.groupBy(*by)
-        .agg(F.expr(f"array({per_column})").alias("columns"))
-        .select(*by, F.inline("columns"))
-        .select(
-            *by,
-            F.element_at(constant(names, "array<string>"), F.col("place")).alias("column_name"),
-            "row_count",
-            "null_count",
-            "sentinel_count",
-            "sole_cause_count",
+        patterns.union(small_frame(rows.sparkSession, no_rows, "pattern string, count bigint"))
+        .withColumn("gaps", F.expr("length(replace(pattern, '-'))"))
+        .selectExpr("*", "posexplode(split(pattern, '')) AS (place, state)")
+        .groupBy(F.get(constant(names, "array<string>"), "place").alias("column_name"))
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.expr("sum(IF(state = 'n', count, 0)) AS null_count"),
+            F.expr("sum(IF(state = 's', count, 0)) AS sentinel_count"),
+            F.expr("sum(IF(state <> '-' AND gaps = 1, count, 0)) AS sole_cause_count"),
         )
     )
 

@@ -21,9 +21,11 @@ from riskflow.sources.scratch import materialize
 
 Weights = Mapping[str, float]
 
+_RUN = ("run_id", "experiment_name", "model_type", "start_time")
+
 
 def latest_pairs(recent: DataFrame) -> DataFrame:
-    """Per experiment, its ``forest`` and ``boosted`` run among the recent ones, as structs or null."""
+    """Per experiment, its latest ``forest`` and ``boosted`` run, each a struct or null."""
     run = F.struct("recency", *recent.drop("experiment_name", "recency").columns)
     pools = recent.groupBy("experiment_name").agg(F.sort_array(F.collect_list(run)).alias("pool"))
     return _with_pair(pools)
@@ -72,7 +74,7 @@ def history(
     pool_size: int = COMPARISON_POOL,
 ) -> DataFrame:
     """The comparison as it would have ended right after each active run."""
-    described = run_log.active(runs).select("run_id", "experiment_name", "model_type", "start_time")
+    described = run_log.active(runs).select(*_RUN)
     member = F.struct("run_id", "model_type", *weights)
     pools = with_following(
         _with_metrics(described, readings, weights),
@@ -91,9 +93,11 @@ def history(
     )
 
 
-def leaderboard(runs: DataFrame, readings: DataFrame, weights: Weights = METRIC_WEIGHTS) -> DataFrame:
+def leaderboard(
+    runs: DataFrame, readings: DataFrame, weights: Weights = METRIC_WEIGHTS
+) -> DataFrame:
     """Every finished run with its ``score`` and ``place`` within its experiment."""
-    described = run_log.finished(runs).select("run_id", "experiment_name", "model_type", "start_time")
+    described = run_log.finished(runs).select(*_RUN)
     candidates = materialize(_with_metrics(described, readings, weights))
     spans = candidates.groupBy("experiment_name").agg(
         *(F.min(metric).alias(f"lowest_{metric}") for metric in weights),

@@ -226,7 +226,8 @@ def _fitted_tables(
         *by, "feature", "category", F.expr("int(rank - 1) AS code"), "row_count"
     )
     scaler = with_scale(profile.rows.where(~is_text))
-    return materialize(dictionary), scaler.select(*by, "feature", "row_count", "mean", "std", "scale")
+    scaler = scaler.select(*by, "feature", "row_count", "mean", "std", "scale")
+    return materialize(dictionary), scaler
 
 
 def _small_fit(spark: SparkSession, entries: list[dict], schema: RowSchema) -> Fit:

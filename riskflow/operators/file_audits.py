@@ -68,7 +68,10 @@ def run_inputs(lines: DataFrame) -> DataFrame:
         "preprocessed_records": run_files.PREPROCESSED_DATA,
     }
     is_record = F.expr(run_files.IS_RECORD).cast("bigint")
-    counts = [F.sum(F.when(F.col("object_key") == k, is_record)).alias(n) for n, k in inputs.items()]
+    counts = [
+        F.sum(F.when(F.col("object_key") == key, is_record)).alias(name)
+        for name, key in inputs.items()
+    ]
     return (
         lines.groupBy("workflow_name")
         .agg(*counts)

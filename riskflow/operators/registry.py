@@ -32,7 +32,8 @@ def registrations(
     A run that an earlier comparison already registered keeps its version, so a retry adds nothing.
     """
     tag, run_id = F.col("winner.model_type"), F.col("winner.run_id")
-    uri_format = F.when(FOREST.matches(tag), FOREST.model_uri("%s")).otherwise(BOOSTED.model_uri("%s"))
+    forest_uri = F.format_string(FOREST.model_uri("%s"), run_id)
+    boosted_uri = F.format_string(BOOSTED.model_uri("%s"), run_id)
     recipe = ", ".join(f"{metric} {weight:.0%}" for metric, weight in weights.items())
     chosen_before = (
         versions.where(F.col("tags")["selection_metric"].isNotNull())
@@ -42,7 +43,7 @@ def registrations(
     record = {
         "model_name": F.concat("experiment_name", F.lit(MODEL_SUFFIX)),
         "run_id": run_id,
-        "model_uri": F.printf(uri_format, run_id),
+        "model_uri": F.when(FOREST.matches(tag), forest_uri).otherwise(boosted_uri),
         "status": F.lit(READY),
         "current_stage": F.lit("None"),
         "model_type": tag,
@@ -101,7 +102,8 @@ def lineage(
     ).join(current_metrics(readings, METRIC_WEIGHTS), "run_id", "full")
     traced = versions.select("model_name", "version", "run_id", "model_uri")
     traced = lookup_summary(traced, known_runs, ["run_id"])
-    traced = lookup(traced, stored_models.selectExpr("model_uri", "true AS is_stored"), ["model_uri"])
+    stored = stored_models.selectExpr("model_uri", "true AS is_stored")
+    traced = lookup(traced, stored, ["model_uri"])
     traced = lookup_summary(traced, next_versions(versions), ["model_name"])
     chained = with_following(
         traced,

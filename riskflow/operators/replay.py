@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from riskflow.functions.draws import draw
 from riskflow.functions.literals import exact
-from riskflow.operators.ranking import with_rank
+from riskflow.operators.ranking import MAX_ROWS_PER_RANGE, with_rank
 from riskflow.operators.sampling import with_quota_sample
 from riskflow.schema import APPLICATIONS, RowSchema
 from riskflow.settings import REPLAY_RATIO, SEED, require_share
 from riskflow.sources import run_files
+from riskflow.sources.scratch import Stored
 
 SOURCE = "data_source"
 SHUFFLE_KEY = "shuffle_key"
@@ -52,7 +53,8 @@ def replayed(
     """The old rows that ``with_replay_sample`` marks. A full replay needs no draw."""
     if ratio == 1:
         return old.where(F.col(schema.label).isNotNull()) if schema.label in old.columns else old
-    return with_replay_sample(old, ratio, seed, schema).where("sampled").select(*old.columns)
+    drawn = with_replay_sample(old, ratio, seed, schema)
+    return drawn.where("sampled").drop("stratum_rows", "quota", "sampled")
 
 
 def by_source(new: DataFrame, old: DataFrame) -> DataFrame:
@@ -88,7 +90,15 @@ def layout_of(rows: DataFrame, schema: RowSchema = APPLICATIONS) -> RowSchema:
     return schema.keyed_by(*schema.key, SHUFFLE_KEY) if SHUFFLE_KEY in rows.columns else schema
 
 
-def with_position(merged: DataFrame, key: Sequence[str], seed: int = SEED) -> DataFrame:
+def in_shuffle_order(rows: DataFrame, key: Sequence[str], max_rows: int) -> DataFrame:
+    """Sort by ``shuffle_key``. It is uniform, so its top bits give even ranges without sampling."""
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, max_rows // MAX_ROWS_PER_RANGE)
+    share = f"(shiftright({SHUFFLE_KEY}, 32) + {2**31}) * {tasks}"
+    placed = rows.repartitionById(tasks, F.expr(f"int(shiftright({share}, 32))"))
+    return placed.sortWithinPartitions(SHUFFLE_KEY, *key)
+
+
+def with_position(merged: DataFrame | Stored, key: Sequence[str], seed: int = SEED) -> DataFrame:
     """Number the merged rows from 1 in the order of their ``shuffle_key``."""
     order = [draw([SOURCE, *key], seed, "shuffle"), *key, SOURCE]
     return with_rank(merged, order, rank="position")

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskflow.functions.draws import draw, ticket, unit_draw
+from riskflow.functions.literals import quoted
 from riskflow.operators.joins import lookup_summary
 from riskflow.operators.ranking import with_rank
 from riskflow.schema import APPLICATIONS, RowSchema
@@ -17,6 +19,56 @@ from riskflow.sources.scratch import store
 _BUCKET_BITS = 14
 
 
+@dataclass(frozen=True)
+class Lottery:
+    """An exact sample without replacement: in each stratum, the rows with the lowest tickets win.
+
+    A row's ticket is a hash of its ``key``. So the whole sample is described by one cutoff per
+    stratum, and the rows themselves are never shuffled.
+    """
+
+    key: Sequence[str]
+    strata: Sequence[str]
+    seed: int
+    purpose: str
+
+    def cutoffs(self, rows: DataFrame, quota: Callable[[Column], Column]) -> DataFrame:
+        """Per stratum: its size ``stratum_rows``, the ``quota`` for that size, its ``last_ticket``.
+
+        A histogram of the tickets shows which bucket holds the last winner, and only that bucket
+        is sorted.
+        """
+        own = ticket(self.key, self.seed, self.purpose)
+        bucket = F.shiftright(own["draw"], 64 - _BUCKET_BITS)
+        tickets = rows.select(*self.strata, own.alias("last_ticket"), bucket.alias("_bucket"))
+        stratum = Window.partitionBy(*self.strata)
+        earlier = F.sum("count").over(stratum.orderBy("_bucket")) - F.col("count")
+        deciding_buckets = (
+            tickets.groupBy(*self.strata, "_bucket")
+            .count()
+            .withColumns({"_earlier": earlier, "stratum_rows": F.sum("count").over(stratum)})
+            .withColumn("quota", quota(F.col("stratum_rows")).cast("bigint"))
+            .withColumn("_wanted", F.expr("greatest(quota, 1) - _earlier"))
+            .where("_wanted BETWEEN 1 AND count")
+        )
+        return (
+            lookup_summary(tickets, deciding_buckets, [*self.strata, "_bucket"], "inner")
+            .withColumn("_place", F.row_number().over(stratum.orderBy("last_ticket")))
+            .where("_place = _wanted")
+            .select(*self.strata, "stratum_rows", "quota", "last_ticket")
+        )
+
+    def mark(self, rows: DataFrame, cutoffs: DataFrame) -> DataFrame:
+        """Add ``stratum_rows``, ``quota`` and ``sampled``; rows with a null stratum fall out."""
+        wins = ticket(self.key, self.seed, self.purpose) <= F.col("last_ticket")
+        return lookup_summary(rows, cutoffs, self.strata, "inner").select(
+            *map(quoted, rows.columns),
+            "stratum_rows",
+            "quota",
+            ((F.col("quota") > 0) & wins).alias("sampled"),
+        )
+
+
 def with_quota_sample(
     rows: DataFrame,
     key: Sequence[str],
@@ -24,46 +76,13 @@ def with_quota_sample(
     quota: Callable[[Column], Column],
     seed: int,
     purpose: str,
-    population: DataFrame | None = None,
 ) -> DataFrame:
-    """Mark exactly ``quota(stratum size)`` rows of each stratum, drawn without replacement.
-
-    Adds ``stratum_rows``, ``quota`` and ``sampled``; rows with a null stratum fall out. The sample
-    is the rows with the lowest random tickets. A histogram of the tickets shows which bucket holds
-    each stratum's last winner, and only that bucket is sorted. The rows themselves are not
-    shuffled: each is compared with its stratum's last winning ticket.
-
-    ``population`` may give the same rows' keys and strata from a source that is cheaper to read.
-    """
+    """Mark exactly ``quota(stratum size)`` rows of each stratum as ``sampled``; see ``Lottery``."""
     if not strata:
         single = rows.withColumn("_stratum", F.lit(0))
         return with_quota_sample(single, key, ["_stratum"], quota, seed, purpose).drop("_stratum")
-
-    own_ticket = ticket(key, seed, purpose)
-    bucket = F.shiftright(own_ticket["draw"], 64 - _BUCKET_BITS)
-    tickets = (rows if population is None else population).select(
-        *strata, own_ticket.alias("_last_ticket"), bucket.alias("_bucket")
-    )
-    stratum = Window.partitionBy(*strata)
-    earlier = F.sum("count").over(stratum.orderBy("_bucket")) - F.col("count")
-    deciding_buckets = (
-        tickets.groupBy(*strata, "_bucket")
-        .count()
-        .withColumns({"_earlier": earlier, "stratum_rows": F.sum("count").over(stratum)})
-        .withColumn("quota", quota(F.col("stratum_rows")).cast("bigint"))
-        .withColumn("_wanted", F.expr("greatest(quota, 1) - _earlier"))
-        .where("_wanted BETWEEN 1 AND count")
-    )
-    last_winners = (
-        lookup_summary(tickets, deciding_buckets, [*strata, "_bucket"], "inner")
-        .withColumn("_place", F.row_number().over(stratum.orderBy("_last_ticket")))
-        .where("_place = _wanted")
-        .select(*strata, "stratum_rows", "quota", "_last_ticket")
-    )
-    sampled = (F.col("quota") > 0) & (own_ticket <= F.col("_last_ticket"))
-    return lookup_summary(rows, last_winners, strata, "inner").select(
-        *rows.columns, "stratum_rows", "quota", sampled.alias("sampled")
-    )
+    lottery = Lottery(key, strata, seed, purpose)
+    return lottery.mark(rows, lottery.cutoffs(rows, quota))
 
 
 def with_bernoulli_sample(

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from riskflow.errors import NotTrainable
 from riskflow.functions.literals import exact
-from riskflow.operators.sampling import with_quota_sample
+from riskflow.operators.sampling import Lottery
 from riskflow.schema import APPLICATIONS, RowSchema
 from riskflow.settings import SEED, TEST_SHARE, require_share
-from riskflow.sources.scratch import Stored, materialize
+from riskflow.sources.scratch import materialize
 
 
 def with_split(
-    rows: DataFrame | Stored,
+    rows: DataFrame,
     test_share: float = TEST_SHARE,
     seed: int = SEED,
     schema: RowSchema = APPLICATIONS,
@@ -23,22 +23,29 @@ def with_split(
 
     The test side holds its share of all rows, rounded up, and of each class to within one row.
     """
-    if isinstance(rows, Stored):
-        rows = population = rows.rows
-    else:
-        population = materialize(rows.select(*schema.key, schema.label))
-    sizes = _sizes(population, test_share, schema.label).first()
+    labels = materialize(rows.select(*schema.key, schema.label))
+    cutoffs = materialize(split_cutoffs(labels, test_share, seed, schema))
+    return with_sides(labels if rows.columns == labels.columns else rows, cutoffs, seed, schema)
+
+
+def split_cutoffs(rows: DataFrame, test_share: float, seed: int, schema: RowSchema) -> DataFrame:
+    """Two rows that determine the whole split. Keys and labels are read three times."""
+    sizes = _sizes(rows, test_share, schema.label).first()
     if min(sizes.honest, sizes.frauds) < 2:
         raise NotTrainable(
             f"each class needs two rows, but there are {sizes.frauds} frauds "
             f"and {sizes.honest} honest rows"
         )
     quota = F.when(F.col(schema.label) == 1, sizes.test_frauds).otherwise(sizes.test_honest)
-    drawn = with_quota_sample(
-        rows, schema.key, [schema.label], lambda _: quota, seed, "split", population
-    )
+    return _lottery(seed, schema).cutoffs(rows, lambda _: quota)
+
+
+def with_sides(rows: DataFrame, cutoffs: DataFrame, seed: int, schema: RowSchema) -> DataFrame:
+    """``with_split``, given the ``split_cutoffs`` of the same rows and seed."""
     return (
-        drawn.withColumnsRenamed({"stratum_rows": "class_rows", "quota": "class_test_rows"})
+        _lottery(seed, schema)
+        .mark(rows, cutoffs)
+        .withColumnsRenamed({"stratum_rows": "class_rows", "quota": "class_test_rows"})
         .withColumn("split", F.expr("IF(sampled, 'test', 'train')"))
         .drop("sampled")
     )
@@ -66,6 +73,10 @@ def split_summary(
     )
 
 
+def _lottery(seed: int, schema: RowSchema) -> Lottery:
+    return Lottery(schema.key, [schema.label], seed, "split")
+
+
 def _sizes(rows: DataFrame, test_share: float, label: str) -> DataFrame:
     """One row with both class sizes and both test quotas, in exact arithmetic."""
     require_share("test share", test_share)

@@ -30,13 +30,17 @@ def with_suspicion(
 
 
 def with_trusted_label(
-    rows: DataFrame, trusted: DataFrame, schema: RowSchema = APPLICATIONS
+    rows: DataFrame, trusted: DataFrame, schema: RowSchema = APPLICATIONS, repeats: bool = True
 ) -> DataFrame:
-    """Add the audited ``trusted_label``, null without one, and whether it shows a ``true_flip``."""
+    """Add the audited ``trusted_label``, null without one, and whether it shows a ``true_flip``.
+
+    If no application ``repeats`` often among the rows, no hot keys need be looked for.
+    """
     key = [name for name in schema.key if name in trusted.columns]
     audited = trusted.select(*key, F.col(schema.label).alias("trusted_label"))
+    joined = lookup(rows, audited, key) if repeats else rows.join(audited, key, "left")
     flipped = scores.is_true_flip(F.col(schema.label), F.col("trusted_label"))
-    return lookup(rows, audited, key).withColumn("true_flip", flipped)
+    return joined.withColumn("true_flip", flipped)
 
 
 def label_verdict(label: str = APPLICATIONS.label) -> Column:
@@ -70,7 +74,7 @@ def in_top_share(policy: ReviewPolicy = ReviewPolicy()) -> Column:
 def with_review_progress(
     rows: DataFrame | Stored, key: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Like ``with_review_rank``, plus the flips ``caught`` so far and the group's ``true_flips``."""
+    """``with_review_rank``, plus the flips ``caught`` so far and the group's ``true_flips``."""
     return running_totals(
         rows,
         review_order(key),
@@ -110,7 +114,8 @@ def review_sizes(
     the ``k``-th row, and is null if ``k`` is 0.
     """
     rank, fallback = F.col("review_rank"), _fallback_size(policy)
-    enough = _is_tried(policy) & (F.col("caught") > F.col("true_flips") * exact(policy.target_recall))
+    target = F.col("true_flips") * exact(policy.target_recall)
+    enough = _is_tried(policy) & (F.col("caught") > target)
     reviewed = F.col("tuned") | (fallback > 0)
     choice = F.struct(
         (~F.col("tuned")).alias("fell_back"),
@@ -217,7 +222,7 @@ def flagged_repeatedly(
 def estimated_cutoffs(
     rows: DataFrame, by: Sequence[str], policy: ReviewPolicy = ReviewPolicy()
 ) -> DataFrame:
-    """Per group, a suspicion that about the fallback share of rows reach, from a quantile sketch."""
+    """Per group, a suspicion that about the fallback share of rows reach, from a sketch."""
     rows = materialize(rows.select(*by, "suspicion"))
     cutoff = F.percentile_approx("suspicion", 1 - policy.fallback_share, _PERCENTILE_ACCURACY)
     cutoffs = rows.groupBy(*by).agg(F.count("*").alias("row_count"), cutoff.alias("cutoff"))

@@ -10,11 +10,13 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskflow.functions.literals import small_frame
 from riskflow.operators import cleaning, encoding, replay, suspects
 from riskflow.operators.joins import lookup
 from riskflow.schema import APPLICATIONS, RowSchema
 from riskflow.settings import REPLAY_RATIO, Settings
 from riskflow.sources import run_files, score_log
+from riskflow.sources.files import SharedPath
 from riskflow.sources.scratch import materialize
 from riskflow.sources.versions import Version, VersionedFolder
 
@@ -50,8 +52,11 @@ def copy_files(
 
 def list_files(store: Version) -> DataFrame:
     """Size, first line and last line of each file that ``copy_files`` stored, from its bytes."""
-    layout = f"value string, {RUN} string, relative_path string, block string"
-    blocks = store.spark.read.schema(layout).text(store.path("runs"), wholetext=True)
+    spark, layout = store.spark, f"value string, {RUN} string, relative_path string, block bigint"
+    if SharedPath(spark, store.path(f"runs/{RUN}=*")).match_count():
+        blocks = spark.read.schema(layout).text(store.path("runs"), wholetext=True)
+    else:
+        blocks = small_frame(spark, [], layout)
     first_line = r"substring_index(value, '\n', 1)"
     last_line = r"substring_index(substring_index(value, '\n', -2), '\n', 1)"
     return (
@@ -60,13 +65,15 @@ def list_files(store: Version) -> DataFrame:
         .agg(
             F.expr(r"sum(octet_length(value) - octet_length(replace(value, '\n'))) AS line_count"),
             F.expr("sum(octet_length(value)) AS byte_count"),
-            F.expr(f"min_by({first_line}, bigint(block)) AS first_line"),
-            F.expr(f"max_by({last_line}, bigint(block)) AS last_line"),
+            F.expr(f"min_by({first_line}, block) AS first_line"),
+            F.expr(f"max_by({last_line}, block) AS last_line"),
         )
     )
 
 
-def preprocess_folders(lines: DataFrame, output: str, schema: RowSchema = APPLICATIONS) -> DataFrame:
+def preprocess_folders(
+    lines: DataFrame, output: str, schema: RowSchema = APPLICATIONS
+) -> DataFrame:
     """Encode each run's base file by its own fit; publish and return the encoded rows.
 
     Files that lack a declared column are listed in the table ``refused``.

@@ -50,7 +50,7 @@ def attach(run: RunFolder, source: str) -> Version:
 def fetch(
     run: RunFolder, source: str, max_items: int | None = None, file_format: str = "csv"
 ) -> Version:
-    """Conform the production store's items, or up to ``max_items`` of them, as the run's new data."""
+    """Conform all production items, or up to ``max_items`` of them, as the run's new data."""
     schema = run.schema
 
     def build(output: Version) -> None:
@@ -104,7 +104,8 @@ def merge(
             merged = replay.merge(rows, old_rows, ratio, seed, schema)
             rows = replay.without_marker(merged, schema.key, seed)
             if shuffle:
-                rows = rows.orderBy(replay.SHUFFLE_KEY, *run.schema.key)
+                most = new.row_count() + old.row_count()
+                rows = replay.in_shuffle_order(rows, run.schema.key, most)
         written = output.write(rows, measure=_fraud_count(rows, run.schema))
         output.write_document(MERGE_REPORT, _merge_report(new, old, written, run.schema))
 
@@ -131,7 +132,7 @@ def check(
         scored = suspects.with_suspicion(scored, schema.label, settings.suspicion)
         if trusted is not None:
             audited = load_required(run.spark, trusted)
-            scored = suspects.with_trusted_label(materialize(scored), audited, schema)
+            scored = suspects.with_trusted_label(scored, audited, schema, repeats=False)
         flagged = suspects.with_flags(scored, schema.key, settings.review)
         written = output.write(cleaning.without_nan(flagged.where("suspected_flip")))
         output.write_document(VALIDATION_REPORT, {"suspected_rows_total": written["row_count"]})
@@ -170,8 +171,9 @@ def preprocess(run: RunFolder, quarantine: bool = False) -> Version:
             base.row_count(), written["row_count"], written["frauds"], schema.only(rows.columns)
         )
         if set_aside:
-            incomplete = report["data"]["rows_dropped"] - set_aside.row_count()
-            report["data"].update(incomplete_rows=incomplete, quarantined_rows=set_aside.row_count())
+            counts = report["data"]
+            counts["quarantined_rows"] = set_aside.row_count()
+            counts["incomplete_rows"] = counts["rows_dropped"] - set_aside.row_count()
         output.write_document(PREPROCESSING_REPORT, report)
 
     inputs = {"base": base.name, "suspects": set_aside and set_aside.name}
@@ -194,7 +196,9 @@ def load_encoders(output: Version) -> encoding.Encoders:
     return encoding.Encoders.load(output.read("dictionary"), output.read("scaler"))
 
 
-def preprocessing_report(original: int, kept: int, frauds: int, schema: RowSchema) -> dict[str, Any]:
+def preprocessing_report(
+    original: int, kept: int, frauds: int, schema: RowSchema
+) -> dict[str, Any]:
     """What preprocessing did to a table. An encoded feature counts as categorical only."""
     return {
         "method": "LabelEncoder + StandardScaler",

@@ -42,7 +42,9 @@ class Candidate:
     train_frauds: int
 
     @classmethod
-    def train(cls, family: str, rows: DataFrame, settings: Settings, schema: RowSchema) -> Candidate:
+    def train(
+        cls, family: str, rows: DataFrame, settings: Settings, schema: RowSchema
+    ) -> Candidate:
         fitted = encoding.fit(rows, schema)
         with scratch_scope(rows.sparkSession):
             encoded = fitted.encoders.with_vector(rows, schema.features)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import functools
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,7 +93,7 @@ class TrackingStore:
         """Add rows to tables, unless an entry with this token has been added before."""
         if self._entries.latest(token=token) is None:
             with self._entries.draft(token=token) as entry:
-                writes = [functools.partial(entry.write, rows, name) for name, rows in tables.items()]
+                writes = [partial(entry.write, rows, name) for name, rows in tables.items()]
                 concurrently(self.spark, writes)
 
     def copy_from(self, source: Tables, *tables: str) -> None:
@@ -102,7 +102,7 @@ class TrackingStore:
             self.append(f"copy of {source.path(table)}", **{table: source.read(table)})
 
     def log_run(self, record: RunRecord, model: DataFrame | None = None) -> None:
-        """Log a run with its metrics and its ``stored_models`` row; logging it again does nothing."""
+        """Log a run with its metrics and its ``stored_models`` row, unless it has been logged."""
         run = {
             "run_id": record.run_id,
             "experiment_name": record.experiment,
@@ -117,7 +117,10 @@ class TrackingStore:
             "artifact_uri": record.artifact_uri,
         }
         reading = {"run_id": record.run_id, "step": 0, "logged_at": run["end_time"]}
-        readings = [reading | {"metric_name": n, "metric_value": v} for n, v in record.metrics.items()]
+        readings = [
+            reading | {"metric_name": name, "metric_value": value}
+            for name, value in record.metrics.items()
+        ]
         self.append(
             f"run {record.run_id}",
             tracking_runs=small_frame(self.spark, [run], TABLES["tracking_runs"]),
@@ -146,7 +149,7 @@ class TrackingStore:
 
 
 def update_run_log(runs: DataFrame, readings: DataFrame, path: str) -> DataFrame:
-    """Merge the runs' flat records into the table at ``path``, one per run, and return the table."""
+    """Merge the runs' flat records into the table at ``path``, one per run, and return it."""
     table = MergedTable(runs.sparkSession, path, replacing(["run_id"]))
     table.apply(run_log.run_log(runs, readings))
     return table.read()

@@ -13,7 +13,7 @@ from datetime import UTC, datetime
 from typing import Any
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 import riskflow
@@ -24,7 +24,6 @@ from riskflow.models.ensemble import Ensemble
 from riskflow.models.families import FAMILIES, FOREST, Family
 from riskflow.operators import evaluation, replay, splitting
 from riskflow.operators.encoding import VECTOR
-from riskflow.operators.layout import spread
 from riskflow.plans import stages
 from riskflow.plans.run_folder import RunFolder
 from riskflow.plans.tracking import TABLES, RunRecord, TrackingStore
@@ -42,36 +41,49 @@ DATASET_CONTEXTS = {"train": "training", "test": "evaluation"}
 
 
 def split(run: RunFolder, settings: Settings = Settings()) -> Version:
-    """Split the run's preprocessed rows once, so that both families are judged on the same rows."""
+    """Split the run's preprocessed rows once, so that both families are judged on the same rows.
+
+    Only the two cutoffs of the split are written; ``split_rows`` applies them.
+    """
     source = run.preprocessed.require()
 
     def build(output: Version) -> None:
-        schema = _layout(run, source)
-        rows = splitting.with_split(source.stored(), settings.test_share, settings.seed, schema)
-        rows = rows.select(*source.read().columns, "split")
-        sizes = {f"n_{side}": F.count_if(F.col("split") == side) for side in DATASET_CONTEXTS}
-        written = output.write(rows, partition_by=["split"], measure=sizes)
+        rows = source.read()
+        schema = _layout(run, rows)
+        cutoffs = splitting.split_cutoffs(rows, settings.test_share, settings.seed, schema)
+        sizes = {"n_train": F.expr("sum(stratum_rows - quota)"), "n_test": F.sum("quota")}
+        written = output.write(cutoffs, "cutoffs", measure=sizes)
         output.facts["sizes"] = {name: written[name] for name in sizes}
 
-    inputs = {"rows": source.name, "settings": [settings.test_share, settings.seed]}
+    inputs = {"rows": source.name, "test_share": settings.test_share, "seed": settings.seed}
     return run.stage("split", run.split, build, inputs, run_once=True)
 
 
+def split_rows(run: RunFolder, drawn: Version) -> DataFrame:
+    """The preprocessed rows that a ``split`` was drawn from, each with its side in ``split``."""
+    inputs = drawn.facts["inputs"]
+    rows = next(v for v in run.preprocessed.history() if v.name == inputs["rows"]).read()
+    sided = splitting.with_sides(rows, drawn.read("cutoffs"), inputs["seed"], _layout(run, rows))
+    return sided.drop("class_rows", "class_test_rows")
+
+
 def record_datasets(
     run: RunFolder, tracking: TrackingStore, settings: Settings = Settings()
 ) -> Version:
     """Store both sides of the split as named datasets, and add them to the dataset log."""
     source = split(run, settings)
-    schema = _layout(run, source)
+    both_sides = split_rows(run, source)
+    schema = _layout(run, both_sides)
 
     def store_side(output: Version, side: str) -> dict[str, Any]:
         target = F.col(schema.label).alias("target")
-        rows = source.read().where(F.col("split") == side).select(*schema.features, target)
+        rows = both_sides.where(F.col("split") == side).select(*schema.features, target)
         # A sum of row hashes ignores row order and, unlike an exclusive or, counts repeats.
         checksum = {"checksum": F.sum(F.xxhash64(*rows.columns).cast("decimal(20)"))}
         written = output.write(rows, side, measure=checksum)
         signature = _signature(output.read(side))
         output.write_document(f"{side}_{SIGNATURE}", signature)
+        content = f"{written['row_count']}:{written['checksum']}"
         return {
             "workflow_name": run.name,
             "dataset_name": f"training_data_{side}",
@@ -81,7 +93,7 @@ def record_datasets(
             "column_names": rows.columns,
             "column_types": [kind for _, kind in rows.dtypes],
             "example_count": len(signature["examples"]),
-            "digest": hashlib.sha256("{row_count}:{checksum}".format(**written).encode()).hexdigest(),
+            "digest": hashlib.sha256(content.encode()).hexdigest(),
         }
 
     def build(output: Version) -> None:
@@ -107,22 +119,29 @@ def train(
     trouble with the log never fails the training.
     """
     family, source = FAMILIES[family_name], split(run, settings)
-    schema = _layout(run, source)
     learner_settings = settings.forest if family is FOREST else settings.boosting
     params = {**dataclasses.asdict(learner_settings), "seed": settings.seed}
     run_id, started = uuid.uuid4().hex, datetime.now(UTC)
 
     def build(output: Version) -> None:
-        train_side, test_side = (source.read().where(F.col("split") == s) for s in DATASET_CONTEXTS)
+        rows = split_rows(run, source)
+        schema = _layout(run, rows)
+        train_side, test_side = rows.where("split = 'train'"), rows.where("split = 'test'")
         instances = train_side.withColumn(VECTOR, _vector(schema))
-        ensemble, train_time = _timed(lambda: learners.learn(family.name, instances, settings, schema))
+        ensemble, train_time = _timed(learners.learn, family.name, instances, settings, schema)
         predicted = predict(test_side, ensemble, schema)
-        _, prediction_time = _timed(lambda: output.write(predicted, "predictions"))
-        _save_model(output, family.model_uri(run_id), ensemble, run.preprocessed.require())
-        signature = _signature(train_side.select(*schema.features))
+        _, prediction_time = _timed(output.write, predicted, "predictions")
+
+        tested = output.read("predictions").withColumnRenamed(schema.label, "label")
+        results, signature, _ = concurrently(
+            run.spark,
+            [
+                lambda: _evaluation(tested),
+                lambda: _signature(train_side.select(*schema.features)),
+                lambda: _save_model(run, output, family.model_uri(run_id), ensemble),
+            ],
+        )
         output.write_document(SIGNATURE, signature | {"output": "fraud probability, double"})
-
-        results = _evaluation(output.read("predictions").withColumnRenamed(schema.label, "label"))
         results["metrics"] |= {
             "train_time_seconds": train_time,
             "prediction_time_seconds": prediction_time,
@@ -161,25 +180,23 @@ def predict(encoded: DataFrame, ensemble: Ensemble, schema: RowSchema) -> DataFr
     """Replace the encoded features of rows by ``probability`` and ``prediction``."""
     probability = ensemble.probability(encoded.sparkSession, _vector(schema), schema.features)
     return (
-        spread(encoded, *schema.key)
-        .withColumn("probability", probability)
+        encoded.withColumn("probability", probability)
         .withColumn("prediction", scores.prediction(F.col("probability")))
         .drop(*schema.features)
     )
 
 
-def _layout(run: RunFolder, source: Version) -> RowSchema:
-    rows = source.read()
+def _layout(run: RunFolder, rows: DataFrame) -> RowSchema:
     return replay.layout_of(rows, run.schema).only(rows.columns)
 
 
-def _vector(schema: RowSchema):
+def _vector(schema: RowSchema) -> Column:
     return F.expr(f"array({', '.join(f'double({quoted(name)})' for name in schema.features)})")
 
 
-def _timed(action: Callable[[], Any]) -> tuple[Any, float]:
+def _timed(action: Callable[..., Any], *arguments: Any) -> tuple[Any, float]:
     start = time.perf_counter()
-    return action(), time.perf_counter() - start
+    return action(*arguments), time.perf_counter() - start
 
 
 def _signature(rows: DataFrame) -> dict[str, Any]:
@@ -189,7 +206,8 @@ def _signature(rows: DataFrame) -> dict[str, Any]:
     }
 
 
-def _save_model(output: Version, uri: str, ensemble: Ensemble, preprocessed: Version) -> None:
+def _save_model(run: RunFolder, output: Version, uri: str, ensemble: Ensemble) -> None:
+    preprocessed = run.preprocessed.require()
     model = stored.Model(ensemble, stages.load_encoders(preprocessed))
     output.write(stored.as_row(output.spark, uri, model, preprocessed.path("dictionary")), "model")
     output.facts["model_uri"] = uri

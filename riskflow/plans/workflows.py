@@ -23,10 +23,11 @@ from riskflow.settings import Settings
 
 TRAINING_STAGES = ("land", "check", "preprocess", "train", "register")
 RETRAINING_STAGES = ("land", "fetch", "merge", "check", "preprocess", "train", "register")
+_INPUT_STAGES = ("land", "fetch")
 
-_SUMMARY = """family string, input_rows bigint, suspected_rows bigint, n_train bigint, n_test bigint,
-    recall double, precision double, roc_auc double, score double, is_winner boolean,
-    new_version bigint"""
+_SUMMARY = """family string, input_rows bigint, suspected_rows bigint, n_train bigint,
+    n_test bigint, recall double, precision double, roc_auc double, score double,
+    is_winner boolean, new_version bigint"""
 
 
 @dataclass(frozen=True)
@@ -75,8 +76,11 @@ class Workflow:
             "train": self._train,
             "register": self._register,
         }
-        for name in names[: names.index(until) + 1]:
-            steps[name]()
+        due = names[: names.index(until) + 1]
+        concurrently(run.spark, (steps[name] for name in due if name in _INPUT_STAGES))
+        for name in due:
+            if name not in _INPUT_STAGES:
+                steps[name]()
         return self
 
     def summary(self) -> DataFrame:

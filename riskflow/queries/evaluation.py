@@ -19,7 +19,9 @@ _DECIDING = ["recall", "precision", "roc_auc"]
 def confusion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion matrix, accuracy, precision, recall and F1 of both models of every run."""
     rates = evaluation.with_rates(_tallies(spark, data_dir))
-    return rates.select(*_MODEL, *evaluation.CONFUSION, "accuracy", "precision", "recall", "f1_score")
+    return rates.select(
+        *_MODEL, *evaluation.CONFUSION, "accuracy", "precision", "recall", "f1_score"
+    )
 
 
 def log_loss_by_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,8 @@ CLASSIFICATION_REPORT = statement(
     FROM (SELECT *, (p > 0.5)::INTEGER AS guess, unnest([0, 1]) AS c FROM predictions)
     GROUP BY workflow_name, family, c)""",
     """classes AS (
-    SELECT *, coalesce(hits / nullif(guessed, 0), 0) AS pr, coalesce(hits / nullif(support, 0), 0) AS re,
+    SELECT *, coalesce(hits / nullif(guessed, 0), 0) AS pr,
+           coalesce(hits / nullif(support, 0), 0) AS re,
            2 * hits / (support + guessed) AS f1
     FROM counted WHERE support + guessed > 0)""",
     """SELECT workflow_name, family, entry, pr AS "precision", re AS recall, f1 AS f1_score, support

@@ -44,7 +44,8 @@ READ_RAW_CSV_FILES = statement(
 INFER_CSV_COLUMN_ROLES = statement(
     FILES,
     """cells AS (
-    SELECT workflow_name, object_key, i::INTEGER AS position, header[i] AS column_name, fields[i] AS v
+    SELECT workflow_name, object_key, i::INTEGER AS position,
+           header[i] AS column_name, fields[i] AS v
     FROM (SELECT *, unnest(range(1, len(header) + 1)) AS i FROM records WHERE is_raw))""",
     f"""SELECT workflow_name, object_key, position, column_name,
            CASE WHEN column_name = 'fraud_bool' THEN 'label'

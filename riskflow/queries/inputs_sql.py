@@ -36,7 +36,7 @@ def blank(text: str) -> str:
 def number(text: str) -> str:
     literal = r" *[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)? *"
     value = f"TRY_CAST(trim({text}) AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{literal}') AND isfinite({value}) THEN {value} END"
+    return f"if(regexp_full_match({text}, '{literal}') AND isfinite({value}), {value}, NULL)"
 
 
 def read_as(name: str, text: str) -> str:
@@ -78,7 +78,8 @@ ITEMS = f"""item_objects AS MATERIALIZED (
                 WHEN json_type(attributes) = 'OBJECT' THEN attributes ELSE '{{}}' END AS object
     FROM prod_items),
 item_texts AS MATERIALIZED (
-    SELECT *, json_extract_string(object, {texts(f"$.{c}" for c in COLUMNS)}) AS v FROM item_objects),
+    SELECT *, json_extract_string(object, {texts(f"$.{c}" for c in COLUMNS)}) AS v
+    FROM item_objects),
 items AS MATERIALIZED (
     SELECT application_id, submitted_at, json_keys(object) AS names,
            {each(lambda c: read_as(c, f"v[{COLUMNS.index(c) + 1}]"), COLUMNS)}
@@ -112,7 +113,8 @@ def field(name: str) -> str:
 
 
 TYPED_RECORDS = f"""{FILES}, typed_records AS MATERIALIZED (
-    SELECT workflow_name, object_key, line_no, {each(lambda c: read_as(c, field(f"'{c}'")), COLUMNS)},
+    SELECT workflow_name, object_key, line_no,
+           {each(lambda c: read_as(c, field(f"'{c}'")), COLUMNS)},
            len(fields) <> len(header) AS ragged, is_raw, header
     FROM records)"""
 
@@ -146,7 +148,8 @@ PROBABILITIES = f"""nodes AS MATERIALIZED (
     SELECT *, list_position({texts(FEATURES)}, feature) AS slot
     FROM (SELECT model_uri, family, unnest(nodes, recursive := true) FROM stored_models)),
 walk AS (
-    SELECT id, model_uri, tree_no, node_no FROM vectors JOIN nodes USING (model_uri) WHERE node_no = 0
+    SELECT id, model_uri, tree_no, node_no
+    FROM vectors JOIN nodes USING (model_uri) WHERE node_no = 0
     UNION ALL
     SELECT id, model_uri, tree_no, CASE WHEN x[slot] <= threshold THEN low_no ELSE high_no END
     FROM walk JOIN nodes USING (model_uri, tree_no, node_no) JOIN vectors USING (id, model_uri)
@@ -156,14 +159,15 @@ leaves AS (
     FROM walk JOIN nodes USING (model_uri, tree_no, node_no) WHERE feature IS NULL),
 probabilities AS MATERIALIZED (
     SELECT id, model_uri,
-           CASE family WHEN 'forest' THEN avg(leaf) ELSE 1 / (1 + exp(-sum(leaf))) END AS probability
+           if(family = 'forest', avg(leaf), 1 / (1 + exp(-sum(leaf)))) AS probability
     FROM leaves GROUP BY id, model_uri, family)"""
 
 SUSPICION = """round(0.65 * abs(fraud_bool - (p_forest + p_boosted) / 2)
     + 0.25 * abs(p_forest - p_boosted) + 0.10 * (1 - abs(p_forest + p_boosted - 1)), 9)"""
 
 USABLE = f"""usable AS MATERIALIZED (
-    SELECT s.*, t.fraud_bool AS trusted_label, coalesce(s.fraud_bool = 1 - t.fraud_bool, false) AS flip
+    SELECT s.*, t.fraud_bool AS trusted_label,
+           coalesce(s.fraud_bool = 1 - t.fraud_bool, false) AS flip
     FROM (SELECT DISTINCT *, {SUSPICION} AS suspicion FROM score_log
           WHERE fraud_bool IN (0, 1) AND p_forest BETWEEN 0 AND 1 AND p_boosted BETWEEN 0 AND 1) s
     LEFT JOIN trusted_labels t USING (application_id))"""
@@ -205,4 +209,5 @@ def vote(own: str, other: str) -> str:
 def duel_score(own: str, other: str) -> str:
     """The exact weighted score of the row aliased ``own`` against the one aliased ``other``."""
     weights = {"recall": 0.4, "roc_auc": 0.4, "precision": 0.2}
-    return f"({' + '.join(f'{w} * ' + vote(f'{own}.{m}', f'{other}.{m}') for m, w in weights.items())})"
+    terms = (f"{weight} * {vote(f'{own}.{m}', f'{other}.{m}')}" for m, weight in weights.items())
+    return f"({' + '.join(terms)})"

@@ -83,7 +83,7 @@ def align_trusted_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     project = Project(spark, data_dir)
     old = project.base().select("application_id", "fraud_bool")
     recorded = replay.by_source(project.production(["fraud_bool"]), old)
-    return suspects.with_trusted_label(recorded, project.read("trusted_labels")).select(
+    return _audited(project, recorded).select(
         replay.SOURCE,
         "application_id",
         F.col("fraud_bool").alias("recorded_label"),
@@ -134,9 +134,9 @@ def flag_logged_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The applications that several runs flagged, as a queue for auditors."""
     project = Project(spark, data_dir)
-    queue = suspects.flagged_repeatedly(project.scored_records(*_RUN, "application_id", "scored_at"))
-    audited = project.read("trusted_labels").selectExpr("application_id", "fraud_bool trusted_label")
-    return queue.join(audited, "application_id", "left")
+    records = project.scored_records(*_RUN, "application_id", "scored_at")
+    audits = project.read("trusted_labels").selectExpr("application_id", "fraud_bool trusted_label")
+    return suspects.flagged_repeatedly(records).join(audits, "application_id", "left")
 
 
 def approx_suspicion_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,18 +153,19 @@ def approx_review_size(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_flip_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label check with detectors learned from the base table itself, beside the audits."""
     project = Project(spark, data_dir)
-    checked = self_check.cross_check(project.base())
-    audited = suspects.with_trusted_label(checked, project.read("trusted_labels"))
-    return audited.select(*_VERDICT, "true_flip")
+    return _audited(project, self_check.cross_check(project.base())).select(*_VERDICT, "true_flip")
 
 
 def iterative_label_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The suspects on which repeated training and flagging settles, beside the audits."""
     project = Project(spark, data_dir)
-    checked = self_check.clean_until_settled(project.base())
-    audited = suspects.with_trusted_label(checked, project.read("trusted_labels"))
+    audited = _audited(project, self_check.clean_until_settled(project.base()))
     return audited.select(*_VERDICT, "times_flagged", "passes", "settled", "true_flip")
 
 
+def _audited(project: Project, applications: DataFrame) -> DataFrame:
+    return suspects.with_trusted_label(applications, project.read("trusted_labels"), repeats=False)
+
+
 def _detected(project: Project) -> DataFrame:
     return scoring.with_detector_probabilities(project.complete_base(), project.detectors())

@@ -2,7 +2,6 @@
 
 from riskflow.queries.inputs_sql import (
     BASE,
-    COLUMNS,
     FEATURES,
     FRESH_FEATURES,
     IS_COMPLETE,
@@ -88,7 +87,8 @@ CHECK_MERGED_LABELS = statement(
 
 VALIDATION_REPORT_BY_SEGMENT = statement(
     _CHECKED_BASE,
-    f"""SELECT feature, category, count(*) AS checked_rows, count(*) FILTER (suspect) AS suspected_rows,
+    f"""SELECT feature, category, count(*) AS checked_rows,
+           count(*) FILTER (suspect) AS suspected_rows,
            count(*) FILTER (suspect AND fraud_bool = 1) AS suspected_frauds,
            count(*) FILTER (suspect) / count(*) AS suspected_share
     FROM (SELECT fraud_bool, review_rank <= n // 5 AS suspect,

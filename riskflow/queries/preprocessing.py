@@ -12,7 +12,6 @@ from riskflow.operators import cleaning, drift, encoding, splitting
 from riskflow.plans import all_runs, stages
 from riskflow.queries.inputs import MODEL_COLUMNS, Project
 from riskflow.schema import APPLICATIONS
-from riskflow.sources.scratch import materialize
 from riskflow.sources.versions import Version, VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -70,7 +69,7 @@ def preprocess_fit_on_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both sides of the split, encoded by a fit that has seen no test row."""
     project = Project(spark, data_dir)
     columns = ["application_id", "split", *MODEL_COLUMNS]
-    rows = materialize(splitting.with_split(project.complete_base()).select(*columns))
+    rows = splitting.with_split(project.complete_base()).select(*columns)
     fitted = encoding.fit(rows.where("split = 'train'"))
     with VersionedFolder(spark, project.output()).draft() as output:
         stages.save_fit(output, fitted)

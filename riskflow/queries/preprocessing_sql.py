@@ -24,7 +24,8 @@ from riskflow.queries.inputs_sql import (
 )
 
 TEXT_CELLS = f"unnest({texts(TEXT)}) AS feature, unnest([{', '.join(TEXT)}]) AS category"
-NUMERIC_CELLS = f"unnest({texts(NUMERIC)}) AS feature, unnest([{', '.join(NUMERIC)}]::DOUBLE[]) AS x"
+NUMERIC_CELLS = f"""unnest({texts(NUMERIC)}) AS feature,
+    unnest([{", ".join(NUMERIC)}]::DOUBLE[]) AS x"""
 STD = "CASE WHEN min(x) = max(x) THEN 0 ELSE stddev_pop(x) END"
 
 _SCALER = f"""scaler AS (
@@ -64,7 +65,8 @@ MISSING_VALUE_PROFILE = statement(
            unnest(nulls) AS is_null, unnest(sentinels) AS is_sentinel,
            list_sum((nulls || sentinels)::INTEGER[]) AS gap_count
     FROM gaps)""",
-    """SELECT data_source, column_name, count(*) AS row_count, count(*) FILTER (is_null) AS null_count,
+    """SELECT data_source, column_name, count(*) AS row_count,
+           count(*) FILTER (is_null) AS null_count,
            count(*) FILTER (is_sentinel) AS sentinel_count,
            count(*) FILTER ((is_null OR is_sentinel) AND gap_count = 1) AS sole_cause_count
     FROM cells GROUP BY ALL""",

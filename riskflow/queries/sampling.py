@@ -11,7 +11,7 @@ from riskflow.queries.inputs import Project
 from riskflow.schema import APPLICATIONS
 from riskflow.settings import REPLAY_RATIO, ForestSettings
 from riskflow.sources import run_files
-from riskflow.sources.scratch import store
+from riskflow.sources.scratch import Stored
 
 _MERGE_REPORT = """
     new_data struct<records bigint, features int, fraud_count bigint, fraud_ratio double>,
@@ -75,9 +75,10 @@ def shuffle_merged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     project = Project(spark, data_dir)
     run = project.run_on_base()
     stages.fetch(run, project.path("prod_items"), file_format="parquet")
-    stages.merge(run, ratio=1, shuffle=True)
+    written = stages.merge(run, ratio=1, shuffle=True)
     merged = replay.merge(run.new.require().read(), project.base(), ratio=1)
-    return replay.with_position(merged.select(replay.SOURCE, *APPLICATIONS.key), APPLICATIONS.key)
+    keys = Stored(merged.select(replay.SOURCE, *APPLICATIONS.key), written.row_count())
+    return replay.with_position(keys, APPLICATIONS.key)
 
 
 def merge_reports_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +96,7 @@ def replay_generations(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The side, train or test, of every complete application."""
     labels = Project(spark, data_dir).complete_base().select("application_id", "fraud_bool")
-    return splitting.with_split(store(labels))
+    return splitting.with_split(labels)
 
 
 def split_report(spark: SparkSession, data_dir: str) -> DataFrame:

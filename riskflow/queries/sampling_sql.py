@@ -42,10 +42,12 @@ MERGE_REPORTS_PER_RUN = statement(
     TYPED_RECORDS,
     f"""classes AS (
     SELECT workflow_name, object_key, fraud_bool, count(*) AS n, {_QUOTA} AS quota
-    FROM typed_records WHERE fraud_bool IS NOT NULL GROUP BY workflow_name, object_key, fraud_bool)""",
+    FROM typed_records WHERE fraud_bool IS NOT NULL
+    GROUP BY workflow_name, object_key, fraud_bool)""",
     """sides AS (
     SELECT workflow_name, object_key, header, record_count,
-           list_contains(header, 'fraud_bool') AS labelled, coalesce(sum(quota), 0)::BIGINT AS quota,
+           list_contains(header, 'fraud_bool') AS labelled,
+           coalesce(sum(quota), 0)::BIGINT AS quota,
            coalesce(max(n) FILTER (fraud_bool = 1), 0) AS frauds,
            coalesce(max(quota) FILTER (fraud_bool = 1), 0) AS fraud_quota
     FROM files LEFT JOIN classes USING (workflow_name, object_key)

@@ -76,7 +76,8 @@ def serve_invocations(spark: SparkSession, data_dir: str) -> DataFrame:
 def version_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each model version that callers ask for exists and is ready."""
     project = Project(spark, data_dir)
-    return serving.requested_versions(project.read("serving_requests"), project.read("model_versions"))
+    requests, versions = project.read("serving_requests"), project.read("model_versions")
+    return serving.requested_versions(requests, versions)
 
 
 def check_request_signature(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,7 @@ _ASKED_VERSION = """v.model_name = r.model_name AND v.version =
 
 _RECORDS = f"""requests AS MATERIALIZED (
     SELECT DISTINCT *,
-           CASE WHEN json_valid(body) THEN json_extract(body, '$.dataframe_records[*]') END AS records
+           if(json_valid(body), json_extract(body, '$.dataframe_records[*]'), NULL) AS records
     FROM serving_requests),
 request_records AS MATERIALIZED (
     SELECT request_id, record_no::INTEGER AS record_no,
@@ -100,7 +100,8 @@ VERSION_DISAGREEMENT = statement(
            count(*) FILTER (kept = 1 AND taken = 1) AS both_fraud,
            count(*) FILTER (kept = 1 AND taken = 0) AS champion_only,
            count(*) FILTER (kept = 0 AND taken = 1) AS challenger_only,
-           count(*) FILTER (kept = 0 AND taken = 0) AS neither, avg(gap) AS mean_gap, max(gap) AS max_gap
+           count(*) FILTER (kept = 0 AND taken = 0) AS neither,
+           avg(gap) AS mean_gap, max(gap) AS max_gap
     FROM chosen LEFT JOIN compared USING (model_uri)
     WHERE version <> 1 AND EXISTS (FROM chosen WHERE version = 1) GROUP BY version""",
 )
@@ -133,7 +134,8 @@ CHECK_REQUEST_SIGNATURE = statement(
     f"""cells AS (
     SELECT request_id, unnest({texts(FEATURES)}) AS feature, unnest(given) AS g, unnest(x) AS v
     FROM numbers)""",
-    f"""SELECT feature, count(request_id) AS record_count, count(request_id) - count(g) AS absent_count,
+    f"""SELECT feature, count(request_id) AS record_count,
+           count(request_id) - count(g) AS absent_count,
            count(g) - count(v) AS invalid_count, min(v) AS min_value, max(v) AS max_value
     FROM (SELECT unnest({texts(FEATURES)}) AS feature) LEFT JOIN cells USING (feature)
     GROUP BY feature""",

@@ -30,13 +30,14 @@ _VALUES = f"""{CURRENT_READINGS}, run_values AS (
 _ACTIVE = f"""{_VALUES}, active AS MATERIALIZED (
     SELECT r.*, coalesce(recall, 0) AS recall, coalesce(roc_auc, 0) AS roc_auc,
            coalesce("precision", 0) AS "precision",
-           row_number() OVER (PARTITION BY experiment_name ORDER BY start_time DESC, run_id)::INTEGER
-               AS recency
+           row_number() OVER (PARTITION BY experiment_name
+                              ORDER BY start_time DESC, run_id)::INTEGER AS recency
     FROM tracking_runs r LEFT JOIN run_values USING (run_id) WHERE lifecycle_stage = 'active')"""
 
 # The pair that the comparison would pick right after each active run.
 _PAIRS = f"""{_ACTIVE}, pools AS (
-    SELECT a.run_id, a.experiment_name, a.recency, m.run_id AS member, m.model_type, m.recency AS age,
+    SELECT a.run_id, a.experiment_name, a.recency,
+           m.run_id AS member, m.model_type, m.recency AS age,
            arg_min(m.run_id, m.recency) FILTER (contains(m.model_type, 'Random Forest'))
                OVER (PARTITION BY a.run_id) AS forest_run_id
     FROM active a JOIN active m
@@ -66,7 +67,8 @@ RUN_TIMING_SUMMARY = statement(
            CASE WHEN contains(model_type, 'Random Forest') THEN 'forest'
                 WHEN contains(model_type, 'XGBoost') THEN 'boosted' ELSE 'other' END AS family,
            count(*) AS run_count, count(train_time_seconds) AS timed_runs,
-           avg(train_time_seconds) AS mean_train_seconds, max(train_time_seconds) AS max_train_seconds,
+           avg(train_time_seconds) AS mean_train_seconds,
+           max(train_time_seconds) AS max_train_seconds,
            avg(prediction_time_seconds) AS mean_prediction_seconds,
            sum(total_time_seconds) AS total_seconds
     FROM tracking_runs LEFT JOIN run_values USING (run_id)
@@ -81,7 +83,8 @@ RECENT_RUNS = statement(
 
 LATEST_RUN_PER_FAMILY = statement(
     _PAIRS,
-    """SELECT p.experiment_name, family, p.run_id, model_type, status, start_time, recency, comparable
+    """SELECT p.experiment_name, family, p.run_id, model_type, status, start_time,
+           recency, comparable
     FROM (SELECT experiment_name, unnest(['forest', 'boosted']) AS family,
                  unnest([forest_run_id, boosted_run_id]) AS run_id, score IS NOT NULL AS comparable
           FROM duels WHERE recency = 1) p

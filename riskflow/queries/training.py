@@ -55,7 +55,8 @@ def _train_and_score(project: Project, family: str) -> DataFrame:
     run = project.run_on_base()
     stages.preprocess(run)
     model = training.load_model(training.train(run, family, tracking=project.new_tracking()))
-    return training.predict(run.split.require().read(), model.ensemble, APPLICATIONS)
+    rows = training.split_rows(run, run.split.require())
+    return training.predict(rows, model.ensemble, APPLICATIONS)
 
 
 def _run_workflow(project: Project, name: str, production: str | None) -> DataFrame:

@@ -17,7 +17,7 @@ MAX_CONCURRENT_JOBS = 8
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # Noting the Python call site of every column expression triples the time to build a plan.
+    # Noting the Python call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The JVM never compiles a longer method, and fused stages over wide tables can exceed it.
     "spark.sql.codegen.hugeMethodLimit": "8000",

@@ -16,8 +16,8 @@ from riskflow.operators.ranking import MIN_ROWS_PER_RANGE, with_rank
 from riskflow.schema import APPLICATIONS, RowSchema
 from riskflow.sources.scratch import Stored
 
-# Columns that ``read_items`` adds on request: the names of all of an item's attributes, and for each
-# declared column, in order, whether the item has it.
+# Columns that ``read_items`` adds on request: the names of all of an item's attributes, and for
+# each declared column, in order, whether the item has it.
 ATTRIBUTE_NAMES = "attribute_names"
 HAS_COLUMN = "has_column"
 
@@ -103,7 +103,7 @@ def attribute_audit(items: DataFrame, schema: RowSchema = APPLICATIONS) -> DataF
 
 
 def _first_files(items: DataFrame, wanted: int) -> Stored:
-    """The rows of a few files that hold ``wanted`` rows, if the table does; Parquet footers tell."""
+    """A few files that hold ``wanted`` rows, if the table does. Counting reads only footers."""
     # ``_metadata.file_path`` spells a URI without its empty authority.
     files = sorted(uri.replace(":///", ":/", 1) for uri in items.inputFiles())
     taken = 1

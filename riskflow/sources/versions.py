@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
@@ -53,7 +53,6 @@ class Version:
         table: str = "rows",
         *,
         file_format: str = "parquet",
-        partition_by: Sequence[str] = (),
         measure: Mapping[str, Column] | None = None,
     ) -> dict[str, Any]:
         """Write a table; return its ``row_count`` and the aggregates in ``measure``.
@@ -63,7 +62,7 @@ class Version:
         aggregates = {"row_count": F.count("*"), **(measure or {})}
         written = Observation()
         observed = rows.observe(written, *(value.alias(name) for name, value in aggregates.items()))
-        formats.writer(observed, file_format).partitionBy(*partition_by).save(self.path(table))
+        formats.writer(observed, file_format).save(self.path(table))
         measured = written.get
         self.tables[table] = {
             "format": file_format,

@@ -26,7 +26,7 @@ def checkpointed(stream: DataFrame, path: str, interval: str | None) -> DataStre
 
 
 class BatchJob(ABC):
-    """A job that handles each micro-batch with batch operators; all its files are under ``path``."""
+    """A job that handles each micro-batch with batch operators, and writes under ``path``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -73,7 +73,7 @@ class LoggedJob(BatchJob):
         return self.log.read_all(table, self.log.require().read(table).schema.toDDL())
 
     def remember(self, entry: Version, rows: DataFrame, table: str, key: str) -> DataFrame:
-        """Append rows to a table, noting their range of keys for ``recall``; return them as stored."""
+        """Append rows to a table, noting their key range for ``recall``; return them as stored."""
         span = entry.write(rows, table, measure={"low": F.min(key), "high": F.max(key)})
         entry.facts["spans"][table] = [span["low"], span["high"]]
         return entry.read(table)

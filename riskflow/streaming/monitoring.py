@@ -31,7 +31,8 @@ class DailyMetrics(LoggedJob):
 
     def metrics(self) -> DataFrame:
         rates = evaluation.with_rates(self.log.require().read("daily"))
-        return rates.select("day", "family", *evaluation.CONFUSION, "precision", "recall", "log_loss")
+        shown = [*evaluation.CONFUSION, "precision", "recall", "log_loss"]
+        return rates.select("day", "family", *shown)
 
 
 class ReviewQueues(BatchJob):

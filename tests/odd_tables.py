@@ -1,4 +1,4 @@
-"""Odd rows for every standard table. All of them, the corrupted texts too, are made up for tests."""
+"""Odd rows for every standard table. All, the corrupted texts too, are made up for the tests."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 
 from riskflow.schema import APPLICATIONS
 from riskflow.settings import MODEL_NAME
+from riskflow.sources.run_files import NEW_DATA, OLD_DATA, PREPROCESSED_DATA
 
 NAN, INF = float("nan"), float("inf")
 NOON = datetime(2025, 3, 1, 12, tzinfo=UTC)
@@ -24,7 +25,7 @@ NUMBERS = ["3", "3.0", "3.5", " 7 ", "+4", "-1", "-1.0", "-0", ".5", "5.", "2.5e
 NUMBERS += ["2147483647", "2147483648", "-2147483648", "1e400", "9" * 400, "12,5", "1d", "2f"]
 NUMBERS += ["0x10", "0x1p3", "1_0", "1-2", "--1", "-", ".", "\t5", "٣", "inf", "NaN", "true", ""]
 
-APPLICATION = {name: {"int": 1, "double": 0.5}.get(kind) for name, kind in APPLICATIONS.types.items()}
+APPLICATION = {name: 1 if kind == "int" else 0.5 for name, kind in APPLICATIONS.types.items()}
 APPLICATION |= {"fraud_bool": 0, "payment_type": "card", "employment_status": "employed"}
 APPLICATION |= {"housing_status": "owned", "source": "web", "device_os": "aster", "month": 9}
 ENCODED = dict.fromkeys(APPLICATIONS.features, 0.25)
@@ -75,7 +76,8 @@ def items() -> Iterator[dict]:
     texts += [whole.replace("income", "\\u0069ncome")]
     for number, text in enumerate(texts):
         submitted = NOON + timedelta(hours=7 * number) if number % 9 else None
-        yield {"application_id": FIRST_ID + 200 + number, "submitted_at": submitted, "attributes": text}
+        key = FIRST_ID + 200 + number
+        yield {"application_id": key, "submitted_at": submitted, "attributes": text}
 
 
 def audits() -> Iterator[dict]:
@@ -114,21 +116,22 @@ def lines() -> Iterator[dict]:
     records += [record(fraud_bool=text) for text in ("1", "1.0", "2", "x")]
     records += ["", ",", "1", record() + ",surplus", record(session_length_in_minutes="-1.0")]
     files = {
-        ("dirty", "data/raw/Base.csv"): [header, *records],
-        ("dirty", "data/raw/Base_new.csv"): ["income,income,flag", "1,x,True", "2,y,False"],
+        ("dirty", OLD_DATA): [header, *records],
+        ("dirty", NEW_DATA): ["income,income,flag", "1,x,True", "2,y,False"],
         ("dirty", "data/raw/_a b/../ü=%.csv"): ['"fraud_bool","a,b"', "1,2\r", ""],
-        ("dirty", "artifacts/preprocessed/data_preprocessed.csv"): ["a,fraud_bool,a", "1,1,x", "x,0"],
-        ("a/b", "data/raw/Base.csv"): [None, *records],
-        ("a/b", "data/raw/Base_new.csv"): [header],
+        ("dirty", PREPROCESSED_DATA): ["a,fraud_bool,a", "1,1,x", "x,0"],
+        ("a/b", OLD_DATA): [None, *records],
+        ("a/b", NEW_DATA): [header],
         ("a/b", "data/raw/.csv"): ["", "1"],
-        ("a/b", "artifacts/preprocessed/data_preprocessed.csv"): [None, "1,1"],
-        ("007", "data/raw/Base_new.csv"): ["fraud_bool", "1", "0", "NA"],
-        ("007", "artifacts/preprocessed/data_preprocessed.csv"): ["fraud_bool", "0", "0", "1", "1"],
+        ("a/b", PREPROCESSED_DATA): [None, "1,1"],
+        ("007", NEW_DATA): ["fraud_bool", "1", "0", "NA"],
+        ("007", PREPROCESSED_DATA): ["fraud_bool", "0", "0", "1", "1"],
     }
     for (run, key), texts in files.items():
+        file = {"workflow_name": run, "object_key": key}
         for number, text in enumerate(texts, start=1):
             if text is not None:
-                yield {"workflow_name": run, "object_key": key, "line_no": number, "line_text": text}
+                yield file | {"line_no": number, "line_text": text}
 
 
 def runs() -> Iterator[dict]:

@@ -37,7 +37,7 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns and the same rows in any order, doubles agreeing to about nine digits."""
-    assert actual.column_names == expected.column_names, (actual.column_names, expected.column_names)
+    assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
     exact = [field.name for field in actual.schema if not pa.types.is_floating(field.type)]
 

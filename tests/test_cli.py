@@ -17,7 +17,8 @@ def riskflow(spark, odd, tmp_path, capsys):
 
     def call(line: str, status: int = 0) -> str:
         run = f"--root {tmp_path} --run one"
-        assert cli.main(shlex.split(line.format(tables=odd.folder, out=tmp_path, run=run))) == status
+        words = shlex.split(line.format(tables=odd.folder, out=tmp_path, run=run))
+        assert cli.main(words) == status
         return capsys.readouterr().out.strip()
 
     return call

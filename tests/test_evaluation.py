@@ -44,7 +44,8 @@ def test_the_estimate_keeps_its_bound_even_where_bins_cannot(cases):
 
 
 def test_the_estimate_over_the_score_log(spark, odd):
-    predictions = tuples(score_log.predictions(odd.read("score_log")), "family", "label", "probability")
+    logged = score_log.predictions(odd.read("score_log"))
+    predictions = tuples(logged, "family", "label", "probability")
     estimates = approx_roc_auc(spark, odd.folder).collect()
     assert len(estimates) == 2
     for family, frauds, honest, roc_auc in estimates:
@@ -69,7 +70,8 @@ def test_no_alarms_give_zero_rates_and_a_sure_mistake_a_finite_loss(spark):
     ],
 )
 def test_the_forest_wins_only_with_a_greater_score(spark, forest_fraud, verdict):
-    rows = [("forest", 1, forest_fraud), ("forest", 0, 0.1), ("boosted", 1, 0.4), ("boosted", 0, 0.1)]
+    rows = [("forest", 1, forest_fraud), ("forest", 0, 0.1)]
+    rows += [("boosted", 1, 0.4), ("boosted", 0, 0.1)]
     evaluated = evaluation.evaluate(frame(spark, rows, SCHEMA), ["family"])
     judged = comparison.with_verdict(evaluated, ["row_count"])
     assert tuples(judged, "family", "score", "is_winner") == verdict

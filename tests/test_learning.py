@@ -47,7 +47,8 @@ def test_no_row_is_judged_by_a_model_that_saw_its_label(odd):
 
 @pytest.mark.parametrize("tolerance, passes, settled", [(1.0, 1, True), (0.0, 2, False)])
 def test_cleaning_ends_when_the_suspects_settle_or_time_is_up(project, tolerance, passes, settled):
-    rows = self_check.clean_until_settled(project.base(), 2, tolerance, settings=SMALL_MODELS).toPandas()
+    cleaned = self_check.clean_until_settled(project.base(), 2, tolerance, settings=SMALL_MODELS)
+    rows = cleaned.toPandas()
     assert set(zip(rows["passes"], rows["settled"])) == {(passes, settled)}
     assert rows["times_flagged"].sum() == passes * (len(rows) // 5)
 
@@ -65,7 +66,8 @@ def test_quarantine_removes_a_fifth_of_the_training_rows(project):
 def test_replay_ratios_are_compared_on_the_newest_month_alone(project):
     scored = studies.replay_effect(project.base(), project.production(), settings=SMALL_MODELS)
     classes = [size for _, size in tuples(project.complete_base().groupBy("fraud_bool").count())]
-    *earlier, newest = (n for _, n in tuples(project.complete_production().groupBy("month").count()))
+    months = tuples(project.complete_production().groupBy("month").count())
+    *earlier, newest = (size for _, size in months)
     assert tuples(scored.groupBy("replay_percent", "train_rows").count()) == [
         (30, sum(earlier) + sum(round(3 * size / 10) for size in classes), newest),
         (100, sum(earlier) + sum(classes), newest),

@@ -31,7 +31,8 @@ def random_tree(chance: random.Random, tree_no: int, depth: int) -> list[dict]:
             node["leaf"] = chance.random()
             return
         node |= {"feature": chance.choice("abc"), "threshold": chance.randint(-3, 3) / 2}
-        for branch, below in zip(chance.sample(["low_no", "high_no"], 2), (levels - 1, levels // 3)):
+        branches = chance.sample(["low_no", "high_no"], 2)
+        for branch, below in zip(branches, (levels - 1, levels // 3)):
             node[branch] = next(numbers)
             grow(node[branch], below)
 
@@ -53,7 +54,8 @@ def probabilities(ensemble: Ensemble, rows) -> list[float | None]:
 @pytest.mark.parametrize("family", ["forest", "boosted"])
 def test_scoring_equals_walking_each_tree(spark, family):
     chance = random.Random(0)
-    nodes = [node for n, depth in enumerate([0, 1, 7, 8, 18]) for node in random_tree(chance, n, depth)]
+    depths = [0, 1, 7, 8, 18]
+    nodes = [node for n, depth in enumerate(depths) for node in random_tree(chance, n, depth)]
     vectors = [[chance.randint(-4, 4) / 2 for _ in "abc"] for _ in range(500)]
     rows = frame(spark, [(n, 0, vector) for n, vector in enumerate([None, *vectors])], COLUMNS)
     found = probabilities(Ensemble(family, pa.Table.from_pylist(nodes)), rows.coalesce(1))

@@ -38,7 +38,8 @@ def as_int(text: str | None) -> int | None:
 def test_a_number_reads_the_same_whatever_stands_beside_it(spark):
     texts = [*NUMBERS, None, *map("".join, itertools.product("1-+.e d", repeat=3))]
     pairs = list(enumerate(itertools.product(texts, ["1", "junk", "", None])))
-    rows = frame(spark, [(n, *pair, *pair) for n, pair in pairs], "n int, a string, b string, c string, d string")
+    columns = "n int, a string, b string, c string, d string"
+    rows = frame(spark, [(n, *pair, *pair) for n, pair in pairs], columns)
     found = typed(rows, {"a": "int", "b": "int", "c": "double", "d": "double"})
     assert tuples(found) == [(n, *map(as_int, pair), *map(as_double, pair)) for n, pair in pairs]
 
@@ -47,14 +48,19 @@ def test_typed_values_are_narrowed_and_others_left_alone(spark):
     rows = [(1, 3.0, math.nan, "NA", 2**40), (2, 3.5, -math.inf, " NA", -1), (3, None, -1.0, "", 0)]
     given = frame(spark, rows, "n int, whole double, real double, text string, wide long")
     found = typed(given, {"whole": "int", "real": "double", "text": "string", "wide": "int"})
-    assert tuples(found) == [(1, 3, None, None, None), (2, None, None, " NA", -1), (3, None, -1.0, None, 0)]
+    assert tuples(found) == [
+        (1, 3, None, None, None),
+        (2, None, None, " NA", -1),
+        (3, None, -1.0, None, 0),
+    ]
 
 
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 def test_csv_fields_undo_the_csv_writer(spark, quoting):
     chance, cases = random.Random(0), []
     for _ in range(300):
-        fields, line = chance.choices([*TEXTS, ",", '","', '""'], k=chance.randint(1, 6)), io.StringIO()
+        fields = chance.choices([*TEXTS, ",", '","', '""'], k=chance.randint(1, 6))
+        line = io.StringIO()
         csv.writer(line, quoting=quoting, lineterminator="").writerow(fields)
         cases.append((line.getvalue(), fields))
     lines = frame(spark, cases, "line string, fields array<string>")
@@ -85,13 +91,15 @@ def test_days_are_utc_in_any_session(spark):
 @pytest.fixture(scope="module")
 def store_of_ten_files(spark, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("store") / "all items")
-    spark.range(0, 100, 1, 10).selectExpr("id application_id", "string(id) attributes").write.parquet(path)
+    items = spark.range(0, 100, 1, 10).selectExpr("id application_id", "string(id) attributes")
+    items.write.parquet(path)
     return spark.read.parquet(path)
 
 
 @pytest.mark.parametrize("cap, count", [(1, 1), (25, 25), (100, 100), (10**9, 100), (None, 100)])
 def test_a_scan_stops_at_its_cap(store_of_ten_files, cap, count):
-    found = tuples(production.scan(store_of_ten_files, cap), "item_no", "application_id", "attributes")
+    scanned = production.scan(store_of_ten_files, cap)
+    found = tuples(scanned, "item_no", "application_id", "attributes")
     assert [row[0] for row in found] == list(range(1, count + 1))
     assert len({key for _, key, text in found if text == str(key)}) == count
 

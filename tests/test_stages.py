@@ -191,7 +191,8 @@ def test_copied_files_keep_their_bytes_when_cut_into_blocks(odd, tmp_path, monke
     ordered = sorted(blocks, key=lambda file: int(file.parent.name.removeprefix("block=")))
     original = tuples(run_files.named(lines, run_files.OLD_DATA), "line_no", "line_text")
     assert len(ordered) > 10
-    assert b"".join(map(Path.read_bytes, ordered)).decode() == "".join(f"{t}\n" for _, t in original)
+    copied = b"".join(map(Path.read_bytes, ordered)).decode()
+    assert copied == "".join(f"{text}\n" for _, text in original)
 
 
 def test_each_run_folder_gets_its_own_fit_or_a_refusal(spark, odd, tmp_path):

@@ -1,4 +1,4 @@
-"""Streaming jobs give the batch answer however their input is cut, and whenever they are stopped."""
+"""Streaming jobs give the batch answer however their input is cut and whenever they stop."""
 
 from pathlib import Path
 
@@ -47,7 +47,8 @@ class Feed:
                 self.deliver(table, part)
             job = job_type(self.inbox.spark, self.output, *arguments)
             streams = [self.inbox.stream(table) for table in tables]
-            job.start(job.interleave(*streams) if len(streams) > 1 else streams[0]).awaitTermination()
+            stream = job.interleave(*streams) if len(streams) > 1 else streams[0]
+            job.start(stream).awaitTermination()
             if part == 1:
                 self.forget_commit(1)
         return job
@@ -62,13 +63,15 @@ def feed(odd, tmp_path) -> Feed:
 
 
 def test_scoring(feed, odd):
-    scores = feed.run(production.Scorer, ["prod_items"], odd, MODEL_NAME, 1).scores()
-    feed.assert_equals_sql(scores.drop("model_name", "version"), streams_sql.STREAM_SCORE_PRODUCTION)
+    job = feed.run(production.Scorer, ["prod_items"], odd, MODEL_NAME, 1)
+    scores = job.scores().drop("model_name", "version")
+    feed.assert_equals_sql(scores, streams_sql.STREAM_SCORE_PRODUCTION)
 
 
 def test_scoring_does_not_start_with_an_unknown_version(spark, feed, odd):
+    job = production.Scorer(spark, feed.output, odd, MODEL_NAME, 10**6)
     with pytest.raises(VersionRefused):
-        production.Scorer(spark, feed.output, odd, MODEL_NAME, 10**6).start(odd.stream("prod_items"))
+        job.start(odd.stream("prod_items"))
 
 
 def test_ingestion(feed, odd):
@@ -134,6 +137,7 @@ def test_later_items_meet_the_retrained_model(spark, feed, odd, tracking):
     scores = restart().read("scores")
 
     ((new_version,),) = tuples(tracking.read("model_versions").where("tags IS NOT NULL"), "version")
-    assert tuples(scores.groupBy("version").count()) == [(1, sum(sizes[:2])), (new_version, sizes[2])]
+    by_version = tuples(scores.groupBy("version").count())
+    assert by_version == [(1, sizes[0] + sizes[1]), (new_version, sizes[2])]
     assert tuples(scores, "application_id") == tuples(odd.read("prod_items"), "application_id")
     assert tracking.read("tracking_runs").count() == 2

@@ -36,12 +36,14 @@ def finished(retraining, odd) -> Workflow:
     """A retraining whose boosted training failed the first time."""
     with interrupted(learners, "weighted_boosting"):
         retraining().run()
-    assert retraining().tracking.read("model_versions").count() == odd.read("model_versions").count()
+    registry = retraining().tracking.read("model_versions")
+    assert registry.count() == odd.read("model_versions").count()
     return retraining().run()
 
 
 def test_a_restart_runs_only_what_failed(finished):
-    assert [stage for stage, reused in finished.folder.reused.items() if not reused] == ["train boosted"]
+    repeated = [stage for stage, reused in finished.folder.reused.items() if not reused]
+    assert repeated == ["train boosted"]
     assert tuples(finished.tracking.read("tracking_runs"), "model_type", "status") == [
         ("Balanced Random Forest", "FINISHED"),
         ("XGBoost", "FAILED"),
@@ -63,10 +65,11 @@ def test_the_summary_accounts_for_the_merged_rows(finished, odd):
     merged = odd.read("prod_items").count() + odd.base().where("fraud_bool IS NOT NULL").count()
     complete = odd.complete_base().count() + odd.complete_production().count()
     tested = math.ceil(3 * complete / 10)
-    (highest,) = max(tuples(odd.read("model_versions").where(f"model_name = '{MODEL_NAME}'"), "version"))
-    sizes = tuples(finished.summary(), "input_rows", "suspected_rows", "n_train", "n_test", "new_version")
-    assert sizes == [(merged, complete // 5, complete - tested, tested, highest + 1)] * 2
+    sizes = tuples(finished.summary(), "input_rows", "suspected_rows", "n_train", "n_test")
+    assert sizes == [(merged, complete // 5, complete - tested, tested)] * 2
+    earlier = odd.read("model_versions").where(f"model_name = '{MODEL_NAME}'").collect()
     boosted, forest = sorted(finished.summary().collect())
+    assert boosted.new_version == forest.new_version == max(row.version for row in earlier) + 1
     assert boosted.score + forest.score == pytest.approx(1)
     assert forest.is_winner == (forest.score > boosted.score) != boosted.is_winner
 
@@ -75,7 +78,8 @@ def test_the_summary_accounts_for_the_merged_rows(finished, odd):
 def test_report_signature_and_run_log_describe_the_training(finished, family):
     trained = finished.folder.model(family).require()
     report, signature = map(trained.document, (training.TRAINING_REPORT, training.SIGNATURE))
-    metrics, by_class = report["evaluation"]["metrics"], report["evaluation"]["classification_report"]
+    metrics = report["evaluation"]["metrics"]
+    by_class = report["evaluation"]["classification_report"]
     assert metrics["roc_auc"] == pytest.approx(held_out_roc_auc(trained.read("predictions")))
     assert by_class["1"]["recall"] == metrics["recall"]
     assert by_class["macro avg"]["support"] == report["metadata"]["n_test"]
@@ -93,7 +97,8 @@ def test_the_registered_winner_scores_raw_items_as_it_scored_its_test_rows(finis
     )
     served = dict(tuples(scores.read(), "application_id", "probability"))
     predictions = finished.folder.model(winner.family).require().read("predictions")
-    tested = [row for row in tuples(predictions, "application_id", "probability") if row[0] in served]
+    test_side = tuples(predictions, "application_id", "probability")
+    tested = [(key, probability) for key, probability in test_side if key in served]
     assert len(tested) > 20
     assert tested == [(key, served[key]) for key, _ in tested]
 
@@ -156,6 +161,7 @@ def test_scoring_again_replaces_that_versions_scores(spark, odd, tmp_path):
 
 def test_refused_requests_are_kept_apart(odd, tmp_path):
     output = deployment.serve(odd.read("serving_requests"), odd, str(tmp_path))
-    unscored = tuples(output.read("responses").where("probability IS NULL"), "request_id", "outcome")
+    responses = output.read("responses")
+    unscored = tuples(responses.where("probability IS NULL"), "request_id", "outcome")
     assert tuples(output.read("refused"), "request_id", "reason") == unscored
     assert {"not_found", "no_model", "bad_body", "bad_record"} <= {reason for _, reason in unscored}
