@@ -28,6 +28,8 @@ MAX_RANGES = 2**16
 MAX_SAMPLE_ROWS = 1_000_000
 NEIGHBOUR_BLOCK_ROWS = 10_000
 _SAMPLES_PER_RANGE = 500
+_NARROWINGS = 3
+_RANGES_PER_NARROWING = 2000
 
 # Sort keys get into later plans as JSON text, which by default would drop their microseconds.
 _EXACT_JSON = {
@@ -96,18 +98,22 @@ def running_totals(
 def nth_key(population: Stored, order: SortKeys, place: int) -> Column:
     """The ``sort_key`` of the row at ``place``, counted from 1, as a literal; null for place 0.
 
-    The ranges are only counted, and just the one that holds this place is sorted.
+    The order is cut into ranges that are only counted, and the one that holds this place is cut
+    again. What is left to sort is a single short range.
     """
-    rows, key = population.rows, sort_key(order)
-    if (range_count := _range_count(population)) > 1:
+    for _ in range(_NARROWINGS):
+        range_count = min(population.row_count // MIN_ROWS_PER_RANGE, _RANGES_PER_NARROWING)
+        if range_count < 2:
+            break
         ranges = _Ranges(population, order, (), range_count)
-        sizes = sorted(ranges.assign(rows).groupBy("_range").count().collect())
-        for index, size in sizes:
+        sizes = ranges.assign(population.rows).groupBy("_range").count().collect()
+        for index, size in sorted(sizes):
             if place <= size:
-                rows = rows.where(ranges.holds(index))
+                population = Stored(population.rows.where(ranges.holds(index)), size)
                 break
             place -= size
-    nth = rows.orderBy(*order).limit(place).offset(max(place - 1, 0)).select(key.alias("key"))
+    ahead = population.rows.orderBy(*order).limit(place)
+    nth = ahead.offset(max(place - 1, 0)).select(sort_key(order).alias("key"))
     found = nth.select(F.to_json("key", _EXACT_JSON)).collect()
     return F.from_json(F.lit(found[0][0] if found else None).cast("string"), nth.schema[0].dataType)
 

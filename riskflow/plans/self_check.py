@@ -13,6 +13,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskflow.errors import NotTrainable
 from riskflow.functions.draws import draw
 from riskflow.models import learners
 from riskflow.models.ensemble import Ensemble, probability_by_model
@@ -65,15 +66,20 @@ def clean_until_settled(
     """
     if max_passes < 1:
         raise ValueError("max_passes must be positive")
-    state = _prepared(rows, folds, settings, schema)
-    for passes in range(1, max_passes + 1):
-        state = _next_pass(state, passes, folds, settings, schema)
+    state, passes, settled = _prepared(rows, folds, settings, schema), 0, False
+    while passes < max_passes and not settled:
+        try:
+            state = _next_pass(state, passes + 1, folds, settings, schema)
+        except NotTrainable:
+            if passes == 0:
+                raise
+            log.warning("stopping unsettled: without the suspects, a fold has only one class")
+            break
         flagged, newcomers = state.selectExpr(
             "count_if(suspected_flip)", "count_if(suspected_flip AND NOT set_aside)"
         ).first()
+        passes, settled = passes + 1, newcomers <= tolerance * flagged
         log.info("pass %d: %d of %d suspects are new", passes, newcomers, flagged)
-        if settled := newcomers <= tolerance * flagged:
-            break
     return state.drop(*_INTERNAL).withColumns({"passes": F.lit(passes), "settled": F.lit(settled)})
 
 

@@ -8,8 +8,9 @@ import pytest
 from riskflow.models import learners
 from riskflow.plans import self_check, studies
 from riskflow.queries import label_checks, training
+from riskflow.schema import APPLICATIONS
 from riskflow.sources.versions import VersionedFolder
-from tests.support import SMALL_MODELS, held_out_roc_auc, tuples
+from tests.support import SMALL_MODELS, frame, held_out_roc_auc, tuples
 
 
 @pytest.mark.parametrize(
@@ -53,6 +54,15 @@ def test_cleaning_ends_when_the_suspects_settle_or_time_is_up(project, tolerance
     assert rows["times_flagged"].sum() == passes * (len(rows) // 5)
 
 
+def test_cleaning_stops_when_every_fraud_is_a_suspect(spark):
+    # Frauds look exactly like the honest rows, and win the tie by their lower ids.
+    rows = [(n, int(n < 8), 0.5) for n in range(60)]
+    table = frame(spark, rows, "application_id long, fraud_bool int, income double")
+    schema = APPLICATIONS.only(table.columns)
+    cleaned = self_check.clean_until_settled(table, settings=SMALL_MODELS, schema=schema)
+    assert set(tuples(cleaned, "passes", "settled")) == {(1, False)}
+
+
 def test_quarantine_removes_a_fifth_of_the_training_rows(project):
     inputs = project.base(), project.production(), project.detectors()
     scored = studies.quarantine_effect(*inputs, SMALL_MODELS).cache()
