@@ -10,6 +10,7 @@ from riskflow.functions.values import has_null, is_blank, is_finite, parse_decim
 from riskflow.schema import APPLICATIONS, RowSchema
 from riskflow.sources import run_files
 from riskflow.sources.run_files import FILE, absent_from_header, positions
+from riskflow.sources.scratch import materialize
 
 
 def column_roles(lines: DataFrame, label: str = APPLICATIONS.label) -> DataFrame:
@@ -89,16 +90,18 @@ def training_fitness(lines: DataFrame, label: str = APPLICATIONS.label) -> DataF
     """Whether each file of encoded rows holds only numbers, and enough of both classes."""
     features = F.array_except("header", F.array(F.lit(label)))
     has_junk = has_null(parse_numbers("texts"))
+    described = materialize(run_files.files(lines))
+    placed = run_files.records(
+        lines, described, places=positions(features), label_at=positions([label])[0]
+    )
     classes = (
-        run_files.records(lines, places=positions(features), label_at=positions([label])[0])
-        .withColumn("texts", F.expr("transform(places, p -> get(fields, p))"))
+        placed.withColumn("texts", F.expr("transform(places, p -> get(fields, p))"))
         .selectExpr(*FILE, f"IF({has_junk}, NULL, {parse_decimal('get(fields, label_at)')}) y")
         .groupBy(*FILE)
         .agg(F.expr("count_if(y = 1) AS fraud_count"), F.expr("count_if(y = 0) AS honest_count"))
     )
     return (
-        run_files.files(lines)
-        .join(classes, list(FILE), "left")
+        described.join(classes, list(FILE), "left")
         .fillna(0, ["fraud_count", "honest_count"])
         .withColumn("bad_count", F.expr("record_count - fraud_count - honest_count"))
         .select(
@@ -117,13 +120,15 @@ def training_fitness(lines: DataFrame, label: str = APPLICATIONS.label) -> DataF
 def lenient_cleaning(lines: DataFrame, schema: RowSchema = APPLICATIONS) -> DataFrame:
     """What lenient cleaning would keep of each file, whatever columns it has."""
     kept_names = F.array_except("header", constant(schema.retired, "array<string>"))
+    described = materialize(run_files.files(lines))
     placed = run_files.records(
         lines,
+        described,
         places=positions(kept_names),
         sentinels_at=positions(list(schema.sentinels)),
         label_at=positions([schema.label])[0],
     )
-    gaps = [f"coalesce(exists(places, p -> {is_blank('get(fields, p)')}), false)"]
+    gaps = [f"exists(places, p -> {is_blank('get(fields, p)')})"]
     gaps += [
         f"{parse_decimal(f'get(fields, sentinels_at[{i}])')} <=> {mark}"
         for i, mark in enumerate(schema.sentinels.values())
@@ -138,8 +143,7 @@ def lenient_cleaning(lines: DataFrame, schema: RowSchema = APPLICATIONS) -> Data
         .agg(F.expr("count_if(kept) AS cleaned_rows"), F.expr("count_if(kept AND fraud) AS frauds"))
     )
     return (
-        run_files.files(lines)
-        .join(kept, list(FILE), "left")
+        described.join(kept, list(FILE), "left")
         .fillna(0, ["cleaned_rows", "frauds"])
         .select(
             *FILE,

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from riskflow.operators.layout import estimated_bytes
 from riskflow.sources.scratch import store
 
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_ROWS = 2_000_000
 MAX_HOT_KEYS = 1000
 MAX_SALTS = 4096
 ROWS_PER_SALT = 25_000
 _PROBE_FRACTION = 0.01
+_NEGLIGIBLE_BYTES = 2**20
 
 
 def lookup(
@@ -22,11 +23,12 @@ def lookup(
 ) -> DataFrame:
     """Join ``facts`` with a table that has at most one row per key.
 
-    The table is broadcast if its size is within ``spark.sql.autoBroadcastJoinThreshold``.
-    Otherwise both sides are shuffled, and the hot keys of ``facts`` are salted.
+    The table is broadcast if its files are within ``spark.sql.autoBroadcastJoinThreshold`` and,
+    since files can be highly compressed, its rows are within ``MAX_BROADCAST_ROWS``. Otherwise both
+    sides are shuffled, and the hot keys of ``facts`` are salted.
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    if _is_small(table):
+    if _is_negligible(table) or (_is_small(table) and table.count() <= MAX_BROADCAST_ROWS):
         return facts.join(F.broadcast(table), list(keys), how)
     return salted_join(facts, table, keys, how)
 
@@ -39,7 +41,7 @@ def lookup_summary(
     The optimiser cannot know how far an aggregation or a filter shrinks its input. Writing the
     summary first reveals its true size, which usually spares ``facts`` the shuffle.
     """
-    if not _is_small(summary):
+    if not _is_negligible(summary):
         summary, row_count = store(summary)
         if row_count > MAX_BROADCAST_ROWS or not _is_small(summary):
             return salted_join(facts, summary, keys, how)
@@ -51,9 +53,10 @@ def lookup_few(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataF
 
     A narrow pass finds those keys, so that just their part of the table need be broadcast.
     """
-    if not _is_small(table):
-        table = table.join(facts.select(*keys).distinct(), list(keys), "left_semi")
-    return lookup_summary(facts, table, keys)
+    if _is_small(table):
+        return lookup(facts, table, keys)
+    named = table.join(facts.select(*keys).distinct(), list(keys), "left_semi")
+    return lookup_summary(facts, named, keys)
 
 
 def salted_join(
@@ -95,6 +98,10 @@ def salted_join(
     return left.join(right.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def _is_negligible(table: DataFrame) -> bool:
+    return estimated_bytes(table) <= _NEGLIGIBLE_BYTES and _is_small(table)
+
+
 def _is_small(table: DataFrame) -> bool:
     settings = table.sparkSession._jsparkSession.sessionState().conf()
     return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()

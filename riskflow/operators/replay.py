@@ -14,7 +14,7 @@ from riskflow.operators.sampling import with_quota_sample
 from riskflow.schema import APPLICATIONS, RowSchema
 from riskflow.settings import REPLAY_RATIO, SEED, require_share
 from riskflow.sources import run_files
-from riskflow.sources.scratch import Stored
+from riskflow.sources.scratch import Stored, materialize
 
 SOURCE = "data_source"
 SHUFFLE_KEY = "shuffle_key"
@@ -114,8 +114,9 @@ def reports_per_run(
     require_share("replay ratio", ratio)
     lines = run_files.named(lines, run_files.NEW_DATA, run_files.OLD_DATA)
     label, size = F.col(schema.label), F.col("count")
+    described = materialize(run_files.files(lines))
     classes = (
-        run_files.read_records(lines, schema.only([schema.label]))
+        run_files.read_records(lines, schema.only([schema.label]), described)
         .where(label.isNotNull())
         .groupBy(*run_files.FILE, label)
         .count()
@@ -140,8 +141,7 @@ def reports_per_run(
     total = F.expr("new.records + zeroifnull(old.replayed)")
     merged_names = "IF(old IS NULL, size(new.names), size(array_union(new.names, old.names)) + 1)"
     return (
-        run_files.files(lines)
-        .join(classes, list(run_files.FILE), "left")
+        described.join(classes, list(run_files.FILE), "left")
         .groupBy("workflow_name")
         .agg(*(F.max(F.when(F.col("object_key") == k, summary)).alias(n) for n, k in sides.items()))
         .where("new IS NOT NULL")

@@ -71,22 +71,33 @@ def headers(lines: DataFrame) -> DataFrame:
 
 def files(lines: DataFrame) -> DataFrame:
     """One row per file with its ``header``, empty if there is none, and its ``record_count``."""
-    counts = lines.groupBy(*FILE).agg(F.expr(f"count_if({IS_RECORD})").alias("record_count"))
-    described = counts.join(headers(lines), list(FILE), "left")
-    return described.withColumn("header", F.coalesce("header", F.array()))
+    # Grouping by the first line, rather than aggregating it, keeps the large step hash-based.
+    return (
+        lines.groupBy(*FILE, F.expr("IF(line_no = 1, line_text, NULL) AS first_line"))
+        .agg(F.expr(f"count_if({IS_RECORD}) AS records"))
+        .groupBy(*FILE)
+        .agg(
+            F.coalesce(csv_fields(F.max("first_line")), F.array()).alias("header"),
+            F.sum("records").alias("record_count"),
+        )
+    )
 
 
-def records(lines: DataFrame, **from_header: Column) -> DataFrame:
+def records(
+    lines: DataFrame, described: DataFrame | None = None, **from_header: Column
+) -> DataFrame:
     """One row per record with its ``fields``, and values computed once from its file's ``header``.
 
-    Those values are null for a file without a header.
+    ``described`` may give the stored ``files`` of these lines, which saves a pass to find their
+    headers. Without it, those values are null for a file that has no header.
     """
     split = spread(lines.where(IS_RECORD), *FILE, "line_no").select(
         *FILE, "line_no", csv_fields(F.col("line_text")).alias("fields")
     )
     if not from_header:
         return split
-    layouts = headers(lines).select(*FILE, *(value.alias(n) for n, value in from_header.items()))
+    described = headers(lines) if described is None else described
+    layouts = described.select(*FILE, *(value.alias(n) for n, value in from_header.items()))
     return lookup_summary(split, layouts, FILE)
 
 
@@ -101,12 +112,14 @@ def absent_from_header(names: Sequence[str]) -> Column:
     return F.array_except(constant(list(names), "array<string>"), "header")
 
 
-def read_records(lines: DataFrame, schema: RowSchema = APPLICATIONS) -> DataFrame:
+def read_records(
+    lines: DataFrame, schema: RowSchema = APPLICATIONS, described: DataFrame | None = None
+) -> DataFrame:
     """The records of all files under one schema, each matched by its own file's header.
 
     ``ragged`` marks a record with more or fewer fields than the header.
     """
-    placed = records(lines, places=positions(schema.columns), width=F.size("header"))
+    placed = records(lines, described, places=positions(schema.columns), width=F.size("header"))
     texts = placed.selectExpr(
         *FILE,
         "line_no",

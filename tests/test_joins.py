@@ -43,3 +43,10 @@ def test_a_table_is_broadcast_only_within_the_size_limit(spark, facts, table, jo
         large = join(facts, table, ["key"])
         assert "BroadcastHashJoin" not in plan_text(large)
         assert tuples(large) == tuples(small)
+
+
+@pytest.mark.parametrize("join", [joins.lookup, joins.lookup_summary, joins.lookup_few])
+def test_many_rows_in_a_small_file_are_not_broadcast(facts, table, join, monkeypatch):
+    monkeypatch.setattr(joins, "_NEGLIGIBLE_BYTES", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 100)
+    assert "BroadcastHashJoin" not in plan_text(join(facts, table, ["key"]))
