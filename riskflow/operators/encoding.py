@@ -32,6 +32,13 @@ SCALER_SCHEMA = "feature string, row_count bigint, mean double, std double, scal
 MAX_INLINE_CATEGORIES = 1000
 MAX_INLINE_CATEGORY_BYTES = 8192
 
+# Scaling feature ``x`` by entry ``i`` of a joined fit, in steps that are small enough to compile.
+_SCALING_STEPS = (
+    "{x} - get(_scales, {i}).mean",
+    "{x} / get(_scales, {i}).scale",
+    "rint({x} * 1e9) / 1e9 + 0D",
+)
+
 
 class Scale(NamedTuple):
     mean: float
@@ -206,15 +213,16 @@ def encode_by_group(
     scales = scaler.groupBy(*by).agg(
         F.sort_array(F.collect_list(F.struct("feature", "mean", "scale"))).alias("_scales")
     )
-    joined = lookup_summary(rows, scales, by, "inner")
-    expressions = {
-        name: f"rint(({quoted(name)} - _scales[{i}].mean) / _scales[{i}].scale * 1e9) / 1e9 + 0D"
-        for i, name in enumerate(sorted(schema.numeric_features))
-    }
+    encoded = lookup_summary(rows, scales, by, "inner")
+    places = {name: place for place, name in enumerate(sorted(schema.numeric_features))}
+    for step in _SCALING_STEPS:
+        applied = {name: step.format(x=quoted(name), i=place) for name, place in places.items()}
+        encoded = rewritten(fenced(encoded), applied)
+    encoded = fenced(encoded.drop("_scales"))
     for name in schema.text_features:
-        joined = _join_codes(joined, dictionary, name, by)
-        expressions[name] = _code(name)
-    return rewritten(joined, expressions).selectExpr(*map(quoted, rows.columns)), dictionary, scaler
+        encoded = _join_codes(encoded, dictionary, name, by)
+    encoded = rewritten(encoded, {name: _code(name) for name in schema.text_features})
+    return encoded.selectExpr(*map(quoted, rows.columns)), dictionary, scaler
 
 
 def _fitted_tables(

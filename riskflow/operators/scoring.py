@@ -52,16 +52,16 @@ def with_score(rows: DataFrame, model: Model, schema: RowSchema = APPLICATIONS)
 
     A row with a ``missing`` feature or an ``unseen`` text value is kept, without a probability.
     """
-    outcome = f"""CASE WHEN NOT {has_all_features(schema)} THEN 'missing'
-                       WHEN unseen_count > 0 THEN 'unseen' ELSE 'scored' END"""
+    checked = rows.withColumn("_whole", F.expr(has_all_features(schema)))
+    outcome = "CASE WHEN NOT _whole THEN 'missing' WHEN unseen_count > 0 THEN 'unseen' END"
     vector = F.when(F.col("outcome") == "scored", F.col(VECTOR))
     probability = model.ensemble.probability(rows.sparkSession, vector, schema.features)
     return (
-        model.encoders.with_vector(rows, schema.features)
-        .withColumn("outcome", F.expr(outcome))
+        model.encoders.with_vector(checked, schema.features)
+        .withColumn("outcome", F.coalesce(F.expr(outcome), F.lit("scored")))
         .withColumn("probability", probability)
         .withColumn("prediction", scores.prediction(F.col("probability")))
-        .drop(VECTOR, "unseen_count")
+        .drop(VECTOR, "unseen_count", "_whole")
     )
 
 

@@ -29,7 +29,8 @@ SMALL_MODELS = Settings(
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of every table in the folder."""
-    connection = duckdb.connect()
+    # The tree-walking SQL suits only small tables; on large ones it should fail, not fill the disk.
+    connection = duckdb.connect(config={"max_temp_directory_size": "1GB"})
     for table in TABLES:
         connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
     return connection

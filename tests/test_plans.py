@@ -5,7 +5,9 @@ import re
 import pytest
 
 from riskflow.operators import encoding
+from riskflow.plans.deployment import scored_items
 from riskflow.queries.catalog import catalog
+from riskflow.settings import MODEL_NAME
 from tests.support import configured, plan_text
 
 JIT_LIMIT = 8000
@@ -43,11 +45,27 @@ def test_an_item_is_parsed_once_however_its_columns_are_filtered(project):
     assert plan_text(project.complete_production()).count("from_json") == 1
 
 
-def test_wide_stages_stay_small_enough_to_be_compiled(spark, project):
-    encoders = encoding.fit(project.complete_base()).encoders
-    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
-        names = ["read_raw_csv_files", "detector_probabilities", "encode_with_saved_encoders"]
-        plans = [catalog()[name](spark, project.folder) for name in [*names, "merge_full_replay"]]
-        for rows in [*plans, encoders.apply(project.complete_base())]:
-            sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_text(rows, "codegen"))
-            assert max(map(int, sizes)) <= JIT_LIMIT
+def assert_compilable(rows) -> None:
+    with configured(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_text(rows.select("*"), "codegen"))
+    assert max(map(int, sizes)) <= JIT_LIMIT
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "read_raw_csv_files",
+        "merge_full_replay",
+        "detector_probabilities",
+        "encode_with_saved_encoders",
+        "preprocess_run_folders",
+    ],
+)
+def test_wide_queries_stay_small_enough_to_be_compiled(spark, project, name):
+    assert_compilable(catalog()[name](spark, project.folder))
+
+
+def test_encoding_and_scoring_stay_small_enough_to_be_compiled(project):
+    complete = project.complete_base()
+    assert_compilable(encoding.fit(complete).encoders.apply(complete))
+    assert_compilable(scored_items(project.read("prod_items"), project, MODEL_NAME, 1))
