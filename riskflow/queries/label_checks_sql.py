@@ -59,7 +59,7 @@ DETECTOR_PROBABILITIES = statement(
 
 LABEL_FLIP_CHECK = statement(
     _CHECKED_BASE,
-    """SELECT b.* REPLACE (nullif(b.velocity_4w, 'nan') AS velocity_4w),
+    """SELECT b.* REPLACE (if(isnan(b.velocity_4w), NULL, b.velocity_4w) AS velocity_4w),
            suspicion, true AS suspected_flip
     FROM base_applications b JOIN checked USING (application_id) WHERE review_rank <= n // 5""",
 )
