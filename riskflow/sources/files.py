@@ -38,9 +38,12 @@ class SharedPath:
 
     def create_text(self, text: str) -> None:
         """Write a new UTF-8 file; an existing one is an error."""
+        self.create_bytes(text.encode("utf-8"))
+
+    def create_bytes(self, content: bytes) -> None:
         stream = self._system.create(self._path, False)
         try:
-            stream.write(bytearray(text.encode("utf-8")))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 

@@ -48,6 +48,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_scope.get() or _application_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path that lasts as long as the application, even inside a ``scratch_scope``."""
+    return f"{_application_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the scratch tables made inside the block at its end, as a long-lived job must."""
