@@ -18,6 +18,10 @@ class SharedPath:
         """The path in full, spelled as in Spark's ``_metadata.file_path``."""
         return self._system.makeQualified(self._path).toUri().toString().replace(":///", ":/", 1)
 
+    def qualified(self) -> str:
+        """The path in full, without percent-encoding."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
