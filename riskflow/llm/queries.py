@@ -6,15 +6,23 @@ and ``embeddings``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskflow.llm import bpe, packing, token_counts
+from riskflow.llm import archive, bpe, packing, quality, simhash, token_counts
+from riskflow.sources.scratch import scratch_path
 from riskflow.sources.tables import Tables
 
 CONTEXT_TOKENS = 2048
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page as a WARC record, restore the records and report what they hold."""
+    target = archive.Archive(spark, scratch_path(spark, "archive"))
+    target.store_pages(Tables(spark, data_dir).read("pages"))
+    return archive.page_summary(target.resolved())
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, and digests of its ids and of the text they decode to."""
     return bpe.round_trip(Tables(spark, data_dir).read("documents")).select(
@@ -42,3 +50,25 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
         "sequence_id",
         "offset",
     )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, and whether its label was hidden from the classifier."""
+    scored = quality.score(Tables(spark, data_dir).read("documents"), quality_model(spark, data_dir))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> quality.RuleEnsemble:
+    """The classifier of a folder's labels, of which a third is held out for judging it."""
+    tables = Tables(spark, data_dir)
+    return quality.fit(tables.read("documents"), tables.read("labels").where(~_held_out()))
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash in hex, and the smallest id of its group of near-duplicates."""
+    groups = simhash.near_duplicates(Tables(spark, data_dir).read("documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
