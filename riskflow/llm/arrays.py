@@ -61,6 +61,22 @@ def pairs_within(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(places, later), ranges(places + 1, later)
 
 
+def component_minima(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The linked nodes that can reach a smaller one, and the smallest that each can reach."""
+    nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
+    root = np.arange(len(nodes))
+    one, other = ends.reshape(2, -1)
+    while len(one):
+        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
+        while not np.array_equal(root, jumped := root[root]):
+            root = jumped
+        one, other = root[one], root[other]
+        apart = one != other
+        one, other = one[apart], other[apart]
+    moved = root != np.arange(len(nodes))
+    return nodes[moved], nodes[root[moved]]
+
+
 def mixed(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each ordered pair of unsigned 64-bit values."""
     hashes = left * GOLDEN

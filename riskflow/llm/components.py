@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskflow.llm.arrays import component_minima
 from riskflow.llm.tasks import map_batches, numbers
 from riskflow.operators.joins import lookup_summary
 from riskflow.sources.scratch import Stored, store
@@ -36,18 +37,7 @@ def connected_components(links: Stored, links_per_task: int = LINKS_PER_TASK) ->
 
 def stars(left: np.ndarray, right: np.ndarray) -> dict[str, np.ndarray]:
     """Replace links by the fewest that connect the same nodes: each to its component's smallest."""
-    nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
-    root = np.arange(len(nodes))
-    one, other = ends.reshape(2, -1)
-    while len(one):
-        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
-        while not np.array_equal(root, jumped := root[root]):
-            root = jumped
-        one, other = root[one], root[other]
-        apart = one != other
-        one, other = one[apart], other[apart]
-    moved = root != np.arange(len(nodes))
-    return {"node": nodes[moved], "parent": nodes[root[moved]]}
+    return dict(zip(("node", "parent"), component_minima(left, right)))
 
 
 def _contract(links: DataFrame, tasks: int, *place: Column) -> DataFrame:

@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskflow.llm import archive, bpe, packing, quality, simhash, token_counts
+from riskflow.llm import (
+    archive,
+    bpe,
+    byte_dedup,
+    packing,
+    phrase_dedup,
+    quality,
+    simhash,
+    token_counts,
+)
+from riskflow.llm.repeats import total_length
+from riskflow.llm.words import single_spaced
 from riskflow.sources.scratch import scratch_path
 from riskflow.sources.tables import Tables
 
@@ -70,5 +81,26 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when repeats of 100 bytes or more are removed."""
+    return byte_dedup.remove_repeated_bytes(Tables(spark, data_dir).read("documents")).select(
+        "doc_id",
+        "n_bytes",
+        total_length("removed").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when passages of 13 words or more of earlier ones are removed."""
+    return phrase_dedup.remove_repeated_passages(Tables(spark, data_dir).read("documents")).select(
+        "doc_id",
+        "n_words",
+        total_length("removed").alias("n_removed"),
+        F.sha2(single_spaced(F.col("kept")), 256).alias("kept_sha256"),
+    )
+
+
 def _held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
