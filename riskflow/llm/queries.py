@@ -13,11 +13,13 @@ from riskflow.llm import (
     archive,
     bpe,
     byte_dedup,
+    embedding_dedup,
     packing,
     phrase_dedup,
     quality,
     simhash,
     token_counts,
+    top_k,
 )
 from riskflow.llm.repeats import total_length
 from riskflow.llm.words import single_spaced
@@ -25,6 +27,7 @@ from riskflow.sources.scratch import scratch_path
 from riskflow.sources.tables import Tables
 
 CONTEXT_TOKENS = 2048
+QUERY_STRIDE = 20
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,5 +105,17 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's near-duplicates of the same label: their number, and the group's first."""
+    return embedding_dedup.near_duplicates(Tables(spark, data_dir).read("embeddings"))
+
+
+def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest integer inner products of every 20th embedding with all the others."""
+    vectors = top_k.quantized(Tables(spark, data_dir).read("embeddings"))
+    found = top_k.search(vectors.where(F.col("vec_id") % QUERY_STRIDE == 0), vectors)
+    return found.withColumn("score", F.col("score").try_cast("long"))
+
+
 def _held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
