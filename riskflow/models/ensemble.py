@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,18 +19,37 @@ from riskflow.models.families import BOOSTED
 # The most nodes of one model that are ever sent to the executors: about 130 MB of arrays.
 MAX_NODES = 4_000_000
 
+NODE_SCHEMA = pa.schema(
+    {
+        "tree_no": pa.int32(),
+        "node_no": pa.int32(),
+        "feature": pa.string(),
+        "threshold": pa.float64(),
+        "low_no": pa.int32(),
+        "high_no": pa.int32(),
+        "leaf": pa.float64(),
+    }
+)
+
 
 @dataclass(frozen=True)
 class Ensemble:
     """Trees of one family.
 
-    ``nodes`` has the columns tree_no, node_no, feature, threshold, low_no, high_no and leaf. A tree
-    starts at its node 0. A row goes low if its encoded feature is at most the threshold, and ends
-    at a node without a feature.
+    ``nodes`` has the ``NODE_SCHEMA``. A tree starts at its node 0. A row goes low if its encoded
+    feature is at most the threshold, and ends at a node without a feature.
     """
 
     family: str
     nodes: pa.Table
+    _broadcasts: dict = field(default_factory=dict, init=False, repr=False, compare=False)
+
+    def shared(self, spark: SparkSession, features: Sequence[str]) -> Broadcast:
+        """The ``compiled`` arrays, sent to the executors once however often they are used."""
+        key = spark.sparkContext.applicationId, *features
+        if key not in self._broadcasts:
+            self._broadcasts[key] = spark.sparkContext.broadcast(tuple(self.compiled(features)))
+        return self._broadcasts[key]
 
     def compiled(self, features: Sequence[str]) -> Trees:
         """The nodes as flat arrays, for vectors that hold ``features`` in this order."""
@@ -68,7 +88,7 @@ class Ensemble:
 
     def probability(self, spark: SparkSession, vector: Column, features: Sequence[str]) -> Column:
         """The fraud probability of an encoded feature array; null for a null array."""
-        shared, width = _broadcast(spark, self, features), len(features)
+        shared, width = self.shared(spark, features), len(features)
 
         @F.arrow_udf("double")
         def fraud_probability(vectors: pa.Array) -> pa.Array:
@@ -82,7 +102,7 @@ class Ensemble:
 
     def margins(self, spark: SparkSession, vector: Column, features: Sequence[str]) -> Column:
         """For an encoded feature array, the sum of its leaves after each further tree."""
-        shared, width = _broadcast(spark, self, features), len(features)
+        shared, width = self.shared(spark, features), len(features)
 
         @F.arrow_udf("array<double>")
         def margins_by_tree(vectors: pa.Array) -> pa.Array:
@@ -101,7 +121,7 @@ def probability_by_model(
     features: Sequence[str],
 ) -> Column:
     """Score each row with the ensemble that its ``uri`` names; null for a null array."""
-    shared = {name: _broadcast(spark, trees, features) for name, trees in ensembles.items()}
+    shared = {name: trees.shared(spark, features) for name, trees in ensembles.items()}
     width = len(features)
 
     @F.arrow_udf("double")
@@ -115,7 +135,3 @@ def probability_by_model(
         return pa.array(scored, mask=~given.to_numpy(zero_copy_only=False))
 
     return fraud_probability.asNondeterministic()(uri, vector)
-
-
-def _broadcast(spark: SparkSession, ensemble: Ensemble, features: Sequence[str]):
-    return spark.sparkContext.broadcast(tuple(ensemble.compiled(features)))

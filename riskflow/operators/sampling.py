@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -36,7 +37,7 @@ class Lottery:
         """Per stratum: its size ``stratum_rows``, the ``quota`` for that size, its ``last_ticket``.
 
         A histogram of the tickets shows which bucket holds the last winner, and only that bucket
-        is sorted.
+        is ranked.
         """
         own = ticket(self.key, self.seed, self.purpose)
         bucket = F.shiftright(own["draw"], 64 - _BUCKET_BITS)
@@ -51,9 +52,9 @@ class Lottery:
             .withColumn("_wanted", F.expr("greatest(quota, 1) - _earlier"))
             .where("_wanted BETWEEN 1 AND count")
         )
+        deciding = lookup_summary(tickets, deciding_buckets, [*self.strata, "_bucket"], "inner")
         return (
-            lookup_summary(tickets, deciding_buckets, [*self.strata, "_bucket"], "inner")
-            .withColumn("_place", F.row_number().over(stratum.orderBy("last_ticket")))
+            with_rank(deciding, ["last_ticket"], self.strata, "_place")
             .where("_place = _wanted")
             .select(*self.strata, "stratum_rows", "quota", "last_ticket")
         )
@@ -98,6 +99,34 @@ def class_sizes(rows: DataFrame, label: str) -> tuple[int, int]:
     return tuple(rows.agg(*(F.count_if(F.col(label) == value) for value in (0, 1))).first())
 
 
+def balanced_rows(
+    rows: DataFrame,
+    sizes: tuple[int, int],
+    per_class: int,
+    samples: int,
+    seed: int = SEED,
+    schema: RowSchema = APPLICATIONS,
+) -> DataFrame:
+    """Whole rows of ``samples`` independent samples, numbered from 0 in ``sample_no``.
+
+    Each has ``per_class`` rows of both classes, whose ``sizes`` are given, without replacement. In
+    one scan, a hash cutoff lets a few more than that through; only those are shuffled and trimmed.
+    """
+    # Eight standard deviations to spare: too few pass less than once in 10 ** 14 draws.
+    passing = per_class + 8 * math.sqrt(per_class) + 40
+    cutoff = F.when(F.col(schema.label) == 1, passing / sizes[1]).otherwise(passing / sizes[0])
+    own = unit_draw([*schema.key, "sample_no"], seed, "balance")
+    place = Window.partitionBy("sample_no", schema.label).orderBy(own, *schema.key)
+    return (
+        rows.withColumn("sample_no", F.explode(F.sequence(F.lit(0), F.lit(samples - 1))))
+        .where(own < cutoff)
+        .repartition(min(samples, rows.sparkSession.sparkContext.defaultParallelism), "sample_no")
+        .withColumn("_place", F.row_number().over(place))
+        .where(F.col("_place") <= per_class)
+        .drop("_place")
+    )
+
+
 def balanced_samples(
     rows: DataFrame, samples: int, seed: int = SEED, schema: RowSchema = APPLICATIONS
 ) -> DataFrame:

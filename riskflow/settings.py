@@ -67,29 +67,40 @@ class ReviewPolicy:
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """A class-balanced forest.
+    """A class-balanced forest of fully grown trees; 30 levels are the most that Spark ML allows.
 
-    The trees are spread over ``samples`` independent balanced samples; ``samples == trees`` gives
-    every tree its own. ``max_leaves`` keeps a tree's size bounded however many rows it sees.
+    Every tree has its own balanced sample, unless ``samples`` names a smaller number for the trees
+    to share. A sample holds at most ``max_labelled_rows``, which is the only bound on a tree.
     """
 
     trees: int = 100
-    samples: int = 5
-    max_depth: int = 20
-    max_leaves: int = 8192
+    samples: int | None = None
+    max_depth: int = 30
+    max_labelled_rows: int = 50_000
 
     def __post_init__(self) -> None:
-        if not 1 <= self.samples <= self.trees:
-            raise ValueError("samples must lie between 1 and the number of trees")
+        if not 1 <= self.sample_count <= self.trees or self.max_labelled_rows < 2:
+            raise ValueError(
+                "samples must lie between 1 and the number of trees, and hold two rows"
+            )
+
+    @property
+    def sample_count(self) -> int:
+        return self.trees if self.samples is None else self.samples
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """Gradient-boosted trees for log loss. Each level of each tree is one pass over the rows."""
+    """Gradient-boosted trees for log loss. Each level of each tree is one pass over the rows.
+
+    Beyond ``max_labelled_rows``, a sample of about that size is learned from. It spares the smaller
+    class, and the classes still weigh the same.
+    """
 
     rounds: int = 100
-    max_depth: int = 3
+    max_depth: int = 6
     learning_rate: float = 0.3
+    max_labelled_rows: int = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -99,6 +110,7 @@ class Settings:
     experiment: str = EXPERIMENT
     seed: int = SEED
     raw_format: str = "parquet"
+    output_format: str = "parquet"
     max_items: int | None = None
     replay_ratio: float = 1.0
     quarantine: bool = False

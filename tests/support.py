@@ -23,7 +23,8 @@ TABLES = ["base_applications", *SCHEMAS]
 
 # For tests of what happens around a model; those of how well it learns use the real sizes.
 SMALL_MODELS = Settings(
-    forest=ForestSettings(trees=10, samples=1, max_depth=4), boosting=BoostingSettings(rounds=6)
+    forest=ForestSettings(trees=10, samples=1, max_depth=4),
+    boosting=BoostingSettings(rounds=6, max_depth=3),
 )
 
 

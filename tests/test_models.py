@@ -1,19 +1,23 @@
 """Scoring with stored trees, and training new ones."""
 
 import random
+from collections import Counter
 
 import pyarrow as pa
 import pytest
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark import SparkContext
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from riskflow.errors import MissingColumns, MissingInput, ModelTooLarge, NotTrainable
 from riskflow.models import learners, stored
 from riskflow.models.ensemble import Ensemble
+from riskflow.operators.sampling import balanced_rows
 from riskflow.schema import RowSchema
-from riskflow.settings import ForestSettings
-from tests.support import SMALL_MODELS, frame, tuples, walk_trees
+from riskflow.settings import BoostingSettings, ForestSettings
+from tests.support import SMALL_MODELS, frame, plan_text, tuples, walk_trees
 
 POINTS = RowSchema(("id",), "label", {"label": "int", "a": "double", "b": "double", "c": "double"})
 COLUMNS = "id long, label int, features array<double>"
@@ -70,24 +74,56 @@ def test_a_model_names_the_features_that_it_misses():
 
 
 @pytest.mark.parametrize(
-    "family, learner", [("forest", RandomForestClassifier), ("boosted", GBTClassifier)]
+    "family, learner", [("forest", RandomForestRegressor), ("boosted", GBTClassifier)]
 )
 def test_exported_trees_score_like_the_fitted_model(spark, monkeypatch, family, learner):
     fitted, fit = [], learner.fit
     monkeypatch.setattr(learner, "fit", lambda *args: fitted.append(fit(*args)) or fitted[-1])
     rows = frame(spark, points(200), COLUMNS)
     ensemble = learners.learn(family, rows, SMALL_MODELS, POINTS)
-    expected = [fitted[0].predictProbability(Vectors.dense(row[2]))[1] for row in points(200)]
+    (model,) = fitted
+    predict = model.predict if family == "forest" else lambda row: model.predictProbability(row)[1]
+    expected = [predict(Vectors.dense(row[2])) for row in points(200)]
     assert probabilities(ensemble, rows) == pytest.approx(expected, abs=1e-12)
 
 
 @pytest.mark.parametrize("family", ["forest", "boosted"])
-def test_training_does_not_depend_on_the_layout_of_its_input(spark, family):
-    rows = frame(spark, points(600), COLUMNS)
-    first, second = (
-        learners.learn(family, rows.repartition(count), SMALL_MODELS, POINTS) for count in (1, 7)
+def test_training_depends_neither_on_the_layout_nor_on_the_cores(spark, monkeypatch, family):
+    rows, found = frame(spark, points(66_000), COLUMNS), []
+    for cores, partitions in [(2, 1), (4, 7)]:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        ensemble = learners.learn(family, rows.repartition(partitions), SMALL_MODELS, POINTS)
+        found.append(probabilities(ensemble, rows))
+    assert found[0] == found[1]
+
+
+def test_every_tree_gets_its_own_balanced_sample_from_one_scan(spark):
+    drawn = balanced_rows(frame(spark, points(3000), COLUMNS), (2700, 300), 300, 40, schema=POINTS)
+    members = tuples(drawn, "sample_no", "label", "id")
+    assert Counter(member[:2] for member in set(members)) == {
+        (sample, label): 300 for sample in range(40) for label in (0, 1)
+    }
+    assert len({key for _, _, key in members}) > 2940
+    assert plan_text(drawn, "simple").count("Exchange") == 1
+
+
+def test_a_tree_is_grown_in_full_on_a_large_sample(spark):
+    chance = random.Random(0)
+    noise = [(n, n % 2, [float(chance.randrange(30)) for _ in "abc"]) for n in range(12_000)]
+    rows = frame(spark, noise, COLUMNS)
+    tree = learners.balanced_forest(rows, ForestSettings(trees=1), schema=POINTS)
+    bounded = learners.balanced_forest(
+        rows, ForestSettings(1, max_labelled_rows=100), schema=POINTS
     )
-    assert probabilities(first, rows) == probabilities(second, rows)
+    assert tree.compiled(POINTS.features).depth > 20
+    assert len(bounded.nodes) < 200 < 2000 < len(tree.nodes)
+
+
+def test_bounded_boosting_still_weighs_both_classes_the_same(spark):
+    blind = frame(spark, [(n, label, [0.0] * 3) for n, label, _ in points(1000)], COLUMNS)
+    bounded = BoostingSettings(rounds=2, max_labelled_rows=300)
+    ensemble = learners.weighted_boosting(blind, bounded, schema=POINTS)
+    assert probabilities(ensemble, blind) == pytest.approx([0.5] * 1000)
 
 
 @pytest.mark.parametrize("family", ["forest", "boosted"])
@@ -103,12 +139,12 @@ def test_one_class_is_not_enough(spark, family):
         learners.learn(family, frame(spark, points(1), COLUMNS), SMALL_MODELS, POINTS)
 
 
-def test_oversized_models_are_refused_before_they_are_moved(spark, odd, monkeypatch):
-    with pytest.raises(ModelTooLarge):
-        learners.balanced_forest(frame(spark, points(20), COLUMNS), ForestSettings(trees=1000))
-    monkeypatch.setattr(stored, "MAX_DEPLOYED_NODES", 100)
+def test_only_models_that_are_really_oversized_are_refused(spark, odd, monkeypatch):
+    rows, many = frame(spark, points(20), COLUMNS), ForestSettings(trees=245, samples=1)
+    assert learners.balanced_forest(rows, many, schema=POINTS).nodes["tree_no"][-1].as_py() == 244
+    monkeypatch.setattr(learners, "MAX_NODES", 100)
     with pytest.raises(ModelTooLarge):
-        stored.load_deployable(odd.read("model_versions"), odd.read("stored_models"))
+        learners.balanced_forest(rows, many, schema=POINTS)
     monkeypatch.setattr(stored, "MAX_NODES", 100)
     with pytest.raises(ModelTooLarge):
         odd.detectors()
