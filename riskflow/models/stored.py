@@ -14,19 +14,11 @@ from riskflow.functions.literals import constant
 from riskflow.models.ensemble import MAX_NODES, Ensemble
 from riskflow.models.families import FAMILIES
 from riskflow.operators import registry
-from riskflow.operators.encoding import DICTIONARY_SCHEMA, Encoders, Scale
-from riskflow.operators.joins import lookup
-from riskflow.sources.tables import SCHEMAS
+from riskflow.operators.encoding import DICTIONARY_SCHEMA, Encoders, Scale, fits_inline
 
-# A dictionary too large for the row stays a table, and ``dictionary_path`` points to it.
-MODEL_SCHEMA = SCHEMAS["stored_models"] + ", dictionary_path string"
 _ENCODERS = "array<struct<feature string, classes array<string>>>"
 _SCALER = "array<struct<feature string, mean double, scale double>>"
 
-# Bounds on all the models that one job holds together.
-MAX_MODELS = 1000
-MAX_DEPLOYED_NODES = 5 * MAX_NODES
-
 
 @dataclass(frozen=True)
 class Model:
@@ -66,7 +58,7 @@ def load(stored_models: DataFrame, uris: Iterable[str]) -> dict[str, Model]:
         if not nodes.is_valid:
             raise ModelTooLarge(f"{row['model_uri']} has more than {MAX_NODES} nodes")
         ensemble = Ensemble(row["family"], pa.Table.from_struct_array(nodes.values))
-        models[row["model_uri"]] = Model(ensemble, _encoders(stored_models.sparkSession, row))
+        models[row["model_uri"]] = Model(ensemble, _encoders(stored_models, row))
     return models
 
 
@@ -97,22 +89,31 @@ def load_ready(versions: DataFrame, stored_models: DataFrame, name: str, version
     return model
 
 
-def load_deployable(versions: DataFrame, stored_models: DataFrame) -> dict[str, Model]:
-    """Every stored model that some ready version points to, by URI, if they fit in memory."""
-    ready = versions.where(F.col("status") == registry.READY).select("model_uri").distinct()
-    sizes = stored_models.select("model_uri", F.size("nodes.node_no").alias("nodes"))
-    found = dict(lookup(ready, sizes, ["model_uri"], "inner").take(MAX_MODELS + 1))
-    if len(found) > MAX_MODELS or sum(found.values()) > MAX_DEPLOYED_NODES:
-        raise ModelTooLarge(
-            f"ready versions exceed {MAX_MODELS} models or {MAX_DEPLOYED_NODES} nodes in all"
-        )
-    return load(stored_models, found)
+def known_categories(stored_models: DataFrame) -> DataFrame:
+    """``model_uri``, ``feature`` and ``category`` of every code, wherever a model keeps them."""
+    known = stored_models.select("model_uri", F.inline("encoders")).select(
+        "model_uri", "feature", F.explode_outer("classes").alias("category")
+    )
+    apart = stored_models.where("dictionary_path IS NOT NULL").select(
+        "model_uri", "dictionary_path"
+    )
+    for uri, path in apart.collect():
+        dictionary = _dictionary(stored_models.sparkSession, path)
+        known = known.union(dictionary.select(F.lit(uri), "feature", "category"))
+    return known
 
 
-def _encoders(spark: SparkSession, row: Mapping) -> Encoders:
+def _encoders(stored_models: DataFrame, row: Mapping) -> Encoders:
     scales = {entry["feature"]: Scale(entry["mean"], entry["scale"]) for entry in row["scaler"]}
-    if row.get("dictionary_path"):
-        dictionary = spark.read.schema(DICTIONARY_SCHEMA).parquet(row["dictionary_path"])
-        return Encoders.joined(scales, dictionary)
+    if path := row.get("dictionary_path"):
+        return Encoders.joined(scales, _dictionary(stored_models.sparkSession, path))
     classes = {entry["feature"]: entry["classes"] for entry in row["encoders"]}
-    return Encoders.inline(scales, classes)
+    if fits_inline([category for known in classes.values() for category in known]):
+        return Encoders.inline(scales, classes)
+    own = stored_models.where(F.col("model_uri") == row["model_uri"]).select(F.inline("encoders"))
+    dictionary = own.select("feature", F.posexplode("classes").alias("code", "category"))
+    return Encoders.joined(scales, dictionary)
+
+
+def _dictionary(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(DICTIONARY_SCHEMA).parquet(path)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskflow.functions.scores import round9
+from riskflow.models.stored import known_categories
 from riskflow.operators.encoding import feature_profile, with_scale
-from riskflow.operators.joins import lookup
-from riskflow.operators.registry import READY
+from riskflow.operators.joins import grid_join
+from riskflow.operators.registry import ready_versions
 from riskflow.schema import APPLICATIONS, RowSchema
 from riskflow.sources.scratch import materialize
 
@@ -56,24 +57,17 @@ def unseen_categories(
         .agg(F.count("*").alias("item_count"), F.min("submitted_at").alias("first_seen_at"))
     )
     all_items = categories.agg(F.sum("item_count") / len(cells)).scalar()
-    known = (
-        stored_models.select("model_uri", F.inline("encoders"))
-        .groupBy("feature")
-        .agg(F.collect_list(F.struct("model_uri", "classes")).alias("models"))
-    )
-    lacking = "explode(filter(models, m -> NOT array_contains(m.classes, category)).model_uri)"
-    ready = versions.where(F.col("status") == READY).select("model_name", "version", "model_uri")
-    return (
-        lookup(categories.where("category IS NOT NULL"), known, ["feature"], "inner")
-        .withColumn("model_uri", F.expr(lacking))
-        .join(ready, "model_uri")
-        .select(
-            "model_name",
-            "version",
-            "feature",
-            "category",
-            "item_count",
-            (F.col("item_count") / all_items).alias("item_share"),
-            "first_seen_at",
-        )
+    ready = ready_versions(versions, stored_models)
+    known = materialize(known_categories(stored_models.join(ready, "model_uri", "left_semi")))
+    encoded = known.select("model_uri", "feature").distinct()
+    asked = grid_join(categories.where("category IS NOT NULL"), encoded, ["feature"])
+    unseen = asked.join(known, ["model_uri", "feature", "category"], "left_anti")
+    return grid_join(unseen, ready, ["model_uri"]).select(
+        "model_name",
+        "version",
+        "feature",
+        "category",
+        "item_count",
+        (F.col("item_count") / all_items).alias("item_share"),
+        "first_seen_at",
     )

@@ -148,6 +148,13 @@ def fit(rows: DataFrame, schema: RowSchema = APPLICATIONS) -> Fit:
     return Fit(Encoders.load(dictionary, scaler), dictionary, scaler)
 
 
+def fits_inline(categories: Sequence[str]) -> bool:
+    """Whether a dictionary of these categories may be put into a query plan."""
+    return len(categories) <= MAX_INLINE_CATEGORIES and all(
+        len(category.encode()) <= MAX_INLINE_CATEGORY_BYTES for category in categories
+    )
+
+
 def feature_profile(rows: DataFrame, schema: RowSchema, by: Sequence[str] = ()) -> DataFrame:
     """One row of moments per numeric feature, and one row count per value of a text feature.
 

@@ -1,7 +1,8 @@
-"""Many-to-one joins that hold when one key owns a large share of the rows."""
+"""Joins that hold when one key owns a large share of the rows."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ MAX_BROADCAST_ROWS = 2_000_000
 MAX_HOT_KEYS = 1000
 MAX_SALTS = 4096
 ROWS_PER_SALT = 25_000
+ROWS_PER_GRID_LINE = 1000
 _PROBE_FRACTION = 0.01
 _NEGLIGIBLE_BYTES = 2**20
 
@@ -98,6 +100,22 @@ def salted_join(
     return left.join(right.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join on a handful of key values, each of which may have many rows on both sides.
+
+    The sides are dealt into the rows and columns of a grid, and each cell is joined on its own.
+    """
+    sides = store(left), store(right)
+    lines = [min(math.isqrt(MAX_SALTS), side.row_count // ROWS_PER_GRID_LINE + 1) for side in sides]
+
+    def placed(own: int) -> DataFrame:
+        line = F.pmod(F.hash(*sides[own].rows.columns), F.lit(lines[own]))
+        across = F.explode(F.sequence(F.lit(0), F.lit(lines[1 - own] - 1)))
+        return sides[own].rows.select("*", line.alias(f"_at{own}"), across.alias(f"_at{1 - own}"))
+
+    return placed(0).join(placed(1), [*keys, "_at0", "_at1"]).drop("_at0", "_at1")
+
+
 def _is_negligible(table: DataFrame) -> bool:
     return estimated_bytes(table) <= _NEGLIGIBLE_BYTES and _is_small(table)
 

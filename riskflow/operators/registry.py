@@ -29,18 +29,23 @@ def registrations(
 ) -> DataFrame:
     """Add a registry record for each experiment's ``winner``, and whether it ``is_new``.
 
-    A run that an earlier comparison already registered keeps its version, so a retry adds nothing.
+    A retry is known by the pair of runs that it compares and by its winner, and adds nothing. A run
+    that wins against a new rival gets a new version.
     """
     tag, run_id = F.col("winner.model_type"), F.col("winner.run_id")
     forest_uri = F.format_string(FOREST.model_uri("%s"), run_id)
     boosted_uri = F.format_string(BOOSTED.model_uri("%s"), run_id)
     recipe = ", ".join(f"{metric} {weight:.0%}" for metric, weight in weights.items())
     chosen_before = (
-        versions.where(F.col("tags")["selection_metric"].isNotNull())
-        .groupBy("model_name", "run_id")
+        versions.withColumn("compared_runs", F.col("tags")["compared_runs"])
+        .where("compared_runs IS NOT NULL")
+        .groupBy("model_name", "run_id", "compared_runs")
         .agg(F.max("version").alias("known_version"))
     )
+    pair = F.to_json(F.array("forest.run_id", "boosted.run_id"))
+    tags = {"model_type": tag, "selection_metric": F.lit(SELECTION_METRIC), "compared_runs": pair}
     record = {
+        "compared_runs": pair,
         "model_name": F.concat("experiment_name", F.lit(MODEL_SUFFIX)),
         "run_id": run_id,
         "model_uri": F.when(FOREST.matches(tag), forest_uri).otherwise(boosted_uri),
@@ -49,16 +54,14 @@ def registrations(
         "model_type": tag,
         "description": F.concat(tag, F.lit(f", chosen by its weighted score ({recipe})")),
         "created_at": F.current_timestamp(),
-        "tags": F.create_map(
-            F.lit("model_type"), tag, F.lit("selection_metric"), F.lit(SELECTION_METRIC)
-        ),
+        "tags": F.map_from_arrays(F.lit(list(tags)), F.array(*tags.values())),
     }
     return (
         decided.withColumns(record)
         .join(next_versions(versions), "model_name", "left")
-        .join(chosen_before, ["model_name", "run_id"], "left")
+        .join(chosen_before, ["model_name", "run_id", "compared_runs"], "left")
         .selectExpr(
-            "* EXCEPT (known_version, next_version)",
+            "* EXCEPT (compared_runs, known_version, next_version)",
             "coalesce(known_version, next_version, 1) AS version",
             "winner IS NOT NULL AND known_version IS NULL AS is_new",
         )
@@ -80,6 +83,12 @@ def require_ready(versions: DataFrame, name: str, version: int) -> Row:
     return record
 
 
+def ready_versions(versions: DataFrame, stored_models: DataFrame) -> DataFrame:
+    """``model_name``, ``version`` and ``model_uri`` of the ready versions whose model is stored."""
+    ready = versions.where(F.col("status") == READY).select("model_name", "version", "model_uri")
+    return lookup(ready, stored_models.select("model_uri"), ["model_uri"], "left_semi")
+
+
 def with_gate(asked: DataFrame, versions: DataFrame) -> DataFrame:
     """Look up each row's ``model_name`` and typed-in ``model_version``, and add a ``verdict``."""
     known = versions.select("model_name", "version", "status", "current_stage", "model_uri")

@@ -11,12 +11,13 @@ from riskflow.functions import scores
 from riskflow.functions.literals import constant
 from riskflow.functions.values import has_all_features
 from riskflow.models.ensemble import Ensemble
+from riskflow.models.shelf import ModelShelf, group_by_group
 from riskflow.models.stored import Model
 from riskflow.operators import encoding, evaluation
 from riskflow.operators.encoding import VECTOR, Encoders
 from riskflow.operators.joins import lookup_summary
 from riskflow.operators.layout import spread
-from riskflow.operators.registry import READY
+from riskflow.operators.registry import ready_versions
 from riskflow.schema import APPLICATIONS, RowSchema
 
 
@@ -68,30 +69,35 @@ def with_score(rows: DataFrame, model: Model, schema: RowSchema = APPLICATIONS)
 def backtest(
     complete: DataFrame,
     versions: DataFrame,
-    models: Mapping[str, Model],
+    shelf: ModelShelf,
     schema: RowSchema = APPLICATIONS,
 ) -> DataFrame:
-    """How each ready version with one of the ``models`` does on complete, labelled rows.
+    """How each ready version with a stored model does on complete, labelled rows.
 
-    Versions that share a model share its evaluation, and the rows are read once for all models.
+    Versions that share a model share its evaluation, and the rows are read once per group of
+    models.
     """
-    scored = _by_model(complete, models, schema).selectExpr(
-        "model_uri",
-        f"{schema.label} AS label",
-        "probability IS NULL AS skipped",
-        "zeroifnull(probability) AS probability",
-    )
     measures = ["row_count", "recall", "precision", "roc_auc", "log_loss"]
-    results = (
-        evaluation.evaluate(scored, ["model_uri", "skipped"])
-        .groupBy("model_uri")
-        .agg(
-            F.expr("max(IF(skipped, row_count, NULL)) AS skipped_rows"),
-            *(F.expr(f"max(IF(skipped, NULL, {name})) AS {name}") for name in measures),
+
+    def evaluate(uris: list[str]) -> DataFrame:
+        scored = _by_model(complete, shelf.load(uris), schema).selectExpr(
+            "model_uri",
+            f"{schema.label} AS label",
+            "probability IS NULL AS skipped",
+            "zeroifnull(probability) AS probability",
         )
-    )
+        return (
+            evaluation.evaluate(scored, ["model_uri", "skipped"])
+            .groupBy("model_uri")
+            .agg(
+                F.expr("max(IF(skipped, row_count, NULL)) AS skipped_rows"),
+                *(F.expr(f"max(IF(skipped, NULL, {name})) AS {name}") for name in measures),
+            )
+        )
+
+    ready = ready_versions(versions, shelf.table)
     return (
-        lookup_summary(_ready_versions(versions, models), results, ["model_uri"])
+        lookup_summary(ready, group_by_group(shelf.groups(ready), evaluate), ["model_uri"])
         .fillna(0, ["row_count", "skipped_rows", "recall", "precision"])
         .selectExpr("model_name", "version", "row_count scored_rows", "skipped_rows", *measures[1:])
     )
@@ -100,13 +106,12 @@ def backtest(
 def disagreement(
     rows: DataFrame,
     challengers: DataFrame,
-    models: Mapping[str, Model],
+    shelf: ModelShelf,
     champion_uri: str,
     schema: RowSchema = APPLICATIONS,
 ) -> DataFrame:
     """How the decisions of each ready challenger version differ from those of the champion."""
-    champion = F.col("probabilities")[list(models).index(champion_uri)]
-    challenger = F.col("probability")
+    champion, challenger = F.col("probabilities")[0], F.col("probability")
     kept, taken = scores.prediction(champion) == 1, scores.prediction(challenger) == 1
     counts = {
         "compared_rows": F.lit(True),
@@ -115,18 +120,23 @@ def disagreement(
         "challenger_only": ~kept & taken,
         "neither": ~kept & ~taken,
     }
-    results = (
-        _by_model(rows.where(has_all_features(schema)), models, schema)
-        .withColumn("gap", F.abs(champion - challenger))
-        .where("gap IS NOT NULL")
-        .groupBy("model_uri")
-        .agg(
-            *(F.count_if(condition).alias(name) for name, condition in counts.items()),
-            F.avg("gap").alias("mean_gap"),
-            F.max("gap").alias("max_gap"),
+
+    def compare(uris: list[str]) -> DataFrame:
+        models = shelf.load([champion_uri, *uris])
+        return (
+            _by_model(rows.where(has_all_features(schema)), models, schema)
+            .withColumn("gap", F.abs(champion - challenger))
+            .where(F.col("gap").isNotNull() & F.col("model_uri").isin(uris))
+            .groupBy("model_uri")
+            .agg(
+                *(F.count_if(condition).alias(name) for name, condition in counts.items()),
+                F.avg("gap").alias("mean_gap"),
+                F.max("gap").alias("max_gap"),
+            )
         )
-    )
-    compared = lookup_summary(_ready_versions(challengers, models), results, ["model_uri"])
+
+    ready = ready_versions(challengers, shelf.table)
+    compared = lookup_summary(ready, group_by_group(shelf.groups(ready), compare), ["model_uri"])
     return compared.fillna(0, list(counts)).drop("model_uri")
 
 
@@ -149,11 +159,6 @@ def round_losses(complete: DataFrame, model: Model, schema: RowSchema = APPLICAT
     )
 
 
-def _ready_versions(versions: DataFrame, models: Mapping[str, Model]) -> DataFrame:
-    usable = (F.col("status") == READY) & F.col("model_uri").isin(list(models))
-    return versions.where(usable).select("model_name", "version", "model_uri")
-
-
 def _by_model(rows: DataFrame, models: Mapping[str, Model], schema: RowSchema) -> DataFrame:
     """One row per input row and ``model_uri``; ``probability`` is null for an unseen text value."""
     scored = []

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,54 +12,74 @@ from riskflow.functions.literals import constant, quoted, small_frame
 from riskflow.functions.parsing import json_object, text_struct
 from riskflow.functions.values import has_null, parse_numbers
 from riskflow.models.ensemble import probability_by_model
-from riskflow.models.stored import Model
+from riskflow.models.shelf import ModelShelf, group_by_group, in_groups
+from riskflow.operators.joins import lookup
 from riskflow.operators.layout import spread
 from riskflow.operators.registry import with_gate
 from riskflow.schema import APPLICATIONS
+from riskflow.sources.scratch import materialize
 
 RECORDS = "dataframe_records"
 SIGNATURE = tuple(APPLICATIONS.features)
+_ASKED = ("model_name", "model_version")
 
 
 def responses(
     requests: DataFrame,
     versions: DataFrame,
-    models: Mapping[str, Model],
+    shelf: ModelShelf,
     signature: Sequence[str] = SIGNATURE,
 ) -> DataFrame:
     """Answer each request once: a row per scored record, or one row with the reason for refusal.
 
-    Copies of a request get equal answers and are merged afterwards, so that only the narrow
-    answers are shuffled and never the bodies.
+    Only the models that are asked for are loaded, a group at a time. Copies of a request get equal
+    answers and are merged afterwards, so that only the narrow answers are shuffled.
     """
+    asked = with_gate(requests.select(*_ASKED).distinct(), versions)
+    asked = materialize(lookup(asked, shelf.sizes(), ["model_uri"]))
+    servable = asked.where("verdict = 'ready' AND node_count IS NOT NULL")
+    groups = in_groups(servable.select("model_uri", "node_count").distinct().collect())
+
     texts = ", ".join(f"r.{quoted(name)}" for name in signature)
     vectors = f"transform(transform(records, r -> array({texts})), v -> {parse_numbers('v')})"
     outcome = (
-        F.when(F.col("verdict") != "ready", F.col("verdict"))
-        .when(~F.col("model_uri").isin(list(models)), "no_model")
+        F.when(F.expr("NOT verdict <=> 'ready'"), F.coalesce("verdict", F.lit("not_found")))
+        .when(F.col("node_count").isNull(), "no_model")
         .when(F.col("vectors").isNull(), "bad_body")
         .when(F.expr(has_null("flatten(vectors)")), "bad_record")
         .otherwise("ok")
     )
-    ensembles = {uri: model.ensemble for uri, model in models.items()}
-    probability = probability_by_model(
-        requests.sparkSession, ensembles, F.col("model_uri"), F.col("vector"), signature
-    )
-    return (
-        _with_records(with_gate(spread(requests), versions), signature)
+    records = (
+        _with_records(lookup(spread(requests), asked, _ASKED), signature)
         .withColumn("vectors", F.expr(vectors))
         .select("request_id", "received_at", "model_uri", "vectors", outcome.alias("outcome"))
         .selectExpr(
             "* EXCEPT (vectors)",
             "posexplode_outer(IF(outcome = 'ok', vectors, NULL)) AS (place, vector)",
         )
-        .select(
+    )
+    records = materialize(records) if len(groups) > 1 else records
+
+    def answer(uris: list[str]) -> DataFrame:
+        ensembles = {uri: model.ensemble for uri, model in shelf.load(uris).items()}
+        probability = probability_by_model(
+            requests.sparkSession, ensembles, F.col("model_uri"), F.col("vector"), signature
+        )
+        own = records
+        if len(groups) > 1:
+            # Refusals need no model, and go with the first group.
+            scorable = F.when(F.col("outcome") == "ok", F.col("model_uri").isin(uris))
+            own = records.where(scorable.otherwise(uris == groups[0]))
+        return own.select(
             "request_id",
             "received_at",
             F.expr("coalesce(place + 1, 0) AS record_no"),
             "outcome",
             probability.alias("probability"),
         )
+
+    return (
+        group_by_group(groups, answer)
         .groupBy("request_id", "received_at", "record_no", "outcome")
         .agg(F.max("probability").alias("probability"))
         .withColumn("prediction", scores.prediction(F.col("probability")))

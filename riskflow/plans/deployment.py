@@ -8,7 +8,9 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskflow.errors import VersionRefused
 from riskflow.models import stored
+from riskflow.models.shelf import ModelShelf
 from riskflow.operators import scoring, serving
 from riskflow.plans.tracking import TrackingStore
 from riskflow.schema import APPLICATIONS, RowSchema
@@ -39,6 +41,8 @@ def scored_items(
     versions, models = registry.read("model_versions"), registry.read("stored_models")
     model = stored.load_ready(versions, models, name, version)
     schema = schema.only([*model.encoders.scales, *model.encoders.class_counts])
+    if not schema.features:
+        raise VersionRefused(f"version {version} of {name} has no encoders for raw items")
     rows = production.read_items(items, schema, ["submitted_at"])
     return scoring.with_score(rows, model, schema).select(
         *schema.key,
@@ -63,10 +67,9 @@ def score_production(
 
 
 def answers(requests: DataFrame, registry: Registry) -> DataFrame:
-    """The response to every request. Only the models of ready versions are loaded."""
-    versions = registry.read("model_versions")
-    models = stored.load_deployable(versions, registry.read("stored_models"))
-    return serving.responses(requests, versions, models)
+    """The response to every request."""
+    shelf = ModelShelf(registry.read("stored_models"))
+    return serving.responses(requests, registry.read("model_versions"), shelf)
 
 
 def refusals(responses: DataFrame) -> DataFrame:

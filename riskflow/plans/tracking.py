@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from riskflow.errors import RegistrationFailed
 from riskflow.functions.literals import small_frame
-from riskflow.models.stored import MODEL_SCHEMA
+from riskflow.models.families import FAMILIES
 from riskflow.operators import comparison, registry
 from riskflow.operators import runs as run_log
 from riskflow.session import concurrently
 from riskflow.settings import METRIC_WEIGHTS
+from riskflow.sources.formats import load_required
 from riskflow.sources.merged import MergedTable, replacing
 from riskflow.sources.tables import SCHEMAS, Tables
 from riskflow.sources.versions import Version, VersionedFolder
@@ -28,7 +29,7 @@ TABLES = {
     "tracking_runs": SCHEMAS["tracking_runs"] + ", tags map<string, string>, artifact_uri string",
     "run_metrics": SCHEMAS["run_metrics"],
     "model_versions": SCHEMAS["model_versions"] + ", tags map<string, string>",
-    "stored_models": MODEL_SCHEMA,
+    "stored_models": SCHEMAS["stored_models"],
     "datasets": (
         "workflow_name string, dataset_name string, context string, location string, "
         "row_count bigint, column_names array<string>, column_types array<string>, "
@@ -87,7 +88,19 @@ class TrackingStore:
         self._entries = VersionedFolder(spark, path)
 
     def read(self, table: str) -> DataFrame:
-        return self._entries.read_all(table, TABLES[table])
+        rows = self._entries.read_all(table, TABLES[table])
+        if table == "stored_models" and (published := self._entries.latest(detectors=True)):
+            replaced = F.col("model_uri").isin([each.detector_uri for each in FAMILIES.values()])
+            return rows.where(~replaced).unionByName(published.read("detectors"))
+        return rows
+
+    def is_empty(self) -> bool:
+        return self._entries.latest() is None
+
+    def replace_detectors(self, pair: DataFrame) -> None:
+        """Make two ``stored_models`` rows the label check's detectors; other models stay."""
+        with self._entries.draft(detectors=True) as entry:
+            entry.write(pair, "detectors")
 
     def append(self, token: str, **tables: DataFrame) -> None:
         """Add rows to tables, unless an entry with this token has been added before."""
@@ -148,6 +161,12 @@ class TrackingStore:
         return Registration(entry)
 
 
+def model_table(spark: SparkSession, path: str) -> DataFrame:
+    """The ``stored_models`` of the tracking store at ``path``, or else the Parquet table there."""
+    tracking = TrackingStore(spark, path)
+    return load_required(spark, path) if tracking.is_empty() else tracking.read("stored_models")
+
+
 def update_run_log(runs: DataFrame, readings: DataFrame, path: str) -> DataFrame:
     """Merge the runs' flat records into the table at ``path``, one per run, and return it."""
     table = MergedTable(runs.sparkSession, path, replacing(["run_id"]))

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskflow.errors import VersionRefused
-from riskflow.models import stored
 from riskflow.models.families import BOOSTED
+from riskflow.models.shelf import ModelShelf
 from riskflow.operators import registry, scoring, serving
 from riskflow.plans import deployment
 from riskflow.queries.inputs import Project
@@ -39,22 +39,22 @@ def batch_score_production(spark: SparkSession, data_dir: str) -> DataFrame:
 def backtest_stored_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How every deployable version does on labelled production data."""
     project = Project(spark, data_dir)
-    versions = project.read("model_versions")
-    models = stored.load_deployable(versions, project.read("stored_models"))
-    return scoring.backtest(project.complete_production(), versions, models)
+    shelf = ModelShelf(project.read("stored_models"))
+    return scoring.backtest(project.complete_production(), project.read("model_versions"), shelf)
 
 
 def version_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How decisions would change if another deployable version replaced the one in service."""
     project = Project(spark, data_dir)
     versions = project.read("model_versions").where(F.col("model_name") == MODEL_NAME)
-    models = stored.load_deployable(versions, project.read("stored_models"))
+    shelf = ModelShelf(project.read("stored_models"))
     champion = registry.find_version(versions, MODEL_NAME, SERVED_VERSION)
-    if champion is None or champion.status != registry.READY or champion.model_uri not in models:
+    is_ready = champion is not None and champion.status == registry.READY
+    if not is_ready or not shelf.load([champion.model_uri]):
         return project.no_rows(_DISAGREEMENT)
     challengers = versions.where(F.col("version") != SERVED_VERSION)
     items = project.production(APPLICATIONS.features)
-    return scoring.disagreement(items, challengers, models, champion.model_uri).drop("model_name")
+    return scoring.disagreement(items, challengers, shelf, champion.model_uri).drop("model_name")
 
 
 def boosting_round_losses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,9 @@ SCHEMAS = {
         "nodes array<struct<tree_no: int, node_no: int, feature: string, threshold: double, "
         "low_no: int, high_no: int, leaf: double>>, "
         "encoders array<struct<feature: string, classes: array<string>>>, "
-        "scaler array<struct<feature: string, mean: double, scale: double>>"
+        "scaler array<struct<feature: string, mean: double, scale: double>>, "
+        # A dictionary too large for the row stays a table, and this points to it.
+        "dictionary_path string"
     ),
     "serving_requests": (
         "request_id bigint, received_at timestamp, model_name string, model_version string, "

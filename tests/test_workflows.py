@@ -1,6 +1,7 @@
 """Whole workflows, their restarts, and what they leave in the run log and the registry."""
 
 import math
+from datetime import UTC, datetime
 from pathlib import Path
 from unittest import mock
 
@@ -10,7 +11,7 @@ from riskflow.errors import RegistrationFailed, VersionRefused
 from riskflow.models import learners
 from riskflow.operators import runs as run_log
 from riskflow.plans import deployment, stages, training
-from riskflow.plans.tracking import TrackingStore, update_run_log
+from riskflow.plans.tracking import RunRecord, TrackingStore, update_run_log
 from riskflow.plans.workflows import Sources, Workflow
 from riskflow.settings import MODEL_NAME
 from riskflow.sources.versions import VersionedFolder
@@ -130,6 +131,23 @@ def test_winners_are_registered_once_and_incomplete_experiments_reported(odd, tr
         first.require_success()
 
 
+def test_every_new_comparison_registers_its_winner(tracking):
+    def log(run_id: str, hour: int, recall: float) -> None:
+        at = datetime(2024, 1, 1, hour, tzinfo=UTC)
+        tags = {"model_type": "Random Forest" if run_id == "forest" else "XGBoost"}
+        tracking.log_run(
+            RunRecord(run_id, "e", "", "FINISHED", at, at, tags, {}, {"recall": recall})
+        )
+
+    log("forest", 0, 0.5)
+    for hour, recall in enumerate([0.1, 0.9, 0.2], 1):
+        log(f"boosted {hour}", hour, recall)
+        for _ in range(2):
+            tracking.register_winners(tracking.read("tracking_runs"), tracking.read("run_metrics"))
+    registered = tuples(tracking.read("model_versions"), "version", "run_id")
+    assert registered == [(1, "forest"), (2, "boosted 2"), (3, "forest")]
+
+
 def test_logging_a_run_again_updates_its_record(odd, tmp_path):
     runs, readings = odd.read("tracking_runs"), odd.read("run_metrics")
     update_run_log(runs, readings, str(tmp_path))
