@@ -29,6 +29,17 @@ def csv_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(fields, unquote)).otherwise(F.split(line, ","))
 
 
+def csv_line(fields: Column) -> Column:
+    """The inverse of ``csv_fields``; a null field is written as an empty one."""
+
+    def written(field: Column) -> Column:
+        enclosed = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(field.rlike(r'[",\r]'), enclosed).otherwise(field)
+
+    # A lone empty field needs its quotes, since an empty line is no record.
+    return F.regexp_replace(F.array_join(F.transform(fields, written), ",", ""), r"\A\z", '""')
+
+
 def text_struct(names: Iterable[str]) -> str:
     """The type of a JSON object whose named attributes are read as text."""
     return "struct<" + ", ".join(f"{quoted(name)}: string" for name in names) + ">"

@@ -10,20 +10,18 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskflow.functions.literals import small_frame
 from riskflow.operators import cleaning, encoding, replay, suspects
 from riskflow.operators.joins import lookup
 from riskflow.schema import APPLICATIONS, RowSchema
 from riskflow.settings import REPLAY_RATIO, Settings
-from riskflow.sources import run_files, score_log
-from riskflow.sources.files import SharedPath
+from riskflow.sources import file_store, run_files, score_log
+from riskflow.sources.file_store import LINES_PER_BLOCK
 from riskflow.sources.scratch import materialize
 from riskflow.sources.versions import Version, VersionedFolder
 
 log = logging.getLogger(__name__)
 
 RUN = "workflow_name"
-LINES_PER_BLOCK = 50_000
 
 
 def copy_files(
@@ -31,42 +29,25 @@ def copy_files(
 ) -> Version:
     """Copy every run's files below ``folder`` that end in ``suffix`` to a store, as plain text.
 
-    A file is stored as ``workflow_name=<run>/relative_path=<path>/block=<n>/``, its blocks in
-    order making up its bytes. So a huge file is written by many tasks, and no name, whatever it
-    holds, can leave the store or be taken for a hidden file.
+    The copies lie in the ``file_store`` named ``runs``, under their paths from ``folder`` on.
     """
-    place = [RUN, "relative_path", "block"]
-    blocks = run_files.under(lines, folder, suffix).selectExpr(
-        RUN,
-        f"substr(object_key, {len(folder) + 1}) AS relative_path",
-        f"(line_no - 1) DIV {LINES_PER_BLOCK} AS block",
-        "line_no",
-        "line_text",
-    )
-    ordered = blocks.repartition(*place).sortWithinPartitions(*place, "line_no").drop("line_no")
-    with VersionedFolder(lines.sparkSession, output).draft() as store:
-        writer = ordered.write.partitionBy(*place).option("maxRecordsPerFile", LINES_PER_BLOCK)
-        writer.text(store.path("runs"), lineSep="\n")
+    relative = F.substr("object_key", F.lit(len(folder) + 1))
+    chosen = run_files.under(lines, folder, suffix).withColumn("object_key", relative)
+    with VersionedFolder(lines.sparkSession, output).staged_draft() as store:
+        file_store.write_lines(chosen, store.path("runs"))
     return store
 
 
 def list_files(store: Version) -> DataFrame:
     """Size, first line and last line of each file that ``copy_files`` stored, from its bytes."""
-    spark, layout = store.spark, f"value string, {RUN} string, relative_path string, block bigint"
-    if SharedPath(spark, store.path(f"runs/{RUN}=*")).match_count():
-        blocks = spark.read.schema(layout).text(store.path("runs"), wholetext=True)
-    else:
-        blocks = small_frame(spark, [], layout)
-    first_line = r"substring_index(value, '\n', 1)"
-    last_line = r"substring_index(substring_index(value, '\n', -2), '\n', 1)"
     return (
-        blocks.fillna("", [RUN])
-        .groupBy(RUN, "relative_path")
+        file_store.read_lines(store.spark, store.path("runs"))
+        .groupBy(RUN, F.col("object_key").alias("relative_path"))
         .agg(
-            F.expr(r"sum(octet_length(value) - octet_length(replace(value, '\n'))) AS line_count"),
-            F.expr("sum(octet_length(value)) AS byte_count"),
-            F.expr(f"min_by({first_line}, block) AS first_line"),
-            F.expr(f"max_by({last_line}, block) AS last_line"),
+            F.count("*").alias("line_count"),
+            F.sum(F.octet_length("line_text") + 1).alias("byte_count"),
+            F.min_by("line_text", "line_no").alias("first_line"),
+            F.max_by("line_text", "line_no").alias("last_line"),
         )
     )
 
@@ -88,10 +69,10 @@ def preprocess_folders(
         records = run_files.read_records(accepted, schema.only([schema.label, *schema.features]))
         complete = materialize(cleaning.complete_rows(records, schema).drop("object_key", "ragged"))
         encoded, dictionary, scaler = encoding.encode_by_group(complete, [RUN], schema)
-        blocks = _by_run(encoded, f"line_no DIV {LINES_PER_BLOCK}")
-        _write_per_run(published, blocks, "preprocessed")
-        _write_per_run(published, _by_run(dictionary, f"code DIV {LINES_PER_BLOCK}"), "dictionary")
-        _write_per_run(published, _by_run(scaler), "scaler")
+        blocks = by_run(encoded, f"line_no DIV {LINES_PER_BLOCK}")
+        write_per_run(published, blocks, "preprocessed")
+        write_per_run(published, by_run(dictionary, f"code DIV {LINES_PER_BLOCK}"), "dictionary")
+        write_per_run(published, by_run(scaler), "scaler")
     return encoded
 
 
@@ -100,7 +81,7 @@ def report_merges(lines: DataFrame, output: str, ratio: float = REPLAY_RATIO) ->
     with VersionedFolder(lines.sparkSession, output).draft() as published:
         published.write(replay.reports_per_run(lines, ratio), "reports")
         reports = published.read("reports")
-        _write_per_run(published, _by_run(reports), "merge_report", "json")
+        write_per_run(published, by_run(reports), "merge_report", "json")
         failed = lines.select(RUN).distinct().join(reports, RUN, "left_anti")
         if count := published.write(failed, "failed")["row_count"]:
             log.warning("%d run folders have no new data; see %s", count, published.path("failed"))
@@ -118,15 +99,15 @@ def flag_logged(
     distinct = score_log.records(suspects.with_trusted_label(scored, trusted), *shown, "true_flip")
     flagged = suspects.with_flags_by_group(distinct, ["score_id"], [RUN], settings.review)
     block = f"pmod(xxhash64(score_id), k DIV {LINES_PER_BLOCK} + 1)"
-    chosen = _by_run(flagged.where("suspected_flip"), block).drop("true_flip", "k")
+    chosen = by_run(flagged.where("suspected_flip"), block).drop("true_flip", "k")
     totals = flagged.groupBy(RUN).agg(F.count_if("suspected_flip").alias("suspected_rows_total"))
     with VersionedFolder(records.sparkSession, output).draft() as published:
-        _write_per_run(published, chosen, "validated")
-        _write_per_run(published, _by_run(totals), "validation_report", "json")
+        write_per_run(published, chosen, "validated")
+        write_per_run(published, by_run(totals), "validation_report", "json")
     return flagged.drop("true_flip", "k")
 
 
-def _by_run(rows: DataFrame, block: str = "0") -> DataFrame:
+def by_run(rows: DataFrame, block: str = "0") -> DataFrame:
     """Bring each run's rows together, a large run being cut up by the SQL expression ``block``.
 
     The number of tasks is fixed, since adaptive execution would leave many small files to one task.
@@ -137,8 +118,9 @@ def _by_run(rows: DataFrame, block: str = "0") -> DataFrame:
     return rows.repartition(tasks, F.expr(f"xxhash64({RUN}, {block})"))
 
 
-def _write_per_run(
+def write_per_run(
     draft: Version, rows: DataFrame, artifact: str, file_format: str = "parquet"
 ) -> None:
+    """Add one artifact to every run's folder of a draft."""
     writer = rows.withColumn("artifact", F.lit(artifact)).write.partitionBy(RUN, "artifact")
     writer.save(draft.path("runs"), file_format, "append", ignoreNullFields="false")

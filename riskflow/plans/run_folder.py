@@ -71,7 +71,7 @@ class RunFolder:
             log.info("%s: reusing the finished %s stage", self.name, name)
             return finished
         log.info("%s: running the %s stage", self.name, name)
-        with scratch_scope(self.spark), output.draft(stage=name, inputs=inputs) as version:
+        with scratch_scope(self.spark), output.staged_draft(stage=name, inputs=inputs) as version:
             build(version)
         return version
 

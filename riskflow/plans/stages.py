@@ -3,24 +3,29 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from fractions import Fraction
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from riskflow.errors import MissingInput
 from riskflow.functions.literals import quoted
+from riskflow.functions.values import is_label
 from riskflow.models import stored
+from riskflow.models.ensemble import Ensemble
 from riskflow.operators import cleaning, encoding, replay, scoring, suspects
 from riskflow.operators.layout import spread
 from riskflow.plans.run_folder import RunFolder
-from riskflow.schema import RowSchema
+from riskflow.plans.tracking import model_table
+from riskflow.schema import APPLICATIONS, RowSchema
 from riskflow.session import concurrently
 from riskflow.settings import REPLAY_RATIO, SEED, Settings, require_share
 from riskflow.sources import production
+from riskflow.sources.flat_tables import load_keyed
 from riskflow.sources.formats import load_required
-from riskflow.sources.scratch import materialize
+from riskflow.sources.scratch import materialize, store
 from riskflow.sources.versions import Version
 
 log = logging.getLogger(__name__)
@@ -37,7 +42,8 @@ def land(
     """Copy the gold table into the run, so that the run is unaffected by later changes to it."""
 
     def build(output: Version) -> None:
-        output.write(_conformed(run, source, source_format), file_format=file_format)
+        rows = conformed(run.spark, source, source_format, run.schema)
+        output.write(rows, file_format=file_format)
 
     return run.stage("land", run.base, build, {"source": source, "format": file_format})
 
@@ -77,7 +83,7 @@ def land_new(
     """Take a flat table, such as an export of the production store, as the run's new data."""
 
     def build(output: Version) -> None:
-        rows = _conformed(run, source, source_format)
+        rows = conformed(run.spark, source, source_format, run.schema)
         frauds = _write_new(output, rows, run.schema, file_format)
         _report_new(output, frauds, rows.columns, run.schema)
 
@@ -85,7 +91,11 @@ def land_new(
 
 
 def merge(
-    run: RunFolder, ratio: float = REPLAY_RATIO, seed: int = SEED, shuffle: bool = False
+    run: RunFolder,
+    ratio: float = REPLAY_RATIO,
+    seed: int = SEED,
+    shuffle: bool = False,
+    file_format: str = "parquet",
 ) -> Version:
     """Replace the run's base data by its new rows plus a replayed share of the old ones.
 
@@ -106,43 +116,67 @@ def merge(
             if shuffle:
                 most = new.row_count() + old.row_count()
                 rows = replay.in_shuffle_order(rows, run.schema.key, most)
-        written = output.write(rows, measure=_fraud_count(rows, run.schema))
+        frauds = _fraud_count(rows, run.schema)
+        written = output.write(rows, file_format=file_format, measure=frauds)
         output.write_document(MERGE_REPORT, _merge_report(new, old, written, run.schema))
 
-    inputs = {"new": new.name, "old": old and old.name, "settings": [ratio, seed, shuffle]}
+    chosen = [ratio, seed, shuffle, file_format]
+    inputs = {"new": new.name, "old": old and old.name, "settings": chosen}
     return run.stage("merge", run.base, build, inputs, run_once=True)
 
 
 def check(
-    run: RunFolder, models: str, trusted: str | None = None, settings: Settings = Settings()
+    run: RunFolder,
+    models: str,
+    trusted: str | None = None,
+    settings: Settings = Settings(),
+    file_format: str = "parquet",
 ) -> Version:
     """Write the rows of the run's base data whose labels look flipped; the data stays as it is.
 
-    ``models`` is a table of stored models that holds both detectors. With a table of ``trusted``
-    labels the number of suspects is tuned against them; without, a fixed share is flagged.
+    ``models`` is a table of stored models, or a tracking store, with both detectors. With a table
+    of ``trusted`` labels the number of suspects is tuned against them; without, a fixed share is
+    flagged.
     """
     base = run.base.require()
 
     def build(output: Version) -> None:
-        detectors = stored.load_detectors(load_required(run.spark, models))
+        detectors = stored.load_detectors(model_table(run.spark, models))
         rows = base.read()
         schema = replay.layout_of(rows, run.schema)
-        complete = cleaning.complete_rows(rows, schema)
-        scored = scoring.with_detector_probabilities(complete, detectors, schema)
-        scored = suspects.with_suspicion(scored, schema.label, settings.suspicion)
-        if trusted is not None:
-            audited = load_required(run.spark, trusted)
-            scored = suspects.with_trusted_label(scored, audited, schema, repeats=False)
-        flagged = suspects.with_flags(scored, schema.key, settings.review)
-        written = output.write(cleaning.without_nan(flagged.where("suspected_flip")))
-        output.write_document(VALIDATION_REPORT, {"suspected_rows_total": written["row_count"]})
-
-    tuning = [settings.suspicion, settings.review]
+        audited = None if trusted is None else load_required(run.spark, trusted)
+        flagged = flag_suspects(rows, detectors, audited, settings, schema)
+        write_suspects(output, flagged, file_format)
+
+    tuning = [settings.suspicion, settings.review, file_format]
     inputs = {"base": base.name, "models": models, "trusted": trusted, "settings": tuning}
     return run.stage("check", run.validated, build, inputs)
 
 
-def preprocess(run: RunFolder, quarantine: bool = False) -> Version:
+def flag_suspects(
+    rows: DataFrame,
+    detectors: Mapping[str, Ensemble],
+    audited: DataFrame | None = None,
+    settings: Settings = Settings(),
+    schema: RowSchema = APPLICATIONS,
+) -> DataFrame:
+    """The complete rows with both probabilities, their ``suspicion`` and ``suspected_flip``."""
+    complete = cleaning.complete_rows(rows, schema)
+    scored = scoring.with_detector_probabilities(complete, detectors, schema)
+    scored = suspects.with_suspicion(scored, schema.label, settings.suspicion)
+    if audited is not None:
+        scored = suspects.with_trusted_label(scored, audited, schema, repeats=False)
+    return suspects.with_flags(scored, schema.key, settings.review)
+
+
+def write_suspects(output: Version, flagged: DataFrame, file_format: str = "parquet") -> None:
+    """Write the flagged rows and the validation report."""
+    chosen = cleaning.without_nan(flagged.where("suspected_flip"))
+    written = output.write(chosen, file_format=file_format)
+    output.write_document(VALIDATION_REPORT, {"suspected_rows_total": written["row_count"]})
+
+
+def preprocess(run: RunFolder, quarantine: bool = False, file_format: str = "parquet") -> Version:
     """Clean, encode and scale the run's base data, and save the encoders with it.
 
     With ``quarantine``, the suspects of the label check are left out, of the fit too.
@@ -160,10 +194,11 @@ def preprocess(run: RunFolder, quarantine: bool = False) -> Version:
             rows = materialize(rows.join(set_aside.read(), list(schema.key), "left_anti"))
         fitted = encoding.fit(rows, schema)
         encoded = fitted.encoders.apply(spread(rows, *schema.key))
+        frauds = _fraud_count(encoded, schema)
         written, _ = concurrently(
             run.spark,
             [
-                lambda: output.write(encoded, measure=_fraud_count(encoded, schema)),
+                lambda: output.write(encoded, file_format=file_format, measure=frauds),
                 lambda: save_fit(output, fitted),
             ],
         )
@@ -176,10 +211,37 @@ def preprocess(run: RunFolder, quarantine: bool = False) -> Version:
             counts["incomplete_rows"] = counts["rows_dropped"] - set_aside.row_count()
         output.write_document(PREPROCESSING_REPORT, report)
 
-    inputs = {"base": base.name, "suspects": set_aside and set_aside.name}
+    inputs = {"base": base.name, "suspects": set_aside and set_aside.name, "format": file_format}
     return run.stage("preprocess", run.preprocessed, build, inputs)
 
 
+def adopt_preprocessed(run: RunFolder, rows: DataFrame, source: str) -> Version:
+    """Take keyed rows that were encoded elsewhere as the run's preprocessed data.
+
+    A row is good if its label is 0 or 1 and every feature is a number. The keys of the others go to
+    the table ``rejected`` with their ``reason``. Models trained on them have no encoders, so they
+    can answer requests but not score raw items.
+    """
+    schema = run.schema
+    names = [schema.label, *schema.features]
+    cleaning.require_columns(rows, [*schema.key, *names])
+    absent = F.concat_ws(", ", *(F.when(F.isnull(quoted(name)), name) for name in schema.features))
+    reason = F.when(~F.expr(is_label(quoted(schema.label))), "the label is not 0 or 1").when(
+        absent != "", F.concat(F.lit("no number in "), absent)
+    )
+
+    def build(output: Version) -> None:
+        types = dict.fromkeys(names, "double") | {schema.label: "int"}
+        numbers = cleaning.typed(rows.select(*map(quoted, [*schema.key, *names])), types)
+        judged, row_count = store(numbers.withColumn("reason", reason))
+        if not row_count:
+            raise MissingInput(f"there are no preprocessed records at {source}")
+        output.write(judged.where("reason IS NULL").drop("reason"))
+        output.write(judged.where("reason IS NOT NULL").select(*schema.key, "reason"), "rejected")
+
+    return run.stage("preprocess", run.preprocessed, build, {"source": source})
+
+
 def save_fit(output: Version, fitted: encoding.Fit) -> None:
     """Write the ``dictionary`` and ``scaler`` tables that ``load_encoders`` reads."""
     concurrently(
@@ -192,7 +254,9 @@ def save_fit(output: Version, fitted: encoding.Fit) -> None:
 
 
 def load_encoders(output: Version) -> encoding.Encoders:
-    """The encoding that was saved with an output."""
+    """The encoding that was saved with an output; an empty one if its rows came encoded."""
+    if "dictionary" not in output.tables:
+        return encoding.Encoders.inline({}, {})
     return encoding.Encoders.load(output.read("dictionary"), output.read("scaler"))
 
 
@@ -216,12 +280,12 @@ def preprocessing_report(
     }
 
 
-def _conformed(run: RunFolder, source: str, source_format: str) -> DataFrame:
+def conformed(
+    spark: SparkSession, source: str, source_format: str, schema: RowSchema = APPLICATIONS
+) -> DataFrame:
     """A flat table under the declared types. Rows that come without a key are given one."""
-    rows = load_required(run.spark, source, source_format)
-    schema = replay.layout_of(rows, run.schema)
-    keyless = [name for name in schema.key if name not in rows.columns]
-    rows = rows.withColumns(dict.fromkeys(keyless, F.monotonically_increasing_id()))
+    rows = load_keyed(spark, [source], source_format, schema)
+    schema = replay.layout_of(rows, schema)
     rows, absent = cleaning.conform(spread(rows, *schema.key), schema)
     if absent:
         log.warning("%s lacks the columns %s", source, ", ".join(absent))

@@ -13,7 +13,7 @@ from datetime import UTC, datetime
 from typing import Any
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import riskflow
@@ -39,6 +39,11 @@ SIGNATURE = "signature.json"
 EXAMPLE_ROWS = 5
 DATASET_CONTEXTS = {"train": "training", "test": "evaluation"}
 
+_REPORT_ROWS = """family string, entry string, precision double, recall double, f1_score double,
+    support bigint, n_train bigint, n_test bigint, n_features int, n_estimators int, max_depth int,
+    seed int, pos_weight double, roc_auc double, log_loss double, train_time_seconds double,
+    prediction_time_seconds double, total_time_seconds double"""
+
 
 def split(run: RunFolder, settings: Settings = Settings()) -> Version:
     """Split the run's preprocessed rows once, so that both families are judged on the same rows.
@@ -52,6 +57,7 @@ def split(run: RunFolder, settings: Settings = Settings()) -> Version:
         schema = _layout(run, rows)
         cutoffs = splitting.split_cutoffs(rows, settings.test_share, settings.seed, schema)
         sizes = {"n_train": F.expr("sum(stratum_rows - quota)"), "n_test": F.sum("quota")}
+        sizes["n_train_frauds"] = F.sum(F.expr("stratum_rows - quota") * F.col(schema.label))
         written = output.write(cutoffs, "cutoffs", measure=sizes)
         output.facts["sizes"] = {name: written[name] for name in sizes}
 
@@ -88,7 +94,7 @@ def record_datasets(
             "workflow_name": run.name,
             "dataset_name": f"training_data_{side}",
             "context": DATASET_CONTEXTS[side],
-            "location": output.location(side),
+            "location": output.published_path(side),
             "row_count": written["row_count"],
             "column_names": rows.columns,
             "column_types": [kind for _, kind in rows.dtypes],
@@ -121,6 +127,9 @@ def train(
     family, source = FAMILIES[family_name], split(run, settings)
     learner_settings = settings.forest if family is FOREST else settings.boosting
     params = {**dataclasses.asdict(learner_settings), "seed": settings.seed}
+    if family is not FOREST:
+        total, frauds = (source.facts["sizes"][name] for name in ("n_train", "n_train_frauds"))
+        params["pos_weight"] = (total - frauds) / frauds
     run_id, started = uuid.uuid4().hex, datetime.now(UTC)
 
     def build(output: Version) -> None:
@@ -169,6 +178,28 @@ def train(
     return trained
 
 
+def train_both(
+    run: RunFolder, settings: Settings = Settings(), tracking: TrackingStore | None = None
+) -> dict[str, Version]:
+    """``train`` both families side by side, on one split."""
+    split(run, settings)
+    trainings = (functools.partial(train, run, family, settings, tracking) for family in FAMILIES)
+    return dict(zip(FAMILIES, concurrently(run.spark, trainings)))
+
+
+def report_rows(run: RunFolder) -> DataFrame:
+    """Both written training reports, with one row per family and entry of the per-class results."""
+    rows = []
+    for family in FAMILIES:
+        report = run.model(family).require().document(TRAINING_REPORT)
+        metadata, results = report["metadata"], report["evaluation"]
+        params = metadata["model_params"]
+        size = {"family": family, "n_estimators": params.get("trees") or params["rounds"]}
+        for entry, figures in results["classification_report"].items():
+            rows.append(metadata | params | size | results["metrics"] | figures | {"entry": entry})
+    return small_frame(run.spark, rows, _REPORT_ROWS)
+
+
 def load_model(trained: Version) -> stored.Model:
     """The model that a training stage saved."""
     rows = trained.read("model")
@@ -178,14 +209,18 @@ def load_model(trained: Version) -> stored.Model:
 
 def predict(encoded: DataFrame, ensemble: Ensemble, schema: RowSchema) -> DataFrame:
     """Replace the encoded features of rows by ``probability`` and ``prediction``."""
-    probability = ensemble.probability(encoded.sparkSession, _vector(schema), schema.features)
     return (
-        encoded.withColumn("probability", probability)
+        encoded.withColumn("probability", probability(encoded.sparkSession, ensemble, schema))
         .withColumn("prediction", scores.prediction(F.col("probability")))
         .drop(*schema.features)
     )
 
 
+def probability(spark: SparkSession, ensemble: Ensemble, schema: RowSchema) -> Column:
+    """The fraud probability of a row whose features are encoded columns."""
+    return ensemble.probability(spark, _vector(schema), schema.features)
+
+
 def _layout(run: RunFolder, rows: DataFrame) -> RowSchema:
     return replay.layout_of(rows, run.schema).only(rows.columns)
 

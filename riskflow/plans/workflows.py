@@ -6,7 +6,6 @@ goes on after the last finished stage, and neither merges nor registers twice.
 
 from __future__ import annotations
 
-import functools
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,14 +65,15 @@ class Workflow:
         names = RETRAINING_STAGES if sources.production else TRAINING_STAGES
         if until not in names:
             raise ValueError(f"this workflow has the stages {', '.join(names)}, but no {until!r}")
-        raw_format = settings.raw_format
+        raw_format, output = settings.raw_format, {"file_format": settings.output_format}
+        audits = sources.trusted_labels
         steps = {
             "land": lambda: stages.land(run, sources.base, sources.base_format, raw_format),
             "fetch": lambda: stages.fetch(run, sources.production, settings.max_items, raw_format),
-            "merge": lambda: stages.merge(run, settings.replay_ratio, settings.seed),
-            "check": lambda: stages.check(run, sources.detectors, sources.trusted_labels, settings),
-            "preprocess": lambda: stages.preprocess(run, settings.quarantine),
-            "train": self._train,
+            "merge": lambda: stages.merge(run, settings.replay_ratio, settings.seed, **output),
+            "check": lambda: stages.check(run, sources.detectors, audits, settings, **output),
+            "preprocess": lambda: stages.preprocess(run, settings.quarantine, **output),
+            "train": lambda: training.train_both(run, settings, self.tracking),
             "register": self._register,
         }
         due = names[: names.index(until) + 1]
@@ -103,12 +103,6 @@ class Workflow:
             rows.append(report["metadata"] | report["evaluation"]["metrics"] | verdict)
         return small_frame(self.folder.spark, rows, _SUMMARY)
 
-    def _train(self) -> None:
-        training.split(self.folder, self.settings)
-        train = functools.partial(training.train, settings=self.settings, tracking=self.tracking)
-        trainings = [functools.partial(train, self.folder, family) for family in FAMILIES]
-        concurrently(self.folder.spark, trainings)
-
     def _register(self) -> None:
         own = [self.folder.model(family).require().facts["run_id"] for family in FAMILIES]
         runs, readings = (

@@ -20,6 +20,7 @@ class RowSchema:
             canonical order.
         retired: columns that are still stored but that no model uses.
         sentinels: per column, the number that stands for "unknown".
+        key_types: the SQL types of key columns, for sources such as CSV that carry no types.
     """
 
     key: tuple[str, ...]
@@ -27,6 +28,7 @@ class RowSchema:
     types: Mapping[str, str]
     retired: tuple[str, ...] = ()
     sentinels: Mapping[str, float] = field(default_factory=dict)
+    key_types: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def of(
@@ -91,6 +93,7 @@ class RowSchema:
 # in which -1 means "unknown".
 APPLICATIONS = RowSchema(
     key=("application_id",),
+    key_types={"application_id": "bigint"},
     label="fraud_bool",
     types={
         "fraud_bool": "int",

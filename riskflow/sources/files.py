@@ -11,12 +11,13 @@ class SharedPath:
     """A path on storage that the whole cluster sees."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self._path: Any = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system: Any = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
-        """The path in full, spelled as in Spark's ``_metadata.file_path``."""
-        return self._system.makeQualified(self._path).toUri().toString().replace(":///", ":/", 1)
+        """The path in full, percent-encoded."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
 
     def qualified(self) -> str:
         """The path in full, without percent-encoding."""
@@ -55,6 +56,15 @@ class SharedPath:
         """Rename this file unless the target exists, and say whether that happened."""
         return not target.exists() and self._system.rename(self._path, target._path)
 
+    def move_folder(self, target: SharedPath) -> None:
+        """Give this folder the new path ``target``; onto another file system it is copied."""
+        target._system.mkdirs(target._path.getParent())
+        if not (self._system.equals(target._system) and self.move_if_free(target)):
+            settings = self._spark._jsc.hadoopConfiguration()
+            getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil").copy(
+                self._system, self._path, target._system, target._path, False, False, settings
+            )
+
     def create_temporary_folder(self) -> TemporaryFolder:
         """Make a new folder here that goes away, at the latest, when the application ends."""
         if self.exists() or not self._system.mkdirs(self._path):

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from riskflow.errors import MissingInput
+from riskflow.sources import csv_files
 from riskflow.sources.files import SharedPath
 
-_CSV = {"header": "true", "encoding": "UTF-8", "escape": '"'}
+SPLIT, ROW = "_split", "_row"
+
 # A quoted field may span lines, which makes a file unsplittable; so files are kept small.
-_CSV_WRITE = _CSV | {
+_CSV_WRITE = csv_files.OPTIONS | {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "maxRecordsPerFile": "1000000",
 }
-_CSV_READ = _CSV | {"lineSep": "\n", "multiLine": "true"}
-_FOREIGN = {"csv": _CSV, "json": {"primitivesAsString": "true"}}
+_CSV_READ = csv_files.OPTIONS | {"lineSep": "\n", "multiLine": "true"}
 
 
 def writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
@@ -29,10 +33,13 @@ def reader(spark: SparkSession, file_format: str) -> DataFrameReader:
 
 
 def load_optional(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame | None:
-    """Someone else's table, or ``None`` if it is absent. CSV and JSON values come as text."""
+    """Someone else's table, or ``None`` if it is absent. CSV and JSON values come as text.
+
+    Each CSV file is read by its own header.
+    """
     if not SharedPath(spark, path).match_count():
         return None
-    return spark.read.format(file_format).options(**_FOREIGN.get(file_format, {})).load(path)
+    return csv_files.by_name(_scans(spark, [path], file_format))
 
 
 def load_required(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
@@ -41,3 +48,26 @@ def load_required(spark: SparkSession, path: str, file_format: str = "parquet")
     if rows is None:
         raise MissingInput(f"no table at {path}")
     return rows
+
+
+def load_in_order(spark: SparkSession, paths: Sequence[str], file_format: str) -> DataFrame:
+    """Required tables whose rows also have their ``SPLIT`` of a file, and a ``ROW`` number.
+
+    Splits sort by file and offset. The numbers are consecutive within a split.
+    """
+    for path in paths:
+        if not SharedPath(spark, path).match_count():
+            raise MissingInput(f"no table at {path}")
+    place = {
+        SPLIT: F.struct("_metadata.file_path", "_metadata.file_block_start"),
+        ROW: F.monotonically_increasing_id(),
+    }
+    return csv_files.by_name(
+        [scan.withColumns(place) for scan in _scans(spark, paths, file_format)]
+    )
+
+
+def _scans(spark: SparkSession, paths: Sequence[str], file_format: str) -> list[DataFrame]:
+    if file_format == "csv":
+        return csv_files.parts(spark, *paths)
+    return [spark.read.load(list(paths), file_format, primitivesAsString=True)]

@@ -6,6 +6,7 @@ records, which stay spread over the cluster however large a single file is.
 
 from __future__ import annotations
 
+import fnmatch
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,7 @@ from riskflow.operators.joins import lookup_summary
 from riskflow.operators.layout import spread
 from riskflow.operators.ranking import with_rank
 from riskflow.schema import APPLICATIONS, RowSchema
+from riskflow.sources import plain_files
 from riskflow.sources.files import SharedPath
 
 FILE = ("workflow_name", "object_key")
@@ -35,22 +37,20 @@ IS_RECORD = "line_no > 1 AND line_text <> ''"
 def index_folders(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
     """The lines of the files below ``root`` whose names match ``pattern``; each folder is a run.
 
-    Large files are read in splits. Spark's file sources skip names that begin with '_' or '.'.
+    Large files are read in splits, and no name counts as hidden. Line ends and a byte order mark
+    are not part of the text.
     """
-    folder = SharedPath(spark, root)
-    if not folder.is_folder():
+    if not SharedPath(spark, root).is_folder():
         raise MissingInput(f"no run folders at {root}")
-    encoded = F.substr("_metadata.file_path", F.lit(len(folder.uri()) + 2))
-    # Unlike in a web form, a plus sign in a path stands for itself.
-    path = F.split(F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))), "/", 2)
-    lines = spark.read.text(root, pathGlobFilter=pattern, recursiveFileLookup=True).select(
-        *(F.get(path, place).alias(name) for place, name in enumerate(FILE)),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("row"),
-        F.col("value").alias("line_text"),
+    matches = F.substring_index("path", "/", -1).rlike("^" + fnmatch.translate(pattern))
+    lines = plain_files.read_lines(plain_files.list_files(spark, root).where(matches), root)
+    text = F.regexp_replace("line_text", r"\r\z", "")
+    text = F.when(F.col("line_no") == 1, F.ltrim(text, F.lit("\ufeff"))).otherwise(text)
+    return with_rank(lines, ["split", "row"], ["path"], "line_no").select(
+        *(F.split("path", "/", 2)[place].alias(name) for place, name in enumerate(FILE)),
+        "line_no",
+        text.alias("line_text"),
     )
-    numbered = with_rank(lines.where("object_key IS NOT NULL"), ["split", "row"], FILE, "line_no")
-    return numbered.select(*FILE, "line_no", "line_text")
 
 
 def under(lines: DataFrame, folder: str = RAW_FOLDER, suffix: str = ".csv") -> DataFrame:

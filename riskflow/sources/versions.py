@@ -18,6 +18,7 @@ import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import lru_cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -28,9 +29,10 @@ from riskflow.errors import MissingInput
 from riskflow.functions.literals import small_frame
 from riskflow.sources import formats
 from riskflow.sources.files import SharedPath
-from riskflow.sources.scratch import Stored
+from riskflow.sources.scratch import Stored, scratch_path
 
 _publishing = threading.Lock()
+_REMEMBERED_VERSIONS = 1000
 
 
 @dataclass
@@ -42,9 +44,14 @@ class Version:
     name: str
     facts: dict[str, Any]
     tables: dict[str, dict[str, Any]] = field(default_factory=dict)
+    staging: str | None = None
 
     def path(self, part: str = "") -> str:
         """Where a table or document of this version lies, or the version's own folder."""
+        return f"{self.staging}/{part}".rstrip("/") if self.staging else self.published_path(part)
+
+    def published_path(self, part: str = "") -> str:
+        """The ``path`` as it will be once the version is published."""
         return f"{self.folder}/{self.name}/{part}".rstrip("/")
 
     def write(
@@ -114,16 +121,12 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        self._loaded: dict[int, Version] = {}
+        self._version = lru_cache(_REMEMBERED_VERSIONS)(self._read_version)
         self._known_count = 0
 
     def history(self) -> Iterator[Version]:
-        """Published versions, newest first; each record is read at most once."""
-        for number in range(self._count(), 0, -1):
-            if number not in self._loaded:
-                record = json.loads(self._record(number).read_text())
-                self._loaded[number] = Version(self.spark, self.path, **record)
-            yield self._loaded[number]
+        """Published versions, newest first."""
+        return map(self._version, range(self._count(), 0, -1))
 
     def latest(self, **facts: Any) -> Version | None:
         """The newest version that has all the given facts."""
@@ -149,6 +152,20 @@ class VersionedFolder:
             if not pending.move_if_free(self._record(self._count() + 1)):
                 raise OSError(f"another writer published to {self.path} at the same time")
 
+    @contextmanager
+    def staged_draft(self, **facts: Any) -> Iterator[Version]:
+        """A ``draft`` that is written in scratch space, and comes here only when it is complete.
+
+        However a job is stopped, this folder then holds nothing half-written. Frames that were read
+        from the draft are void afterwards.
+        """
+        with self.draft(**facts) as version:
+            version.staging = scratch_path(self.spark, "draft")
+            yield version
+            staged, version.staging = SharedPath(self.spark, version.staging), None
+            if staged.exists():
+                staged.move_folder(SharedPath(self.spark, version.path()))
+
     def read_all(
         self, table: str, schema: str, versions: Iterable[Version] | None = None
     ) -> DataFrame:
@@ -168,5 +185,8 @@ class VersionedFolder:
         self._known_count = count
         return count
 
+    def _read_version(self, number: int) -> Version:
+        return Version(self.spark, self.path, **json.loads(self._record(number).read_text()))
+
     def _record(self, number: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.path}/_commits/{number:010d}.json")

@@ -6,14 +6,15 @@ from pathlib import Path
 import pytest
 
 from riskflow.errors import MissingColumns, MissingInput
-from riskflow.operators import cleaning, replay
+from riskflow.operators import cleaning, replay, splitting
 from riskflow.plans import all_runs, stages, training
 from riskflow.plans.run_folder import RunFolder
 from riskflow.queries.sampling import register_split_datasets
 from riskflow.schema import APPLICATIONS
-from riskflow.sources import run_files
+from riskflow.sources import file_store, plain_files, run_files
+from riskflow.sources.files import TemporaryFolder
 from riskflow.sources.versions import Version, VersionedFolder
-from tests.support import configured, interrupted, tuples
+from tests.support import configured, frame, interrupted, tuples
 
 
 def saved(rows, path: Path) -> str:
@@ -74,6 +75,55 @@ def test_csv_files_without_ids_can_be_merged(run, tmp_path):
     }
 
 
+def test_each_csv_file_is_read_by_its_own_header(run, tmp_path):
+    folder = tmp_path / "in put"
+    folder.mkdir()
+    (folder / "a[1].csv").write_text("application_id,fraud_bool,customer_age\r\n10,0,30\r\n")
+    (folder / "b.csv").write_text('customer_age,source,fraud_bool,application_id\n50,"A\nB",1,9\n')
+    landed = stages.land(run, str(folder), "csv").read()
+    assert landed.dtypes[0] == ("application_id", "bigint")
+    assert tuples(landed) == [(9, 1, 50, "A\nB"), (10, 0, 30, None)]
+    (folder / "c.csv").write_text("application_id\nseven\n")
+    with pytest.raises(Exception, match="must be a bigint, but one is 'seven'"):
+        stages.land(run, str(folder), "csv")
+
+
+def test_csv_and_parquet_copies_get_the_same_split(spark, run, odd):
+    as_csv = stages.land(run, odd.path("base_applications")).location()
+    copies = odd.base(), stages.conformed(spark, as_csv, "csv")
+    sides = [
+        splitting.with_split(cleaning.clean(rows))["application_id", "split"] for rows in copies
+    ]
+    assert tuples(sides[0]) == tuples(sides[1])
+
+
+def test_rows_without_ids_are_numbered_whatever_the_splits(spark, tmp_path):
+    for name, ages in {"a": range(1, 301), "b": range(301, 401)}.items():
+        (tmp_path / f"{name}.csv").write_text("customer_age\n" + "".join(f"{n}\n" for n in ages))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        assert tuples(stages.conformed(spark, str(tmp_path), "csv")) == [
+            (n, n) for n in range(1, 401)
+        ]
+
+
+def test_a_killed_stage_leaves_nothing_in_the_run_folder(run, odd, monkeypatch):
+    def files() -> dict:
+        return {
+            path: path.stat().st_mtime_ns for path in Path(run.path).rglob("*") if path.is_file()
+        }
+
+    stages.land(run, odd.path("base_applications"))
+    finished = files()
+    # A killed application tidies nothing.
+    monkeypatch.setattr(TemporaryFolder, "remove", lambda _: None)
+    with interrupted(Version, "write_document"):
+        stages.check(run, odd.path("stored_models"))
+    assert files() == finished
+    checked = stages.check(run, odd.path("stored_models"))
+    assert {path.name for path in Path(run.validated.path).iterdir()} == {"_commits", checked.name}
+    assert finished.items() <= files().items()
+
+
 def test_a_capped_fetch_warns_of_absent_columns_and_merges_alone(run, project, caplog):
     fetched = stages.fetch(run, project.path("prod_items"), max_items=40)
     assert "velocity_4w" in caplog.text
@@ -161,17 +211,19 @@ def test_a_digest_ignores_row_order_but_no_value(spark, odd, tracking, tmp_path)
 
 
 @pytest.mark.usefixtures("short_ranges")
-def test_run_folders_are_indexed_line_by_line_across_splits(spark, tmp_path):
+def test_run_folders_are_indexed_line_by_line_across_splits(spark, tmp_path, monkeypatch):
     root = tmp_path / "all runs"
     files = {
         ("one", "data/raw/a b+c%20ü.csv"): [f"line {n}" if n % 7 else "" for n in range(500)],
+        ("two", ".x.csv"): ["x" * 700, "y"],
         ("two", "Base.csv"): ["header"],
+        ("two", "_old/_extra.csv"): ["header"],
     }
     for path, texts in (files | {("two", "notes.txt"): ["x"], ("loose.csv",): ["x"]}).items():
         root.joinpath(*path).parent.mkdir(parents=True, exist_ok=True)
         root.joinpath(*path).write_text("".join(f"{text}\n" for text in texts))
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
-        found = tuples(run_files.index_folders(spark, str(root), "*.csv"))
+    monkeypatch.setattr(plain_files, "SPLIT_BYTES", 300)
+    found = tuples(run_files.index_folders(spark, str(root), "*.csv"))
     assert found == [(*path, n, t) for path, texts in files.items() for n, t in enumerate(texts, 1)]
 
 
@@ -183,18 +235,32 @@ def test_copying_no_files_gives_an_empty_store(odd, tmp_path):
 def test_copied_files_keep_their_bytes_when_cut_into_blocks(odd, tmp_path, monkeypatch):
     lines = odd.read("artifact_lines").where("workflow_name = 'dirty'")
     whole = tuples(all_runs.list_files(all_runs.copy_files(lines, str(tmp_path))))
-    monkeypatch.setattr(all_runs, "LINES_PER_BLOCK", 5)
+    monkeypatch.setattr(file_store, "LINES_PER_BLOCK", 5)
     store = all_runs.copy_files(lines, str(tmp_path))
     assert tuples(all_runs.list_files(store)) == whole
 
-    blocks = Path(store.path("runs")).glob("*/relative_path=Base.csv/*/part-*")
-    ordered = sorted(blocks, key=lambda file: int(file.parent.name.removeprefix("block=")))
+    ordered = sorted(Path(store.path("runs/dirty/Base.csv")).iterdir())
     original = tuples(run_files.named(lines, run_files.OLD_DATA), "line_no", "line_text")
     assert len(ordered) > 10
     copied = b"".join(map(Path.read_bytes, ordered)).decode()
     assert copied == "".join(f"{text}\n" for _, text in original)
 
 
+def test_copied_paths_nest_as_folders_and_any_name_survives(spark, tmp_path):
+    nested = "/".join(["level"] * 49) + "/_ü.csv"
+    odd_paths = ["../../up.csv", "a//./b.csv", "%block-1/%-%2F.csv", "x" * 400 + "😀" * 99 + ".csv"]
+    files = [("run", nested), ("", "a.csv"), ("a/..", "a.csv"), *(("..", p) for p in odd_paths)]
+    lines = [(run, f"data/raw/{path}", 1, "a\rb") for run, path in files]
+    given = frame(
+        spark, lines, "workflow_name string, object_key string, line_no long, line_text string"
+    )
+    store = all_runs.copy_files(given, str(tmp_path))
+    assert [
+        file.read_bytes() for file in Path(store.path("runs/run"), nested).iterdir()
+    ] == [b"a\rb\n"]
+    assert tuples(all_runs.list_files(store)) == sorted((*f, 1, 4, "a\rb", "a\rb") for f in files)
+
+
 def test_each_run_folder_gets_its_own_fit_or_a_refusal(spark, odd, tmp_path):
     all_runs.preprocess_folders(odd.read("artifact_lines"), str(tmp_path))
     output = VersionedFolder(spark, str(tmp_path)).require()
