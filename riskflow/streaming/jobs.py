@@ -1,23 +1,33 @@
 """What the streaming jobs share: starting a query, and a log with one entry per micro-batch.
 
 Inputs may be late or repeated without limit and no row may be dropped, so no watermark could ever
-expire state. What a job must remember for good (ids seen, unmatched rows) is therefore kept in
-Parquet tables, not in the state store: they cost no executor memory, need no reloading when an
-executor is lost, and a batch reads only the part that overlaps its own range of keys.
+expire state. What a job must remember for good (ids seen, rows to match) is therefore keyed state
+in RocksDB: it lies on disk, and a batch looks up only its own keys and saves only its own changes.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from riskflow.sources.scratch import scratch_scope
+from riskflow.sources.scratch import materialize, scratch_scope
 from riskflow.sources.versions import Version, VersionedFolder
 
+_STATE = "spark.sql.streaming.stateStore"
+_STATE_ON_DISK = {
+    f"{_STATE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE}.rocksdb.boundedMemoryUsage": "true",
+    f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def checkpointed(stream: DataFrame, path: str, interval: str | None) -> DataStreamWriter:
     """A writer that polls every ``interval``, or without one stops when all input is done."""
@@ -65,36 +75,45 @@ class LoggedJob(BatchJob):
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         latest = self.log.latest()
         if latest is None or latest.facts["batch_id"] < batch_id:
-            with self.log.draft(batch_id=batch_id, spans={}) as entry:
+            with self.log.draft(batch_id=batch_id) as entry:
                 self.write_entry(batch, entry)
 
     def read(self, table: str) -> DataFrame:
         """A table to which every batch appends."""
         return self.log.read_all(table, self.log.require().read(table).schema.toDDL())
 
-    def remember(self, entry: Version, rows: DataFrame, table: str, key: str) -> DataFrame:
-        """Append rows to a table, noting their key range for ``recall``; return them as stored."""
-        span = entry.write(rows, table, measure={"low": F.min(key), "high": F.max(key)})
-        entry.facts["spans"][table] = [span["low"], span["high"]]
-        return entry.read(table)
-
-    def recall(self, table: str, schema: str, near: DataFrame, key: str) -> DataFrame:
-        """The remembered rows of earlier batches whose keys lie within the range of ``near``."""
-        entries = [entry for entry in self.log.history() if entry.row_count(table)]
-        low, high = near.agg(F.min(key), F.max(key)).first() if entries else (None, None)
-        if low is None:
-            return self.log.read_all(table, schema, [])
-        spans = ((entry, *entry.facts["spans"][table]) for entry in entries)
-        overlapping = [entry for entry, first, last in spans if first <= high and low <= last]
-        return self.log.read_all(table, schema, overlapping).where(F.col(key).between(low, high))
-
-    def unseen(self, rows: DataFrame, batch: DataFrame, table: str, key: str) -> DataFrame:
-        """Those of ``rows``, derived from ``batch``, whose key no earlier batch has remembered."""
-        return rows.join(self.recall(table, f"{key} bigint", batch, key), key, "left_anti")
-
     def add_up(self, entry: Version, counts: DataFrame, table: str, by: Sequence[str]) -> None:
         """Write the previous entry's totals with a batch's ``counts`` added to them."""
         if latest := self.log.latest():
             sums = [F.sum(name).alias(name) for name in counts.drop(*by).columns]
             counts = latest.read(table).unionByName(counts).groupBy(*by).agg(*sums)
         entry.write(counts, table)
+
+
+class RememberingJob(LoggedJob):
+    """A job whose batches come out of a stateful step, such as dropping the copies of a record."""
+
+    @abstractmethod
+    def fresh(self, stream: DataFrame) -> DataFrame:
+        """The stateful step: the rows to hand to ``write_entry``, each once."""
+
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+        with _state_on_disk(self.spark):
+            return super().start(self.fresh(stream), interval)
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        # State is updated by reading the batch, so even a repeated one is read, and exactly once.
+        super().handle(materialize(batch), batch_id)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings as it starts. Those that the user has set prevail."""
+    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_ON_DISK[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -7,27 +7,26 @@ from pyspark.sql import DataFrame, SparkSession
 from riskflow.functions.parsing import utc_date
 from riskflow.functions.values import is_label
 from riskflow.operators import evaluation, runs, suspects
-from riskflow.operators.joins import lookup
 from riskflow.operators.ranking import first_rows
 from riskflow.sources import score_log
 from riskflow.sources.merged import MergedTable, reducing
-from riskflow.sources.scratch import materialize
 from riskflow.sources.versions import Version
-from riskflow.streaming.jobs import BatchJob, LoggedJob
+from riskflow.streaming.jobs import BatchJob, RememberingJob
 
 QUEUE_LENGTH = 1000
+ALERT_SALTS = 4
 
 
-class DailyMetrics(LoggedJob):
+class DailyMetrics(RememberingJob):
     """Keeps both families' confusion counts and log loss by day; no record counts twice."""
 
+    def fresh(self, stream: DataFrame) -> DataFrame:
+        dated = score_log.usable(stream).withColumn("day", utc_date("scored_at"))
+        return dated.select("score_id", "day", *score_log.PREDICTION).dropDuplicates(["score_id"])
+
     def write_entry(self, batch: DataFrame, entry: Version) -> None:
-        dated = score_log.usable(batch).withColumn("day", utc_date("scored_at"))
-        arrived = score_log.records(dated, "day", *score_log.PREDICTION)
-        fresh = self.unseen(arrived, batch, "records", "score_id")
-        counted = self.remember(entry, fresh, "records", "score_id")
         by = ["day", "family"]
-        self.add_up(entry, evaluation.tally(score_log.per_family(counted, "day"), by), "daily", by)
+        self.add_up(entry, evaluation.tally(score_log.per_family(batch, "day"), by), "daily", by)
 
     def metrics(self) -> DataFrame:
         rates = evaluation.with_rates(self.log.require().read("daily"))
@@ -58,18 +57,16 @@ class ReviewQueues(BatchJob):
         return top.select("workflow_name", "review_rank", "score_id", *shown)
 
 
-class FlipAlerts(LoggedJob):
+class FlipAlerts(RememberingJob):
     """Raises one alert per logged label that an audit contradicts, whichever of them came first.
 
-    New records are matched with all audits so far. Those that find none wait, and are matched with
-    the new audits of later batches.
+    An application's records are dealt over ``salts`` keys, and its audit is repeated under each, so
+    that no task gets all those of a hot application. The number must not change on a restart.
     """
 
-    _AUDITS = "application_id bigint, trusted_label int, verified_at timestamp"
-    _RECORDS = (
-        "application_id bigint, score_id bigint, workflow_name string, fraud_bool int, "
-        "scored_at timestamp"
-    )
+    def __init__(self, spark: SparkSession, path: str, salts: int = ALERT_SALTS) -> None:
+        super().__init__(spark, path)
+        self.salts = salts
 
     @staticmethod
     def interleave(records: DataFrame, audits: DataFrame) -> DataFrame:
@@ -78,30 +75,28 @@ class FlipAlerts(LoggedJob):
         both = logged.unionByName(audits, allowMissingColumns=True)
         return both.where(f"application_id IS NOT NULL AND {is_label('fraud_bool')}")
 
-    def write_entry(self, batch: DataFrame, entry: Version) -> None:
-        key = "application_id"
-        records = batch.where("score_id IS NOT NULL").drop("verified_at")
-        audits = batch.where("score_id IS NULL").selectExpr(
-            key, "fraud_bool AS trusted_label", "verified_at"
+    def fresh(self, stream: DataFrame) -> DataFrame:
+        records = stream.where("score_id IS NOT NULL").selectExpr(
+            "* EXCEPT (verified_at)",
+            "1 - fraud_bool AS trusted_label",
+            f"int(pmod(xxhash64(score_id), {self.salts:d})) AS salt",
         )
-        audits = self.remember(entry, audits, "audits", key)
-
-        known = self.recall("audits", self._AUDITS, records, key).unionByName(audits)
-        # A record that its audit confirms is of no further interest.
-        open_cases = lookup(records, known, [key]).where("NOT fraud_bool <=> trusted_label")
-        open_cases = materialize(open_cases)
-        unmatched = open_cases.where("trusted_label IS NULL").select(*records.columns)
-        self.remember(entry, unmatched, "waiting", key)
-
-        waiting = self.recall("waiting", self._RECORDS, audits, key)
-        flips = (
-            open_cases.unionByName(lookup(waiting, audits, [key], "inner"))
-            .where("fraud_bool <> trusted_label")
+        audits = stream.where("score_id IS NULL").selectExpr(
+            "application_id",
+            "fraud_bool AS trusted_label",
+            "verified_at",
+            f"explode(sequence(0, {self.salts - 1:d})) AS salt",
+        )
+        shown = ["score_id", "workflow_name", "application_id", "kind", "scored_at", "verified_at"]
+        return (
+            records.join(audits, ["application_id", "trusted_label", "salt"])
             .withColumn("kind", suspects.label_verdict())
-            .select("score_id", "workflow_name", key, "kind", "scored_at", "verified_at")
+            .select(*shown)
+            .dropDuplicates(["score_id"])
         )
-        fresh = self.unseen(flips.distinct(), flips, "alerts", "score_id")
-        self.remember(entry, fresh, "alerts", "score_id")
+
+    def write_entry(self, batch: DataFrame, entry: Version) -> None:
+        entry.write(batch, "alerts")
 
 
 class CurrentMetrics(BatchJob):

@@ -6,25 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskflow.functions.parsing import utc_date
-from riskflow.plans.deployment import Registry, answers, refusals
+from riskflow.models.shelf import ModelShelf
+from riskflow.operators import serving
+from riskflow.plans.deployment import Registry, refusals
 from riskflow.session import concurrently
 from riskflow.sources.versions import Version
-from riskflow.streaming.jobs import LoggedJob
+from riskflow.streaming.jobs import RememberingJob
 
 
-class Endpoint(LoggedJob):
+class Endpoint(RememberingJob):
     """Answers each request once, and counts outcomes and fraud decisions by day.
 
     The registry is read anew for every batch, so a version is served as soon as it is ready.
+    Models stay loaded from batch to batch, and a copy of a request is dropped unparsed.
     """
 
     def __init__(self, spark: SparkSession, path: str, registry: Registry) -> None:
         super().__init__(spark, path)
         self.registry = registry
+        self._shelf = ModelShelf(registry.read("stored_models"))
+
+    def fresh(self, stream: DataFrame) -> DataFrame:
+        return stream.dropDuplicates(["request_id"])
 
     def write_entry(self, batch: DataFrame, entry: Version) -> None:
-        fresh = self.unseen(answers(batch, self.registry), batch, "responses", "request_id")
-        responses = self.remember(entry, fresh, "responses", "request_id")
+        self._shelf.table = self.registry.read("stored_models")
+        versions = self.registry.read("model_versions")
+        entry.write(serving.responses(batch, versions, self._shelf), "responses")
+        responses = entry.read("responses")
         counts = responses.groupBy(utc_date("received_at").alias("day"), "outcome").agg(
             F.expr("count_if(record_no <= 1) AS request_count"),
             F.expr("count(probability) AS scored_records"),

@@ -1,20 +1,25 @@
 """Streaming jobs give the batch answer however their input is cut and whenever they stop."""
 
+from itertools import product
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from riskflow.errors import VersionRefused
+from riskflow.models import stored
+from riskflow.plans.run_folder import RunFolder
 from riskflow.plans.tracking import TrackingStore
 from riskflow.plans.workflows import Sources
 from riskflow.queries import streams_sql
 from riskflow.settings import MODEL_NAME
 from riskflow.sources.tables import Tables
+from riskflow.sources.versions import VersionedFolder
 from riskflow.streaming import monitoring, production, serving
 from riskflow.streaming.retraining import SelfRetrainingScorer
-from tests.support import SMALL_MODELS, assert_same_rows, connect, interrupted, tuples
+from tests.support import SMALL_MODELS, assert_same_rows, configured, connect, interrupted, tuples
 
 DELIVERIES = 3
 
@@ -22,14 +27,15 @@ DELIVERIES = 3
 class Feed:
     """Delivers tables to a job in shuffled parts, restarting the job for each."""
 
-    def __init__(self, source: Tables, folder: Path) -> None:
+    def __init__(self, source: Tables, folder: Path, deliveries: int = DELIVERIES) -> None:
+        self.deliveries = deliveries
         self.source = source
         self.inbox = Tables(source.spark, str(folder / "inbox"))
         self.output = str(folder / "job")
 
     def deliver(self, table: str, part: int) -> int:
         rows = pq.read_table(self.source.path(table))
-        order = np.random.default_rng(0).permutation(len(rows))[part::DELIVERIES]
+        order = np.random.default_rng(0).permutation(len(rows))[part :: self.deliveries]
         folder = Path(self.inbox.path(table))
         folder.mkdir(parents=True, exist_ok=True)
         pq.write_table(rows.take(order), folder / f"part-{part}.parquet")
@@ -42,7 +48,7 @@ class Feed:
 
     def run(self, job_type, tables: list[str], *arguments):
         """Run a job over all parts; the middle one is handed to it twice."""
-        for part in range(DELIVERIES):
+        for part in range(self.deliveries):
             for table in tables:
                 self.deliver(table, part)
             job = job_type(self.inbox.spark, self.output, *arguments)
@@ -112,6 +118,39 @@ def test_flip_alerts(feed):
     feed.assert_equals_sql(job.read("alerts"), streams_sql.STREAM_CONFIRM_FLIPS)
 
 
+@pytest.mark.parametrize("kind", ["daily", "alerts", "endpoint"])
+def test_a_batch_reads_no_earlier_output_however_late_its_rows(spark, odd, tmp_path, kind):
+    feed = Feed(odd, tmp_path, deliveries=30 if kind == "daily" else 8)
+    job, tables = {
+        "daily": (monitoring.DailyMetrics(spark, feed.output), ["score_log"]),
+        "alerts": (monitoring.FlipAlerts(spark, feed.output), ["score_log", "trusted_labels"]),
+        "endpoint": (serving.Endpoint(spark, feed.output, odd), ["serving_requests"]),
+    }[kind]
+    for table, part in product(tables, range(feed.deliveries)):
+        feed.deliver(table, part)
+    streams = [feed.inbox.stream(table, files_per_batch=1) for table in tables]
+    with (
+        configured(spark, {"spark.sql.shuffle.partitions": "2"}),
+        mock.patch.object(VersionedFolder, "read_all", side_effect=AssertionError),
+        mock.patch.object(stored, "load", wraps=stored.load) as load,
+    ):
+        query = job.start(job.interleave(*streams) if kind == "alerts" else streams[0])
+        query.awaitTermination()
+
+    assert len(query.recentProgress) == feed.deliveries
+    for progress in query.recentProgress:
+        for state in progress.stateOperators:
+            assert state.customMetrics["rocksdbGetCount"] <= 10 * progress.numInputRows
+    loaded = [uri for call in load.call_args_list for uri in call.args[1]]
+    assert len(loaded) == len(set(loaded))
+    if kind == "daily":
+        feed.assert_equals_sql(job.metrics(), streams_sql.STREAM_DAILY_METRICS)
+    elif kind == "alerts":
+        feed.assert_equals_sql(job.read("alerts"), streams_sql.STREAM_CONFIRM_FLIPS)
+    else:
+        feed.assert_equals_sql(job.daily_counts(), streams_sql.STREAM_SERVE_INVOCATIONS)
+
+
 def test_current_metrics(feed):
     job = feed.run(monitoring.CurrentMetrics, ["run_metrics"])
     feed.assert_equals_sql(job.table.read(), streams_sql.STREAM_UPSERT_RUN_METRICS)
@@ -141,3 +180,21 @@ def test_later_items_meet_the_retrained_model(spark, feed, odd, tracking):
     assert by_version == [(1, sizes[0] + sizes[1]), (new_version, sizes[2])]
     assert tuples(scores, "application_id") == tuples(odd.read("prod_items"), "application_id")
     assert tracking.read("tracking_runs").count() == 2
+
+
+def test_a_second_retraining_replays_the_first_ones_rows(spark, feed, odd, tracking):
+    tracking.copy_from(odd, "model_versions", "stored_models")
+    sources = Sources(odd.path("base_applications"), odd.path("stored_models"))
+    job = SelfRetrainingScorer(spark, feed.output, sources, tracking, 40, settings=SMALL_MODELS)
+    for part in range(2):
+        feed.deliver("prod_items", part)
+        job.start(feed.inbox.stream("prod_items")).awaitTermination()
+
+    first, second = (RunFolder(spark, f"{feed.output}/runs", f"retrain-{n}") for n in range(2))
+    replayed = second.base.latest(stage="land").read()
+    assert tuples(replayed, "application_id") == tuples(
+        first.base.require().read(), "application_id"
+    )
+    swapped_in = tuples(tracking.read("model_versions").where("tags IS NOT NULL"), "version")
+    assert len(swapped_in) == 2
+    assert tuples(job.read("scores").select("version").distinct()) == [(1,), swapped_in[0]]
