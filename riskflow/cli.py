@@ -20,7 +20,7 @@ from riskflow import settings
 from riskflow.errors import RiskflowError
 from riskflow.models.families import FAMILIES
 from riskflow.operators import registry
-from riskflow.plans import all_runs, deployment, stages, training
+from riskflow.plans import all_runs, deployment, detectors, stages, training
 from riskflow.plans.run_folder import RunFolder
 from riskflow.plans.tracking import TrackingStore
 from riskflow.plans.workflows import Sources, Workflow
@@ -28,6 +28,7 @@ from riskflow.queries.catalog import catalog
 from riskflow.session import build_session
 from riskflow.settings import BoostingSettings, ForestSettings, Settings
 from riskflow.sources import run_files
+from riskflow.sources.flat_tables import load_keyed
 from riskflow.sources.formats import load_required
 from riskflow.sources.tables import Tables
 from riskflow.streaming import monitoring, production, retraining, serving
@@ -67,10 +68,12 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--source": {"required": True, "help": "the table to take in"},
     "--source-format": {"choices": _FORMATS, "default": "parquet"},
     "--raw-format": {"choices": _FORMATS, "default": "csv", "help": "format of the run's copy"},
+    "--output-format": {"choices": _FORMATS, "default": Settings.output_format},
+    "--files": {"required": True, "nargs": "+", "help": "CSV files of encoded rows"},
     "--base": {"required": True, "help": "the gold training table"},
     "--items": {"required": True, "help": "the production store"},
     "--requests": {"required": True, "help": "the table of scoring requests"},
-    "--detectors": {"required": True, "help": "a table of stored models with both detectors"},
+    "--detectors": {"required": True, "help": "a tracking store or model table with the detectors"},
     "--trusted-labels": {"help": "audited labels, to tune the number of suspects against"},
     "--tracking": {"required": True, "help": "the tracking store: run log, models and registry"},
     "--registry": {"required": True, "help": "a tracking store, or a folder of standard tables"},
@@ -87,22 +90,25 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--seed": {"type": int, "default": settings.SEED},
     "--test-share": {"type": float, "default": settings.TEST_SHARE},
     "--trees": {"type": int, "default": ForestSettings.trees},
-    "--forest-samples": {"type": int, "default": ForestSettings.samples},
+    "--forest-samples": {"type": int, "help": "let the trees share this many samples"},
+    "--forest-rows": {"type": int, "default": ForestSettings.max_labelled_rows},
     "--forest-depth": {"type": int, "default": ForestSettings.max_depth},
     "--rounds": {"type": int, "default": BoostingSettings.rounds},
     "--boosting-depth": {"type": int, "default": BoostingSettings.max_depth},
+    "--boosting-rows": {"type": int, "default": BoostingSettings.max_labelled_rows},
     "--model-name": {"default": settings.MODEL_NAME},
     "--version": {"type": int, "default": settings.SERVED_VERSION},
     "--pattern": {"default": "*.csv", "help": "read the files whose names match this"},
     "--folder": {"default": run_files.RAW_FOLDER, "help": "copy the files below this folder"},
     "--suffix": {"default": ".csv", "help": "copy the files whose names end in this"},
+    "--min-items": {"type": int, "default": settings.RETRAINING_ITEM_CAP, "help": "to retrain on"},
     "--interval": {"help": "poll this often, as in '1 minute'; else stop when all input is done"},
 }
 _RUN = "--root --run"
-_LEARNING = """--experiment --seed --test-share --trees --forest-samples --forest-depth --rounds
-    --boosting-depth"""
+_LEARNING = """--experiment --seed --test-share --trees --forest-samples --forest-depth
+    --forest-rows --rounds --boosting-depth --boosting-rows"""
 _WORKFLOW = f"""{_RUN} --base --source-format --raw-format --detectors --trusted-labels --tracking
-    --quarantine --until {_LEARNING}"""
+    --output-format --quarantine --until {_LEARNING}"""
 _VERSION = "--registry --model-name --version"
 
 _commands: list[tuple[Command, list[str], dict[str, Any]]] = []
@@ -137,22 +143,39 @@ def fetch(spark: SparkSession, args: Options) -> str:
     return stages.fetch(_run(spark, args), args.items, args.max_items, args.raw_format).path()
 
 
-@command(f"{_RUN} --replay-ratio --seed --shuffle")
+@command(f"{_RUN} --replay-ratio --seed --shuffle --output-format")
 def merge(spark: SparkSession, args: Options) -> str:
     """Replace a run's base data by its new rows plus a replayed share of the old."""
-    return stages.merge(_run(spark, args), args.replay_ratio, args.seed, args.shuffle).path()
+    run = _run(spark, args)
+    return stages.merge(run, args.replay_ratio, args.seed, args.shuffle, args.output_format).path()
+
+
+@command(f"--source --source-format --tracking {_LEARNING}")
+def publish_detectors(spark: SparkSession, args: Options) -> str:
+    """Learn the label check's two detectors from labelled rows, for a tracking store."""
+    rows = stages.conformed(spark, args.source, args.source_format)
+    detectors.publish(rows, TrackingStore(spark, args.tracking), _settings(args))
+    return args.tracking
 
 
-@command(f"{_RUN} --detectors --trusted-labels")
+@command(f"{_RUN} --detectors --trusted-labels --output-format")
 def check(spark: SparkSession, args: Options) -> str:
     """Write the rows of a run's base data whose labels look flipped."""
-    return stages.check(_run(spark, args), args.detectors, args.trusted_labels).path()
+    run, audits = _run(spark, args), args.trusted_labels
+    return stages.check(run, args.detectors, audits, file_format=args.output_format).path()
 
 
-@command(f"{_RUN} --quarantine")
+@command(f"{_RUN} --quarantine --output-format")
 def preprocess(spark: SparkSession, args: Options) -> str:
     """Clean, encode and scale a run's base data."""
-    return stages.preprocess(_run(spark, args), args.quarantine).path()
+    return stages.preprocess(_run(spark, args), args.quarantine, args.output_format).path()
+
+
+@command(f"{_RUN} --files")
+def land_preprocessed(spark: SparkSession, args: Options) -> str:
+    """Take CSV files that were encoded elsewhere as a run's preprocessed rows, ready for train."""
+    rows = load_keyed(spark, args.files, "csv")
+    return stages.adopt_preprocessed(_run(spark, args), rows, ", ".join(args.files)).path()
 
 
 @command(f"{_RUN} --tracking --seed --test-share")
@@ -243,7 +266,7 @@ def copy_files(spark: SparkSession, args: Options) -> str:
     return all_runs.copy_files(lines, args.output, args.folder, args.suffix).path()
 
 
-@command("job --tables --output [--tracking] --model-name --version --interval")
+@command("job --tables --output [--tracking] --model-name --version --interval --min-items")
 def stream(spark: SparkSession, args: Options) -> str:
     """Start or restart a streaming job. Models come from --tracking, or else from --tables."""
     tables = Tables(spark, args.tables)
@@ -301,12 +324,15 @@ def _run(spark: SparkSession, args: Options) -> RunFolder:
 
 
 def _settings(args: Options, **more: Any) -> Settings:
+    samples = args.forest_samples and min(args.forest_samples, args.trees)
     return Settings(
         experiment=args.experiment,
         seed=args.seed,
         test_share=args.test_share,
-        forest=ForestSettings(args.trees, min(args.forest_samples, args.trees), args.forest_depth),
-        boosting=BoostingSettings(args.rounds, args.boosting_depth),
+        forest=ForestSettings(args.trees, samples, args.forest_depth, args.forest_rows),
+        boosting=BoostingSettings(
+            args.rounds, args.boosting_depth, max_labelled_rows=args.boosting_rows
+        ),
         **more,
     )
 
@@ -337,7 +363,7 @@ def _stream_job(spark: SparkSession, args: Options, tables: Tables):
                 raise ValueError("retraining needs a tracking store to register its winners in")
             sources = Sources(tables.path("base_applications"), tables.path("stored_models"))
             return retraining.SelfRetrainingScorer(
-                spark, args.output, sources, models, first_version=args.version
+                spark, args.output, sources, models, args.min_items, args.version
             )
         case "serve":
             return serving.Endpoint(spark, args.output, models)

@@ -29,11 +29,13 @@ from riskflow.sources.scratch import materialize
 log = logging.getLogger(__name__)
 
 FOLDS = 3
-_INTERNAL = (VECTOR, "fold", "set_aside")
+PROGRESS = ("passes", "last_change", "settled")
+_INTERNAL = (VECTOR, "fold")
 
 # Detectors should capture the broad pattern and not single labels, so they are kept small.
 DETECTOR_SETTINGS = Settings(
-    forest=ForestSettings(trees=30, samples=1, max_depth=8), boosting=BoostingSettings(rounds=20)
+    forest=ForestSettings(trees=30, samples=1, max_depth=8),
+    boosting=BoostingSettings(rounds=20, max_depth=3),
 )
 
 
@@ -44,43 +46,48 @@ def cross_check(
     schema: RowSchema = APPLICATIONS,
 ) -> DataFrame:
     """For each complete row: both probabilities, its ``suspicion`` and ``suspected_flip``."""
-    return _next_pass(_prepared(rows, folds, settings, schema), 1, folds, settings, schema).drop(
-        *_INTERNAL, "times_flagged"
-    )
+    judged = _judged(_prepared(rows, folds, settings, schema), folds, settings, schema)
+    return suspects.with_flags(judged.drop(*_INTERNAL), schema.key, settings.review)
 
 
 def clean_until_settled(
     rows: DataFrame,
-    max_passes: int = 6,
-    tolerance: float = 0.1,
+    max_passes: int | None = None,
     folds: int = 2,
     settings: Settings = DETECTOR_SETTINGS,
     schema: RowSchema = APPLICATIONS,
 ) -> DataFrame:
-    """Repeat ``cross_check``, each time training without the suspects of the pass before.
+    """Set aside the suspects of a ``cross_check``, and retry them until none is cleared any more.
 
-    Every pass judges all rows again, so a row can be cleared. It is judged by its mean
-    probabilities over all passes so far; one pass alone would keep reshuffling the borderline rows.
-    The suspects have ``settled`` once at most ``tolerance`` of them are new. Adds
-    ``times_flagged`` and the number of ``passes``.
+    Each further pass trains without the suspects, and clears those whose label the new models
+    support. The set only shrinks, so it must settle: once a pass changes nothing, every later one
+    would train the same models. Adds ``times_flagged``, the number of ``passes``, the
+    ``last_change`` in rows, and whether the set has ``settled``, which only ``max_passes`` or the
+    loss of a whole class can prevent.
     """
-    if max_passes < 1:
+    if max_passes is not None and max_passes < 1:
         raise ValueError("max_passes must be positive")
-    state, passes, settled = _prepared(rows, folds, settings, schema), 0, False
-    while passes < max_passes and not settled:
+    judged = _judged(_prepared(rows, folds, settings, schema), folds, settings, schema)
+    state = suspects.with_flags(judged, schema.key, settings.review)
+    state = state.withColumn("times_flagged", F.col("suspected_flip").cast("int"))
+    passes = 1
+    change = flagged = state.where("suspected_flip").count()
+    contradicted = F.abs(F.col(schema.label) - F.expr("(p_forest + p_boosted) / 2")) >= 0.5
+    while change and passes != max_passes:
         try:
-            state = _next_pass(state, passes + 1, folds, settings, schema)
+            judged = _judged(state, folds, settings, schema)
         except NotTrainable:
-            if passes == 0:
-                raise
             log.warning("stopping unsettled: without the suspects, a fold has only one class")
             break
-        flagged, newcomers = state.selectExpr(
-            "count_if(suspected_flip)", "count_if(suspected_flip AND NOT set_aside)"
-        ).first()
-        passes, settled = passes + 1, newcomers <= tolerance * flagged
-        log.info("pass %d: %d of %d suspects are new", passes, newcomers, flagged)
-    return state.drop(*_INTERNAL).withColumns({"passes": F.lit(passes), "settled": F.lit(settled)})
+        judged = judged.withColumn("suspected_flip", F.col("suspected_flip") & contradicted)
+        state = materialize(
+            judged.withColumn("times_flagged", F.expr("times_flagged + int(suspected_flip)"))
+        )
+        change = flagged - state.where("suspected_flip").count()
+        passes, flagged = passes + 1, flagged - change
+        log.info("pass %d: %d suspects cleared, %d left", passes, change, flagged)
+    progress = F.lit(passes), F.lit(change).cast("bigint"), F.lit(change == 0)
+    return state.drop(*_INTERNAL).withColumns(dict(zip(PROGRESS, progress)))
 
 
 def _prepared(rows: DataFrame, folds: int, settings: Settings, schema: RowSchema) -> DataFrame:
@@ -90,15 +97,12 @@ def _prepared(rows: DataFrame, folds: int, settings: Settings, schema: RowSchema
     encoders = encoding.fit(complete, schema).encoders
     fold = F.pmod(draw(schema.key, settings.seed, "fold"), folds).cast("string").alias("fold")
     encoded = encoders.with_vector(spread(complete, *schema.key), schema.features)
-    start = {"suspected_flip": F.lit(False), "times_flagged": F.lit(0)}
-    start |= {f"p_{family}": F.lit(0.0) for family in FAMILIES}
-    return materialize(encoded.select(*schema.key, schema.label, VECTOR, fold)).withColumns(start)
+    stored = materialize(encoded.select(*schema.key, schema.label, VECTOR, fold))
+    return stored.withColumn("suspected_flip", F.lit(False))
 
 
-def _next_pass(
-    state: DataFrame, number: int, folds: int, settings: Settings, schema: RowSchema
-) -> DataFrame:
-    """Train without the current suspects, update the mean probabilities, and flag anew."""
+def _judged(state: DataFrame, folds: int, settings: Settings, schema: RowSchema) -> DataFrame:
+    """Both probabilities and the suspicion, by models trained without the current suspects."""
     spark = state.sparkSession
     names = [str(fold) for fold in range(folds)]
 
@@ -109,13 +113,9 @@ def _next_pass(
     jobs = list(itertools.product(FAMILIES, names))
     learned = dict(zip(jobs, concurrently(spark, (functools.partial(learn, *job) for job in jobs))))
 
-    def mean_probability(family: str) -> Column:
+    def probability(family: str) -> Column:
         ensembles = {fold: learned[family, fold] for fold in names}
-        new = probability_by_model(spark, ensembles, F.col("fold"), F.col(VECTOR), schema.features)
-        return (F.col(f"p_{family}") * (number - 1) + new) / number
-
-    means = {f"p_{family}": mean_probability(family) for family in FAMILIES}
-    scored = state.withColumns(means | {"set_aside": F.col("suspected_flip")})
-    scored = suspects.with_suspicion(scored, schema.label, settings.suspicion)
-    flagged = suspects.with_flags(scored, schema.key, settings.review)
-    return flagged.withColumn("times_flagged", F.expr("times_flagged + int(suspected_flip)"))
+        return probability_by_model(spark, ensembles, F.col("fold"), F.col(VECTOR), schema.features)
+
+    scored = state.withColumns({f"p_{family}": probability(family) for family in FAMILIES})
+    return suspects.with_suspicion(scored, schema.label, settings.suspicion)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskflow.operators import file_audits
-from riskflow.plans import all_runs, stages
+from riskflow.plans import all_runs, hand_over, stages
 from riskflow.queries.inputs import Project
 from riskflow.settings import RETRAINING_ITEM_CAP
 from riskflow.sources import production, run_files
@@ -73,5 +73,12 @@ def copy_run_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_runs.list_files(store)
 
 
+def hand_over_csv_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of the merged, suspect and encoded CSV files that every run folder hands on."""
+    project = Project(spark, data_dir)
+    lines = project.read("artifact_lines")
+    return hand_over.describe(hand_over.hand_over(lines, project.detectors(), project.output()))
+
+
 def _raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_files.under(Project(spark, data_dir).read("artifact_lines"))

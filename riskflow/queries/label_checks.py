@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskflow.functions import scores
+from riskflow.models import stored
 from riskflow.operators import replay, scoring, suspects
 from riskflow.operators.ranking import with_rank
-from riskflow.plans import all_runs, self_check, stages
+from riskflow.plans import all_runs, detectors, self_check, stages
 from riskflow.queries.inputs import Project
 from riskflow.schema import APPLICATIONS
 from riskflow.sources import score_log
@@ -156,11 +157,24 @@ def learn_flip_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return _audited(project, self_check.cross_check(project.base())).select(*_VERDICT, "true_flip")
 
 
+def publish_flip_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The label check of production, by detectors learned from the base table and published."""
+    project = Project(spark, data_dir)
+    tracking = project.new_tracking()
+    sizes = detectors.publish(project.base(), tracking)
+    published = stored.load_detectors(tracking.read("stored_models"))
+    flagged = stages.flag_suspects(materialize(project.complete_production()), published)
+    with project.new_run().validated.draft() as output:
+        stages.write_suspects(output, flagged)
+    trained_on = (F.lit(size).cast("bigint").alias(name) for name, size in sizes.items())
+    return flagged.select(*_VERDICT[:2], *trained_on, *_VERDICT[2:])
+
+
 def iterative_label_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The suspects on which repeated training and flagging settles, beside the audits."""
     project = Project(spark, data_dir)
     audited = _audited(project, self_check.clean_until_settled(project.base()))
-    return audited.select(*_VERDICT, "times_flagged", "passes", "settled", "true_flip")
+    return audited.select(*_VERDICT, "times_flagged", *self_check.PROGRESS, "true_flip")
 
 
 def _audited(project: Project, applications: DataFrame) -> DataFrame:

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskflow.models.families import BOOSTED, FOREST
 from riskflow.plans import stages, studies, training
+from riskflow.plans.run_folder import RunFolder
 from riskflow.plans.workflows import Sources, Workflow
-from riskflow.queries.inputs import Project
+from riskflow.queries.inputs import MODEL_COLUMNS, Project
 from riskflow.schema import APPLICATIONS
+from riskflow.sources import run_files
 
 
 def train_balanced_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +25,36 @@ def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train_and_score(Project(spark, data_dir), BOOSTED.name)
 
 
+def training_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sizes, parameters, metrics, timings and per-class results of training both families."""
+    run = Project(spark, data_dir).run_on_base()
+    stages.preprocess(run)
+    training.train_both(run)
+    return training.report_rows(run)
+
+
+def train_from_preprocessed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record that earlier runs left encoded, under both families trained on all of them."""
+    project = Project(spark, data_dir)
+    schema = APPLICATIONS.only(MODEL_COLUMNS).keyed_by("workflow_name", "line_no")
+    run = RunFolder(spark, project.output(), "pooled", schema)
+    lines = run_files.named(project.read("artifact_lines"), run_files.PREPROCESSED_DATA)
+    as_numbers = replace(schema, types=dict.fromkeys(schema.types, "double"))
+    records = run_files.read_records(lines, as_numbers)
+    adopted = stages.adopt_preprocessed(run, records, project.path("artifact_lines"))
+    trained = training.train_both(run, tracking=project.new_tracking())
+    models = {family: training.load_model(output) for family, output in trained.items()}
+    probabilities = [
+        training.probability(spark, model.ensemble, schema).alias(f"p_{family}")
+        for family, model in models.items()
+    ]
+    rejected = adopted.read("rejected")
+    rows = training.split_rows(run, run.split.require())
+    return rows.select(*schema.key, "split", schema.label, *probabilities).unionByName(
+        rejected.selectExpr(*schema.key, "'rejected' AS split"), allowMissingColumns=True
+    )
+
+
 def training_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of the training workflow on the base table, by model family."""
     return _run_workflow(Project(spark, data_dir), "train", production=None)

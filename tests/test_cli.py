@@ -2,10 +2,12 @@
 
 import json
 import shlex
+from pathlib import Path
 
 import pytest
 
 from riskflow import cli
+from riskflow.plans.tracking import TrackingStore
 from tests.support import tuples
 
 SMALL = "--trees 4 --forest-samples 1 --forest-depth 3 --rounds 3"
@@ -48,6 +50,25 @@ def test_a_workflow_in_one_command(riskflow):
     assert "is_winner" in riskflow(line + SMALL)
 
 
+def test_from_a_bare_csv_file_to_a_registered_model(odd, riskflow, tmp_path):
+    odd.base().drop("application_id").toPandas().to_csv(tmp_path / "Base.csv", index=False)
+    common = " {out}/Base.csv --source-format csv --tracking {out}/log " + SMALL
+    for _ in range(2):
+        riskflow("publish-detectors --source" + common)
+    riskflow("training-workflow {run} --detectors {out}/log --output-format csv --base" + common)
+    assert json.loads(riskflow("gate --registry {out}/log --version 1"))["status"] == "READY"
+    models = TrackingStore(odd.spark, f"{tmp_path}/log").read("stored_models")
+    assert models.count() == models.select("model_uri").distinct().count() == 4
+    assert list(tmp_path.glob("one/artifacts/validated/*/rows/*.csv"))
+
+    (encoded,) = tmp_path.glob("one/artifacts/preprocessed/*/rows")
+    riskflow(f"land-preprocessed --root {tmp_path} --run two --files {encoded}")
+    trained = riskflow("train --root {out} --run two --family boosted " + SMALL)
+    first = next(tmp_path.glob("one/artifacts/models/boosted/*/training_report.json"))
+    reports = [json.loads(file.read_text()) for file in (first, Path(trained, first.name))]
+    assert reports[0]["evaluation"]["confusion"] == reports[1]["evaluation"]["confusion"]
+
+
 def test_existing_tables_can_be_adopted_and_served(spark, riskflow):
     riskflow("adopt --tables {tables} --tracking {out}/log")
     decisions = riskflow("register --tracking {out}/log --experiment 'two tags'")

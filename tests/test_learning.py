@@ -1,24 +1,63 @@
 """How well newly trained models do on rows they have not seen, and the studies built on them."""
 
 import math
+from functools import partial
 from unittest import mock
 
 import pytest
 
 from riskflow.models import learners
 from riskflow.plans import self_check, studies
-from riskflow.queries import label_checks, training
+from riskflow.queries import ingestion, sampling
+from riskflow.queries.catalog import catalog
+from riskflow.queries.inputs import Project
 from riskflow.schema import APPLICATIONS
+from riskflow.session import concurrently
+from riskflow.settings import MODEL_NAME
+from riskflow.sources.scratch import materialize
 from riskflow.sources.versions import VersionedFolder
-from tests.support import SMALL_MODELS, frame, held_out_roc_auc, tuples
+from tests.support import SMALL_MODELS, frame, held_out_roc_auc, pairwise_roc_auc, tuples
+
+# The queries that train, and the smallest tables on which their quality can be judged.
+TRAINING_QUERIES = {
+    "iterative_label_cleaning": "sf0.01",
+    "replay_ratio_comparison": "sf0.1",
+    "train_from_preprocessed_files": "sf0.1",
+    "train_boosted_trees": "sf0.01",
+    "retrain_without_suspects": "sf0.01",
+    "training_workflow": "sf0.01",
+    "retraining_workflow": "sf0.01",
+    "training_report": "sf0.01",
+    "publish_flip_detectors": "sf0.01",
+    "monthly_retraining_backtest": "sf0.01",
+    "train_balanced_forest": "sf0.01",
+    "learn_flip_detectors": "sf0.01",
+}
+
+
+@pytest.fixture(scope="module")
+def results(spark, data_root) -> dict:
+    """Their results at full model size. They mostly wait for short jobs, so they run together."""
+
+    def result(name: str):
+        return materialize(catalog()[name](spark, str(data_root / TRAINING_QUERIES[name])))
+
+    runs = (partial(result, name) for name in TRAINING_QUERIES)
+    return dict(zip(TRAINING_QUERIES, concurrently(spark, runs)))
+
+
+def assert_top_fifth_is_flagged(rows) -> None:
+    ranked = rows.sort_values(["suspicion", "application_id"], ascending=[False, True])
+    assert ranked["suspected_flip"].tolist() == [n < len(rows) // 5 for n in range(len(rows))]
 
 
 @pytest.mark.parametrize(
-    "query, roc_auc, recall",
-    [(training.train_balanced_forest, 0.70, 0.45), (training.train_boosted_trees, 0.65, 0.3)],
+    "name, roc_auc, recall", [
+        ("train_balanced_forest", 0.70, 0.45), ("train_boosted_trees", 0.65, 0.3)
+    ]
 )
-def test_a_full_sized_model_finds_held_out_frauds(spark, project, query, roc_auc, recall):
-    scored = query(spark, project.folder).cache()
+def test_a_full_sized_model_finds_held_out_frauds(results, project, name, roc_auc, recall):
+    scored = results[name]
     labels = tuples(project.complete_base(), "application_id", "fraud_bool")
     assert tuples(scored, "application_id", "fraud_bool") == labels
     assert scored.where("prediction = int(probability > 0.5)").count() == len(labels)
@@ -28,11 +67,61 @@ def test_a_full_sized_model_finds_held_out_frauds(spark, project, query, roc_auc
     assert held_out.where("fraud_bool = 1").selectExpr("avg(prediction)").first()[0] >= recall
 
 
-def test_learned_detectors_flag_most_true_flips(spark, project):
-    rows = label_checks.learn_flip_detectors(spark, project.folder).toPandas()
-    ranked = rows.sort_values(["suspicion", "application_id"], ascending=[False, True])
+@pytest.mark.parametrize("name", ["training_workflow", "retraining_workflow"])
+def test_a_full_sized_workflow_registers_a_good_model(results, project, name):
+    complete = project.complete_base().count()
+    complete += project.complete_production().count() if name == "retraining_workflow" else 0
+    versions = project.read("model_versions").where(f"model_name = '{MODEL_NAME}'").collect()
+    tested, version = math.ceil(3 * complete / 10), max(row.version for row in versions) + 1
+    found = tuples(results[name], "is_winner", "suspected_rows", "n_test", "new_version")
+    assert found == [(wins, complete // 5, tested, version) for wins in (False, True)]
+    assert min(tuples(results[name], "roc_auc")) >= (0.65,)
+
+
+def test_the_training_report_describes_the_trained_models(results):
+    rows = {(row.family, row.entry): row for row in results["training_report"].collect()}
+    assert len(rows) == 10
+    for family, name, depth in [("forest", "balanced_forest", 30), ("boosted", "boosted_trees", 6)]:
+        scored, row = results[f"train_{name}"].toPandas(), rows[family, "1"]
+        train, test = (scored[scored["split"] == side] for side in ("train", "test"))
+        assert (row.n_train, row.n_test, row.n_features) == (len(train), len(test), 28)
+        assert (row.n_estimators, row.max_depth, row.seed) == (100, depth, 42)
+        weight = (train["fraud_bool"] == 0).sum() / train["fraud_bool"].sum()
+        assert row.pos_weight == (weight if family == "boosted" else None)
+        assert row.recall == pytest.approx(test.loc[test["fraud_bool"] == 1, "prediction"].mean())
+        assert row.roc_auc == pytest.approx(
+            pairwise_roc_auc(zip(test.fraud_bool, test.probability))
+        )
+        accuracy = (test["fraud_bool"] == test["prediction"]).mean()
+        assert rows[family, "accuracy"][2:6] == pytest.approx((*[accuracy] * 3, len(test)))
+
+
+def test_preprocessed_files_alone_suffice_to_train(spark, results, data_root):
+    scored = results["train_from_preprocessed_files"]
+    audit = ingestion.load_preprocessed_files(spark, str(data_root / "sf0.1")).toPandas()
+    sizes = dict(tuples(scored.groupBy("split").count()))
+    assert sum(sizes.values()) == audit["record_count"].sum()
+    assert sizes["test"] == math.ceil(3 * (sizes["train"] + sizes["test"]) / 10)
+    assert scored.dropna().count() == sizes["train"] + sizes["test"]
+    for column, least in {"p_forest": 0.72, "p_boosted": 0.60}.items():
+        assert pairwise_roc_auc(
+            tuples(scored.where("split = 'test'"), "fraud_bool", column)
+        ) >= least
+
+
+def test_published_detectors_check_production(results, project):
+    rows = results["publish_flip_detectors"].toPandas()
+    assert len(rows) == project.complete_production().count()
+    assert set(rows["train_rows"]) == {project.complete_base().count()}
+    assert_top_fifth_is_flagged(rows)
+    for column in ("p_forest", "p_boosted"):
+        assert pairwise_roc_auc(zip(rows["fraud_bool"], rows[column])) >= 0.68
+
+
+def test_learned_detectors_flag_most_true_flips(results, project):
+    rows = results["learn_flip_detectors"].toPandas()
     assert len(rows) == project.complete_base().count()
-    assert ranked["suspected_flip"].tolist() == [n < len(rows) // 5 for n in range(len(rows))]
+    assert_top_fifth_is_flagged(rows)
     assert rows["true_flip"].sum() >= 30
     assert rows.loc[rows["true_flip"], "suspected_flip"].mean() >= 0.6
 
@@ -46,12 +135,19 @@ def test_no_row_is_judged_by_a_model_that_saw_its_label(odd):
     assert judged(odd.base().selectExpr("* EXCEPT (fraud_bool)", flipped)) == judged(odd.base())
 
 
-@pytest.mark.parametrize("tolerance, passes, settled", [(1.0, 1, True), (0.0, 2, False)])
-def test_cleaning_ends_when_the_suspects_settle_or_time_is_up(project, tolerance, passes, settled):
-    cleaned = self_check.clean_until_settled(project.base(), 2, tolerance, settings=SMALL_MODELS)
-    rows = cleaned.toPandas()
-    assert set(zip(rows["passes"], rows["settled"])) == {(passes, settled)}
-    assert rows["times_flagged"].sum() == passes * (len(rows) // 5)
+def test_settled_suspects_are_confirmed_by_models_trained_without_them(results):
+    rows = results["iterative_label_cleaning"].toPandas()
+    ((passes, change, settled),) = set(zip(rows["passes"], rows["last_change"], rows["settled"]))
+    assert (change, settled) == (0, True)
+    assert set(rows.loc[rows["suspected_flip"], "times_flagged"]) == {passes}
+    assert passes - 1 not in set(rows["times_flagged"])
+    assert rows.loc[rows["true_flip"], "suspected_flip"].mean() >= 0.6
+
+
+def test_cleaning_that_is_cut_short_reports_its_remaining_change(project):
+    rows = self_check.clean_until_settled(project.base(), 2, settings=SMALL_MODELS).toPandas()
+    cleared = len(rows) // 5 - rows["suspected_flip"].sum()
+    assert set(zip(rows["passes"], rows["last_change"], rows["settled"])) == {(2, cleared, False)}
 
 
 def test_cleaning_stops_when_every_fraud_is_a_suspect(spark):
@@ -63,9 +159,8 @@ def test_cleaning_stops_when_every_fraud_is_a_suspect(spark):
     assert set(tuples(cleaned, "passes", "settled")) == {(1, False)}
 
 
-def test_quarantine_removes_a_fifth_of_the_training_rows(project):
-    inputs = project.base(), project.production(), project.detectors()
-    scored = studies.quarantine_effect(*inputs, SMALL_MODELS).cache()
+def test_quarantine_removes_a_fifth_of_the_training_rows(results, project):
+    scored = results["retrain_without_suspects"]
     old, new = project.complete_base().count(), project.complete_production().count()
     sizes = tuples(scored.groupBy("variant", "train_rows").count())
     assert sizes == [("all", old, new), ("quarantined", old - old // 5, new)]
@@ -73,8 +168,10 @@ def test_quarantine_removes_a_fifth_of_the_training_rows(project):
         assert held_out_roc_auc(scored.where(scored.variant == variant)) >= 0.68
 
 
-def test_replay_ratios_are_compared_on_the_newest_month_alone(project):
-    scored = studies.replay_effect(project.base(), project.production(), settings=SMALL_MODELS)
+def test_replay_ratios_are_compared_on_the_newest_month_alone(spark, results, data_root):
+    scored, project = results["replay_ratio_comparison"], Project(spark, str(data_root / "sf0.1"))
+    for percent in (30, 100):
+        assert held_out_roc_auc(scored.where(scored.replay_percent == percent)) >= 0.72
     classes = [size for _, size in tuples(project.complete_base().groupBy("fraud_bool").count())]
     months = tuples(project.complete_production().groupBy("month").count())
     *earlier, newest = (size for _, size in months)
@@ -84,6 +181,13 @@ def test_replay_ratios_are_compared_on_the_newest_month_alone(project):
     ]
 
 
+def test_monthly_forests_find_the_frauds_of_the_next_month(results, project):
+    scored = results["monthly_retraining_backtest"]
+    assert scored.count() == project.complete_production().count()
+    assert held_out_roc_auc(scored) >= 0.70
+    assert scored.where("fraud_bool = 1").selectExpr("avg(prediction)").first()[0] >= 0.45
+
+
 def test_each_month_is_scored_by_earlier_data_and_trained_once(project, tmp_path):
     def walk(production):
         return studies.walk_forward(project.base(), production, str(tmp_path), SMALL_MODELS)
@@ -106,6 +210,7 @@ def test_generations_replay_exact_shares_and_resume(spark, odd, tmp_path):
     studies.generations(odd.base(), odd.production().where("month < 10"), str(tmp_path))
     found = sorted(studies.generations(odd.base(), odd.production(), str(tmp_path)).collect())
     assert len(list(VersionedFolder(spark, str(tmp_path)).history())) == len(found) > 2
+    assert sorted(sampling.replay_generations(spark, odd.folder).collect()) == found
 
     classes = dict(tuples(odd.base().groupBy("fraud_bool").count()))
     arrivals = tuples(odd.production().groupBy("month", "fraud_bool").count())
