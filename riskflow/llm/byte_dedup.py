@@ -18,11 +18,12 @@ from riskflow.llm.repeats import SPANS, Routing, Units, removed_units, spans_of,
 from riskflow.llm.run_index import RunIndex
 from riskflow.llm.tasks import map_batches, slices
 
+MIN_BYTES = 100
 _BYTES_PER_VALUE = 8
 
 
 def remove_repeated_bytes(
-    documents: DataFrame, min_bytes: int = 100, routing: Routing = Routing()
+    documents: DataFrame, min_bytes: int = MIN_BYTES, routing: Routing = Routing()
 ) -> DataFrame:
     """``doc_id``, ``n_bytes``, the ``removed`` spans and the ``kept`` bytes of every row.
 

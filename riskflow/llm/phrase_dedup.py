@@ -33,12 +33,14 @@ from riskflow.llm.repeats import (
 from riskflow.llm.tasks import map_batches, slices
 from riskflow.llm.words import split_words
 
+WINDOW_WORDS = 13
+
 # The automaton reads a word as this many digits of its number, which keeps its nodes narrow.
 _DIGITS, _DIGIT_BITS = 4, 7
 
 
 def remove_repeated_passages(
-    documents: DataFrame, window: int = 13, routing: Routing = Routing()
+    documents: DataFrame, window: int = WINDOW_WORDS, routing: Routing = Routing()
 ) -> DataFrame:
     """``doc_id``, ``n_words``, the ``removed`` spans of words and the ``kept`` text of every row.
 
@@ -51,7 +53,7 @@ def remove_repeated_passages(
     return _cut(documents, window, routing)
 
 
-def deduplicate(documents: DataFrame, window: int = 13, routing: Routing = Routing()) -> DataFrame:
+def deduplicate(documents: DataFrame, window: int = WINDOW_WORDS, routing: Routing = Routing()) -> DataFrame:
     """The documents, with all their columns, without what ``remove_repeated_passages`` removes.
 
     A document that loses all its words is dropped, and one that loses none is unchanged.

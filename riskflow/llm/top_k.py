@@ -29,6 +29,8 @@ from riskflow.llm.tasks import grouped, map_batches, numbers, whole_groups
 from riskflow.llm.vectors import is_finite, matrix, vec_id
 from riskflow.sources.scratch import Stored, materialize, store
 
+RESULTS = 20
+
 _MATCHES = "query_id long, vec_id long, score double"
 _BLOCK = ("cell", "part")
 _BLOCKS_PER_TASK = 16
@@ -49,7 +51,7 @@ class SearchSettings:
 
 
 def search(
-    queries: DataFrame, data: DataFrame, k: int = 20, settings: SearchSettings = SearchSettings()
+    queries: DataFrame, data: DataFrame, k: int = RESULTS, settings: SearchSettings = SearchSettings()
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's ``k`` best vectors.
 
