@@ -10,10 +10,8 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
-from functools import reduce
-from operator import add, and_
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -22,7 +20,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskflow.functions.literals import constant, quoted
 from riskflow.llm.documents import doc_id, whole_row
+from riskflow.llm.vectors import matrix
 from riskflow.llm.words import SPACE, text_or_empty
 from riskflow.operators.layout import fenced, spread
 from riskflow.settings import SEED
@@ -66,9 +66,8 @@ class Condition(NamedTuple):
     above: bool
     threshold: float
 
-    def column(self) -> Column:
-        value = F.col(self.statistic)
-        return value > self.threshold if self.above else value <= self.threshold
+    def sql(self) -> str:
+        return f"{quoted(self.statistic)} {'>' if self.above else '<='} {self.threshold:.17e}"
 
     def __str__(self) -> str:
         return f"{self.statistic} {'>' if self.above else '<='} {self.threshold:.4g}"
@@ -84,7 +83,7 @@ class QualitySettings:
     max_labelled_rows: int = 12_000
     trees: int = 24
     depth: int = 4
-    penalty: float = 0.002
+    penalty: float = 0.0005
     seed: int = SEED
 
 
@@ -97,8 +96,8 @@ class RuleEnsemble:
 
     def probability(self) -> Column:
         """The score, as an expression over the columns of ``STATISTICS``."""
-        terms = (F.when(_holds(rule), weight).otherwise(0.0) for weight, rule in self.rules)
-        return 1 / (1 + F.exp(-reduce(add, terms, F.lit(self.intercept))))
+        terms = (f"IF({_holds(rule)}, {weight:.17e}, 0)" for weight, rule in self.rules)
+        return 1 / (1 + F.exp(-F.expr(" + ".join([f"{self.intercept:.17e}", *terms]))))
 
     def __str__(self) -> str:
         lines = (f"{weight:+.3f} if {' and '.join(map(str, rule))}" for weight, rule in self.rules)
@@ -139,11 +138,7 @@ def fit(
     rules = _candidate_rules(examples, settings) if 0 < good < total else []
     if not rules:
         return RuleEnsemble(math.log((good + 1) / (total - good + 1)))
-    lasso = LogisticRegression(regParam=settings.penalty, elasticNetParam=1.0, tol=1e-4, maxIter=50)
-    fitted = lasso.fit(_with_features(examples, [_holds(rule) for rule in rules]))
-    weights = fitted.coefficients.toArray()
-    strongest = np.argsort(-np.abs(weights), kind="stable")[: np.count_nonzero(weights)]
-    return RuleEnsemble(fitted.intercept, tuple((float(weights[i]), rules[i]) for i in strongest))
+    return _lasso(examples, rules, settings.penalty)
 
 
 def score(documents: DataFrame, model: RuleEnsemble) -> DataFrame:
@@ -179,21 +174,44 @@ def with_statistics(documents: DataFrame, *carried: Column) -> DataFrame:
     return fenced(counts).select("carried.*", *shares)
 
 
-def _holds(rule: Rule) -> Column:
-    return reduce(and_, (condition.column() for condition in rule))
+def _holds(rule: Rule) -> str:
+    return " AND ".join(condition.sql() for condition in rule)
 
 
-def _with_features(examples: DataFrame, values: list[Column]) -> DataFrame:
-    features = array_to_vector(F.array(*values).cast("array<double>"))
-    return examples.select("label", features.alias("features"))
+def _lasso(examples: DataFrame, rules: list[Rule], penalty: float) -> RuleEnsemble:
+    """Weigh the rules. Of those that hold for the same examples, only the first is a candidate.
+
+    Rules are not standardised, so one that holds for few examples has to earn its weight.
+    """
+    holding = materialize(examples.select("label", _array(map(_holds, rules)).alias("holds")))
+    patterns = matrix(holding.distinct().toArrow()["holds"].combine_chunks(), np.uint8)
+    distinct = np.sort(np.unique(patterns, return_index=True, axis=1)[1]).tolist()
+    values = F.transform(constant(distinct, "array<int>"), lambda rule: F.get("holds", rule))
+    learner = LogisticRegression(
+        regParam=penalty, elasticNetParam=1.0, standardization=False, tol=1e-5, maxIter=60
+    )
+    fitted = learner.fit(_with_features(holding.coalesce(1), values))
+    weighted = zip(fitted.coefficients.toArray().tolist(), (rules[rule] for rule in distinct))
+    strongest = sorted((pair for pair in weighted if pair[0]), key=lambda pair: -abs(pair[0]))
+    return RuleEnsemble(fitted.intercept, tuple(strongest))
+
+
+def _array(values: Iterable[str]) -> Column:
+    return F.expr(f"array({', '.join(values)})")
+
+
+def _with_features(examples: DataFrame, values: Column) -> DataFrame:
+    return examples.select("label", array_to_vector(values.cast("array<double>")).alias("features"))
 
 
 def _candidate_rules(examples: DataFrame, settings: QualitySettings) -> list[Rule]:
+    """The rules of all nodes of a shallow forest, shortest first."""
     forest = RandomForestClassifier(
         numTrees=settings.trees, maxDepth=settings.depth, maxBins=256, seed=settings.seed
     )
-    fitted = forest.fit(_with_features(examples, [F.col(name) for name in STATISTICS]))
-    return sorted({rule for tree in fitted.trees for rule in _paths(tree._java_obj.rootNode(), {})})
+    fitted = forest.fit(_with_features(examples, _array(STATISTICS)))
+    rules = {rule for tree in fitted.trees for rule in _paths(tree._java_obj.rootNode(), {})}
+    return sorted(rules, key=lambda rule: (len(rule), rule))
 
 
 def _paths(node: Any, bounds: dict[tuple[str, bool], float]) -> Iterator[Rule]:

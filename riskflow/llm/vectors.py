@@ -20,7 +20,7 @@ def is_finite(vector: Column) -> Column:
 
 def matrix(vectors: pa.Array, dtype: type = np.float64) -> np.ndarray:
     """One or more vectors of equal length as rows."""
-    return vectors.flatten().to_numpy().astype(dtype).reshape(len(vectors), -1)
+    return vectors.flatten().to_numpy(zero_copy_only=False).astype(dtype).reshape(len(vectors), -1)
 
 
 def squared_distances(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
