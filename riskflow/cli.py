@@ -341,7 +341,8 @@ def _workflow(
     spark: SparkSession, args: Options, items: str | None, **more: Any
 ) -> DataFrame | str:
     sources = Sources(args.base, args.detectors, items, args.trusted_labels, args.source_format)
-    chosen = _settings(args, raw_format=args.raw_format, quarantine=args.quarantine, **more)
+    formats = {"raw_format": args.raw_format, "output_format": args.output_format}
+    chosen = _settings(args, quarantine=args.quarantine, **formats, **more)
     tracking = TrackingStore(spark, args.tracking)
     workflow = Workflow(spark, args.root, args.run, sources, tracking, chosen).run(args.until)
     return workflow.summary() if workflow.registration else workflow.folder.path
