@@ -45,7 +45,7 @@ from riskflow.sources.scratch import materialize
 
 SPANS = "array<struct<start: long, length: long>>"
 
-_ANCHORS = "anchor long, doc_id long, place long, windows int"
+_ANCHORS = "anchor long, doc_id long, place long, windows int, sightings byte"
 _STRETCHES = "leader long, leads boolean, doc_id long, place long, content binary"
 _VERDICTS = "doc_id long, place long, windows int, text binary"
 # A place is a unit's number in its text plus a multiple of this that tells texts of one id apart.
@@ -178,48 +178,69 @@ def _beside(rows: DataFrame, per_text: DataFrame, how: str) -> DataFrame:
 
 
 def _anchors(passages: DataFrame, matcher: Matcher, width: int, seed: int, block: int) -> DataFrame:
-    """One row for each run of windows that begin in the same block and have the same anchor."""
+    """One row for each run of windows that begin in the same block and have the same anchor.
+
+    The ``sightings`` of an anchor add up to more than 1 if it occurs more than once.
+    """
     window = matcher.window
 
     def find_anchors(batches):
         for batch in slices(batches, "text"):
             values, offsets, covers = matcher.hashes(batch["text"])
-            opens = Units(values, offsets, values).opens_window(window)
-            shift = numbers(batch, "place") - offsets[:-1]
-            blocks = (np.diff(offsets) + block - 1) // block
-            borders = block * arrays.ranges(np.zeros_like(blocks), blocks)
-            borders += np.repeat(offsets[:-1] + -numbers(batch, "place") % block, blocks)
-            borders = borders[borders < np.repeat(offsets[1:], blocks)]
+            places, opens = numbers(batch, "place"), Units(values, offsets, values).opens_window(window)
+            opens_block = _block_starts(offsets, places, block)
             found = []
             for low in range(0, len(values) - window + 1, _UNITS_AT_ONCE):
-                high = min(low + _UNITS_AT_ONCE, len(values) - window + 1)
-                grams = (values[low : high + window - covers] + np.uint64(seed)) * arrays.MIXER
+                now = slice(low, min(low + _UNITS_AT_ONCE, len(values) - window + 1))
+                grams = (values[low : now.stop + window - covers] + np.uint64(seed)) * arrays.MIXER
                 grams = arrays.sliding(grams, width, arrays.mixed, covers).view(np.int64)
-                anchor = arrays.sliding(grams, window - width + 1, np.minimum)
-                changed = arrays.changes(anchor, opens[low:high])
-                changed[borders[slice(*np.searchsorted(borders, [low, high]))] - low] = True
-                firsts = np.flatnonzero(changed)
-                runs = np.stack([anchor[firsts], firsts + low, np.diff(firsts, append=high - low)])
-                found.append(runs[:, opens[firsts + low]])
+                first, *facts = _anchor_runs(grams, window - width + 1, opens[now], opens_block[now])
+                found.append([first + low, *facts])
             if found:
-                anchor, first, windows = np.concatenate(found, axis=1)
+                first, windows, anchor, sightings = np.concatenate(found, axis=1)
                 text = np.searchsorted(offsets, first, "right") - 1
                 yield {
                     "anchor": anchor,
                     "doc_id": batch["doc_id"].take(text),
-                    "place": first + shift[text],
+                    "place": places[text] + first - offsets[text],
                     "windows": windows,
+                    "sightings": sightings,
                 }
 
     return map_batches(passages.select("doc_id", "place", "text"), find_anchors, _ANCHORS)
 
 
+def _block_starts(offsets: np.ndarray, places: np.ndarray, block: int) -> np.ndarray:
+    """Whether each unit of texts that begin at the given places is the first of a block."""
+    skipped = -places % block
+    counts = (np.diff(offsets) - skipped + block - 1) // block
+    steps = block * arrays.ranges(np.zeros_like(counts), counts)
+    flags = np.zeros(offsets[-1], bool)
+    flags[np.repeat(offsets[:-1] + skipped, counts) + steps] = True
+    return flags
+
+
+def _anchor_runs(
+    grams: np.ndarray, choices: int, opens: np.ndarray, opens_block: np.ndarray
+) -> np.ndarray:
+    """First window, windows, anchor and sightings of each run, where a window has ``choices`` grams."""
+    anchor = arrays.sliding(grams, choices, np.minimum)
+    is_new = arrays.changes(anchor, opens)
+    firsts = np.flatnonzero(is_new | opens_block)
+    # In periodic text an anchor recurs before its run has ended.
+    chosen = grams[grams == arrays.sliding(np.pad(anchor, choices - 1, "edge"), choices, np.maximum)]
+    periodic = np.isin(anchor[firsts], chosen[~arrays.changes(chosen)])
+    sightings = is_new[firsts] + 2 * periodic
+    runs = np.stack([firsts, np.diff(firsts, append=len(anchor)), anchor[firsts], sightings])
+    return runs[:, opens[firsts]]
+
+
 def _shared(anchors: DataFrame, matcher: Matcher, block: int) -> DataFrame:
     """The runs whose windows may be repeated, each with its ``leader``."""
     home = F.struct("doc_id", F.expr(f"place DIV {block:d}").alias("block"))
     groups = anchors.groupBy("anchor")
     if matcher.within_documents:
-        recurring = groups.agg(F.min(home).alias("first"), F.sum("windows").alias("total"))
+        recurring = groups.agg(F.min(home).alias("first"), F.sum("sightings").alias("total"))
         recurring = recurring.where("total > 1")
     else:
         recurring = groups.agg(F.min(home).alias("first"), F.max("doc_id").alias("last"))
