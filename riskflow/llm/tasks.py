@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gc
 import io
 import math
 import zipfile
@@ -27,6 +26,7 @@ Columns = Mapping[str, Any]
 Kernel = Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]]
 
 SLICE_BYTES = 2**20
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _equipped_applications: set[str] = set()
 
@@ -99,13 +99,16 @@ def grouped(rows: DataFrame, keys: Sequence[str], tasks: float, *order: str) ->
 def store_and_release(rows: DataFrame) -> scratch.Stored:
     """``scratch.store``, after which the shuffle files that led to the rows are freed.
 
-    Spark frees them only when the JVM that planned the job collects its garbage, so a job of
-    several corpus-sized steps would otherwise hold the disk space of them all.
+    By default Spark frees them only when it happens to collect its garbage, so a job of several
+    corpus-sized steps would hold the disk space of them all.
     """
-    stored = scratch.store(rows)
-    gc.collect()
-    rows.sparkSession._jvm.System.gc()
-    return stored
+    settings = rows.sparkSession.conf
+    before = settings.get(_FREE_SHUFFLE_FILES)
+    settings.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        return scratch.store(rows)
+    finally:
+        settings.set(_FREE_SHUFFLE_FILES, before)
 
 
 def ship_library(spark: SparkSession) -> None:
