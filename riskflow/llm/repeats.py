@@ -25,7 +25,7 @@ from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskflow.llm import arrays
@@ -41,7 +41,8 @@ from riskflow.llm.tasks import (
 )
 from riskflow.llm.words import text_or_empty
 from riskflow.operators.joins import lookup, lookup_summary
-from riskflow.sources.scratch import materialize
+from riskflow.settings import SEED
+from riskflow.sources.scratch import materialize, store
 
 SPANS = "array<struct<start: long, length: long>>"
 
@@ -52,6 +53,7 @@ _VERDICTS = "doc_id long, place long, windows int, text binary"
 _PLACES_PER_TEXT = 2**32
 _UNITS_AT_ONCE = 2**16
 _BATCHES_PER_TASK = 8
+_HOT_FROM_DRAWS = 10
 
 
 class Units(NamedTuple):
@@ -106,6 +108,7 @@ class Routing:
     block_units: int = 1024
     batch_bytes: int = 2**20
     leader_bytes: int = 2**19
+    anchor_runs: int = 10_000
 
 
 def with_repeats(
@@ -121,7 +124,7 @@ def with_repeats(
     for attempt in count():
         width = matcher.window if attempt else matcher.anchor_width
         anchors = materialize(_anchors(passages, matcher, width, attempt, routing.block_units))
-        shared = _shared(anchors, matcher, routing.block_units)
+        shared = _shared(anchors, matcher, routing)
         stretches = store_and_release(_stretches(corpus, shared, matcher, routing.block_units)).rows
         verdicts.append(store_and_release(_verdicts(stretches, matcher, routing)).rows)
         passages = verdicts[-1].where("text IS NOT NULL")
@@ -235,19 +238,27 @@ def _anchor_runs(
     return runs[:, opens[firsts]]
 
 
-def _shared(anchors: DataFrame, matcher: Matcher, block: int) -> DataFrame:
-    """The runs whose windows may be repeated, each with its ``leader``."""
-    home = F.struct("doc_id", F.expr(f"place DIV {block:d}").alias("block"))
-    groups = anchors.groupBy("anchor")
+def _shared(anchors: DataFrame, matcher: Matcher, routing: Routing) -> DataFrame:
+    """The runs whose windows may be repeated, each with its ``leader``.
+
+    The runs of an anchor meet in one shuffle. A sample tells which anchors have too many for that;
+    those are aggregated and joined back.
+    """
+    home = F.struct("doc_id", F.expr(f"place DIV {routing.block_units:d}").alias("block"))
     if matcher.within_documents:
-        recurring = groups.agg(F.min(home).alias("first"), F.sum("sightings").alias("total"))
-        recurring = recurring.where("total > 1")
+        facts, recurs = {"first": F.min(home), "total": F.sum("sightings")}, "total > 1"
     else:
-        recurring = groups.agg(F.min(home).alias("first"), F.max("doc_id").alias("last"))
-        recurring = recurring.where("first.doc_id < last")
-    leaders = store_and_release(recurring.select("anchor", F.xxhash64("first").alias("leader")))
-    led = lookup(anchors, leaders.rows, ["anchor"], "inner")
-    return led.withColumn("leads", F.xxhash64(home) == F.col("leader")).drop("anchor")
+        facts, recurs = {"first": F.min(home), "last": F.max("doc_id")}, "first.doc_id < last"
+    sample = anchors.sample(min(1.0, _HOT_FROM_DRAWS / routing.anchor_runs), SEED)
+    hot = store(sample.groupBy("anchor").count().where(F.col("count") >= _HOT_FROM_DRAWS))
+    met = {name: fact.over(Window.partitionBy("anchor")) for name, fact in facts.items()}
+    led = lookup(anchors, hot.rows, ["anchor"], "left_anti").withColumns(met)
+    if hot.row_count:
+        common = materialize(lookup(anchors, hot.rows, ["anchor"], "left_semi"))
+        summary = common.groupBy("anchor").agg(*(fact.alias(name) for name, fact in facts.items()))
+        led = led.unionByName(lookup_summary(common, summary, ["anchor"]))
+    leader, leads = F.xxhash64("first").alias("leader"), (home == F.col("first")).alias("leads")
+    return led.where(recurs).select("doc_id", "place", "windows", leader, leads)
 
 
 def _stretches(corpus: DataFrame, shared: DataFrame, matcher: Matcher, block: int) -> DataFrame:

@@ -19,7 +19,7 @@ from riskflow.llm.run_index import RunIndex
 from tests.llm.support import bag, documents, odd_documents, prose, words
 
 # Small enough that a few dozen copies crowd a leader and send windows round again.
-CROWDED = Routing(block_units=50, batch_bytes=30_000, leader_bytes=1500)
+CROWDED = Routing(block_units=50, batch_bytes=30_000, leader_bytes=1500, anchor_runs=30)
 
 strings = st.lists(st.text("ab\x00é", max_size=30).map(str.encode), min_size=1, max_size=6)
 
