@@ -54,14 +54,15 @@ class Archive:
     def store_pages(self, pages: DataFrame, crawled_at: str = UNKNOWN_DATE) -> Archive:
         """Archive one record per row of ``page_id``, ``url`` and ``html``.
 
-        The payload is the html in UTF-8, of any length; a null one is empty. Of the pages with equal
-        payloads, that with the smallest id is a ``response`` and the others ``revisit`` it. A page
-        without an id cannot be referred to and is always a response; one without a url is filed
-        under ``about:blank``. A repeated row gives the same record twice. Other columns are ignored.
+        The payload is the html in UTF-8, of any length; a null one is empty. Of the pages with
+        equal payloads, that with the smallest id is a ``response`` and the others ``revisit`` it. A
+        page without an id cannot be referred to and is always a response; one without a url is
+        filed under ``about:blank``. A repeated row gives the same record twice. Other columns are
+        ignored.
         """
-        addressed = pages.select(
-            F.col("page_id").cast("long"), "url", text_or_empty("html").cast("binary").alias("payload")
-        ).withColumn("address", _address())
+        payload = text_or_empty("html").cast("binary").alias("payload")
+        addressed = pages.select(F.col("page_id").cast("long"), "url", payload)
+        addressed = addressed.withColumn("address", _address())
         buckets = self._write_payloads(addressed)
         facts = materialize(
             addressed.select(

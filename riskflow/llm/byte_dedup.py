@@ -1,8 +1,9 @@
 """Removing every long byte string that the corpus has had before, by run-length indexes.
 
-The corpus is sharded by ``repeats``. In each shard the leaders' stretches are indexed and all others
-are streamed through that index; a match of full length marks a repeat. What the leaders lack is
-indexed in turn, to find the repeats among it. A passage is thus sorted once however often it recurs.
+The corpus is sharded by ``repeats``. In each shard the leaders' stretches are indexed and all
+others are streamed through that index; a match of full length marks a repeat. What the leaders lack
+is indexed in turn, to find the repeats among it. A passage is thus sorted once however often it
+recurs.
 """
 
 from __future__ import annotations
@@ -14,7 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from riskflow.llm import arrays
-from riskflow.llm.repeats import SPANS, Routing, Units, removed_units, spans_of, with_repeats
+from riskflow.llm.repeats import (
+    SPANS,
+    Routing,
+    Units,
+    opens_window,
+    removed_units,
+    spans_of,
+    with_repeats,
+)
 from riskflow.llm.run_index import RunIndex
 from riskflow.llm.tasks import map_batches, slices
 
@@ -28,11 +37,11 @@ def remove_repeated_bytes(
     """``doc_id``, ``n_bytes``, the ``removed`` spans and the ``kept`` bytes of every row.
 
     A byte of a text's UTF-8 goes if it lies in ``min_bytes`` bytes that also begin in a document
-    with a smaller id, or earlier in the same one. Matches may overlap, never cross documents and are
-    judged on the input. A cut may fall inside a character, so ``kept`` is binary.
+    with a smaller id, or earlier in the same one. Matches may overlap, never cross documents and
+    are judged on the input. A cut may fall inside a character, so ``kept`` is binary.
 
-    A null text is empty. A row without an id loses nothing and causes no loss. Rows with the same id
-    and text are one document and get the same result. Other columns are ignored.
+    A null text is empty. A row without an id loses nothing and causes no loss. Rows with the same
+    id and text are one document and get the same result. Other columns are ignored.
     """
 
     def cut_bytes(batches):
@@ -50,7 +59,9 @@ def remove_repeated_bytes(
             }
 
     marked = with_repeats(documents, ByteMatcher(min_bytes), routing)
-    return map_batches(marked, cut_bytes, f"doc_id long, n_bytes long, removed {SPANS}, kept binary")
+    return map_batches(
+        marked, cut_bytes, f"doc_id long, n_bytes long, removed {SPANS}, kept binary"
+    )
 
 
 @dataclass(frozen=True)
@@ -85,7 +96,8 @@ class ByteMatcher:
         repeated = np.empty(len(leading), bool)
         repeated[leading], repeated[~leading] = index.repeats_within(), lengths == self.window
 
-        firsts, windows = arrays.runs(units.opens_window(self.window) & ~leading & ~repeated)
+        unmatched = opens_window(units.offsets, self.window) & ~leading & ~repeated
+        firsts, windows = arrays.runs(unmatched)
         sizes = windows + self.window - 1
         novel = arrays.ranges(firsts, sizes)
         index = RunIndex(units.data[novel], arrays.offsets_of(sizes), self.window)

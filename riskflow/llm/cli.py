@@ -83,7 +83,9 @@ class Jobs:
         """Write each document's repeated spans of bytes, and the bytes that remain."""
         byte_dedup.remove_repeated_bytes(self._rows(), min_bytes).write.parquet(self.output)
 
-    def dedup_embeddings(self, threshold: float = EmbeddingSettings.threshold, by: str = "") -> None:
+    def dedup_embeddings(
+        self, threshold: float = EmbeddingSettings.threshold, by: str = ""
+    ) -> None:
         """Group near-duplicate embeddings, within each value of the column --by if it is given."""
         groups = embedding_dedup.near_duplicates(self._rows(), EmbeddingSettings(threshold), by)
         groups.write.parquet(self.output)
@@ -126,7 +128,9 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in vars(Jobs).items():
         if name.startswith("_"):
             continue
-        choice = choices.add_parser(name.replace("_", "-"), help=job.__doc__, description=job.__doc__)
+        choice = choices.add_parser(
+            name.replace("_", "-"), help=job.__doc__, description=job.__doc__
+        )
         choice.add_argument("source", metavar="SOURCE")
         choice.add_argument("output", metavar="OUTPUT")
         for option in list(inspect.signature(job).parameters.values())[1:]:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskflow.llm.arrays import component_minima
@@ -29,7 +29,7 @@ def connected_components(links: Stored, links_per_task: int = LINKS_PER_TASK) ->
     """
     while True:
         tasks = max(1, math.ceil(links.row_count / links_per_task))
-        links = store(_contract(links.rows, tasks, F.col("node")))
+        links = store(_small_star(links.rows, tasks))
         if tasks == 1 or _are_stars(links.rows):
             return links.rows.withColumnRenamed("parent", "component_id")
         links = store(_large_star(links.rows, 2 * tasks, links_per_task))
@@ -40,13 +40,15 @@ def stars(left: np.ndarray, right: np.ndarray) -> dict[str, np.ndarray]:
     return dict(zip(("node", "parent"), component_minima(left, right)))
 
 
-def _contract(links: DataFrame, tasks: int, *place: Column) -> DataFrame:
+def _small_star(links: DataFrame, tasks: int) -> DataFrame:
+    """Bring each node's parents together, so that only the smallest remains."""
+
     def contract_links(batches):
         ends = [(numbers(batch, "node"), numbers(batch, "parent")) for batch in batches]
         if ends:
             yield stars(*map(np.concatenate, zip(*ends)))
 
-    placed = links.repartition(tasks, *place).select("node", "parent")
+    placed = links.repartition(tasks, "node").select("node", "parent")
     return map_batches(placed, contract_links, LINKS)
 
 
@@ -59,8 +61,8 @@ def _large_star(links: DataFrame, tasks: int, links_per_task: int) -> DataFrame:
     )
     at_both_ends = links.select("*", F.explode(F.array("node", "parent")).alias("at"))
     salts = F.coalesce("salts", F.lit(1))
-    as_child = F.array(F.pmod(F.xxhash64("node"), salts))
-    salt = F.when(F.col("at") == F.col("parent"), as_child).otherwise(F.sequence(F.lit(0), salts - 1))
+    one, every = F.array(F.pmod(F.xxhash64("node"), salts)), F.sequence(F.lit(0), salts - 1)
+    salt = F.when(F.col("at") == F.col("parent"), one).otherwise(every)
     salted = lookup_summary(at_both_ends, hubs, ["at"]).withColumn("salt", F.explode(salt))
 
     def skip_generations(batches):

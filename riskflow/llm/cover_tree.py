@@ -40,7 +40,8 @@ class Balls(NamedTuple):
 class CoverTree:
     """Node 0 is the root. A node holds ``points[start:stop]``, and its centre is the first of them.
 
-    Its ``children`` nodes follow each other from ``first_child`` on, and the first shares its centre.
+    Its ``children`` nodes follow each other from ``first_child`` on, and the first shares its
+    centre.
     """
 
     ids: np.ndarray
@@ -142,8 +143,8 @@ class Search:
     ) -> None:
         """The most promising leaves first, for as long as their bound reaches the worst score."""
         order = np.argsort(-np.nan_to_num(bounds, nan=np.inf))
-        sizes = (data.stop - data.start)[leaves[order]]
-        members, bounds = arrays.ranges(data.start[leaves[order]], sizes), bounds[order].repeat(sizes)
+        starts, sizes = data.start[leaves[order]], (data.stop - data.start)[leaves[order]]
+        members, bounds = arrays.ranges(starts, sizes), bounds[order].repeat(sizes)
         for low in range(0, len(members), _BASE_CASE_POINTS):
             if bounds[low] < self.floor[group].min():
                 return

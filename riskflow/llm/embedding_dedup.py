@@ -1,7 +1,7 @@
 """Near-duplicate embeddings by an exact subspace pigeonhole join.
 
-Unit vectors with cosine at least ``t`` lie within squared distance ``2 - 2t``. Rotate them and split
-their coordinates into blocks: some block must then stay within its proportional share of that
+Unit vectors with cosine at least ``t`` lie within squared distance ``2 - 2t``. Rotate them and
+split their coordinates into blocks: some block must then stay within its proportional share of that
 budget. So each block is range-joined on its own, and the union of the candidates is verified.
 
 A block's range join runs on a grid that is finer for larger labels. A vector is at home in one cell
@@ -34,7 +34,7 @@ from riskflow.sources.scratch import materialize, store
 # Rotated coordinates are rounded to multiples of 1 / _SCALE. Their distances are then exact even in
 # single precision, so that all tasks agree on which block finds a pair first.
 _SCALE = 1024
-_CELL = ("space", "block", "cell")
+_CELL = ("grid", "block", "cell")
 _COMPONENTS_AT_ONCE = 2**17
 _VECTORS_PER_TASK = 20_000
 
@@ -79,17 +79,16 @@ def near_duplicates(
     usable &= group.isNotNull() & F.col("vec_id").isNotNull()
     # Exact copies share a digest, and enter the join once with their number as its weight.
     digest = F.unhex(F.sha2(F.to_json(F.struct(group.alias("label"), vector)), 256))
-    space = F.unhex(F.md5(F.to_json(F.struct(group.alias("label"), F.size(vector)))))
-    rows = materialize(
-        embeddings.select(vec_id(), F.when(usable, digest).alias("digest"), space.alias("of"), vector)
-    )
+    peers = F.unhex(F.md5(F.to_json(F.struct(group.alias("label"), F.size(vector)))))
+    digest = F.when(usable, digest).alias("digest")
+    rows = materialize(embeddings.select(vec_id(), digest, peers.alias("peers"), vector))
     distinct, distinct_count = store(
         rows.where("digest IS NOT NULL")
         .groupBy("digest")
         .agg(
             F.min("vec_id").alias("node"),
             F.count("*").alias("weight"),
-            *(F.first(name).alias(name) for name in ("of", "embedding")),
+            *(F.first(name).alias(name) for name in ("peers", "embedding")),
         )
     )
     found = materialize(_join(distinct, distinct_count, settings))
@@ -110,7 +109,7 @@ def near_duplicates(
 
 
 def _join(distinct: DataFrame, row_count: int, settings: EmbeddingSettings) -> DataFrame:
-    """For each linked vector of each tile, the weight of its ``partners`` there and its ``parent``."""
+    """For each linked vector of each tile, its ``parent`` and the weight of its ``partners``."""
 
     def place_vectors(batches):
         for batch in slices(batches, "embedding", _COMPONENTS_AT_ONCE):
@@ -130,10 +129,11 @@ def _join(distinct: DataFrame, row_count: int, settings: EmbeddingSettings) -> D
             yield from _join_tile(tile, settings)
 
     splits = F.greatest(F.lit(0), F.ceil(F.log2(F.count("*") / settings.cell_rows)))
-    sized = lookup_summary(distinct, distinct.groupBy("of").agg(splits.alias("splits")), ["of"])
+    grids = distinct.groupBy("peers").agg(splits.alias("splits"))
+    sized = lookup_summary(distinct, grids, ["peers"])
     schema = "code array<short>, cells array<struct<block: int, cell: long, home: boolean>>"
     placed = materialize(map_batches(sized, place_vectors, f"{_columns(distinct)}, {schema}"))
-    visits = placed.select("*", F.xxhash64("of").alias("space"), F.inline("cells")).drop("cells")
+    visits = placed.select("*", F.xxhash64("peers").alias("grid"), F.inline("cells")).drop("cells")
     tiles = tiled(visits, _CELL, "digest", 2 * settings.cell_rows)
     tiles = grouped(tiles, [*_CELL, *TILE], row_count / _VECTORS_PER_TASK)
     return map_batches(tiles, join_tiles, "digest binary, partners long, node long, parent long")
@@ -155,7 +155,7 @@ def _rotation(dimensions: int) -> np.ndarray:
 
 
 def _cells(code: np.ndarray, splits: int, settings: EmbeddingSettings) -> pa.Array:
-    """For each vector and block, its own cell of ``2 ** splits`` and the later ones within reach."""
+    """For each vector and block, its own cell of ``2 ** splits`` and the later ones in reach."""
     count, dimensions = code.shape
     spread = NormalDist(0, _SCALE / math.sqrt(dimensions))
     found = []
@@ -167,7 +167,8 @@ def _cells(code: np.ndarray, splits: int, settings: EmbeddingSettings) -> pa.Arr
             slabs = 2 ** len(range(axis, splits, len(axes)))
             cuts = np.array([spread.inv_cdf(number / slabs) for number in range(1, slabs)])
             home = home * slabs + np.searchsorted(cuts, values)
-            low, high = (np.searchsorted(cuts, values[row] + way * np.sqrt(left)) for way in (-1, 1))
+            reach = np.sqrt(left)
+            low, high = np.searchsorted(cuts, [values[row] - reach, values[row] + reach])
             source, slab = arrays.owners(high - low + 1), arrays.ranges(low, high - low + 1)
             row, cell = row[source], cell[source] * slabs + slab
             walls = np.concatenate([[-np.inf], cuts, [np.inf]])
@@ -184,7 +185,7 @@ def _cells(code: np.ndarray, splits: int, settings: EmbeddingSettings) -> pa.Arr
 def _join_tile(tile: pa.RecordBatch, settings: EmbeddingSettings) -> Iterator[Columns]:
     vectors, code = _scaled(matrix(tile["embedding"])), matrix(tile["code"], np.float32)
     norms, weight = np.linalg.norm(vectors, axis=1), numbers(tile, "weight")
-    space = tile["of"].dictionary_encode().indices.to_numpy()
+    peers = tile["peers"].dictionary_encode().indices.to_numpy()
     *earlier, (coordinates, budget) = settings.blocks(code.shape[1])[: tile["block"][0].as_py() + 1]
     partners, root = np.zeros(len(tile), np.int64), np.arange(len(tile))
     for one, other in _range_join(tile, np.ascontiguousarray(code[:, coordinates]), budget):
@@ -193,7 +194,7 @@ def _join_tile(tile: pa.RecordBatch, settings: EmbeddingSettings) -> Iterator[Co
             unclaimed = np.vecdot(difference, difference) > share
             one, other = one[unclaimed], other[unclaimed]
         cosine = np.vecdot(vectors[one], vectors[other]) / (norms[one] * norms[other])
-        linked = (cosine >= settings.threshold) & (space[one] == space[other])
+        linked = (cosine >= settings.threshold) & (peers[one] == peers[other])
         one, other = one[linked], other[linked]
         np.add.at(partners, one, weight[other])
         np.add.at(partners, other, weight[one])

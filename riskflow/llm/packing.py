@@ -28,6 +28,8 @@ PIECES = (
     "ids binary"
 )
 ID_TYPE = np.dtype("<u4")
+# Every row is charged this much besides its text, which bounds a pool of tiny documents.
+_BYTES_PER_ROW = 64
 _POOLS_PER_TASK = 8
 _SEQUENCES_PER_POOL = 2**32
 
@@ -52,7 +54,9 @@ class PackingSettings:
 
 
 def pack(
-    documents: DataFrame, tokenizer: str | None = None, settings: PackingSettings = PackingSettings()
+    documents: DataFrame,
+    tokenizer: str | None = None,
+    settings: PackingSettings = PackingSettings(),
 ) -> DataFrame:
     """One row per piece of a document, with its place in a sequence.
 
@@ -66,7 +70,7 @@ def pack(
     """
     compiled = vocabulary.shared(documents.sparkSession, tokenizer)
     rows = documents.select(doc_id(), text_or_empty().alias("text"))
-    total_bytes = rows.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
+    total_bytes = rows.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()[0] or 1
     pools = math.ceil(total_bytes / settings.pool_bytes)
     # Hashing the text too spreads rows that lack an id, and orders those that share one.
     rows = rows.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("draw"))

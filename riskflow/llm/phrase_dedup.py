@@ -25,6 +25,7 @@ from riskflow.llm.repeats import (
     SPANS,
     Routing,
     Units,
+    opens_window,
     removed_units,
     spans_of,
     total_length,
@@ -47,13 +48,15 @@ def remove_repeated_passages(
     A word goes if it lies in ``window`` consecutive words that a document with a smaller id also
     has, judged on the input. The white space after it goes too; all other white space stays.
 
-    A null text has no words and becomes empty. A row without an id loses nothing and causes no loss.
-    Rows that share an id do not count against each other. Other columns are ignored.
+    A null text has no words and becomes empty. A row without an id loses nothing and causes no
+    loss. Rows that share an id do not count against each other. Other columns are ignored.
     """
     return _cut(documents, window, routing)
 
 
-def deduplicate(documents: DataFrame, window: int = WINDOW_WORDS, routing: Routing = Routing()) -> DataFrame:
+def deduplicate(
+    documents: DataFrame, window: int = WINDOW_WORDS, routing: Routing = Routing()
+) -> DataFrame:
     """The documents, with all their columns, without what ``remove_repeated_passages`` removes.
 
     A document that loses all its words is dropped, and one that loses none is unchanged.
@@ -138,7 +141,7 @@ class PhraseMatcher:
         A passage is a chain of windows that only ever occur together. So an occurrence of a window
         is one of its passage, and the automaton need not hold each of the overlapping windows.
         """
-        at = np.flatnonzero(units.opens_window(self.window))
+        at = np.flatnonzero(opens_window(units.offsets, self.window))
         seeds = (units.symbols.astype(np.uint64) + 1) * arrays.MIXER
         prints = arrays.sliding(seeds, self.window, arrays.mixed)[at]
         _, first, kind, total = np.unique(prints, True, True, True)

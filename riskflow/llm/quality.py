@@ -215,7 +215,7 @@ def _candidate_rules(examples: DataFrame, settings: QualitySettings) -> list[Rul
 
 
 def _paths(node: Any, bounds: dict[tuple[str, bool], float]) -> Iterator[Rule]:
-    """The rule of every node below this one. A deeper bound on a statistic replaces a looser one."""
+    """The rule of every node below this one. A deeper bound replaces a looser one."""
     if node.numDescendants() == 0:
         return
     split = node.split()

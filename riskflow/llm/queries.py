@@ -68,7 +68,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, and whether its label was hidden from the classifier."""
-    scored = quality.score(Tables(spark, data_dir).read("documents"), quality_model(spark, data_dir))
+    documents = Tables(spark, data_dir).read("documents")
+    scored = quality.score(documents, quality_model(spark, data_dir))
     return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
 
 

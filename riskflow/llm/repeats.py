@@ -69,12 +69,6 @@ class Units(NamedTuple):
     starts: np.ndarray | None = None
     stops: np.ndarray | None = None
 
-    def opens_window(self, width: int) -> np.ndarray:
-        """Whether ``width`` units of the same text begin at each unit."""
-        firsts = self.offsets[:-1]
-        stops = np.maximum(firsts, self.offsets[1:] - width + 1)
-        return arrays.covered(len(self.symbols), firsts, stops)
-
     def cut(self, firsts: np.ndarray, lengths: np.ndarray) -> pa.Array:
         """The bytes from the first to the last of each range of units."""
         starts, stops = firsts, firsts + lengths
@@ -95,7 +89,7 @@ class Matcher(Protocol):
     def units(self, texts: pa.Array) -> Units: ...
 
     def hashes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, int]:
-        """A 64-bit value at each unit, the texts' offsets, and how many units a value stands for."""
+        """A 64-bit value at each unit, the texts' offsets, and how many units a value covers."""
 
     def repeated(self, units: Units, doc_ids: np.ndarray, leads: np.ndarray) -> np.ndarray:
         """Whether a repeated window begins at each unit of stretches that are in corpus order."""
@@ -103,7 +97,14 @@ class Matcher(Protocol):
 
 @dataclass(frozen=True)
 class Routing:
-    """Sizes that bound a task's memory and never change the result."""
+    """Sizes that bound a task's work and never change the result.
+
+    Attributes:
+        block_units: the length of a leader, and the most windows in a stretch.
+        batch_bytes: how much text a matcher is given at once.
+        leader_bytes: a leader with more text than this is split.
+        anchor_runs: an anchor with about this many runs or more is aggregated in parts.
+    """
 
     block_units: int = 1024
     batch_bytes: int = 2**20
@@ -138,6 +139,12 @@ def with_repeats(
     return _beside(rows.withColumn("place", _origin()), spans, "left").drop("place")
 
 
+def opens_window(offsets: np.ndarray, width: int) -> np.ndarray:
+    """Whether ``width`` units of the same text begin at each unit of some texts."""
+    firsts = offsets[:-1]
+    return arrays.covered(offsets[-1], firsts, np.maximum(firsts, offsets[1:] - width + 1))
+
+
 def removed_units(repeats: pa.Array, offsets: np.ndarray, window: int) -> np.ndarray:
     """Whether each unit of some texts lies in one of their ``repeats``."""
     spans, bounds = arrays.items_of(repeats)
@@ -170,7 +177,8 @@ def _per_text(rows: DataFrame, name: str, *fields: str) -> DataFrame:
     """The set of a text's rows. It has at most as many members as the text has units."""
     start = F.col("place") % _PLACES_PER_TEXT
     members = F.collect_set(F.struct(start.cast("int").alias("start"), *fields))
-    keyed = rows.groupBy("doc_id", (F.col("place") - start).alias("origin")).agg(members.alias(name))
+    origin = (F.col("place") - start).alias("origin")
+    keyed = rows.groupBy("doc_id", origin).agg(members.alias(name))
     return keyed.withColumnRenamed("origin", "place")
 
 
@@ -185,19 +193,19 @@ def _anchors(passages: DataFrame, matcher: Matcher, width: int, seed: int, block
 
     The ``sightings`` of an anchor add up to more than 1 if it occurs more than once.
     """
-    window = matcher.window
+    window, choices = matcher.window, matcher.window - width + 1
 
     def find_anchors(batches):
         for batch in slices(batches, "text"):
             values, offsets, covers = matcher.hashes(batch["text"])
-            places, opens = numbers(batch, "place"), Units(values, offsets, values).opens_window(window)
+            places, opens = numbers(batch, "place"), opens_window(offsets, window)
             opens_block = _block_starts(offsets, places, block)
             found = []
             for low in range(0, len(values) - window + 1, _UNITS_AT_ONCE):
                 now = slice(low, min(low + _UNITS_AT_ONCE, len(values) - window + 1))
                 grams = (values[low : now.stop + window - covers] + np.uint64(seed)) * arrays.MIXER
                 grams = arrays.sliding(grams, width, arrays.mixed, covers).view(np.int64)
-                first, *facts = _anchor_runs(grams, window - width + 1, opens[now], opens_block[now])
+                first, *facts = _anchor_runs(grams, choices, opens[now], opens_block[now])
                 found.append([first + low, *facts])
             if found:
                 first, windows, anchor, sightings = np.concatenate(found, axis=1)
@@ -226,12 +234,13 @@ def _block_starts(offsets: np.ndarray, places: np.ndarray, block: int) -> np.nda
 def _anchor_runs(
     grams: np.ndarray, choices: int, opens: np.ndarray, opens_block: np.ndarray
 ) -> np.ndarray:
-    """First window, windows, anchor and sightings of each run, where a window has ``choices`` grams."""
+    """First window, windows, anchor and sightings of each run; a window has ``choices`` grams."""
     anchor = arrays.sliding(grams, choices, np.minimum)
     is_new = arrays.changes(anchor, opens)
     firsts = np.flatnonzero(is_new | opens_block)
     # In periodic text an anchor recurs before its run has ended.
-    chosen = grams[grams == arrays.sliding(np.pad(anchor, choices - 1, "edge"), choices, np.maximum)]
+    around = np.pad(anchor, choices - 1, "edge")
+    chosen = grams[grams == arrays.sliding(around, choices, np.maximum)]
     periodic = np.isin(anchor[firsts], chosen[~arrays.changes(chosen)])
     sightings = is_new[firsts] + 2 * periodic
     runs = np.stack([firsts, np.diff(firsts, append=len(anchor)), anchor[firsts], sightings])
@@ -316,7 +325,7 @@ def _judge(batch: pa.RecordBatch, matcher: Matcher) -> Iterator[Columns]:
     units, leads = matcher.units(batch["content"]), numbers(batch, "leads")
     repeated = matcher.repeated(units, numbers(batch, "doc_id"), leads)
     undecided = np.repeat(numbers(batch, "partial") & ~leads, np.diff(units.offsets))
-    undecided &= units.opens_window(matcher.window) & ~repeated
+    undecided &= opens_window(units.offsets, matcher.window) & ~repeated
     for flags in (repeated, undecided):
         firsts, windows = arrays.runs(flags)
         stretch = np.searchsorted(units.offsets, firsts, "right") - 1

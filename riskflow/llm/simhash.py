@@ -29,7 +29,7 @@ from riskflow.llm.documents import doc_id, texts, whole_row
 from riskflow.llm.tasks import grouped, map_batches, numbers, slices, whole_groups
 from riskflow.llm.tiles import TILE, tiled
 from riskflow.llm.words import split_words
-from riskflow.operators.joins import lookup, lookup_summary
+from riskflow.operators.joins import lookup
 from riskflow.sources.scratch import Stored, materialize, store
 
 HASH_SEED = 42
@@ -52,7 +52,9 @@ class SimHashSettings:
             raise ValueError("shingle_words must be positive, and max_distance from 0 to 7")
 
 
-def near_duplicates(documents: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
+def near_duplicates(
+    documents: DataFrame, settings: SimHashSettings = SimHashSettings()
+) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id``, the smallest id reachable, of every row.
 
     Texts without words, null ones included, have the fingerprint 0 and link like any other. A row
@@ -112,11 +114,9 @@ def fingerprint_links(distinct: Stored, settings: SimHashSettings) -> DataFrame:
     matches = _PLACES - settings.max_distance
     wanted = math.ceil(math.log(max(2, 16 * distinct.row_count / settings.cell_rows), 256))
     depth = min(matches, wanted)
-    masks = [
-        int.from_bytes(bytes(255 * (place in at) for place in range(_PLACES)), "little", signed=True)
-        for at in anchor_places(matches, depth)
-    ]
-    postings = distinct.rows.withColumn("mask", F.explode(F.lit(masks).cast("array<long>")))
+    masks = [sum(0xFF << 8 * place for place in at) for at in anchor_places(matches, depth)]
+    masks = np.array(masks, np.uint64).view(np.int64)
+    postings = distinct.rows.withColumn("mask", F.explode(F.lit(masks)))
     postings = postings.withColumn("cell", F.col("fingerprint").bitwiseAND(F.col("mask")))
     keys = ["mask", "cell", *TILE]
 

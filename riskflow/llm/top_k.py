@@ -12,7 +12,6 @@ queries has to meet every block of data.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from functools import reduce
 
@@ -51,7 +50,10 @@ class SearchSettings:
 
 
 def search(
-    queries: DataFrame, data: DataFrame, k: int = RESULTS, settings: SearchSettings = SearchSettings()
+    queries: DataFrame,
+    data: DataFrame,
+    k: int = RESULTS,
+    settings: SearchSettings = SearchSettings(),
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's ``k`` best vectors.
 
@@ -68,18 +70,22 @@ def search(
     length = F.size("vector").alias("length")
     sizes = data.groupBy(length).count().join(queries.select(length).distinct(), "length").collect()
     found = [
-        _candidates(queries.where(length == size), data.where(length == size), size, rows, k, settings)
+        _candidates(
+            queries.where(length == size), data.where(length == size), size, rows, k, settings
+        )
         for size, rows in sizes
     ]
-    matches = reduce(DataFrame.union, found) if found else small_frame(data.sparkSession, [], _MATCHES)
+    matches = reduce(DataFrame.union, found or [small_frame(data.sparkSession, [], _MATCHES)])
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    ranked = matches.select("query_id", rank.alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= k)
 
 
 def quantized(embeddings: DataFrame, scale: int = 64) -> DataFrame:
     """The finite vectors, with each component ``x`` turned into ``floor(scale * x)``."""
     steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
-    return embeddings.where(is_finite(F.col("embedding"))).select(vec_id(), steps.alias("embedding"))
+    finite = embeddings.where(is_finite(F.col("embedding")))
+    return finite.select(vec_id(), steps.alias("embedding"))
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
@@ -124,7 +130,8 @@ def _candidates(
         for meeting in _rows(batches):
             if meeting["tree"] != content:
                 content, tree = meeting["tree"], CoverTree.from_bytes(meeting["tree"])
-            found = Search(CoverTree.from_bytes(meeting["queries"]), k, np.frombuffer(meeting["floor"]))
+            floor = np.frombuffer(meeting["floor"])
+            found = Search(CoverTree.from_bytes(meeting["queries"]), k, floor)
             found.add(tree)
             yield dict(zip(("query_id", "vec_id", "score"), found.results()))
 
@@ -153,7 +160,9 @@ def _blocks(
             points = matrix(batch["vector"])
             cell = top.value.leaf_of(points)
             distance = np.linalg.norm(points - top.value.balls(cell).centre, axis=1)
-            yield {"vec_id": batch["vec_id"], "vector": batch["vector"], "cell": cell, "away": distance}
+            yield {
+                "vec_id": batch["vec_id"], "vector": batch["vector"], "cell": cell, "away": distance
+            }
 
     def build_trees(batches):
         for block in whole_groups(batches, _BLOCK, 1):

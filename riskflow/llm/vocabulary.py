@@ -108,9 +108,8 @@ def load(path: str) -> Vocabulary:
 
 
 def _require_supported(definition: dict[str, Any], model: dict[str, Any]) -> None:
-    unsupported = [
-        name for name in ("dropout", "continuing_subword_prefix", "ignore_merges") if model.get(name)
-    ]
+    options = ("dropout", "continuing_subword_prefix", "ignore_merges")
+    unsupported = [name for name in options if model.get(name)]
     if model["type"] != "BPE":
         unsupported.append(f"a {model['type']} model")
     if [step["type"] for step in steps(definition["pre_tokenizer"])][-1:] != ["ByteLevel"]:

@@ -79,7 +79,9 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
                 yield from _record_batches(name, content.as_py())
 
     files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
-    records = map_batches(files.select("path", "content"), parse_files, "head binary, payload binary")
+    records = map_batches(
+        files.select("path", "content"), parse_files, "head binary, payload binary"
+    )
     return records.select(field(F.col("head"), "WARC-Record-ID").alias("record_id"), "*")
 
 

@@ -49,7 +49,8 @@ def expected_summary(pages: list[tuple]) -> list[tuple]:
 
 def record(number: int, content_type: str, block: bytes) -> bytes:
     fields = f"warc-record-id:  <urn:test:{number}>\r\nContent-Type: {content_type}\r\n"
-    return f"WARC/1.0\r\n{fields}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+    head = f"WARC/1.0\r\n{fields}Content-Length: {len(block)}\r\n\r\n"
+    return head.encode() + block + b"\r\n\r\n"
 
 
 def test_pages_are_stored_once_and_exported_as_valid_files(spark, tmp_path):
@@ -73,7 +74,9 @@ def test_foreign_records_come_back_byte_for_byte(spark, tmp_path):
     binary = bytes(range(256)) * 3 + LOOK_ALIKE.encode()
     records = [
         record(0, "application/warc-fields", b"software: test\r\n"),
-        record(1, "application/http; msgtype=response", b"HTTP/1.1 200 OK\r\nA: \xe9\r\n\r\n" + binary),
+        record(
+            1, "application/http; msgtype=response", b"HTTP/1.1 200 OK\r\nA: \xe9\r\n\r\n" + binary
+        ),
         record(2, "application/http; msgtype=response", b"HTTP/1.0 404 No\n\n" + binary),
         record(3, "application/http; msgtype=request", b"GET / HTTP/1.1"),
         record(4, "image/png", binary),
@@ -81,7 +84,9 @@ def test_foreign_records_come_back_byte_for_byte(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in/plain.warc").write_bytes(b"".join(records[:2]))
     (tmp_path / "in/members.warc.gz").write_bytes(b"".join(map(gzip.compress, records[2:])))
-    archive = Archive(spark, str(tmp_path / "archive")).store(warc.read_files(spark, f"{tmp_path}/in"))
+    archive = Archive(spark, str(tmp_path / "archive")).store(
+        warc.read_files(spark, f"{tmp_path}/in")
+    )
     assert pq.read_table(tmp_path / "archive/payloads")["payload"].to_pylist().count(binary) == 1
     warc.write_files(archive.records().orderBy("record_id"), str(tmp_path / "out"), compress=False)
     written = [file.read_bytes() for file in sorted((tmp_path / "out").glob("part-*"))]
@@ -90,7 +95,9 @@ def test_foreign_records_come_back_byte_for_byte(spark, tmp_path):
 
 @pytest.mark.parametrize("damage", ["damaged", "lost"])
 def test_a_bad_payload_is_noticed(spark, tmp_path, damage):
-    archive = Archive(spark, str(tmp_path / "a")).store_pages(table(spark, [(1, "u", "text")], PAGES))
+    archive = Archive(spark, str(tmp_path / "a")).store_pages(
+        table(spark, [(1, "u", "text")], PAGES)
+    )
     for file in (tmp_path / "a/payloads").glob("*.parquet"):
         rows = pq.read_table(file)
         forged = rows.set_column(1, "payload", pa.array([b"test"] * len(rows), pa.binary()))

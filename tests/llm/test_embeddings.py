@@ -65,7 +65,9 @@ def test_all_links_are_found_and_counted_once(spark, settings):
     first = smallest_reachable(ids, ((ids[a], ids[b]) for a, b in links))
     degree = np.bincount([a for a, _ in links], minlength=len(rows)).tolist()
     expected = [(id_, n, first[id_], first[id_] == id_) for id_, n in zip(ids, degree)]
-    assert bag(embedding_dedup.near_duplicates(table(spark, rows, SCHEMA), settings)) == bag(expected)
+    assert bag(
+        embedding_dedup.near_duplicates(table(spark, rows, SCHEMA), settings)
+    ) == bag(expected)
 
 
 @pytest.mark.parametrize("settings", [SearchSettings(), SearchSettings(600, 250, 4)])

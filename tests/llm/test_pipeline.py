@@ -39,7 +39,10 @@ def test_each_stage_takes_effect(spark, project, tmp_path):
     docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
     accepted, distinct, cleaned, packed = outputs(spark, docs, str(tmp_path))
     assert accepted.dtypes == distinct.dtypes == cleaned.dtypes == docs.dtypes
-    left = [dict(rows.where("doc_id >= 9000")["doc_id", "text"].collect()) for rows in (accepted, distinct, cleaned)]
+    left = [
+        dict(rows.where("doc_id >= 9000")["doc_id", "text"].collect())
+        for rows in (accepted, distinct, cleaned)
+    ]
     assert sorted(left[0]) == [9000, 9001, 9002, 9003]
     assert sorted(left[1]) == [9000, 9002, 9003]
     assert left[2] == {9000: planted[9000], 9002: " ".join(two), 9003: planted[9003]}

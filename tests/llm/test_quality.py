@@ -78,5 +78,7 @@ def test_statistics_cover_the_whole_text(spark):
 def test_without_both_classes_the_score_is_constant(spark, labels, score):
     given = documents(spark, odd_documents()[:4])
     constant = quality.fit(given, table(spark, labels, "doc_id long, quality int"))
-    assert [row.score for row in quality.score(given, constant).collect()] == pytest.approx([score] * 4)
+    assert [
+        row.score for row in quality.score(given, constant).collect()
+    ] == pytest.approx([score] * 4)
     assert quality.score(documents(spark, []), constant).count() == 0

@@ -31,9 +31,13 @@ def corpus() -> list[tuple]:
         edited = passage.split()
         for _ in range(doc_id % 4):
             edited[draw.randrange(0, 90, 9)] = draw.choice(["x", "yy"])
-        rows.append((doc_id, " ".join([prose(doc_id % 9, 12), *edited, prose(100 + doc_id % 7, 15)])))
+        rows.append(
+            (doc_id, " ".join([prose(doc_id % 9, 12), *edited, prose(100 + doc_id % 7, 15)]))
+        )
     line = prose(11, 9)
-    rows += [(100 + n, f"{prose(200 + n // 2, 11)}\n{line}\n{prose(300 + n, 20)}") for n in range(60)]
+    rows += [
+        (100 + n, f"{prose(200 + n // 2, 11)}\n{line}\n{prose(300 + n, 20)}") for n in range(60)
+    ]
     rows += [(200 + n, prose(400 + n, 300, vocabulary=2)) for n in range(5)]
     rows += [(300, "a" * 5000), (301, "ab " * 700), (302, "ab\n" * 20), (303, "a" * 100)]
     rows += [(310, "z" * 99), (311, "z" * 99), (312, "x" * 200_000 + " " + passage)]

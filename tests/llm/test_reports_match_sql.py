@@ -26,7 +26,9 @@ def folder(data_root, tmp_path_factory):
     added = {
         "documents": [{"doc_id": 9001, "text": None}, {"doc_id": 9002, "text": "\t "}],
         "embeddings": [
-            {"vec_id": 9000 + 10 * n, "embedding": vector, "label": 1} for n, vector in enumerate(odd)
+            {
+                "vec_id": 9000 + 10 * n, "embedding": vector, "label": 1
+            } for n, vector in enumerate(odd)
         ],
     }
     for rows, (name, more) in zip((texts, vectors), added.items()):

@@ -50,7 +50,9 @@ def test_the_index_loses_no_link(spark, distance, cell_rows):
             flips = draw.sample(range(64), draw.randint(1, distance))
             prints.add(centre ^ sum(1 << bit for bit in flips))
     prints = list(enumerate(prints))
-    distinct = store(frame(spark, [(n, signed(x)) for n, x in prints], "node long, fingerprint long"))
+    distinct = store(
+        frame(spark, [(n, signed(x)) for n, x in prints], "node long, fingerprint long")
+    )
     links = simhash.fingerprint_links(distinct, SimHashSettings(4, distance, cell_rows))
     assert smallest_reachable(dict(prints), links.collect()) == components(prints, distance)
 
@@ -89,4 +91,6 @@ def test_the_report_agrees_with_brute_force(spark, data_root):
     rows = spark.read.parquet(f"{folder}/documents.parquet").collect()
     prints = [(row.doc_id, fingerprint(row.text)) for row in rows]
     first = components(prints)
-    assert bag(queries.simhash_groups(spark, folder)) == bag((n, f"{x:016x}", first[n]) for n, x in prints)
+    assert bag(queries.simhash_groups(spark, folder)) == bag(
+        (n, f"{x:016x}", first[n]) for n, x in prints
+    )

@@ -110,11 +110,15 @@ def test_invalid_utf8_is_replaced(spark):
 
 @pytest.mark.parametrize("table_entries, cache_entries", [(2**17, 2**18), (50, 20), (0, 0)])
 def test_counts_are_exact_whatever_the_tiers_hold(spark, table_entries, cache_entries):
-    rows = [*odd_documents(), (1, "".join(TRICKY)), (2, "x" * 15 + " " + "x" * 16 + " " + "x" * 271)]
+    rows = [
+        *odd_documents(), (1, "".join(TRICKY)), (2, "x" * 15 + " " + "x" * 16 + " " + "x" * 271)
+    ]
     counted = token_counts.count_tokens(
         documents(spark, rows), table_entries=table_entries, cache_entries=cache_entries
     )
-    assert bag(counted) == bag((n, len((text or "").encode()), len(ids_of(text))) for n, text in rows)
+    assert bag(counted) == bag(
+        (n, len((text or "").encode()), len(ids_of(text))) for n, text in rows
+    )
     assert "hashpartitioning" not in plan_text(counted)
 
 
@@ -149,7 +153,9 @@ def test_documents_are_cut_only_to_meet_the_padding_limit(max_padding, pieces, w
 
 
 def test_every_id_is_packed_once_whatever_the_layout(spark):
-    rows = [(n, prose(n, n * 7 % 150)) for n in range(400)] + odd_documents() + [(7777, "a b")] * 9000
+    rows = [
+        (n, prose(n, n * 7 % 150)) for n in range(400)
+    ] + odd_documents() + [(7777, "a b")] * 9000
     chosen = PackingSettings(capacity=200, pad_id=9, pool_bytes=12_000)
     packed = packing.pack(documents(spark, rows), settings=chosen).cache()
     assert bag(packed) == bag(packing.pack(documents(spark, rows[::-1], files=5), settings=chosen))
