@@ -13,7 +13,7 @@ from riskflow.queries.catalog import catalog
 from riskflow.queries.inputs import Project
 from riskflow.schema import APPLICATIONS
 from riskflow.session import concurrently
-from riskflow.settings import MODEL_NAME
+from riskflow.settings import MODEL_NAME, ForestSettings
 from riskflow.sources.scratch import materialize
 from riskflow.sources.versions import VersionedFolder
 from tests.support import SMALL_MODELS, frame, held_out_roc_auc, pairwise_roc_auc, tuples
@@ -37,13 +37,18 @@ TRAINING_QUERIES = {
 
 @pytest.fixture(scope="module")
 def results(spark, data_root) -> dict:
-    """Their results at full model size. They mostly wait for short jobs, so they run together."""
+    """Their results at full model size. They mostly wait for short jobs, so they run together.
+
+    To save a thousand separate fits, the trees of each forest share five samples here.
+    """
 
     def result(name: str):
         return materialize(catalog()[name](spark, str(data_root / TRAINING_QUERIES[name])))
 
     runs = (partial(result, name) for name in TRAINING_QUERIES)
-    return dict(zip(TRAINING_QUERIES, concurrently(spark, runs)))
+    with mock.patch.object(ForestSettings, "sample_count", property(lambda own: own.samples or 5)):
+        found = dict(zip(TRAINING_QUERIES, concurrently(spark, runs)))
+    return found | {"forest with a sample per tree": result("train_balanced_forest")}
 
 
 def assert_top_fifth_is_flagged(rows) -> None:
@@ -52,9 +57,12 @@ def assert_top_fifth_is_flagged(rows) -> None:
 
 
 @pytest.mark.parametrize(
-    "name, roc_auc, recall", [
-        ("train_balanced_forest", 0.70, 0.45), ("train_boosted_trees", 0.65, 0.3)
-    ]
+    "name, roc_auc, recall",
+    [
+        ("forest with a sample per tree", 0.70, 0.45),
+        ("train_balanced_forest", 0.70, 0.45),
+        ("train_boosted_trees", 0.65, 0.3),
+    ],
 )
 def test_a_full_sized_model_finds_held_out_frauds(results, project, name, roc_auc, recall):
     scored = results[name]
