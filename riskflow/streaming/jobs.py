@@ -108,10 +108,15 @@ class RememberingJob(LoggedJob):
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts. Those that the user has set prevail."""
-    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+    """A query copies the session's settings as it starts. Those that the user has set prevail.
+
+    Every partition opens its own stores, so by default there is one for each core.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    defaults = _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(cores)}
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_ON_DISK[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
