@@ -11,8 +11,9 @@ A window is a fixed number of consecutive units, bytes or words, of one document
 
 The followers of a leader that has very many are dealt over several tasks, each of which also gets
 the leader's own stretches. The windows that remain unmatched there go round again with their whole
-hash as their anchor, and then a follower always equals its leader. Hashes only route; whether a
-window repeats is decided on its content.
+hash as their anchor, and then a follower always equals its leader. They take their text along, so
+the corpus is not read again for them. Hashes only route; whether a window repeats is decided on its
+content.
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ from riskflow.sources.scratch import materialize, store
 
 SPANS = "array<struct<start: long, length: long>>"
 
-_ANCHORS = "anchor long, doc_id long, place long, windows int, sightings byte"
+_ANCHORS = "anchor long, doc_id long, place long, start int, windows int, sightings byte"
 _STRETCHES = "leader long, leads boolean, doc_id long, place long, content binary"
 _VERDICTS = "doc_id long, place long, windows int, text binary"
 # A place is a unit's number in its text plus a multiple of this that tells texts of one id apart.
@@ -120,19 +121,20 @@ def with_repeats(
     ``repeats`` is for ``removed_units``. Rows without an id take no part. Rows with the same id and
     text are one document, and other texts of that id are ordered by their hash.
     """
-    corpus = texts(documents).where("doc_id IS NOT NULL").withColumn("place", _origin())
-    passages, verdicts = corpus, []
+    passages = texts(documents).where("doc_id IS NOT NULL").withColumn("place", _origin())
+    block, verdicts = routing.block_units, []
     for attempt in count():
         width = matcher.window if attempt else matcher.anchor_width
-        anchors = materialize(_anchors(passages, matcher, width, attempt, routing.block_units))
-        shared = _shared(anchors, matcher, routing)
-        stretches = store_and_release(_stretches(corpus, shared, matcher, routing.block_units)).rows
+        anchors = _anchors(passages, matcher, width, attempt, block)
+        if attempt == 0:
+            # In whole texts the place implies the start, which keeps the largest shuffle narrow.
+            anchors = anchors.drop("start")
+        shared = _shared(materialize(anchors), matcher, routing)
+        stretches = store_and_release(_stretches(passages, shared, matcher, block)).rows
         verdicts.append(store_and_release(_verdicts(stretches, matcher, routing)).rows)
-        passages = verdicts[-1].where("text IS NOT NULL")
+        passages = verdicts[-1].where("text IS NOT NULL").drop("windows")
         if passages.isEmpty():
             break
-        wanted = passages.select("doc_id").distinct()
-        corpus = lookup_summary(corpus, wanted, ["doc_id"], "left_semi")
 
     spans = _per_text(reduce(DataFrame.union, verdicts).where("text IS NULL"), "repeats", "windows")
     rows = documents.select(doc_id(), F.col("text").cast("string"), *carried)
@@ -174,8 +176,11 @@ def _origin() -> Column:
 
 
 def _per_text(rows: DataFrame, name: str, *fields: str) -> DataFrame:
-    """The set of a text's rows. It has at most as many members as the text has units."""
-    start = F.col("place") % _PLACES_PER_TEXT
+    """The set of a text's rows. It has at most as many members as the text has units.
+
+    Rows that have a ``start`` belong to the passage which begins that many units before them.
+    """
+    start = F.col("start") if "start" in rows.columns else F.col("place") % _PLACES_PER_TEXT
     members = F.collect_set(F.struct(start.cast("int").alias("start"), *fields))
     origin = (F.col("place") - start).alias("origin")
     keyed = rows.groupBy("doc_id", origin).agg(members.alias(name))
@@ -210,10 +215,12 @@ def _anchors(passages: DataFrame, matcher: Matcher, width: int, seed: int, block
             if found:
                 first, windows, anchor, sightings = np.concatenate(found, axis=1)
                 text = np.searchsorted(offsets, first, "right") - 1
+                start = first - offsets[text]
                 yield {
                     "anchor": anchor,
                     "doc_id": batch["doc_id"].take(text),
-                    "place": places[text] + first - offsets[text],
+                    "place": places[text] + start,
+                    "start": start,
                     "windows": windows,
                     "sightings": sightings,
                 }
@@ -267,11 +274,11 @@ def _shared(anchors: DataFrame, matcher: Matcher, routing: Routing) -> DataFrame
         summary = common.groupBy("anchor").agg(*(fact.alias(name) for name, fact in facts.items()))
         led = led.unionByName(lookup_summary(common, summary, ["anchor"]))
     leader, leads = F.xxhash64("first").alias("leader"), (home == F.col("first")).alias("leads")
-    return led.where(recurs).select("doc_id", "place", "windows", leader, leads)
+    return led.where(recurs).select(*anchors.columns, leader, leads).drop("anchor", "sightings")
 
 
-def _stretches(corpus: DataFrame, shared: DataFrame, matcher: Matcher, block: int) -> DataFrame:
-    """Join neighbouring runs that have the same leader, and cut them out of their texts."""
+def _stretches(passages: DataFrame, shared: DataFrame, matcher: Matcher, block: int) -> DataFrame:
+    """Join neighbouring runs that have the same leader, and cut them out of their passages."""
 
     def cut_stretches(batches):
         for batch in slices(batches, "text"):
@@ -280,19 +287,20 @@ def _stretches(corpus: DataFrame, shared: DataFrame, matcher: Matcher, block: in
             order = np.lexsort([runs.field("start").to_numpy(), text])
             start, windows, leader, leads = (c.to_numpy(False)[order] for c in runs.flatten())
             gaps = start - arrays.offsets_of(windows)[:-1]
-            firsts = np.flatnonzero(arrays.changes(text, leader, gaps, start // block))
+            place = numbers(batch, "place")[text] + start
+            firsts = np.flatnonzero(arrays.changes(text, leader, gaps, place // block))
             lengths = np.add.reduceat(windows, firsts) + matcher.window - 1
             text, start, units = text[firsts], start[firsts], matcher.units(batch["text"])
             yield {
                 "leader": leader[firsts],
                 "leads": leads[firsts],
                 "doc_id": batch["doc_id"].take(text),
-                "place": numbers(batch, "place")[text] + start,
+                "place": place[firsts],
                 "content": units.cut(units.offsets[text] + start, lengths),
             }
 
     runs = _per_text(shared, "runs", "windows", "leader", "leads")
-    once = corpus.dropDuplicates(["doc_id", "place"])
+    once = passages.dropDuplicates(["doc_id", "place"])
     return map_batches(_beside(once, runs, "inner"), cut_stretches, _STRETCHES)
 
 

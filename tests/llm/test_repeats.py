@@ -123,6 +123,20 @@ def test_repeated_passages_are_removed_exactly(spark, width, routing):
     assert bag(results_of(found, word_tuple)) == bag(expected)
 
 
+def test_windows_that_go_round_again_cost_no_further_scan(spark):
+    rows, rows_read = corpus(), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    given = documents(spark, rows).select("doc_id", "text")
+    phrase_dedup.deduplicate(given.mapInArrow(counting, given.schema), 13, CROWDED).collect()
+    # One scan each for the anchors, the stretches and the cuts.
+    assert rows_read.value == 3 * len(rows)
+
+
 def test_deduplicated_documents_keep_their_columns_and_layout(spark):
     passage = prose(1, 20)
     rows = [(1, f" {passage}\n"), (2, f"Dear  you,\n{passage}\nbye\tnow"), (3, passage), (4, None)]
