@@ -30,6 +30,7 @@ NEIGHBOUR_BLOCK_ROWS = 10_000
 _SAMPLES_PER_RANGE = 500
 _NARROWINGS = 3
 _RANGES_PER_NARROWING = 2000
+_LONGEST_PUSHED_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 # Sort keys get into later plans as JSON text, which by default would drop their microseconds.
 _EXACT_JSON = {
@@ -123,11 +124,17 @@ def first_rows(
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered in ``rank``; keys may be descending.
 
-    Up to ``spark.sql.optimizer.windowGroupLimitThreshold`` rows (1000 by default), every task
-    keeps only its own best rows of a group before the shuffle, so a hot group does no harm.
+    Only the best rows of a group in each input partition ever meet, so a hot group does no harm.
+    Spark sees to that for short lists; longer ones take a shuffle of their own for it.
     """
-    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return rows.withColumn(rank, place).where(F.col(rank) <= count)
+
+    def best(candidates: DataFrame, *group: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        return candidates.withColumn(rank, place).where(F.col(rank) <= count)
+
+    if count > int(rows.sparkSession.conf.get(_LONGEST_PUSHED_LIMIT)):
+        rows = best(rows.withColumn("_origin", F.spark_partition_id()), *by, "_origin")
+    return best(rows.drop("_origin"), *by)
 
 
 def with_following(

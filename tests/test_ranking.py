@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from riskflow.operators import ranking
 from riskflow.sources.scratch import store
-from tests.support import frame, tuples
+from tests.support import frame, plan_text, tuples
 
 SCHEMA = "id long, team string, score double, amount int"
 
@@ -105,3 +105,16 @@ def test_followers_are_found_across_blocks(spark):
         lambda window: {"pool": F.collect_list("id").over(window)},
     )
     assert tuples(found, "id", "pool") == sorted(expected)
+
+
+def test_a_long_list_of_first_rows_never_gathers_a_hot_group(spark):
+    rows = spark.range(0, 30_000, 1, 4).selectExpr("id", "id % 100 > 0 AS hot")
+    first = ranking.first_rows(rows, [F.desc("id")], ["hot"], 1500, "place")
+    expected = [
+        (key, hot, place)
+        for hot in (False, True)
+        for place, key in enumerate((n for n in range(30_000)[::-1] if (n % 100 > 0) == hot), 1)
+        if place <= 1500
+    ]
+    assert plan_text(first, "simple").count("Window [") == 2
+    assert sorted(map(tuple, first.collect())) == sorted(expected)
