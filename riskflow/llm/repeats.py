@@ -104,12 +104,14 @@ class Routing:
         block_units: the length of a leader, and the most windows in a stretch.
         batch_bytes: how much text a matcher is given at once.
         leader_bytes: a leader with more text than this is split.
+        leader_stretches: so is one with more stretches, since each costs time however short it is.
         anchor_runs: an anchor with about this many runs or more is aggregated in parts.
     """
 
     block_units: int = 1024
     batch_bytes: int = 2**20
     leader_bytes: int = 2**19
+    leader_stretches: int = 256
     anchor_runs: int = 10_000
 
 
@@ -307,12 +309,16 @@ def _stretches(passages: DataFrame, shared: DataFrame, matcher: Matcher, block:
 def _verdicts(stretches: DataFrame, matcher: Matcher, routing: Routing) -> DataFrame:
     """Runs of repeated windows, and with their ``text`` the runs that must go round again."""
     sized = stretches.withColumn("size", F.length("content"))
-    loads = materialize(sized.groupBy("leader").agg(F.sum("size").alias("load")))
-    crowded = loads.select("leader", F.ceil(F.col("load") / routing.leader_bytes).alias("salts"))
+    load = F.sum("size")
+    shares = F.greatest(load / routing.leader_bytes, F.count("*") / routing.leader_stretches)
+    loads = materialize(
+        sized.groupBy("leader").agg(load.alias("load"), F.ceil(shares).alias("salts"))
+    )
+    crowded = loads.where("salts > 1").drop("load")
     salts = F.coalesce("salts", F.lit(1))
     own_salt = F.array(F.pmod(F.xxhash64("doc_id", "place"), salts))
     salt = F.when(F.col("leads"), F.sequence(F.lit(0), salts - 1)).otherwise(own_salt)
-    dealt = lookup_summary(sized, crowded.where("salts > 1"), ["leader"]).select(
+    dealt = lookup_summary(sized, crowded, ["leader"]).select(
         *sized.columns, (salts > 1).alias("partial"), F.explode(salt).alias("salt")
     )
 

@@ -13,9 +13,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from riskflow.llm import arrays, byte_dedup, phrase_dedup, queries
+from riskflow.llm import arrays, byte_dedup, phrase_dedup, queries, repeats
 from riskflow.llm.repeats import Routing
 from riskflow.llm.run_index import RunIndex
+from riskflow.llm.tasks import grouped
 from tests.llm.support import bag, documents, odd_documents, prose, words
 
 # Small enough that a few dozen copies crowd a leader and send windows round again.
@@ -137,6 +138,18 @@ def test_windows_that_go_round_again_cost_no_further_scan(spark):
     assert rows_read.value == 3 * len(rows)
 
 
+def test_a_short_passage_of_very_many_documents_is_matched_in_parts(spark, monkeypatch):
+    dealt = []
+    monkeypatch.setattr(
+        repeats, "grouped", lambda rows, *how: dealt.append(rows) or grouped(rows, *how)
+    )
+    rows = [(n, f"before{n} {prose(1, 14)} after{n}") for n in range(2000)]
+    found = phrase_dedup.remove_repeated_passages(documents(spark, rows))
+    assert bag(results_of(found, word_tuple)) == bag(brute_force(rows, word_tuple, 13, False))
+    parts = [size for _, _, size in dealt[0].groupBy("leader", "salt").count().collect()]
+    assert max(parts) < 2 * Routing.leader_stretches
+
+
 def test_deduplicated_documents_keep_their_columns_and_layout(spark):
     passage = prose(1, 20)
     rows = [(1, f" {passage}\n"), (2, f"Dear  you,\n{passage}\nbye\tnow"), (3, passage), (4, None)]
