@@ -5,8 +5,9 @@ split their coordinates into blocks: some block must then stay within its propor
 budget. So each block is range-joined on its own, and the union of the candidates is verified.
 
 A block's range join runs on a grid that is finer for larger labels. A vector is at home in one cell
-and visits the later cells within its reach; crowded cells are tiled. A candidate counts only in the
-first block that finds it, so tasks can return link counts and spanning forests instead of pairs.
+and visits the later cells within its reach. Crowded cells are tiled so that visitors meet only the
+vectors at home there. A candidate counts only in the first block that finds it, so tasks can return
+link counts and spanning forests instead of pairs.
 """
 
 from __future__ import annotations
@@ -134,7 +135,7 @@ def _join(distinct: DataFrame, row_count: int, settings: EmbeddingSettings) -> D
     schema = "code array<short>, cells array<struct<block: int, cell: long, home: boolean>>"
     placed = materialize(map_batches(sized, place_vectors, f"{_columns(distinct)}, {schema}"))
     visits = placed.select("*", F.xxhash64("peers").alias("grid"), F.inline("cells")).drop("cells")
-    tiles = tiled(visits, _CELL, "digest", 2 * settings.cell_rows)
+    tiles = tiled(visits, _CELL, "digest", 2 * settings.cell_rows, host="home")
     tiles = grouped(tiles, [*_CELL, *TILE], row_count / _VECTORS_PER_TASK)
     return map_batches(tiles, join_tiles, "digest binary, partners long, node long, parent long")
 

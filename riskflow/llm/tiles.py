@@ -1,14 +1,15 @@
 """Splitting crowded cells of a similarity join into tiles of bounded size, losing no pair.
 
 The rows of a crowded cell are dealt into parts. Tile ``(low, high)`` gets two parts and answers
-for the pairs with one row in each; tile ``(part, part)`` answers for those within a part.
+for the pairs with one row in each; tile ``(part, part)`` answers for those within a part. A cell
+that is no larger than two parts is one tile.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskflow.operators.joins import lookup_summary
@@ -16,18 +17,37 @@ from riskflow.operators.joins import lookup_summary
 TILE = ("low_part", "high_part")
 
 
-def tiled(rows: DataFrame, cell: Sequence[str], identity: str, part_rows: int) -> DataFrame:
-    """Each row once for every tile that needs it, with its ``part`` and the columns of ``TILE``."""
+def tiled(
+    rows: DataFrame, cell: Sequence[str], identity: str, part_rows: int, host: str | None = None
+) -> DataFrame:
+    """Each row once for every tile that needs it, with its ``part`` and the columns of ``TILE``.
+
+    ``host`` may name a flag that at least one row of every wanted pair has. The other rows are
+    guests: they get parts of their own, and those never meet each other.
+    """
+    is_host = F.col(host) if host else F.lit(True)
+
+    def parts_of(members: Column) -> Column:
+        return F.ceil(F.count_if(members) / part_rows).cast("int")
+
     crowded = (
         rows.groupBy(*cell)
-        .agg(F.ceil(F.count("*") / part_rows).cast("int").alias("parts"))
-        .where("parts > 1")
+        .agg(
+            F.count("*").alias("size"),
+            parts_of(is_host).alias("host_parts"),
+            parts_of(~is_host).alias("guest_parts"),
+        )
+        .where(F.col("size") > 2 * part_rows)
+        .drop("size")
     )
-    parts = F.coalesce("parts", F.lit(1))
+    hosts, guests, draw = F.col("host_parts"), F.col("guest_parts"), F.xxhash64(identity)
+    whole = hosts.isNull()
+    part = F.when(is_host, F.pmod(draw, hosts)).otherwise(hosts + F.pmod(draw, guests))
+    partners = F.when(whole, 1).when(is_host, hosts + guests).otherwise(hosts)
     placed = lookup_summary(rows, crowded, cell).select(
         *rows.columns,
-        F.pmod(F.xxhash64(identity), parts).cast("int").alias("part"),
-        F.explode(F.sequence(F.lit(0), parts - 1)).alias("partner"),
+        F.when(whole, 0).otherwise(part).cast("int").alias("part"),
+        F.explode(F.when(partners > 0, F.sequence(F.lit(0), partners - 1))).alias("partner"),
     )
     corners = F.least("part", "partner"), F.greatest("part", "partner")
     return placed.withColumns(dict(zip(TILE, corners))).drop("partner")
