@@ -19,6 +19,7 @@ from riskflow.functions.values import is_blank, parse_numbers
 from riskflow.models.ensemble import Ensemble
 from riskflow.operators import cleaning, encoding, replay, suspects
 from riskflow.operators.joins import lookup_summary
+from riskflow.operators.layout import fenced
 from riskflow.operators.ranking import with_rank
 from riskflow.plans.all_runs import RUN, by_run, write_per_run
 from riskflow.schema import APPLICATIONS, RowSchema
@@ -175,7 +176,8 @@ def _encoded_lines(encoded: DataFrame, files: DataFrame, columns: Sequence[str])
     places = F.transform(names, lambda name: (F.array_position(known, name) - 1).cast("int"))
     placed = lookup_summary(encoded, files.select(RUN, places.alias("places")), [RUN], "inner")
     texts = F.array(*(F.col(quoted(name)).cast("string") for name in columns))
-    placed = placed.select(RUN, "line_no", "places", texts.alias("texts"))
+    # Without the fence, all of a row's values would be formatted anew for each one that is picked.
+    placed = fenced(placed.select(RUN, "line_no", "places", texts.alias("texts")))
     return _file("encoded", files, names, placed, csv_line(_picked(F.col("texts"))))
 
 

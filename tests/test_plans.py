@@ -5,10 +5,12 @@ import re
 import pytest
 
 from riskflow.operators import encoding
+from riskflow.plans import hand_over
 from riskflow.plans.deployment import scored_items
 from riskflow.queries.catalog import catalog
 from riskflow.settings import MODEL_NAME
-from tests.support import configured, plan_text
+from riskflow.sources.scratch import materialize
+from tests.support import configured, plan_text, tuples
 
 JIT_LIMIT = 8000
 
@@ -69,3 +71,12 @@ def test_encoding_and_scoring_stay_small_enough_to_be_compiled(project):
     complete = project.complete_base()
     assert_compilable(encoding.fit(complete).encoders.apply(complete))
     assert_compilable(scored_items(project.read("prod_items"), project, MODEL_NAME, 1))
+
+
+def test_an_encoded_value_is_formatted_once_for_its_csv_line(spark):
+    encoded = spark.range(2, 4).selectExpr("'run' workflow_name", "id line_no", "id / 4 a", "id b")
+    files = spark.range(1).selectExpr("'run' AS workflow_name", "array('b', 'a') AS header")
+    lines = hand_over._encoded_lines(materialize(encoded), materialize(files), ["a", "b"])
+    assert tuples(lines, "line_no", "line_text") == [(1, "b,a"), (2, "2,0.5"), (3, "3,0.75")]
+    (formatting,) = (step for step in plan_text(lines, "simple").splitlines() if "cast(a#" in step)
+    assert "lambda" not in formatting
