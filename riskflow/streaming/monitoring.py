@@ -11,10 +11,10 @@ from riskflow.operators.ranking import first_rows
 from riskflow.sources import score_log
 from riskflow.sources.merged import MergedTable, reducing
 from riskflow.sources.versions import Version
+from riskflow.streaming.bundles import bundled
 from riskflow.streaming.jobs import BatchJob, RememberingJob
 
 QUEUE_LENGTH = 1000
-ALERT_SALTS = 4
 
 
 class DailyMetrics(RememberingJob):
@@ -60,14 +60,10 @@ class ReviewQueues(BatchJob):
 class FlipAlerts(RememberingJob):
     """Raises one alert per logged label that an audit contradicts, whichever of them came first.
 
-    An application's records are dealt over ``salts`` keys, and its audit is repeated under each, so
-    that no task gets all those of a hot application. The number must not change on a restart.
+    The join pays for each row that it remembers. So a batch's records of one application enter it
+    in bundles, which also turns a hot application into a few rows of bounded size.
     """
 
-    def __init__(self, spark: SparkSession, path: str, salts: int = ALERT_SALTS) -> None:
-        super().__init__(spark, path)
-        self.salts = salts
-
     @staticmethod
     def interleave(records: DataFrame, audits: DataFrame) -> DataFrame:
         """Both streams as the one input of this job."""
@@ -76,20 +72,22 @@ class FlipAlerts(RememberingJob):
         return both.where(f"application_id IS NOT NULL AND {is_label('fraud_bool')}")
 
     def fresh(self, stream: DataFrame) -> DataFrame:
+        key = ["application_id", "trusted_label"]
         records = stream.where("score_id IS NOT NULL").selectExpr(
-            "* EXCEPT (verified_at)",
+            "application_id",
             "1 - fraud_bool AS trusted_label",
-            f"int(pmod(xxhash64(score_id), {self.salts:d})) AS salt",
+            "score_id",
+            "workflow_name",
+            "scored_at",
         )
         audits = stream.where("score_id IS NULL").selectExpr(
-            "application_id",
-            "fraud_bool AS trusted_label",
-            "verified_at",
-            f"explode(sequence(0, {self.salts - 1:d})) AS salt",
+            "application_id", "fraud_bool AS trusted_label", "verified_at"
         )
         shown = ["score_id", "workflow_name", "application_id", "kind", "scored_at", "verified_at"]
         return (
-            records.join(audits, ["application_id", "trusted_label", "salt"])
+            bundled(records, key, "records")
+            .join(audits, key)
+            .selectExpr(*key, "1 - trusted_label AS fraud_bool", "verified_at", "inline(records)")
             .withColumn("kind", suspects.label_verdict())
             .select(*shown)
             .dropDuplicates(["score_id"])
